@@ -1,0 +1,52 @@
+"""A table whose rows are updated by key, at the cost of the changes rather than of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cardloom.operators.ranking import top_per_group
+from cardloom.sources.tables import Table
+from cardloom.streaming.job import batch_name
+
+BATCHES_PER_COMPACTION = 100
+
+
+class UpsertTable:
+    """Each batch appends the rows that it changes, and a reader takes the latest row per key."""
+
+    def __init__(
+        self,
+        table: Table,
+        columns: str,
+        key: Sequence[str],
+        compact_after: int = BATCHES_PER_COMPACTION,
+    ):
+        table.create(StructType.fromDDL(f"{columns}, _batch bigint, _removed boolean"))
+        self.table = table
+        self.key = list(key)
+        self.compact_after = compact_after
+
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose keys occur in `keys_of`."""
+        changes = self.table.read()
+        if keys_of is not None:
+            changes = changes.join(keys_of, self.key, "left_semi")
+        return self._latest(changes).drop("_batch", "_removed")
+
+    def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
+        """Set the rows of these keys, or drop them where `remove` holds; once per `batch_id`."""
+        applied = self.table.batches()
+        if batch_name(batch_id) in applied:
+            return
+        # Compacting forgets the batches' names. That is safe now, as a new batch has begun.
+        if len(applied) >= self.compact_after:
+            self.table.replace(self._latest(self.table.read()))
+        marks = {"_batch": F.lit(batch_id), "_removed": F.lit(False) if remove is None else remove}
+        marked = rows.withColumns(marks).select(self.table.read().columns)
+        self.table.append(marked, batch_name(batch_id))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = top_per_group(changes, self.key, [F.desc("_batch")], 1, "_age")
+        return latest.where(~F.col("_removed")).drop("_age")
