@@ -14,6 +14,7 @@ from cardloom.model import CATEGORY_FILES, MERCHANT_CATEGORIES, MONEY_FIELDS
 from cardloom.operators.normalize import build_merchant_categories, clean_money
 from cardloom.sources import category_files, csv_files
 from cardloom.sources.database import Database
+from cardloom.sources.delivery import read_delivered
 from cardloom.sources.files import StoragePath
 from cardloom.sources.tables import Table
 
@@ -108,7 +109,7 @@ def import_json_categories(files: DataFrame, database: Database) -> int:
     return insert_missing(
         table,
         build_merchant_categories(category_files.json_entries(files)),
-        "mcc_code",
+        MERCHANT_CATEGORIES.key,
         note=lambda rows: report(table.name, imported=rows, unreadable_files=unreadable),
     )
 
@@ -118,5 +119,5 @@ def load_categories_json(
 ) -> DataFrame:
     """Import the delivery's JSON category files, and return the category table."""
     target = Database.at(spark, database)
-    import_json_categories(Database(spark, delivery).read(CATEGORY_FILES), target)
+    import_json_categories(read_delivered(spark, delivery, CATEGORY_FILES), target)
     return target.read(MERCHANT_CATEGORIES)

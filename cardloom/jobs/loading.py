@@ -1,11 +1,8 @@
-"""Loading a delivery into the seven normalised tables.
+"""Loading a delivery into the seven normalised tables: all at once, or one by one.
 
-`load_database` does it all from CSV files. The other loads each fill one table from a folder that
-holds the feeds as tables. Every load logs its figures and stores them as the table's note.
+Every load logs what it wrote and left out, and stores these figures as the table's note.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +12,12 @@ from cardloom.jobs import report
 from cardloom.model import Relation
 from cardloom.operators import normalize, spending, totals
 from cardloom.operators.frames import union_all
+from cardloom.operators.normalize import RECIPES, Recipe
 from cardloom.session import run_each
-from cardloom.sources import category_files, csv_files
+from cardloom.sources.category_files import csv_entries
 from cardloom.sources.database import Database
-from cardloom.sources.files import StoragePath
+from cardloom.sources.delivery import read_delivered
 from cardloom.sources.scratch import materialize
-from cardloom.sources.tables import Table
-
-# How the names of a delivery's files, or of folders of them, begin.
-DELIVERY_PREFIXES = {
-    model.USER_FEED.name: ("users",),
-    model.CARD_FEED.name: ("cards",),
-    model.TRANSACTION_FEED.name: ("transactions",),
-    model.CATEGORY_FILES.name: ("mcc", "categories"),
-}
 
 # The money column whose sum serves as a table's control total.
 CONTROL_TOTALS = {
@@ -37,16 +26,6 @@ CONTROL_TOTALS = {
     model.TRANSACTIONS.name: "amount",
 }
 
-# Each table that is built from a feed: that feed, and what makes the table of its conformed lines.
-_RECIPES: dict[str, tuple[Relation, Callable[[DataFrame], DataFrame]]] = {
-    model.USERS.name: (model.USER_FEED, normalize.build_users),
-    model.USER_LOCATIONS.name: (model.USER_FEED, normalize.build_user_locations),
-    model.CARDS.name: (model.CARD_FEED, normalize.build_cards),
-    model.ZIP_CODES.name: (model.TRANSACTION_FEED, normalize.build_zip_codes),
-    model.TRANSACTIONS.name: (model.TRANSACTION_FEED, normalize.build_transactions),
-    model.TRANSACTION_ERRORS.name: (model.TRANSACTION_FEED, normalize.build_transaction_errors),
-}
-
 
 def load_database(
     spark: SparkSession,
@@ -62,21 +41,19 @@ def load_database(
     table whole, and can be run again.
     """
     target = Database(spark, database)
-
-    def load_feed(feed: Relation) -> None:
-        delivered = csv_files.read_feed(spark, _files_of(spark, delivery, feed), feed, multiline)
-        lines = materialize(normalize.conform_with_problems(delivered), feed.name)
-        problems = _count_problems(lines)
-        tables = [name for name, (source, _) in _RECIPES.items() if source is feed]
-        run_each(spark, lambda name: _fill(target.table(name), lines, feed_problems=problems), tables)
-
-    def load(source: Relation) -> None:
-        if source is not model.CATEGORY_FILES:
-            return load_feed(source)
-        paths = [file.as_pattern() for file in _files_of(spark, delivery, source)]
-        return _fill_categories(target, category_files.read_category_files(spark, paths))
-
-    run_each(spark, load, (*model.FEEDS, model.CATEGORY_FILES))
+    sources = (*model.FEEDS, model.CATEGORY_FILES)
+    delivered = {feed.name: read_delivered(spark, delivery, feed, multiline) for feed in sources}
+
+    def load(feed: Relation) -> None:
+        if feed is model.CATEGORY_FILES:
+            _fill_categories(target, delivered[feed.name])
+            return
+        lines = materialize(normalize.conform_with_problems(delivered[feed.name]), feed.name)
+        problems = report(feed.name, **_count_problems(lines))
+        recipes = [recipe for recipe in RECIPES.values() if recipe.feed is feed]
+        run_each(spark, lambda recipe: _fill(target, recipe, lines, problems=problems), recipes)
+
+    run_each(spark, load, sources)
     target.create_tables(namespace)
     return control_totals(target)
 
@@ -134,7 +111,7 @@ def load_categories_csv(
 ) -> DataFrame:
     """Fill `merchant_categories` from the delivery's CSV category files."""
     target = Database.at(spark, database)
-    _fill_categories(target, Database(spark, delivery).read(model.CATEGORY_FILES))
+    _fill_categories(target, read_delivered(spark, delivery, model.CATEGORY_FILES))
     return target.read(model.MERCHANT_CATEGORIES)
 
 
@@ -142,55 +119,43 @@ def feed_to_top_spenders(
     spark: SparkSession, delivery: str, output: str | None = None, **options
 ) -> DataFrame:
     """A delivery's top spenders per gender and age group, stored without loading it first."""
-    feeds = Database(spark, delivery)
-    users, cards, transactions = (
-        build(normalize.conform(feeds.read(feed)))
-        for feed, build in (_RECIPES[t.name] for t in (model.USERS, model.CARDS, model.TRANSACTIONS))
-    )
-    top = spending.top_spenders_by_segment(
-        totals.client_totals(transactions, cards), users, **options
-    )
+
+    def built(table: Relation) -> DataFrame:
+        recipe = RECIPES[table.name]
+        return recipe.build(normalize.conform(read_delivered(spark, delivery, recipe.feed)))
+
+    client_totals = totals.client_totals(built(model.TRANSACTIONS), built(model.CARDS))
+    top = spending.top_spenders_by_segment(client_totals, built(model.USERS), **options)
     return Database.at(spark, output).store("top_spenders_by_segment", top)
 
 
 def _load(spark: SparkSession, delivery: str, database: str | None, table: Relation) -> DataFrame:
-    feed, _ = _RECIPES[table.name]
-    target = Database.at(spark, database).table(table.name)
-    _fill(target, normalize.conform(Database(spark, delivery).read(feed)))
-    return target.read()
+    recipe, target = RECIPES[table.name], Database.at(spark, database)
+    _fill(target, recipe, normalize.conform(read_delivered(spark, delivery, recipe.feed)))
+    return target.read(table)
 
 
-def _fill(table: Table, lines: DataFrame, **figures) -> None:
-    """Replace a table by what its recipe makes of conformed lines, noting what was left out."""
+def _fill(database: Database, recipe: Recipe, lines: DataFrame, **figures) -> None:
+    name = recipe.table.name
 
     def note(rows: int) -> dict:
-        if table.name == model.TRANSACTION_ERRORS.name:
+        if recipe.table is model.TRANSACTION_ERRORS:
             unlisted = normalize.error_items(lines).where(F.col("error").isNull())
-            return report(table.name, rows=rows, unlisted_items=unlisted.count(), **figures)
-        return report(table.name, rows=rows, lines_skipped=lines.count() - rows, **figures)
+            return report(name, rows=rows, unlisted_items=unlisted.count(), **figures)
+        return report(name, rows=rows, lines_skipped=lines.count() - rows, **figures)
 
-    _, build = _RECIPES[table.name]
-    table.replace(build(lines), note=note)
+    database.table(name).replace(recipe.build(lines), note=note)
 
 
 def _fill_categories(database: Database, files: DataFrame) -> None:
-    table = database.table(model.MERCHANT_CATEGORIES.name)
-    records = category_files.csv_entries(files)
-    table.replace(
+    name, records = model.MERCHANT_CATEGORIES.name, csv_entries(files)
+    database.table(name).replace(
         normalize.build_merchant_categories(records),
-        note=lambda rows: report(table.name, rows=rows, records_skipped=records.count() - rows),
+        note=lambda rows: report(name, rows=rows, records_skipped=records.count() - rows),
     )
 
 
-def _files_of(spark: SparkSession, delivery: str, source: Relation) -> list[StoragePath]:
-    prefixes = DELIVERY_PREFIXES[source.name]
-    entries = [path for path in StoragePath(spark, delivery).children() if path.name.startswith(prefixes)]
-    if not entries:
-        raise FileNotFoundError(f"Nothing in {delivery} starts with {' or '.join(prefixes)}")
-    return [file for entry in entries for file in entry.children()]
-
-
 def _count_problems(lines: DataFrame) -> dict[str, int]:
-    """How many fields of a feed have each kind of problem."""
+    """How many fields of a feed have each of the four kinds of problem."""
     problems = lines.select(F.inline(normalize.PROBLEMS))
     return dict(problems.groupBy("problem").count().collect())

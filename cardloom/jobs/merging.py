@@ -1,39 +1,52 @@
 """Bringing a new delivery into tables that already hold data. Each job can be repeated safely."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.jobs import report
+from cardloom.jobs.loading import control_totals
+from cardloom.model import FEEDS, TRANSACTIONS, USERS, ZIP_CODES, Relation
 from cardloom.operators import normalize
+from cardloom.operators.normalize import RECIPES, Recipe
+from cardloom.session import run_each
+from cardloom.sources.database import Database
+from cardloom.sources.delivery import read_delivered
+from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Note, Table
 
 
 def not_stored(
-    rows: DataFrame, table: Table, key: str, keys_from: DataFrame | None = None
+    rows: DataFrame, table: Table, key: Sequence[str], keys_from: DataFrame | None = None
 ) -> DataFrame:
     """The rows whose key the table doesn't hold.
 
-    `keys_from` is a cheap frame with at least the keys of `rows`. Only its range of keys is then
-    read from the table, which skips nearly all of it where keys rise over time.
+    `keys_from` is a cheap frame with all values that `rows` has in the key's first column. Only
+    their range is then read from the table, which skips nearly all of it if keys rise over time.
     """
     if not table.exists():
         return rows
-    stored = table.read().select(key)
+    stored = table.read().select(*key)
     if keys_from is not None:
-        low, high = keys_from.agg(F.min(key), F.max(key)).first()
-        stored = stored.where(F.col(key).between(low, high))
-    return rows.join(stored, key, "left_anti")
+        leading = F.col(key[0])
+        low, high = keys_from.agg(F.min(leading), F.max(leading)).first()
+        stored = stored.where(leading.between(low, high))
+    return rows.join(stored, list(key), "left_anti")
 
 
 def insert_missing(
     table: Table,
     rows: DataFrame,
-    key: str,
+    key: Sequence[str],
     keys_from: DataFrame | None = None,
     note: Note | None = None,
 ) -> int:
     """Append the rows that are `not_stored`, and return their number."""
-    return table.append(not_stored(rows, table, key, keys_from), note=note)
+    return table.append(
+        not_stored(rows, table, key, keys_from),
+        note=note or (lambda added: report(table.name, added=added)),
+    )
 
 
 def append_new_transactions(feed: DataFrame, table: Table) -> int:
@@ -41,16 +54,15 @@ def append_new_transactions(feed: DataFrame, table: Table) -> int:
     return insert_missing(
         table,
         normalize.build_transactions(normalize.conform(feed)),
-        "id",
+        TRANSACTIONS.key,
         keys_from=feed,
-        note=lambda rows: report(table.name, added=rows, lines_skipped=feed.count() - rows),
+        note=lambda added: report(table.name, added=added, lines_skipped=feed.count() - added),
     )
 
 
 def merge_zip_codes(feed: DataFrame, table: Table) -> int:
     """Add the zips of a transaction feed that are new, and return their number."""
-    zip_codes = normalize.build_zip_codes(normalize.conform(feed))
-    return insert_missing(table, zip_codes, "zip", note=lambda rows: report(table.name, added=rows))
+    return insert_missing(table, normalize.build_zip_codes(normalize.conform(feed)), ZIP_CODES.key)
 
 
 def upsert_users(feed: DataFrame, table: Table) -> int:
@@ -60,3 +72,33 @@ def upsert_users(feed: DataFrame, table: Table) -> int:
         untouched = table.read().join(feed.select("id").distinct(), "id", "left_anti")
         users = untouched.unionByName(users)
     return table.replace(users, note=lambda rows: report(table.name, rows=rows))
+
+
+def merge_delivery(
+    spark: SparkSession,
+    delivery: str,
+    database: str,
+    namespace: str = "cardloom",
+    multiline: bool = True,
+) -> DataFrame:
+    """Merge all three feeds into a loaded database, and return its new `control_totals`.
+
+    Users are refreshed. Every other table only gains the keys that it doesn't have yet.
+    """
+    target = Database(spark, database)
+
+    def stage(feed: Relation) -> tuple[str, DataFrame]:
+        return feed.name, materialize(read_delivered(spark, delivery, feed, multiline), feed.name)
+
+    def merge(recipe: Recipe) -> int:
+        feed, table = feeds[recipe.feed.name], target.table(recipe.table.name)
+        if recipe.table is USERS:
+            return upsert_users(feed, table)
+        if recipe.table is TRANSACTIONS:
+            return append_new_transactions(feed, table)
+        return insert_missing(table, recipe.build(normalize.conform(feed)), recipe.table.key)
+
+    feeds = dict(run_each(spark, stage, FEEDS))
+    run_each(spark, merge, RECIPES.values())
+    target.create_tables(namespace)
+    return control_totals(target)

@@ -78,8 +78,8 @@ def publish_analysis_reports(
     `user_period_summary` and `rapid_txn_alerts` are also left behind as views.
     """
     data = Warehouse.of(spark, source).precompute("client_totals", "brand_totals")
-    reports = by_name(data, *ANALYSIS_REPORTS)
     sample = {SAMPLE_TABLE: partial(systematic_sample, data.transactions)}
-    sizes = export_reports(sample | reports, Database.at(spark, output))
-    listing = literal_rows(spark, ["report", "row_count"], ((name, sizes[name]) for name in reports))
+    sizes = export_reports(sample | by_name(data, *ANALYSIS_REPORTS), Database.at(spark, output))
+    del sizes[SAMPLE_TABLE]
+    listing = literal_rows(spark, ["report", "row_count"], sizes.items())
     return listing.withColumn("row_count", F.col("row_count").cast("bigint"))

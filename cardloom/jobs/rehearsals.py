@@ -76,7 +76,6 @@ def upsert_users(spark: SparkSession, source: Source, output: str | None = None)
     return (
         after.join(stored, "id", "left")
         .join(delivered, "id", "left")
-        .select(
-            "id", "current_age", "yearly_income", "total_debt", "credit_score", action.alias("action")
-        )
+        .withColumn("action", action)
+        .select("id", "current_age", "yearly_income", "total_debt", "credit_score", "action")
     )

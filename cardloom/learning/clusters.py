@@ -19,6 +19,8 @@ MAX_ITERATIONS = 100
 # Centres that move less than this many standard deviations have settled.
 TOLERANCE = 0.005
 
+_SAME_POINT = 1e-20
+
 
 def rfm_clusters(
     transactions: DataFrame,
@@ -44,15 +46,19 @@ def rfm_clusters(
         return clients.withColumn("cluster", F.lit(1))
 
     centres = sorted(_best_centres(clients, point, k), key=_worth, reverse=True)
-    distances = F.array(
-        *(sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres)
-    )
     nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-    return clients.withColumn("distances", distances).select(
+    return clients.withColumn("distances", _distances(point, centres)).select(
         *clients.columns, nearest.alias("cluster")
     )
 
 
+def _distances(point: list[Column], centres: list[list[float]]) -> Column:
+    """An array of the point's squared distance to each centre."""
+    return F.array(
+        *(sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres)
+    )
+
+
 def _standardized(rows: DataFrame, axes: list[Column]) -> list[Column] | None:
     """The axes scaled to mean 0 and deviation 1, a constant one to 0; None without rows."""
     moments = rows.select([F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
@@ -72,7 +78,17 @@ def _best_centres(rows: DataFrame, point: list[Column], k: int) -> list[list[flo
 
     models = run_each(rows.sparkSession, fit, SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    sized = zip(best.clusterCenters(), best.summary.clusterSizes)
+    centres = [centre.tolist() for centre, size in sized if size]
+
+    # Among many equal points, k-means can leave a cluster empty. The farthest point then starts it.
+    while len(centres) < k:
+        placed = rows.select(F.array(*point), F.array_min(_distances(point, centres)).alias("gap"))
+        farthest, gap = placed.orderBy(F.desc("gap")).first()
+        if gap < _SAME_POINT:
+            break
+        centres.append(farthest)
+    return centres
 
 
 def _worth(centre: list[float]) -> float:

@@ -30,7 +30,8 @@ def monthly_customer_sketches(transactions: DataFrame, cards: DataFrame) -> Data
 
 def approx_active_customers(sketches: DataFrame) -> DataFrame:
     """Distinct clients per month, per year and in `all`, from `monthly_customer_sketches` alone."""
-    periods = F.array(month_label("month_start"), F.date_format("month_start", "yyyy"), F.lit("all"))
+    month = F.col("month_start")
+    periods = F.array(month_label(month), F.date_format(month, "yyyy"), F.lit("all"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")

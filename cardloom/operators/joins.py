@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Hot keys are looked for in a sample. It decides only where rows go, never which rows come out.
@@ -12,15 +12,26 @@ HOT_KEY_ROWS = 100_000
 # A key outside the most frequent thousand has under a thousandth of the rows, and needs no salt.
 MAX_HOT_KEYS = 1000
 # With several salts per shuffle partition, a hot key's parts land evenly.
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 
 _SALT = "_salt"
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame, bounded_by: DataFrame | None = None) -> int:
+    """Spark's estimate of the size of `rows`, or of as many of them as `bounded_by` has."""
+    if bounded_by is None:
+        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    width, measured_width = (frame._jdf.schema().defaultSize() for frame in (rows, bounded_by))
+    return _estimated_bytes(bounded_by) * width // measured_width
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 class HotKeys:
@@ -59,24 +70,27 @@ def lookup_join(
     A lookup that is small enough is broadcast. Otherwise both sides are shuffled, and each hot
     key's rows are dealt over many tasks by their `spread_by` column, each part with its own copy
     of the lookup row. The salt is a hash, so a retried task sends its rows to the same places.
+    Where one partition of the lookup is small enough, it is hashed, which spares sorting `rows`.
 
-    Spark cannot estimate the size of a derived lookup. `bounded_by` names a stored table that is
-    at least as large, to be measured instead. `hot_keys` lets several joins share one search.
+    Spark cannot estimate the size of a derived lookup. `bounded_by` names a stored table with at
+    least as many rows, to be measured instead. `hot_keys` lets several joins share one search.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
-    if fits_broadcast(lookup if bounded_by is None else bounded_by):
+    size, limit = _estimated_bytes(lookup, bounded_by), _broadcast_limit(rows.sparkSession)
+    if size <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    hot_keys = hot_keys or HotKeys(rows, on)
-    if not hot_keys.hashes:
-        return rows.join(lookup, list(on), how)
-
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(hot_keys.contain(on), partitions * SALTS_PER_PARTITION).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*on, _SALT], how).drop(_SALT)
+    hot_keys, keys = hot_keys or HotKeys(rows, on), list(on)
+    if hot_keys.hashes:
+        salts = F.when(hot_keys.contain(on), partitions * SALTS_PER_PARTITION).otherwise(1)
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append(_SALT)
+    if size <= limit * partitions:
+        lookup = lookup.hint("shuffle_hash")
+    return rows.join(lookup, keys, how).drop(_SALT)
 
 
 def card_columns(cards: DataFrame, *columns: str) -> DataFrame:

@@ -6,6 +6,7 @@ one row per key. Spark prunes the readers of the columns that a table doesn't us
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,16 @@ from cardloom.functions.parsing import (
     parse_zip,
 )
 from cardloom.model import (
+    CARD_FEED,
     CARDS,
     LINE_NO,
     LISTED_VALUES,
     MERCHANT_CATEGORIES,
     TEXT_WIDTHS,
+    TRANSACTION_ERRORS,
+    TRANSACTION_FEED,
     TRANSACTIONS,
+    USER_FEED,
     USER_LOCATIONS,
     USERS,
     ZIP_CODES,
@@ -163,19 +168,25 @@ def build_zip_codes(transaction_lines: DataFrame) -> DataFrame:
     return _first_lines(transaction_lines.withColumnsRenamed(places), ZIP_CODES)
 
 
-def error_items(transaction_lines: DataFrame) -> DataFrame:
+def error_items(transaction_lines: DataFrame, ends_only: bool = False) -> DataFrame:
     """One row per non-blank item of the error lists; `error` is null if the item is unlisted."""
+    items = F.split("errors", ",")
+    if ends_only:
+        items = F.array(F.element_at(items, 1), F.element_at(items, -1))
     return (
         transaction_lines.dropna(subset=["id", "errors"])
-        .select(F.col("id").alias("transaction_id"), F.explode(F.split("errors", ",")).alias("item"))
+        .select(F.col("id").alias("transaction_id"), F.explode(items).alias("item"))
         .where(is_filled("item"))
         .select("transaction_id", FIELD_READERS["error"]("item").alias("error"))
     )
 
 
-def build_transaction_errors(transaction_lines: DataFrame) -> DataFrame:
-    """One row per transaction and listed error, from all items of all of its lines."""
-    return error_items(transaction_lines).dropna().distinct()
+def build_transaction_errors(transaction_lines: DataFrame, ends_only: bool = False) -> DataFrame:
+    """One row per transaction and listed error, from all of its lines.
+
+    With `ends_only`, just the first and the last item of each list count.
+    """
+    return error_items(transaction_lines, ends_only).dropna().distinct()
 
 
 def build_merchant_categories(entries: DataFrame) -> DataFrame:
@@ -183,3 +194,24 @@ def build_merchant_categories(entries: DataFrame) -> DataFrame:
     coded = entries.withColumn("mcc_code", parse_whole_number("code", "bigint"))
     first = first_per_key(coded, MERCHANT_CATEGORIES.key, ["file_name", "precedence"])
     return first.select(*MERCHANT_CATEGORIES.columns)
+
+
+class Recipe(NamedTuple):
+    """How a table is made from the conformed lines of a feed."""
+
+    table: Relation
+    feed: Relation
+    build: Callable[[DataFrame], DataFrame]
+
+
+RECIPES = {
+    recipe.table.name: recipe
+    for recipe in (
+        Recipe(USERS, USER_FEED, build_users),
+        Recipe(USER_LOCATIONS, USER_FEED, build_user_locations),
+        Recipe(CARDS, CARD_FEED, build_cards),
+        Recipe(ZIP_CODES, TRANSACTION_FEED, build_zip_codes),
+        Recipe(TRANSACTIONS, TRANSACTION_FEED, build_transactions),
+        Recipe(TRANSACTION_ERRORS, TRANSACTION_FEED, build_transaction_errors),
+    )
+}

@@ -17,6 +17,7 @@ from cardloom.functions.bands import (
     list_position,
 )
 from cardloom.functions.money import PERCENT, TOTAL, WHOLE_DOLLARS, exact_mean, quotient
+from cardloom.operators.frames import literal_rows
 from cardloom.operators.trends import REPORT_YEAR
 
 # What the dashboards show, and their texts and figures where there is no data.
@@ -52,19 +53,21 @@ def _fixed_rows(source: DataFrame, rows: list[Column]) -> DataFrame:
 
 def credit_age_pivot(credit_tier_by_age: DataFrame) -> DataFrame:
     """User counts as a full matrix: a row per credit tier and a column per age group."""
-
-    def cell(tier: str, ages: str) -> Column:
-        is_cell = (F.col("credit_tier") == tier) & (F.col("age_group") == ages)
-        name = "age_" + ages.replace("-", "_").replace("+", "_plus")
-        return _or_zero(F.sum(F.when(is_cell, F.col("num_users"))), "bigint").alias(name)
-
-    rows = [
-        F.struct(
-            F.lit(tier).alias("credit_tier"), *(cell(tier, ages) for ages in AGE_GROUPS.labels)
-        )
-        for tier in CREDIT_TIERS.labels
-    ]
-    return _fixed_rows(credit_tier_by_age, rows)
+    ages = list(AGE_GROUPS.labels)
+    every_tier = literal_rows(
+        credit_tier_by_age.sparkSession, ["credit_tier"], [(tier,) for tier in CREDIT_TIERS.labels]
+    )
+    names = ["age_" + label.replace("-", "_").replace("+", "_plus") for label in ages]
+    return (
+        credit_tier_by_age.unionByName(every_tier, allowMissingColumns=True)
+        .repartition(1)
+        .groupBy("credit_tier")
+        .pivot("age_group", ages)
+        .sum("num_users")
+        .toDF("credit_tier", *names)
+        .fillna(0)
+        .orderBy(list_position("credit_tier", CREDIT_TIERS.labels))
+    )
 
 
 def top_spenders_nested(top_spenders: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def top_per_group(
     Spark applies the limit in every task before it shuffles, so large groups do no harm as long
     as `k` is within `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= k)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
 
 def with_rank(rows: DataFrame, group: str, value: str, key: str, rank: str) -> DataFrame:

@@ -124,7 +124,8 @@ def rapid_txn_alerts(
     """
     look_back = minutes * 60
     payments = in_period(transactions, start, end, end_included=True).where(F.col("amount") > 0)
-    paired = with_predecessor(in_time_slices(payments, look_back), look_back, "amount", "merchant_id")
+    sliced = in_time_slices(payments, look_back)
+    paired = with_predecessor(sliced, look_back, "amount", "merchant_id")
     return paired.where(is_rapid_alert()).select(rapid_alert_columns())
 
 

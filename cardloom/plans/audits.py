@@ -9,10 +9,11 @@ from cardloom.operators.frames import union_all
 from cardloom.plans.warehouse import Source, Warehouse
 from cardloom.session import run_each
 from cardloom.sources.database import Database
+from cardloom.sources.delivery import read_delivered
 
 
-def _beside_its_text(spark: SparkSession, source: Source, field: str) -> DataFrame:
-    feed = Warehouse.of(spark, source).read(TRANSACTION_FEED)
+def _beside_its_text(spark: SparkSession, delivery: str, field: str) -> DataFrame:
+    feed = read_delivered(spark, delivery, TRANSACTION_FEED)
     return feed.select(LINE_NO, F.col(field).alias(f"raw_{field}"), field)
 
 
@@ -20,35 +21,36 @@ def _of_feed(findings: DataFrame, feed: Relation) -> DataFrame:
     return findings.select(F.lit(feed.name).alias("feed"), "*")
 
 
-def clean_money(spark: SparkSession, source: Source) -> DataFrame:
+def clean_money(spark: SparkSession, delivery: str) -> DataFrame:
     """Every delivered amount beside the decimal that it is read as."""
-    return normalize.clean_money(_beside_its_text(spark, source, "amount"), ["amount"])
+    return normalize.clean_money(_beside_its_text(spark, delivery, "amount"), ["amount"])
 
 
-def clean_zip(spark: SparkSession, source: Source) -> DataFrame:
+def clean_zip(spark: SparkSession, delivery: str) -> DataFrame:
     """Every delivered zip beside the five digits that it is read as."""
-    return normalize.clean_zip(_beside_its_text(spark, source, "zip"))
+    return normalize.clean_zip(_beside_its_text(spark, delivery, "zip"))
 
 
-def validate_feeds(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def validate_feeds(spark: SparkSession, delivery: str, output: str | None = None) -> DataFrame:
     """All faulty fields of a delivery. Their lines are stored in `output` as `<feed>_faulty`."""
-    data, quarantine = Warehouse.of(spark, source), Database.at(spark, output)
+    quarantine = Database.at(spark, output)
 
     def validate(feed: Relation) -> DataFrame:
-        faulty = quarantine.store(f"{feed.name}_faulty", audits.faulty_lines(data.read(feed)))
-        return _of_feed(audits.faulty_fields(faulty), feed)
+        faulty = audits.faulty_lines(read_delivered(spark, delivery, feed))
+        stored = quarantine.store(f"{feed.name}_faulty", faulty)
+        return _of_feed(audits.faulty_fields(stored), feed)
 
     return union_all(run_each(spark, validate, FEEDS))
 
 
 def enforce_primary_keys(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, delivery: str, output: str | None = None
 ) -> DataFrame:
     """The ids that a delivery repeats. Each feed is stored in `output` with one line per id."""
-    data, unique = Warehouse.of(spark, source), Database.at(spark, output)
+    unique = Database.at(spark, output)
 
     def enforce(feed: Relation) -> DataFrame:
-        lines = data.read(feed)
+        lines = read_delivered(spark, delivery, feed)
         unique.table(feed.name).replace(normalize.first_per_key(lines, ["id"]))
         return _of_feed(audits.repeated_ids(lines), feed)
 
@@ -61,9 +63,9 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     return audits.check_foreign_keys({table.name: data.read(table) for table in TABLES})
 
 
-def check_dependencies(spark: SparkSession, source: Source) -> DataFrame:
+def check_dependencies(spark: SparkSession, delivery: str) -> DataFrame:
     """Where a delivery contradicts the assumptions that the tables are normalised on."""
-    data = Warehouse.of(spark, source)
     return audits.check_dependencies(
-        normalize.conform(data.read(TRANSACTION_FEED)), normalize.conform(data.read(USER_FEED))
+        normalize.conform(read_delivered(spark, delivery, TRANSACTION_FEED)),
+        normalize.conform(read_delivered(spark, delivery, USER_FEED)),
     )

@@ -33,6 +33,12 @@ class Warehouse:
             self._opened.setdefault(relation.name, self._database.read(relation))
         return self._opened[relation.name]
 
+    def with_transactions(self, transactions: DataFrame) -> Warehouse:
+        """The same tables with other transactions, such as their sample or one of their layouts."""
+        other = Warehouse(self.spark, self._database.path)
+        other._opened = {**self._opened, model.TRANSACTIONS.name: transactions}
+        return other
+
     def precompute(self, *aggregates: str) -> Warehouse:
         """Compute the named aggregates now, once, instead of inside every report."""
 

@@ -18,6 +18,8 @@ from cardloom.session import run_each
 from cardloom.sources.files import StoragePath
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# Spark reads `""` as null too, unless some other text is declared to stand for null.
+KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
@@ -52,13 +54,19 @@ def read_feed(
     """Read a feed by position, with a `line_no` for every record.
 
     If the header starts with `line_no`, the files bring their own numbers. Otherwise the records
-    are numbered in the order of the file names and of their places in the files.
+    are numbered in the order of the file names and of their places in the files. A field with
+    nothing in it is null, while `""` is empty text.
     """
-    paths = [file.as_pattern() for file in files]
     header = next(filter(None, map(read_header, files)), ())
-    if header[:1] == (LINE_NO,):
-        return read_by_position(spark, paths, feed, multiline=multiline)
-    return _numbered(read_by_position(spark, paths, feed.without(LINE_NO), multiline=multiline))
+    has_numbers = header[:1] == (LINE_NO,)
+    records = spark.read.csv(
+        [file.as_pattern() for file in files],
+        (feed if has_numbers else feed.without(LINE_NO)).ddl,
+        multiLine=multiline,
+        **KEEP_EMPTY_TEXT,
+        **DIALECT,
+    )
+    return records if has_numbers else _numbered(records)
 
 
 def _numbered(records: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class Database:
         table = self.table(relation.name)
         if table.exists():
             return table.read()
-        return self.spark.read.schema(relation.ddl).parquet(str(self._export(relation)))
+        return self.spark.read.schema(relation.ddl).parquet(self._export(relation).as_pattern())
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by `rows`, and return what it holds afterwards."""

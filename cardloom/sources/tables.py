@@ -64,7 +64,7 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.folder}")
         schema, partition_by = _read_definition(version)
         return self.spark.read.load(
-            str(version), self.file_format, schema, recursiveFileLookup=not partition_by
+            version.as_pattern(), self.file_format, schema, recursiveFileLookup=not partition_by
         )
 
     def create(self, schema: StructType) -> StoragePath:

@@ -50,9 +50,8 @@ class RapidAlerts(StreamJob):
         )
         earlier = in_months_near(self.payments.read(), new, day_of("date"), days=1)
         new_slices = in_time_slices(new.withColumn("is_new", F.lit(True)), self.look_back)
-        neighbours = in_time_slices(earlier.withColumn("is_new", F.lit(False)), self.look_back).join(
-            new_slices, ["card_id", "time_slice"], "left_semi"
-        )
+        old_slices = in_time_slices(earlier.withColumn("is_new", F.lit(False)), self.look_back)
+        neighbours = old_slices.join(new_slices, ["card_id", "time_slice"], "left_semi")
         paired = with_predecessor(
             new_slices.unionByName(neighbours), self.look_back, "amount", "merchant_id", "is_new"
         )
@@ -98,7 +97,7 @@ class SpikeAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = not_stored(build_transactions(conform(batch)), self.seen_ids, "id", batch)
+        unseen = not_stored(build_transactions(conform(batch)), self.seen_ids, ["id"], batch)
         spikes = screens.above_threshold(
             unseen, self.thresholds, hot_keys=HotKeys(batch, ["card_id"])
         )
@@ -142,10 +141,10 @@ class CardVelocity(StreamJob):
         )
         earlier = in_months_near(self.card_days.read(), batch, day_of("date"), self.window_days)
         new_blocks = self._in_blocks(new.withColumn("is_new", F.lit(True)))
-        neighbours = self._in_blocks(earlier.withColumn("is_new", F.lit(False))).join(
-            new_blocks, ["card_id", "block"], "left_semi"
-        )
-        self.busy_windows.upsert(self._changed_windows(new_blocks.unionByName(neighbours)), batch_id)
+        old_blocks = self._in_blocks(earlier.withColumn("is_new", F.lit(False)))
+        neighbours = old_blocks.join(new_blocks, ["card_id", "block"], "left_semi")
+        changed = self._changed_windows(new_blocks.unionByName(neighbours))
+        self.busy_windows.upsert(changed, batch_id)
         self.card_days.append(new.sortWithinPartitions("month_start"), batch_name(batch_id))
 
     def result(self) -> DataFrame:
