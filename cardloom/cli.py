@@ -9,7 +9,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.jobs import access_layouts, dashboards, importing, loading, merging, publishing
+from cardloom.jobs import (
+    access_layouts,
+    dashboards,
+    importing,
+    loading,
+    merging,
+    publishing,
+    rehearsals,
+)
 from cardloom.jobs.zip_rebuild import rebuild_zipcode_table
 from cardloom.model import MONEY_FIELDS, TRANSACTIONS
 from cardloom.operators.sampling import systematic_sample
@@ -50,6 +58,9 @@ _JOBS = [
     access_layouts.write_access_layouts,
     importing.load_categories_json,
     loading.feed_to_top_spenders,
+    rehearsals.append_new_transactions,
+    rehearsals.merge_zip_codes,
+    rehearsals.upsert_users,
 ]
 RUNNABLE: dict[str, Callable[..., DataFrame]] = {run.__name__: run for run in _REPORTS + _JOBS}
 

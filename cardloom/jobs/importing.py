@@ -16,7 +16,7 @@ from cardloom.sources import category_files, csv_files
 from cardloom.sources.database import Database
 from cardloom.sources.delivery import read_delivered
 from cardloom.sources.files import StoragePath
-from cardloom.sources.tables import Table
+from cardloom.sources.tables import Note, Table
 
 # Enough files to keep a large cluster busy, and few enough to lose little work at a stop.
 FILES_PER_CHUNK = 5000
@@ -29,7 +29,8 @@ def import_csv(
 
     `reading` goes to `csv_files.read_by_header`. Money columns that the files lack are ignored.
     """
-    records = csv_files.read_by_header(table.spark, _files_at(table.spark, path), **reading)
+    files = StoragePath(table.spark, path).files()
+    records = csv_files.read_by_header(table.spark, files, **reading)
     if records is None:
         return 0
     return table.append(
@@ -53,19 +54,19 @@ def import_csv_resumably(
     progress = [note for note in table.notes() if "files" in note]
     done = {file for note in progress for file in note["files"]}
     imported = sum(note["appended"] for note in progress)
-    waiting = [file for file in _files_at(table.spark, path) if str(file) not in done]
+    waiting = [file for file in StoragePath(table.spark, path).files() if str(file) not in done]
 
-    number = len(progress)
+    number = max(table.batches(), default=0)
     for files in islice(batched(waiting, files_per_chunk), max_chunks):
         records = csv_files.read_by_header(table.spark, files, **reading)
         if records is not None:
             number += 1
             rows = clean_money(records, money_columns)
-            imported += table.append(rows, f"chunk-{number:08d}", _progress(table, files, imported))
+            imported += table.append(rows, number, _progress(table, files, imported))
     return imported
 
 
-def _progress(table: Table, files: Sequence[StoragePath], before: int):
+def _progress(table: Table, files: Sequence[StoragePath], before: int) -> Note:
     def note(rows: int) -> dict:
         figures = report(table.name, appended=rows, imported_so_far=before + rows)
         return {**figures, "files": [str(file) for file in files]}
@@ -73,13 +74,6 @@ def _progress(table: Table, files: Sequence[StoragePath], before: int):
     return note
 
 
-def _files_at(spark: SparkSession, path: str) -> list[StoragePath]:
-    source = StoragePath(spark, path)
-    if not source.exists():
-        raise FileNotFoundError(path)
-    return source.children()
-
-
 def money_column_totals(table: Table, money_columns: Iterable[str] = MONEY_FIELDS) -> DataFrame:
     """For each money column of an imported table: its rows, its nulls and its sum."""
     rows = table.read()

@@ -1,6 +1,7 @@
 """Trying a delivery out: each merge is run on a copy of its table, and its effect is shown.
 
-`source` holds both the stored tables and the feeds. The merged copy is left in `output`.
+The feeds are read from `delivery`, or else from the folder of the stored tables. The merged copy
+is left in `output`, and the database itself stays as it is.
 """
 
 from collections.abc import Callable
@@ -12,35 +13,36 @@ from cardloom.functions.dates import month_label, month_of
 from cardloom.functions.money import sum_money
 from cardloom.jobs import merging
 from cardloom.model import TRANSACTION_FEED, TRANSACTIONS, USER_FEED, USERS, ZIP_CODES, Relation
-from cardloom.plans.warehouse import Source, Warehouse
 from cardloom.sources.database import Database
+from cardloom.sources.delivery import read_delivered
 from cardloom.sources.tables import Table
 
 
-def _merged_copy(
-    data: Warehouse,
-    output: str | None,
-    stored: Relation,
-    feed: Relation,
+def _before_and_after(
     merge: Callable[[DataFrame, Table], int],
-) -> DataFrame:
-    copy = Database.at(data.spark, output).table(stored.name)
-    copy.replace(data.read(stored))
-    merge(data.read(feed), copy)
-    return copy.read()
+    feed: DataFrame,
+    stored: Relation,
+    database: str,
+    output: str | None,
+) -> tuple[DataFrame, DataFrame]:
+    before = Database(feed.sparkSession, database).read(stored)
+    copy = Database.at(feed.sparkSession, output).table(stored.name)
+    copy.replace(before)
+    merge(feed, copy)
+    return before, copy.read()
 
 
 def append_new_transactions(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, database: str, delivery: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Each month's rows and money once the new transactions are in, and how many were added."""
-    data = Warehouse.of(spark, source)
-    after = _merged_copy(
-        data, output, TRANSACTIONS, TRANSACTION_FEED, merging.append_new_transactions
+    feed = read_delivered(spark, delivery or database, TRANSACTION_FEED)
+    before, after = _before_and_after(
+        merging.append_new_transactions, feed, TRANSACTIONS, database, output
     )
     # Stored rows never change, so a month's additions are the difference of its two counts.
     both = after.select("date", "amount", F.lit(True).alias("is_after")).unionByName(
-        data.transactions.select("date", F.lit(False).alias("is_after")), allowMissingColumns=True
+        before.select("date", F.lit(False).alias("is_after")), allowMissingColumns=True
     )
     rows_after, rows_before = F.count_if("is_after"), F.count_if(~F.col("is_after"))
     return (
@@ -54,20 +56,24 @@ def append_new_transactions(
     )
 
 
-def merge_zip_codes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def merge_zip_codes(
+    spark: SparkSession, database: str, delivery: str | None = None, output: str | None = None
+) -> DataFrame:
     """The zip table once the delivery's zips are in, with the new ones marked."""
-    data = Warehouse.of(spark, source)
-    after = _merged_copy(data, output, ZIP_CODES, TRANSACTION_FEED, merging.merge_zip_codes)
-    before = data.zip_codes.select("zip", F.lit(False).alias("is_new"))
-    return after.join(before, "zip", "left").fillna({"is_new": True})
+    feed = read_delivered(spark, delivery or database, TRANSACTION_FEED)
+    before, after = _before_and_after(merging.merge_zip_codes, feed, ZIP_CODES, database, output)
+    known = before.select("zip", F.lit(False).alias("is_new"))
+    return after.join(known, "zip", "left").fillna({"is_new": True})
 
 
-def upsert_users(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def upsert_users(
+    spark: SparkSession, database: str, delivery: str | None = None, output: str | None = None
+) -> DataFrame:
     """Each user's main figures after the refresh, and whether they were updated or inserted."""
-    data = Warehouse.of(spark, source)
-    after = _merged_copy(data, output, USERS, USER_FEED, merging.upsert_users)
-    stored = data.users.select("id", F.lit(True).alias("was_stored"))
-    delivered = data.read(USER_FEED).select("id").distinct().withColumn("in_feed", F.lit(True))
+    feed = read_delivered(spark, delivery or database, USER_FEED)
+    before, after = _before_and_after(merging.upsert_users, feed, USERS, database, output)
+    stored = before.select("id", F.lit(True).alias("was_stored"))
+    delivered = feed.select("id").distinct().withColumn("in_feed", F.lit(True))
     action = (
         F.when(F.col("in_feed").isNull(), "kept")
         .when(F.col("was_stored"), "updated")

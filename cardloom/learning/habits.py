@@ -86,7 +86,7 @@ def _with_traits(transactions: DataFrame, zip_codes: DataFrame) -> DataFrame:
         "place": F.when(place.isNotNull(), F.hash(place)),
         "category": F.when(is_odd_code, -1).otherwise(F.col("mcc")),
     }
-    located = transactions.join(zip_codes.select("zip", "state"), "zip", "left")
+    located = lookup_join(transactions, zip_codes.select("zip", "state"), ["zip"], "id", "left")
     return located.withColumns({f"{trait}_value": values[trait].cast("int") for trait in TRAITS})
 
 

@@ -12,7 +12,7 @@ from cardloom.sources.scratch import materialize
 # A card keeps this share of its own suspicion in every iteration.
 RESTART_SHARE = 0.15
 # Iterations per plan. Within a plan the links are shuffled once per direction and then reused.
-ITERATIONS_PER_PLAN = 5
+ITERATIONS_PER_PLAN = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,15 +68,20 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     return renamed.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
 
-def _sharing(holders: DataFrame, value: Sequence[str], bounded_by: DataFrame) -> DataFrame:
-    """Edges from each holder of a shared value to its first holder: a star, not all pairs."""
-    holders = holders.select("client_id", *value).dropna()
+def _sharing(holders: DataFrame, value: Sequence[str], table: DataFrame) -> DataFrame:
+    """Edges from each holder of a shared value to its first holder: a star, not all pairs.
+
+    `holders` are some rows of the stored `table`, with a `client_id`.
+    """
+    holders = holders.select("id", "client_id", *value).dropna()
     first_holders = (
         holders.groupBy(*value)
         .agg(F.min("client_id").alias("first"), F.max("client_id").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    joined = lookup_join(holders, first_holders, value, "client_id", bounded_by=bounded_by)
+    joined = lookup_join(
+        holders, first_holders, value, "id", bounded_by=table, hot_keys=HotKeys(table, value)
+    )
     return joined.select(F.col("client_id").alias("a"), F.col("first").alias("b"))
 
 
@@ -85,12 +90,11 @@ def linked_client_groups(users: DataFrame, cards: DataFrame) -> DataFrame:
 
     A group is named after its lowest id. Cards of unknown owners link nobody.
     """
-    clients = users.withColumnRenamed("id", "client_id")
+    clients = users.withColumn("client_id", F.col("id"))
     ids = clients.select("client_id")
     owned_cards = lookup_join(cards, ids, ["client_id"], "id")
-    edges = _sharing(clients, ["latitude", "longitude"], users).union(
-        _sharing(owned_cards.select("client_id", "card_number").distinct(), ["card_number"], cards)
-    )
+    shared_homes = _sharing(clients, ["latitude", "longitude"], users)
+    edges = shared_homes.union(_sharing(owned_cards, ["card_number"], cards))
 
     members = materialize(connected_components(edges).toDF("client_id", "component"), "members")
     groups = members.groupBy("component").agg(
@@ -123,12 +127,13 @@ def merchant_exposure_scores(
     leaked cards that were used.
     """
     links = materialize(card_merchant_links(transactions, cards), "links")
-    hubs = {end: HotKeys(links, [end]) for end in ("card_id", "merchant_id")}
+    size_bounds = {"card_id": cards, "merchant_id": links}
+    hubs = {end: HotKeys(links, [end]) for end in size_bounds}
 
     def spread(senders: DataFrame, sender: str, receiver: str) -> DataFrame:
         shares = senders.select(sender, (F.col("score") / F.col("links")).alias("share"))
         flows = lookup_join(
-            links, shares, [sender], receiver, bounded_by=links, hot_keys=hubs[sender]
+            links, shares, [sender], receiver, bounded_by=size_bounds[sender], hot_keys=hubs[sender]
         )
         return flows.groupBy(receiver).agg(
             F.sum("share").alias("score"), F.count("*").alias("links"), F.max("seed").alias("seed")

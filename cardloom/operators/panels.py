@@ -60,7 +60,6 @@ def credit_age_pivot(credit_tier_by_age: DataFrame) -> DataFrame:
     names = ["age_" + label.replace("-", "_").replace("+", "_plus") for label in ages]
     return (
         credit_tier_by_age.unionByName(every_tier, allowMissingColumns=True)
-        .repartition(1)
         .groupBy("credit_tier")
         .pivot("age_group", ages)
         .sum("num_users")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.dates import sunday_week
 from cardloom.functions.money import AMOUNT, quotient, sum_money, to_cents
 from cardloom.operators.frames import union_all
-from cardloom.operators.joins import card_columns, lookup_join, with_user
+from cardloom.operators.joins import HotKeys, card_columns, lookup_join, with_user
 from cardloom.operators.sequences import in_time_slices, with_predecessor
 from cardloom.operators.totals import mean_amount, totals_by
 from cardloom.sources.layouts import in_period
@@ -56,9 +56,9 @@ def amount_spike_alerts(
     k: int = 20,
 ) -> DataFrame:
     """The `k` largest transactions at a known zip that exceed `factor` times the client's mean."""
+    spikes = above_client_mean(transactions, cards, client_totals, factor)
     return (
-        above_client_mean(transactions, cards, client_totals, factor)
-        .join(zip_codes, "zip")
+        lookup_join(spikes, zip_codes, ["zip"], "id", hot_keys=HotKeys(transactions, ["zip"]))
         .select(F.col("id").alias("trans_id"), "client_id", "amount", "date", "city", "state")
         .orderBy(F.desc("amount"), "trans_id")
         .limit(k)

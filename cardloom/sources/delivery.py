@@ -38,4 +38,4 @@ def _files_of(delivery: StoragePath, prefixes: tuple[str, ...]) -> list[StorageP
     ]
     if not entries:
         raise FileNotFoundError(f"No file in {delivery} starts with {' or '.join(prefixes)}")
-    return [file for entry in entries for file in entry.children()]
+    return [file for entry in entries for file in entry.files()]

@@ -36,16 +36,33 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def children(self) -> list[StoragePath]:
-        """What a folder holds, by name, without the `_` and `.` entries that Spark ignores.
+    def children(self, prefix: str = "") -> list[StoragePath]:
+        """A folder's entries that start with `prefix`, by name; none if there is no folder.
 
-        A file lists itself, and a missing path lists nothing.
+        The `_` and `.` entries that Spark ignores are left out.
         """
+        pattern = StoragePath(self.spark, f"{self.as_pattern()}/{prefix}*")
+        matches = self._file_system.globStatus(pattern._path)
+        # Joined in the JVM, as fetching a long listing entry by entry is slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (StoragePath(self.spark, path) for path in sorted(listing.split("\0")) if path)
+        return [path for path in found if path.name[0] not in "_."]
+
+    def files(self) -> list[StoragePath]:
+        """This file, or the entries of this folder."""
         if not self.exists():
-            return []
-        listed = self._file_system.listStatus(self._path)
-        paths = (StoragePath(self.spark, status.getPath().toString()) for status in listed)
-        return sorted((path for path in paths if path.name[0] not in "_."), key=str)
+            raise FileNotFoundError(str(self))
+        if self._file_system.getFileStatus(self._path).isDirectory():
+            return self.children()
+        return [StoragePath(self.spark, self.absolute())]
+
+    def new_temporary_folder(self, prefix: str) -> StoragePath:
+        """Make a uniquely named folder in this one, which is removed when the application ends."""
+        folder = self / f"{prefix}_{uuid.uuid4().hex}"
+        self._file_system.mkdirs(folder._path)
+        self._file_system.deleteOnExit(folder._path)
+        return folder
 
     def rename(self, target: StoragePath) -> None:
         """Give this file or folder another name, which must be free."""

@@ -5,34 +5,40 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.sources.files import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below `spark.checkpoint.dir`.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _checkpoint_folder(spark)
-    return f"{shared.rstrip('/')}/cardloom/{purpose}_{uuid.uuid4().hex}"
+    """An unused path below `spark.checkpoint.dir`, for output that was given no other place."""
+    return str(_scratch_root(spark) / f"{purpose}_{uuid.uuid4().hex}")
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardloom-"))
-    return context.getCheckpointDir()
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder below `spark.checkpoint.dir` that lasts as long as the application."""
+    return str(_scratch_root(spark).new_temporary_folder(purpose))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+    """Write rows to a `temporary_folder` and read them back.
 
     This cuts the lineage, lets several consumers share one computation, and tells the optimizer
     the result's true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    path = temporary_folder(spark, purpose)
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> StoragePath:
+    """Only a local session may leave the setting out; it then gets a folder on its own disk."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if shared is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardloom-"))
+        shared = context.getCheckpointDir()
+    return StoragePath(spark, shared) / "cardloom"

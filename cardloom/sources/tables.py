@@ -84,16 +84,16 @@ class Table:
         _write_definition(version, rows.schema, partition_by)
         return count
 
-    def append(self, rows: DataFrame, batch: str | None = None, note: Note | None = None) -> int:
+    def append(self, rows: DataFrame, batch: int | None = None, note: Note | None = None) -> int:
         """Add rows by column name, and return their number.
 
-        A named `batch` is added once, however often it is offered.
+        A numbered `batch` is added once, however often it is offered.
         """
         version = self.create(rows.schema)
         schema, partition_by = _read_definition(version)
         if partition_by:
             raise ValueError(f"{self.name} is partitioned and can only be replaced")
-        target = version / (batch or f"append-{uuid.uuid4().hex}")
+        target = version / (f"add-{uuid.uuid4().hex}" if batch is None else f"batch-{batch:08d}")
         if target.exists():
             return 0
         draft = version / f"_draft-{uuid.uuid4().hex}"
@@ -101,21 +101,23 @@ class Table:
         draft.rename(target)
         return count
 
-    def batches(self) -> list[str]:
-        """The names of the batches that were appended since the last `replace`."""
+    def batches(self) -> list[int]:
+        """The numbers of the batches that were appended since the last `replace`."""
         version = self.location()
-        entries = version.children() if version else []
-        return [entry.name for entry in entries if not entry.name.startswith("part-")]
+        folders = version.children("batch-") if version else []
+        return [int(folder.name.removeprefix("batch-")) for folder in folders]
 
     def notes(self) -> list[dict]:
-        """The notes of the last `replace` and of the batches since, in the order of their names."""
+        """The notes of the last `replace` and of what was appended since, batches in order."""
         version = self.location()
-        folders = [version, *(version / batch for batch in self.batches())] if version else []
+        if version is None:
+            return []
+        folders = [version, *version.children("add-"), *version.children("batch-")]
         files = (folder / _NOTE_FILE for folder in folders)
         return [json.loads(file.first_line()) for file in files if file.exists()]
 
     def _versions(self) -> dict[int, StoragePath]:
-        matches = ((_VERSION_NAME.fullmatch(path.name), path) for path in self.folder.children())
+        matches = ((_VERSION_NAME.fullmatch(path.name), path) for path in self.folder.children("v"))
         return {int(match[1]): path for match, path in matches if match}
 
     def _next_version(self) -> StoragePath:

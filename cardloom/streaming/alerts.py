@@ -12,7 +12,7 @@ from cardloom.operators.joins import HotKeys
 from cardloom.operators.normalize import build_transactions, conform
 from cardloom.operators.sequences import in_time_slices, with_predecessor
 from cardloom.operators.totals import client_totals
-from cardloom.streaming.job import StreamJob, batch_name, in_months_near
+from cardloom.streaming.job import StreamJob, in_months_near
 from cardloom.streaming.upserts import UpsertTable
 
 
@@ -62,7 +62,7 @@ class RapidAlerts(StreamJob):
             *screens.rapid_alert_columns(), is_alert.alias("is_alert")
         )
         self.alerts.upsert(verdicts, batch_id, remove=~F.col("is_alert"))
-        self.payments.append(new.sortWithinPartitions("month_start"), batch_name(batch_id))
+        self.payments.append(new.sortWithinPartitions("month_start"), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -102,8 +102,8 @@ class SpikeAlerts(StreamJob):
             unseen, self.thresholds, hot_keys=HotKeys(batch, ["card_id"])
         )
         alerts = spikes.select("id", "card_id", "client_id", "amount", "client_mean")
-        self.alerts.append(alerts, batch_name(batch_id))
-        self.seen_ids.append(batch.select("id").dropna().distinct(), batch_name(batch_id))
+        self.alerts.append(alerts, batch_id)
+        self.seen_ids.append(batch.select("id").dropna().distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -145,7 +145,7 @@ class CardVelocity(StreamJob):
         neighbours = old_blocks.join(new_blocks, ["card_id", "block"], "left_semi")
         changed = self._changed_windows(new_blocks.unionByName(neighbours))
         self.busy_windows.upsert(changed, batch_id)
-        self.card_days.append(new.sortWithinPartitions("month_start"), batch_name(batch_id))
+        self.card_days.append(new.sortWithinPartitions("month_start"), batch_id)
 
     def result(self) -> DataFrame:
         return self.busy_windows.read()

@@ -31,10 +31,6 @@ def read_arrivals(
     )
 
 
-def batch_name(batch_id: int) -> str:
-    return f"batch-{batch_id:08d}"
-
-
 def in_months_near(history: DataFrame, new: DataFrame, day: Column, days: int = 0) -> DataFrame:
     """The history whose `month_start` has a day within `days` of some new row's `day`.
 
@@ -50,7 +46,7 @@ class StreamJob(ABC):
     """A job that folds micro-batches into tables. Tables and checkpoint lie in one `folder`.
 
     After a stop, Spark offers the last batch again under the same id. `apply` must therefore
-    name its writes by that id, and must extend what it remembers only after writing its result.
+    number its writes by that id, and must extend what it remembers only after writing its result.
     """
 
     reads: ClassVar[Relation]

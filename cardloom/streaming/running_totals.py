@@ -9,7 +9,7 @@ from cardloom.model import TRANSACTIONS
 from cardloom.operators import totals
 from cardloom.operators.lifecycle import AS_OF
 from cardloom.operators.trends import monthly_figures
-from cardloom.streaming.job import StreamJob, batch_name, in_months_near
+from cardloom.streaming.job import StreamJob, in_months_near
 from cardloom.streaming.upserts import UpsertTable
 
 _MEASURES = "transactions bigint, amounts bigint, cents bigint, last_date timestamp_ntz"
@@ -52,9 +52,7 @@ class MonthlyTotals(StreamJob):
             )
             self.months.upsert(months.where("has_changed"), batch_id)
             first_visits = visits.where(F.col("active_customers") == 1).select(pair)
-            self.counted_clients.append(
-                first_visits.sortWithinPartitions("month_start"), batch_name(batch_id)
-            )
+            self.counted_clients.append(first_visits.sortWithinPartitions("month_start"), batch_id)
         finally:
             visits.unpersist()
 

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from cardloom.operators.ranking import top_per_group
 from cardloom.sources.tables import Table
-from cardloom.streaming.job import batch_name
 
 BATCHES_PER_COMPACTION = 100
 
@@ -38,14 +37,14 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
         """Set the rows of these keys, or drop them where `remove` holds; once per `batch_id`."""
         applied = self.table.batches()
-        if batch_name(batch_id) in applied:
+        if batch_id in applied:
             return
-        # Compacting forgets the batches' names. That is safe now, as a new batch has begun.
+        # Compacting forgets the batches' numbers. That is safe now, as a new batch has begun.
         if len(applied) >= self.compact_after:
             self.table.replace(self._latest(self.table.read()))
         marks = {"_batch": F.lit(batch_id), "_removed": F.lit(False) if remove is None else remove}
         marked = rows.withColumns(marks).select(self.table.read().columns)
-        self.table.append(marked, batch_name(batch_id))
+        self.table.append(marked, batch_id)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         latest = top_per_group(changes, self.key, [F.desc("_batch")], 1, "_age")

@@ -55,10 +55,10 @@ def test_rows_stay_hidden_if_the_job_stops_just_before_its_commit(spark, table,
     assert ids(table) == [0]
 
 
-def test_a_named_batch_is_added_once_with_its_note(spark, table):
-    counts = [table.append(spark.range(2), "first", lambda n: {"rows": n}) for _ in range(2)]
+def test_a_numbered_batch_is_added_once_with_its_note(spark, table):
+    counts = [table.append(spark.range(2), 0, lambda n: {"rows": n}) for _ in range(2)]
     assert (counts, ids(table)) == ([2, 0], [0, 1])
-    assert (table.batches(), table.notes()) == (["first"], [{"rows": 2}])
+    assert (table.batches(), table.notes()) == ([0], [{"rows": 2}])
 
 
 def test_appended_rows_are_fitted_to_the_table_by_name(spark, table):
