@@ -10,21 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardloom.functions import ColumnOrName
+from cardloom.functions import ColumnOrName, as_column
 from cardloom.functions.money import AMOUNT
 
 # How the feeds spell each kind of value.
 WHOLE_NUMBER = r"-?[0-9]+"
 PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-ZIP_DIGITS = r"[0-9]{1,5}"
-ZIP_ENDING = r"(?:\.0?|-[0-9]{4})?"
+ZIP = r"[0-9]{1,5}(?:\.0?|-[0-9]{4})?"
 MONEY_DECORATION = "$," + string.whitespace
 
 
-def _spelled(text: ColumnOrName, spelling: str, ending: str = "") -> Column:
-    """The trimmed text without its `ending` if all of it is spelled so, else null."""
-    return F.regexp_substr(F.trim(text), F.lit(rf"\A{spelling}(?={ending}\z)"))
+def _spelled(text: ColumnOrName, spelling: str) -> Column:
+    """The trimmed text if all of it is spelled so, else null."""
+    return F.when(as_column(text).rlike(rf"\A *{spelling} *\z"), F.trim(text))
 
 
 def parse_whole_number(text: ColumnOrName, data_type: str = "int") -> Column:
@@ -39,7 +38,10 @@ def parse_decimal(text: ColumnOrName, data_type: str) -> Column:
 def parse_money(text: ColumnOrName) -> Column:
     """Dollars and cents from `$1,234.50`, `$-77.00` or the accountant's `($77.00)`."""
     bare = F.translate(text, MONEY_DECORATION, "")
-    return parse_decimal(F.regexp_replace(bare, r"\A\((.*)\)\z", "-$1"), AMOUNT)
+    signed = F.regexp_replace(bare, r"\A\((.*)\)\z", "-$1")
+    # Most amounts have nothing but a leading dollar sign, which is much quicker to remove.
+    usual = _spelled(F.ltrim(text, F.lit("$")), PLAIN_DECIMAL)
+    return F.coalesce(usual, _spelled(signed, PLAIN_DECIMAL)).try_cast(AMOUNT)
 
 
 def parse_whole_dollars(text: ColumnOrName) -> Column:
@@ -54,14 +56,16 @@ def parse_time(text: ColumnOrName) -> Column:
 
 def parse_zip(text: ColumnOrName) -> Column:
     """Five digits from a zip that passed through a number (`611.0`) or is long (`00611-1234`)."""
-    return F.lpad(_spelled(text, ZIP_DIGITS, ZIP_ENDING), 5, "0")
+    digits = F.substring_index(F.substring_index(_spelled(text, ZIP), ".", 1), "-", 1)
+    return F.lpad(digits, 5, "0")
 
 
 def parse_listed(text: ColumnOrName, values: Sequence[str]) -> Column:
     """The listed spelling of a value that was written in any ASCII case."""
+    text = as_column(text)
     folded = F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
     spellings = F.create_map(*(F.lit(word) for value in values for word in (value.lower(), value)))
-    return F.try_element_at(spellings, folded)
+    return F.when(text.isin(*values), text).otherwise(F.try_element_at(spellings, folded))
 
 
 def is_filled(text: ColumnOrName) -> Column:

@@ -3,6 +3,8 @@
 Every load logs what it wrote and left out, and stores these figures as the table's note.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cardloom import model
 from cardloom.functions.money import TOTAL
 from cardloom.jobs import report
 from cardloom.model import Relation
-from cardloom.operators import normalize, spending, totals
+from cardloom.operators import audits, normalize, spending, totals
 from cardloom.operators.frames import union_all
 from cardloom.operators.normalize import RECIPES, Recipe
 from cardloom.session import run_each
@@ -48,8 +50,7 @@ def load_database(
         if feed is model.CATEGORY_FILES:
             _fill_categories(target, delivered[feed.name])
             return
-        lines = materialize(normalize.conform_with_problems(delivered[feed.name]), feed.name)
-        problems = report(feed.name, **_count_problems(lines))
+        lines, problems = _stage(delivered[feed.name], feed.name)
         recipes = [recipe for recipe in RECIPES.values() if recipe.feed is feed]
         run_each(spark, lambda recipe: _fill(target, recipe, lines, problems=problems), recipes)
 
@@ -155,7 +156,12 @@ def _fill_categories(database: Database, files: DataFrame) -> None:
     )
 
 
-def _count_problems(lines: DataFrame) -> dict[str, int]:
-    """How many fields of a feed have each of the four kinds of problem."""
-    problems = lines.select(F.inline(normalize.PROBLEMS))
-    return dict(problems.groupBy("problem").count().collect())
+def _stage(feed: DataFrame, name: str) -> tuple[DataFrame, dict[str, int]]:
+    """A feed's conformed lines, written down, and how many of its fields have each problem."""
+    checks = {f"{check.field}_failed": check for check in audits.field_checks(feed)}
+    flags = (check.fails.alias(flag) for flag, check in checks.items())
+    lines = materialize(normalize.conform(feed, *flags), name)
+    problems = Counter()
+    for check, failures in zip(checks.values(), lines.agg(*map(F.count_if, checks)).first()):
+        problems[check.problem] += failures
+    return lines.drop(*checks), report(name, **problems)

@@ -1,24 +1,65 @@
 """Checks that a database would enforce on writing, made on whole tables instead."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.model import FOREIGN_KEYS, LINE_NO
+from cardloom.functions import ColumnOrName
+from cardloom.functions.parsing import is_filled
+from cardloom.model import FOREIGN_KEYS, LINE_NO, LISTED_VALUES, TEXT_WIDTHS
 from cardloom.operators.frames import union_all
-from cardloom.operators.normalize import PROBLEMS, line_problems
+from cardloom.operators.normalize import FIELD_READERS
+
+
+class FieldCheck(NamedTuple):
+    """The one problem that a delivered field can have, and when it has it."""
+
+    field: str
+    problem: str
+    fails: Column
+
+
+def field_checks(feed: DataFrame) -> Iterator[FieldCheck]:
+    """The checks of a feed's fields against their types, widths and lists of values.
+
+    Only the id has to be filled.
+    """
+    for name in feed.columns:
+        if name == "id":
+            yield FieldCheck(name, "missing_key", F.isnull(name))
+        elif name == "errors":
+            has_unlisted = F.exists(F.split(name, ","), lambda item: _is_rejected("error", item))
+            yield FieldCheck(name, "not_listed", has_unlisted)
+        elif name in TEXT_WIDTHS:
+            is_too_long = (F.length(name) > TEXT_WIDTHS[name]) & is_filled(name)
+            yield FieldCheck(name, "too_long", is_too_long)
+        elif name in FIELD_READERS:
+            problem = "not_listed" if name in LISTED_VALUES else "unreadable"
+            yield FieldCheck(name, problem, _is_rejected(name, name))
+
+
+def _is_rejected(field: str, text: ColumnOrName) -> Column:
+    return FIELD_READERS[field](text).isNull() & is_filled(text)
 
 
 def faulty_lines(feed: DataFrame) -> DataFrame:
-    """The lines that break a type, a width or a list of values: unchanged, with their problems."""
-    checked = feed.withColumn(PROBLEMS, line_problems(feed))
-    return checked.where(F.size(PROBLEMS) > 0)
+    """The lines that fail any of the `field_checks`: unchanged, with an array of `problems`."""
+    checks = list(field_checks(feed))
+    problems = (
+        F.when(fails, F.struct(F.lit(field).alias("column_name"), F.lit(problem).alias("problem")))
+        for field, problem, fails in checks
+    )
+    faulty = feed.where(reduce(or_, (check.fails for check in checks)))
+    return faulty.withColumn("problems", F.array_compact(F.array(*problems)))
 
 
 def faulty_fields(faulty: DataFrame) -> DataFrame:
     """One row per problem of `faulty_lines`."""
-    return faulty.select(LINE_NO, F.inline(PROBLEMS))
+    return faulty.select(LINE_NO, F.inline("problems"))
 
 
 def repeated_ids(feed: DataFrame) -> DataFrame:

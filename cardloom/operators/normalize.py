@@ -28,7 +28,6 @@ from cardloom.model import (
     LINE_NO,
     LISTED_VALUES,
     MERCHANT_CATEGORIES,
-    TEXT_WIDTHS,
     TRANSACTION_ERRORS,
     TRANSACTION_FEED,
     TRANSACTIONS,
@@ -40,8 +39,6 @@ from cardloom.model import (
 )
 from cardloom.operators.ranking import top_per_group
 
-PROBLEMS = "problems"
-
 # How each field that is delivered as text is read. Fields that aren't named stay as they are.
 FIELD_READERS: dict[str, Callable[[ColumnOrName], Column]] = {
     "current_age": parse_whole_number,
@@ -80,51 +77,13 @@ def clean_zip(rows: DataFrame, column: str = "zip") -> DataFrame:
     return rows.withColumn(column, parse_zip(F.col(quoted(column)).cast("string")))
 
 
-def conform(feed: DataFrame) -> DataFrame:
-    """A feed's lines with typed fields. What can't be read is null, and no line is dropped."""
-    return feed.select(_typed_fields(feed))
-
-
-def conform_with_problems(feed: DataFrame) -> DataFrame:
-    """`conform`, with each line's `line_problems` in the column `problems`."""
-    return feed.select(*_typed_fields(feed), line_problems(feed).alias(PROBLEMS))
-
-
-def _typed_fields(feed: DataFrame) -> list[Column]:
-    return [FIELD_READERS.get(name, F.col)(name).alias(name) for name in feed.columns]
-
+def conform(feed: DataFrame, *extra: Column) -> DataFrame:
+    """A feed's lines with typed fields. What can't be read is null, and no line is dropped.
 
-def line_problems(feed: DataFrame) -> Column:
-    """An array with the `column_name` and `problem` of each faulty field of a delivered line."""
-    faults = {name: fault for name in feed.columns if (fault := _field_fault(name))}
-    return F.array_compact(
-        F.array(
-            *(
-                F.when(
-                    is_faulty,
-                    F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem")),
-                )
-                for name, (problem, is_faulty) in faults.items()
-            )
-        )
-    )
-
-
-def _field_fault(name: str) -> tuple[str, Column] | None:
-    """The one problem that a field can have, and when it has it. Only the id must be filled."""
-    if name == "id":
-        return "missing_key", F.col(name).isNull()
-    if name == "errors":
-        return "not_listed", F.exists(F.split(name, ","), lambda item: _is_rejected("error", item))
-    if name in TEXT_WIDTHS:
-        return "too_long", (F.length(name) > TEXT_WIDTHS[name]) & is_filled(name)
-    if name in FIELD_READERS:
-        return "not_listed" if name in LISTED_VALUES else "unreadable", _is_rejected(name, name)
-    return None
-
-
-def _is_rejected(field: str, text: ColumnOrName) -> Column:
-    return is_filled(text) & FIELD_READERS[field](text).isNull()
+    `extra` columns are computed from the delivered text, and added.
+    """
+    typed = (FIELD_READERS.get(name, F.col)(name).alias(name) for name in feed.columns)
+    return feed.select(*typed, *extra)
 
 
 def first_per_key(
