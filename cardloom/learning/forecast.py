@@ -28,6 +28,7 @@ def category_spend_forecast(transactions: DataFrame, year: int = 2019) -> DataFr
     actual = monthly.where(F.col("age") == 0).select("mcc", "season", "spend")
 
     grid = _shares(history).withColumn("season", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    forecast = F.col("share") * F.col("total")
     return (
         grid.join(_total_forecast(history), "season", "left")
         .join(actual, ["mcc", "season"], "left")
@@ -35,7 +36,7 @@ def category_spend_forecast(transactions: DataFrame, year: int = 2019) -> DataFr
             "mcc",
             month_label(F.make_date(F.lit(year), "season", F.lit(1))).alias("month"),
             F.coalesce("spend", F.lit(0)).cast(TOTAL).alias("actual_spend"),
-            F.coalesce(F.col("share") * F.col("total"), F.lit(0.0)).alias("forecast_spend"),
+            F.coalesce(F.round(forecast, 2), F.lit(0.0)).alias("forecast_spend"),
         )
     )
 

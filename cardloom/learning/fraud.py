@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.dates import time_literal
 from cardloom.learning.risk_model import RiskModel, as_features
-from cardloom.operators.joins import with_card
-from cardloom.operators.sequences import in_time_slices, with_predecessor
+from cardloom.operators.joins import HotKeys, card_columns, lookup_join
+from cardloom.operators.sequences import with_predecessor
 from cardloom.sources.scratch import materialize
 
 # A stolen card tends to be used several times within minutes.
@@ -27,14 +27,27 @@ def verdicts(fraud_labels: DataFrame) -> DataFrame:
     )
 
 
-def transaction_features(transactions: DataFrame, cards: DataFrame, errors: DataFrame) -> DataFrame:
-    """Each transaction's `id` and `date`, with what was known about it when it was made."""
-    sliced = in_time_slices(transactions, BURST_SECONDS)
-    in_sequence = with_predecessor(sliced, BURST_SECONDS, "merchant_id", "zip")
+def transaction_features(
+    transactions: DataFrame, cards: DataFrame, errors: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """Each transaction's `id` and `date`, with what was known about it when it was made.
+
+    With `only`, the other ids serve as predecessors but are dropped before the joins.
+    """
+    in_sequence = with_predecessor(transactions, BURST_SECONDS, "merchant_id", "zip")
+    if only is not None:
+        in_sequence = in_sequence.join(only, "id", "left_semi")
     failures = errors.groupBy(F.col("transaction_id").alias("id")).agg(
         F.bool_or(F.col("error").isin(*GUESSING_ERRORS)).alias("guessed")
     )
-    described = with_card(in_sequence, cards, "card_on_dark_web", "has_chip", how="left")
+    described = lookup_join(
+        in_sequence.join(failures, "id", "left"),
+        card_columns(cards, "card_on_dark_web", "has_chip"),
+        ["card_id"],
+        "id",
+        "left",
+        hot_keys=HotKeys(transactions, ["card_id"]),
+    )
 
     amount = F.col("amount").cast("double")
     is_online = F.col("use_chip").eqNullSafe("Online Transaction")
@@ -53,7 +66,7 @@ def transaction_features(transactions: DataFrame, cards: DataFrame, errors: Data
         "leaked_card": F.col("card_on_dark_web") == "Yes",
         "no_chip": F.col("has_chip") == "NO",
     }
-    return described.join(failures, "id", "left").select("id", "date", *as_features(features))
+    return described.select("id", "date", *as_features(features))
 
 
 def train(features: DataFrame, labels: DataFrame) -> RiskModel:
@@ -76,7 +89,8 @@ def backtest(
 ) -> tuple[RiskModel, DataFrame]:
     """Train on what happened before `cutoff`, and score all that came after beside its label."""
     labels, time, start = verdicts(fraud_labels), F.col("date"), time_literal(cutoff)
-    model = train(transaction_features(transactions.where(time < start), cards, errors), labels)
+    labelled = transaction_features(transactions.where(time < start), cards, errors, only=labels)
+    model = train(labelled, labels)
 
     lead_in = datetime.fromisoformat(cutoff) - timedelta(seconds=BURST_SECONDS)
     recent = transactions.where(time >= time_literal(str(lead_in)))

@@ -16,8 +16,8 @@ from cardloom.sources.files import StoragePath
 
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 30
-# Scores are rounded, so that they don't depend on the order in which training rows were added up.
-SCORE_PLACES = 6
+# Weights are rounded, so that they don't depend on the order in which training rows were added up.
+WEIGHT_PLACES = 4
 
 _MODEL_FILE = "risk_model.json"
 
@@ -42,7 +42,8 @@ class RiskModel:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features")
         training = vectors.transform(examples).withColumn("label", F.col(outcome).cast("double"))
         fitted = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(training)
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+        weights = fitted.coefficients.toArray().round(WEIGHT_PLACES).tolist()
+        return cls(round(fitted.intercept, WEIGHT_PLACES), dict(zip(features, weights)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
@@ -54,7 +55,7 @@ class RiskModel:
     def score(self) -> Column:
         """The estimated probability of the outcome, for rows with the feature columns."""
         terms = (F.col(feature) * weight for feature, weight in self.weights.items())
-        return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), SCORE_PLACES)
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
 def as_features(expressions: dict[str, Column]) -> list[Column]:

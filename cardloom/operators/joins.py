@@ -98,11 +98,9 @@ def card_columns(cards: DataFrame, *columns: str) -> DataFrame:
     return cards.select(F.col("id").alias("card_id"), *columns)
 
 
-def with_card(
-    transactions: DataFrame, cards: DataFrame, *columns: str, how: str = "inner"
-) -> DataFrame:
-    """Each transaction with some columns of its card."""
-    return lookup_join(transactions, card_columns(cards, *columns), ["card_id"], "id", how)
+def with_card(transactions: DataFrame, cards: DataFrame, *columns: str) -> DataFrame:
+    """Each transaction on a known card, with some columns of its card."""
+    return lookup_join(transactions, card_columns(cards, *columns), ["card_id"], "id")
 
 
 def with_user(clients: DataFrame, users: DataFrame, *columns: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cardloom.functions.dates import sunday_week
 from cardloom.functions.money import AMOUNT, quotient, sum_money, to_cents
 from cardloom.operators.frames import union_all
 from cardloom.operators.joins import HotKeys, card_columns, lookup_join, with_user
-from cardloom.operators.sequences import in_time_slices, with_predecessor
+from cardloom.operators.sequences import with_predecessor
 from cardloom.operators.totals import mean_amount, totals_by
 from cardloom.sources.layouts import in_period
 
@@ -33,9 +33,11 @@ def card_thresholds(cards: DataFrame, client_totals: DataFrame, factor: float) -
     return lookup_join(owned, thresholds, ["client_id"], "card_id", bounded_by=cards)
 
 
-def above_threshold(transactions: DataFrame, thresholds: DataFrame, **join_options) -> DataFrame:
+def above_threshold(
+    transactions: DataFrame, thresholds: DataFrame, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """The transactions above their `card_thresholds`, with `client_id` and `client_mean`."""
-    joined = lookup_join(transactions, thresholds, ["card_id"], "id", **join_options)
+    joined = lookup_join(transactions, thresholds, ["card_id"], "id", bounded_by=bounded_by)
     return joined.where(to_cents("amount") > F.col("threshold_cents")).drop("threshold_cents")
 
 
@@ -122,10 +124,8 @@ def rapid_txn_alerts(
 
     Refunds and payments outside the period, whose ends are included, are no predecessors.
     """
-    look_back = minutes * 60
     payments = in_period(transactions, start, end, end_included=True).where(F.col("amount") > 0)
-    sliced = in_time_slices(payments, look_back)
-    paired = with_predecessor(sliced, look_back, "amount", "merchant_id")
+    paired = with_predecessor(payments, minutes * 60, "amount", "merchant_id")
     return paired.where(is_rapid_alert()).select(rapid_alert_columns())
 
 

@@ -14,42 +14,34 @@ from cardloom.functions.dates import seconds_between, time_literal
 LOOK_BACKS_PER_SLICE = 30
 
 
-def _slice_number(second: Column, look_back: int) -> Column:
-    return F.floor(second / (look_back * LOOK_BACKS_PER_SLICE))
-
-
-def in_time_slices(transactions: DataFrame, look_back: int) -> DataFrame:
-    """Each transaction in every `time_slice` that it or the next `look_back` seconds touch.
-
-    `is_copy` marks it outside its own slice. Undated transactions get a slice each.
-    """
-    second = seconds_between(time_literal("1970-01-01"), "date")
-    own, last = F.col("_own_slice"), F.col("_last_slice")
-    return (
-        transactions.select(
-            "*",
-            F.coalesce(_slice_number(second, look_back), "id").alias("_own_slice"),
-            F.coalesce(_slice_number(second + look_back, look_back), "id").alias("_last_slice"),
-        )
-        .withColumn("time_slice", F.explode(F.sequence(own, last)))
-        .withColumn("is_copy", F.col("time_slice") != own)
-        .drop("_own_slice", "_last_slice")
-    )
-
-
-def with_predecessor(sliced: DataFrame, look_back: int, *columns: str) -> DataFrame:
-    """One row per transaction of `in_time_slices`, with `gap_seconds` and `prev_<column>`.
+def with_predecessor(transactions: DataFrame, look_back: int, *columns: str) -> DataFrame:
+    """Add `gap_seconds`, `prev_date` and `prev_<column>` for each of `columns`.
 
     The predecessor is the card's previous transaction by date and id. The added columns are null
     unless it is less than `look_back` seconds earlier. Null card ids count as one card.
     """
-    time_line = Window.partitionBy("card_id", "time_slice").orderBy("date", "id")
+    time_line = Window.partitionBy("card_id", "_slice").orderBy("date", "id")
     previous = {f"prev_{name}": F.lag(name).over(time_line) for name in ("date", *columns)}
     lagged = (
-        sliced.withColumns(previous)
-        .where(~F.col("is_copy"))
+        _in_time_slices(transactions, look_back)
+        .withColumns(previous)
+        .where(F.col("_copy") == 0)
         .withColumn("gap_seconds", seconds_between("prev_date", "date"))
     )
     is_recent = F.col("gap_seconds") < look_back
     recent_only = {name: F.when(is_recent, F.col(name)) for name in (*previous, "gap_seconds")}
-    return lagged.withColumns(recent_only).drop("time_slice", "is_copy")
+    return lagged.withColumns(recent_only).drop("_copy", "_slice")
+
+
+def _in_time_slices(transactions: DataFrame, look_back: int) -> DataFrame:
+    """Each transaction in its `_slice`, and as `_copy` 1 in the next if it is near that.
+
+    Undated transactions have no neighbours, and are spread out by their ids.
+    """
+    second = seconds_between(time_literal("1970-01-01"), "date")
+
+    def slice_at(moment: Column) -> Column:
+        return F.coalesce(F.floor(moment / (look_back * LOOK_BACKS_PER_SLICE)), "id")
+
+    slices = F.sequence(slice_at(second), slice_at(second + look_back))
+    return transactions.select("*", F.posexplode(slices).alias("_copy", "_slice"))

@@ -57,14 +57,15 @@ class Table:
     def exists(self) -> bool:
         return self.location() is not None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change the returned frame."""
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows as they are now, or those of one `batch`. Later writes don't change them."""
         version = self.location()
         if version is None:
             raise FileNotFoundError(f"There is no table at {self.folder}")
         schema, partition_by = _read_definition(version)
+        folder = version if batch is None else version / _batch_folder(batch)
         return self.spark.read.load(
-            version.as_pattern(), self.file_format, schema, recursiveFileLookup=not partition_by
+            folder.as_pattern(), self.file_format, schema, recursiveFileLookup=not partition_by
         )
 
     def create(self, schema: StructType) -> StoragePath:
@@ -93,7 +94,7 @@ class Table:
         schema, partition_by = _read_definition(version)
         if partition_by:
             raise ValueError(f"{self.name} is partitioned and can only be replaced")
-        target = version / (f"add-{uuid.uuid4().hex}" if batch is None else f"batch-{batch:08d}")
+        target = version / (f"add-{uuid.uuid4().hex}" if batch is None else _batch_folder(batch))
         if target.exists():
             return 0
         draft = version / f"_draft-{uuid.uuid4().hex}"
@@ -152,6 +153,10 @@ class Table:
         return count
 
 
+def _batch_folder(batch: int) -> str:
+    return f"batch-{batch:08d}"
+
+
 def _write_definition(version: StoragePath, schema: StructType, partition_by: Sequence[str]):
     definition = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
     (version / _DEFINITION_FILE).write_text(json.dumps(definition))

@@ -1,18 +1,17 @@
 """Fraud screens on arriving transactions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.dates import day_of, month_of
+from cardloom.functions.dates import day_of
 from cardloom.functions.money import AMOUNT, TOTAL, to_cents, to_dollars
 from cardloom.jobs.merging import not_stored
 from cardloom.model import TRANSACTION_FEED, TRANSACTIONS
 from cardloom.operators import screens
-from cardloom.operators.joins import HotKeys
 from cardloom.operators.normalize import build_transactions, conform
-from cardloom.operators.sequences import in_time_slices, with_predecessor
+from cardloom.operators.sequences import with_predecessor
 from cardloom.operators.totals import client_totals
-from cardloom.streaming.job import StreamJob, in_months_near
+from cardloom.streaming.job import History, StreamJob
 from cardloom.streaming.upserts import UpsertTable
 
 
@@ -20,7 +19,7 @@ class RapidAlerts(StreamJob):
     """Keeps the table of payments that follow another on their card within two minutes.
 
     A late payment takes its place by date. It can raise an alert for itself or for its successor,
-    and it can withdraw the successor's alert. Only the time slices that it touches are redone.
+    and it can withdraw the successor's alert.
     """
 
     reads = TRANSACTIONS
@@ -28,11 +27,7 @@ class RapidAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.payments = self._table(
-            "payments",
-            f"id bigint, card_id bigint, date timestamp_ntz, amount {AMOUNT}, merchant_id bigint, "
-            "month_start date",
-        )
+        self.payments = History(self.database.table("payments"))
         self.alerts = UpsertTable(
             self.database.table("rapid_alerts"),
             "id bigint, card_id bigint, current_merchant_id bigint, "
@@ -42,19 +37,15 @@ class RapidAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = (
+        payments = (
             batch.dropna(subset=["date", "card_id"])
             .where(F.col("amount") > 0)
-            .select("id", "card_id", "date", "amount", "merchant_id")
-            .withColumn("month_start", month_of("date"))
-        )
-        earlier = in_months_near(self.payments.read(), new, day_of("date"), days=1)
-        new_slices = in_time_slices(new.withColumn("is_new", F.lit(True)), self.look_back)
-        old_slices = in_time_slices(earlier.withColumn("is_new", F.lit(False)), self.look_back)
-        neighbours = old_slices.join(new_slices, ["card_id", "time_slice"], "left_semi")
-        paired = with_predecessor(
-            new_slices.unionByName(neighbours), self.look_back, "amount", "merchant_id", "is_new"
+            .select("id", "card_id", "date", "amount", "merchant_id", day_of("date").alias("day"))
         )
+        new = self.payments.add(payments, batch_id)
+        nearby = self.payments.near(new, days=1, key="card_id")
+        marked = nearby.withColumn("is_new", F.col("batch") == batch_id)
+        paired = with_predecessor(marked, self.look_back, "amount", "merchant_id", "is_new")
 
         is_alert = screens.is_rapid_alert().eqNullSafe(True)
         may_have_changed = F.when(F.col("is_new"), is_alert).otherwise(F.col("prev_is_new"))
@@ -62,7 +53,6 @@ class RapidAlerts(StreamJob):
             *screens.rapid_alert_columns(), is_alert.alias("is_alert")
         )
         self.alerts.upsert(verdicts, batch_id, remove=~F.col("is_alert"))
-        self.payments.append(new.sortWithinPartitions("month_start"), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -90,20 +80,17 @@ class SpikeAlerts(StreamJob):
             totals = client_totals(transactions, cards)
             thresholds.replace(screens.card_thresholds(cards, totals, factor))
         self.thresholds = thresholds.read()
-        self.seen_ids = self._table("seen_ids", "id bigint")
+        self.seen = self.database.table("seen_transactions")
         self.alerts = self._table(
             "spike_alerts",
             f"id bigint, card_id bigint, client_id bigint, amount {AMOUNT}, client_mean {AMOUNT}",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = not_stored(build_transactions(conform(batch)), self.seen_ids, ["id"], batch)
-        spikes = screens.above_threshold(
-            unseen, self.thresholds, hot_keys=HotKeys(batch, ["card_id"])
-        )
-        alerts = spikes.select("id", "card_id", "client_id", "amount", "client_mean")
-        self.alerts.append(alerts, batch_id)
-        self.seen_ids.append(batch.select("id").dropna().distinct(), batch_id)
+        delivered = build_transactions(conform(batch)).select("id", "card_id", "amount")
+        self.seen.append(not_stored(delivered, self.seen, ["id"], keys_from=batch), batch_id)
+        spikes = screens.above_threshold(self.seen.read(batch_id), self.thresholds)
+        self.alerts.append(spikes, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -122,10 +109,7 @@ class CardVelocity(StreamJob):
         super().__init__(spark, folder)
         self.window_days = window_days
         self.above = above
-        self.card_days = self._table(
-            "card_days",
-            "card_id bigint, day date, transactions bigint, cents bigint, month_start date",
-        )
+        self.card_days = History(self.database.table("card_days"))
         self.busy_windows = UpsertTable(
             self.database.table("busy_windows"),
             f"card_id bigint, window_start date, transaction_count bigint, total_amount {TOTAL}",
@@ -133,45 +117,45 @@ class CardVelocity(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = (
+        days = (
             batch.dropna(subset=["date", "card_id"])
             .groupBy("card_id", day_of("date").alias("day"))
             .agg(F.count("*").alias("transactions"), F.sum(to_cents("amount")).alias("cents"))
-            .withColumn("month_start", month_of("day"))
         )
-        earlier = in_months_near(self.card_days.read(), batch, day_of("date"), self.window_days)
-        new_blocks = self._in_blocks(new.withColumn("is_new", F.lit(True)))
-        old_blocks = self._in_blocks(earlier.withColumn("is_new", F.lit(False)))
-        neighbours = old_blocks.join(new_blocks, ["card_id", "block"], "left_semi")
-        changed = self._changed_windows(new_blocks.unionByName(neighbours))
-        self.busy_windows.upsert(changed, batch_id)
-        self.card_days.append(new.sortWithinPartitions("month_start"), batch_id)
+        new = self.card_days.add(days, batch_id)
+        nearby = self.card_days.near(new, 2 * self.window_days, key="card_id")
+        changed = self._blocks(nearby).where(F.col("last_batch") == batch_id)
+        windows = changed.select("card_id", F.inline("windows"))
+        self.busy_windows.upsert(windows.where(F.col("transaction_count") > self.above), batch_id)
 
     def result(self) -> DataFrame:
         return self.busy_windows.read()
 
-    def _in_blocks(self, card_days: DataFrame) -> DataFrame:
-        """Each day in the one or two blocks of `window_days` days in which its windows start."""
+    def _blocks(self, card_days: DataFrame) -> DataFrame:
+        """Per card and run of `window_days` days: the `windows` that start on those days.
+
+        A day then has to be sent to at most two blocks, rather than to each of its windows.
+        """
         length, day = self.window_days, F.unix_date("day")
         blocks = F.sequence(F.floor((day - length + 1) / length), F.floor(day / length))
-        return card_days.withColumn("block", F.explode(blocks))
+        first_day = F.date_from_unix_date((F.col("block") * length).cast("int"))
+
+        def window(start: int) -> Column:
+            inside = F.col("offset").between(start, start + length - 1)
+            return F.struct(
+                F.date_add(first_day, start).alias("window_start"),
+                F.sum(F.when(inside, F.col("transactions"))).alias("transaction_count"),
+                to_dollars(F.sum(F.when(inside, F.col("cents")))).alias("total_amount"),
+            )
 
-    def _changed_windows(self, blocks: DataFrame) -> DataFrame:
-        """The busy windows that hold a new day. Days are fanned out only after the shuffle."""
-        length, day = self.window_days, F.unix_date("day")
-        block_start = (F.col("block") * length).cast("int")
-        starts = F.sequence(
-            F.greatest(day - length + 1, block_start), F.least(day, block_start + length - 1)
-        )
         return (
-            blocks.repartition("card_id", "block")
-            .withColumn("start", F.explode(starts))
-            .groupBy("card_id", "block", "start")
+            card_days.withColumn("block", F.explode(blocks))
+            .withColumn("offset", F.datediff("day", first_day))
+            .groupBy("card_id", "block")
             .agg(
-                F.sum("transactions").alias("transaction_count"),
-                to_dollars(F.sum("cents")).alias("total_amount"),
-                F.bool_or("is_new").alias("has_changed"),
+                F.max("batch").alias("last_batch"),
+                F.sum("transactions").alias("transactions"),
+                F.array(*map(window, range(length))).alias("windows"),
             )
-            .where(F.col("has_changed") & (F.col("transaction_count") > self.above))
-            .withColumn("window_start", F.date_from_unix_date("start"))
+            .where(F.col("transactions") > self.above)
         )

@@ -9,7 +9,7 @@ from cardloom.model import TRANSACTIONS
 from cardloom.operators import totals
 from cardloom.operators.lifecycle import AS_OF
 from cardloom.operators.trends import monthly_figures
-from cardloom.streaming.job import StreamJob, in_months_near
+from cardloom.streaming.job import History, StreamJob
 from cardloom.streaming.upserts import UpsertTable
 
 _MEASURES = "transactions bigint, amounts bigint, cents bigint, last_date timestamp_ntz"
@@ -23,7 +23,7 @@ class MonthlyTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cards: DataFrame):
         super().__init__(spark, folder)
         self.cards = cards
-        self.counted_clients = self._table("counted_clients", "month_start date, client_id bigint")
+        self.visits = History(self.database.table("client_visits"))
         self.months = UpsertTable(
             self.database.table("monthly_totals"),
             f"month_start date, {_MEASURES}, active_customers bigint",
@@ -31,30 +31,29 @@ class MonthlyTotals(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pair = ["month_start", "client_id"]
-        counted = in_months_near(self.counted_clients.read(), batch, day_of("date"))
-        is_first_visit = F.col("client_id").isNotNull() & F.col("was_counted").isNull()
-        visits = (
-            totals.monthly_totals(batch, self.cards, "client_id")
-            .join(counted.withColumn("was_counted", F.lit(True)), pair, "left")
-            .withColumn("active_customers", is_first_visit.cast("bigint"))
-            .drop("was_counted")
-            .persist()
+        visits = totals.monthly_totals(batch, self.cards, "client_id")
+        marked = self._with_first_visits(visits.withColumn("day", F.col("month_start")), batch)
+        new = self.visits.add(marked, batch_id)
+        stored = self.months.read()
+        both = new.select(*stored.columns, "batch").unionByName(stored, allowMissingColumns=True)
+        months = both.groupBy("month_start").agg(
+            *totals.rolled_up_measures(),
+            F.sum("active_customers").alias("active_customers"),
+            F.max("batch").alias("last_batch"),
         )
-        try:
-            both = visits.withColumn("has_changed", F.lit(True)).unionByName(
-                self.months.read(), allowMissingColumns=True
+        self.months.upsert(months.where(F.col("last_batch") == batch_id), batch_id)
+
+    def _with_first_visits(self, visits: DataFrame, batch: DataFrame) -> DataFrame:
+        """Add `active_customers`: 1 for a client whom no earlier batch has in that month."""
+        is_first = F.col("client_id").isNotNull()
+        if self.visits.table.exists():
+            earlier = self.visits.near(batch.select(day_of("date").alias("day")))
+            counted = earlier.where(F.col("active_customers") == 1).select(
+                "month_start", "client_id", F.lit(True).alias("was_counted")
             )
-            months = both.groupBy("month_start").agg(
-                *totals.rolled_up_measures(),
-                F.sum("active_customers").alias("active_customers"),
-                F.bool_or("has_changed").alias("has_changed"),
-            )
-            self.months.upsert(months.where("has_changed"), batch_id)
-            first_visits = visits.where(F.col("active_customers") == 1).select(pair)
-            self.counted_clients.append(first_visits.sortWithinPartitions("month_start"), batch_id)
-        finally:
-            visits.unpersist()
+            visits = visits.join(counted, ["month_start", "client_id"], "left")
+            is_first &= F.col("was_counted").isNull()
+        return visits.withColumn("active_customers", is_first.cast("bigint")).drop("was_counted")
 
     def result(self) -> DataFrame:
         return monthly_figures(self.months.read()).drop("year")

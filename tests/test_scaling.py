@@ -11,7 +11,7 @@ from cardloom.jobs.publishing import ANALYSIS_REPORTS
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.ranking import with_rank, with_tiles
 from cardloom.operators.sampling import systematic_sample
-from cardloom.operators.sequences import in_time_slices, with_predecessor
+from cardloom.operators.sequences import with_predecessor
 from cardloom.plans import spending
 from cardloom.sources.scratch import materialize
 from tests.support import columns, executed_plan, same_rows, spark_settings, values_of
@@ -66,7 +66,7 @@ def test_one_busy_card_is_put_in_sequence_by_many_tasks(spark):
     payments = spark.range(100_000).selectExpr(
         "id", "1L AS card_id", "TIMESTAMP_NTZ'1969-12-01' + id * INTERVAL 100 SECONDS AS date"
     )
-    paired = with_predecessor(in_time_slices(payments, 120), 120, "id")
+    paired = with_predecessor(payments, 120, "id")
     followers = paired.where("prev_id = id - 1 AND gap_seconds = 100")
     assert followers.count() == 99_999
     assert largest_task_share(followers) < 0.1

@@ -31,11 +31,11 @@ def data(spark, odd_tables):
 def run_with_stops(spark, odd_tables, tmp_path):
     """Streams a job's whole input, stopping it twice in its second batch.
 
-    The first stop is in the midst of the batch's writes, before the table `memory` is extended.
+    The first stop is in the midst of the batch's writes, just before that to `last_table`.
     The second is after all of them, but before Spark has recorded the batch as done.
     """
 
-    def run(job_type, memory: str | None, *tables):
+    def run(job_type, last_table: str, *tables):
         inbox = _arrive(Path(odd_tables), job_type.reads, tmp_path / "inbox")
 
         def start(job):
@@ -44,7 +44,7 @@ def run_with_stops(spark, odd_tables, tmp_path):
 
         for stop_in_the_midst in (True, False):
             job = job_type(spark, f"{tmp_path}/job", *tables)
-            _stop_in_second_batch(job, memory if stop_in_the_midst else None)
+            _stop_in_second_batch(job, last_table if stop_in_the_midst else None)
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 start(job)
         return start(job_type(spark, f"{tmp_path}/job", *tables))
@@ -65,15 +65,16 @@ def _arrive(tables: Path, relation, inbox: Path) -> str:
     return str(inbox)
 
 
-def _stop_in_second_batch(job, before_extending: str | None) -> None:
+def _stop_in_second_batch(job, before_writing: str | None) -> None:
     apply = job.apply
 
     def stop(*_, **__):
         raise InterruptedError
 
     def apply_and_stop(batch, batch_id):
-        if batch_id == 1 and before_extending:
-            getattr(job, before_extending).append = stop
+        if batch_id == 1 and before_writing:
+            table = getattr(job, before_writing)
+            table.append = table.upsert = stop
         apply(batch, batch_id)
         if batch_id == 1:
             stop()
@@ -91,7 +92,7 @@ def test_rapid_alerts(data, run_with_stops):
     on_cards = data.transactions.where("card_id IS NOT NULL")
     expected = screens.rapid_txn_alerts(on_cards, "1900-01-01", "2100-01-01")
     assert expected.count() > 50
-    assert same_rows(run_with_stops(RapidAlerts, "payments").result(), expected)
+    assert same_rows(run_with_stops(RapidAlerts, "alerts").result(), expected)
 
 
 def test_a_late_payment_withdraws_one_alert_and_a_later_one_restores_it(spark, tmp_path):
@@ -114,7 +115,7 @@ def test_a_late_payment_withdraws_one_alert_and_a_later_one_restores_it(spark, t
 def test_spike_alerts(data, run_with_stops):
     delivered = normalize.build_transactions(normalize.conform(data.read(TRANSACTION_FEED)))
     spikes = screens.above_client_mean(delivered, data.cards, data.client_totals, 5)
-    result = run_with_stops(SpikeAlerts, "seen_ids", data.transactions, data.cards).result()
+    result = run_with_stops(SpikeAlerts, "alerts", data.transactions, data.cards).result()
     assert spikes.count() > 5
     assert same_rows(result, spikes.select(result.columns))
 
@@ -127,12 +128,12 @@ def test_card_velocity(data, run_with_stops):
         .where("n > 2")
         .select("card_id", F.col("window.start").cast("date"), "n", "total")
     )
-    assert same_rows(run_with_stops(CardVelocity, "card_days").result(), expected)
+    assert same_rows(run_with_stops(CardVelocity, "busy_windows").result(), expected)
 
 
 def test_monthly_totals(data, run_with_stops):
     expected = trends.monthly_mom(data.monthly_activity).drop("mom_pct_change")
-    job = run_with_stops(MonthlyTotals, "counted_clients", data.cards)
+    job = run_with_stops(MonthlyTotals, "months", data.cards)
     assert same_rows(job.result(), expected)
 
 
@@ -145,4 +146,4 @@ def test_client_activity(data, run_with_stops):
         .groupBy("client_id")
         .agg(F.max("date"), F.count("*"), F.sum("amount").cast(TOTAL), status)
     )
-    assert same_rows(run_with_stops(ClientActivity, None, data.cards).result(), expected)
+    assert same_rows(run_with_stops(ClientActivity, "clients", data.cards).result(), expected)
