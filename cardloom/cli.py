@@ -19,7 +19,7 @@ from cardloom.jobs import (
     rehearsals,
 )
 from cardloom.jobs.zip_rebuild import rebuild_zipcode_table
-from cardloom.model import MONEY_FIELDS, TRANSACTIONS
+from cardloom.model import CARDS, MONEY_FIELDS, TRANSACTIONS
 from cardloom.operators.sampling import systematic_sample
 from cardloom.plans import (
     audits,
@@ -64,7 +64,18 @@ _JOBS = [
 ]
 RUNNABLE: dict[str, Callable[..., DataFrame]] = {run.__name__: run for run in _REPORTS + _JOBS}
 
-STREAMS = ("ingest", "rapid-alerts", "spike-alerts", "velocity", "monthly-totals", "activity")
+STREAMS: dict[str, Callable[[SparkSession, str, Database], StreamJob]] = {
+    "ingest": lambda spark, folder, stored: TransactionIngest(
+        spark, folder, stored.table_to_extend(TRANSACTIONS)
+    ),
+    "rapid-alerts": lambda spark, folder, _: RapidAlerts(spark, folder),
+    "spike-alerts": lambda spark, folder, stored: SpikeAlerts(
+        spark, folder, stored.read(TRANSACTIONS), stored.read(CARDS)
+    ),
+    "velocity": lambda spark, folder, _: CardVelocity(spark, folder),
+    "months": lambda spark, folder, stored: MonthlyTotals(spark, folder, stored.read(CARDS)),
+    "clients": lambda spark, folder, stored: ClientActivity(spark, folder, stored.read(CARDS)),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -88,11 +99,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    source = args.source
+    run, source = RUNNABLE[args.name], args.source
     if args.sample:
+        if "source" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{args.name} works on a delivery, which has no sample")
         data = Warehouse(spark, source)
         source = data.with_transactions(systematic_sample(data.transactions))
-    return RUNNABLE[args.name](spark, source, **dict(args.options))
+    return run(spark, source, **dict(args.options))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -120,30 +133,12 @@ def _rebuild_zips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = _stream_job(spark, args.job, args.folder, args.database)
+    job = STREAMS[args.job](spark, args.folder, Database(spark, args.database))
     arrivals = read_arrivals(spark, args.inbox, job.reads, file_format=args.inbox_format)
     job.start(arrivals, args.interval).awaitTermination()
     return job.result()
 
 
-def _stream_job(spark: SparkSession, name: str, folder: str, database: str) -> StreamJob:
-    data = Warehouse(spark, database)
-    match name:
-        case "ingest":
-            transactions = Database(spark, database).table(TRANSACTIONS.name)
-            return TransactionIngest(spark, folder, transactions)
-        case "rapid-alerts":
-            return RapidAlerts(spark, folder)
-        case "spike-alerts":
-            return SpikeAlerts(spark, folder, data.transactions, data.cards)
-        case "velocity":
-            return CardVelocity(spark, folder)
-        case "monthly-totals":
-            return MonthlyTotals(spark, folder, data.cards)
-        case _:
-            return ClientActivity(spark, folder, data.cards)
-
-
 def _assignment(text: str) -> tuple[str, object]:
     """`name=value`, where the value is read as JSON if it is JSON, and is text otherwise."""
     name, equals, value = text.partition("=")

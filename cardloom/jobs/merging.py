@@ -91,7 +91,7 @@ def merge_delivery(
         return feed.name, materialize(read_delivered(spark, delivery, feed, multiline), feed.name)
 
     def merge(recipe: Recipe) -> int:
-        feed, table = feeds[recipe.feed.name], target.table(recipe.table.name)
+        feed, table = feeds[recipe.feed.name], target.table_to_extend(recipe.table)
         if recipe.table is USERS:
             return upsert_users(feed, table)
         if recipe.table is TRANSACTIONS:

@@ -37,6 +37,17 @@ class Database:
             return table.read()
         return self.spark.read.schema(relation.ddl).parquet(self._export(relation).as_pattern())
 
+    def table_to_extend(self, relation: Relation) -> Table:
+        """A relation's table, ready to be merged into.
+
+        Where there is only a plain export, it is copied first: the table would otherwise hide it.
+        """
+        table = self.table(relation.name)
+        if not table.exists() and self._export(relation).exists():
+            table.replace(self.read(relation))
+        table.create(StructType.fromDDL(relation.ddl))
+        return table
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by `rows`, and return what it holds afterwards."""
         table = self.table(name)
@@ -53,10 +64,8 @@ class Database:
         root = _sql_text(StoragePath(spark, self.path).absolute())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {root}")
         for relation in TABLES:
-            table = self.table(relation.name)
-            table.create(StructType.fromDDL(relation.ddl))
             name = f"{quoted(namespace)}.{relation.name}"
-            location = _sql_text(str(table.location()))
+            location = _sql_text(str(self.table_to_extend(relation).location()))
             if spark.catalog.tableExists(name):
                 spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             else:

@@ -82,7 +82,7 @@ class StoragePath:
         draft.rename(self)
 
     def first_line(self) -> str:
-        """The first line of a UTF-8 file, which may be compressed; empty for an empty file."""
+        """The first non-empty line of a UTF-8 file, which may be compressed; empty without one."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._file_system.getConf()).getCodec(self._path)
         stream = self._file_system.open(self._path)
@@ -90,7 +90,8 @@ class StoragePath:
             if codec is not None:
                 stream = codec.createInputStream(stream)
             characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
-            return self._java("java.io.BufferedReader")(characters).readLine() or ""
+            lines = iter(self._java("java.io.BufferedReader")(characters).readLine, None)
+            return next(filter(None, lines), "")
         finally:
             stream.close()
 

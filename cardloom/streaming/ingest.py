@@ -20,7 +20,7 @@ class TransactionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, transactions: Table | None = None):
         super().__init__(spark, folder)
-        self.transactions = transactions or self._table(TRANSACTIONS.name, TRANSACTIONS.ddl)
+        self.transactions = transactions or self.database.table_to_extend(TRANSACTIONS)
         self.lines_without_id = self._table("lines_without_id", TRANSACTION_FEED.ddl)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -17,6 +17,9 @@ from cardloom.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
+# By default, Spark passes over a file that was last changed a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -28,7 +31,12 @@ def read_arrivals(
     """The files that arrive in a folder, oldest first, as a stream with a declared schema."""
     dialect = {**DIALECT, **KEEP_EMPTY_TEXT, "multiLine": True} if file_format == "csv" else {}
     return spark.readStream.load(
-        path, file_format, relation.ddl, maxFilesPerTrigger=files_per_batch, **dialect
+        path,
+        file_format,
+        relation.ddl,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=_ANY_AGE,
+        **dialect,
     )
 
 
@@ -48,14 +56,14 @@ class History:
         """At least all stored rows within `days` of the `day` of any of `rows` with their `key`.
 
         The months in question become a literal filter, so the scan skips all other row groups.
-        Other keys are dropped too if that takes no shuffle.
+        Other keys are dropped too, if those of `rows` are few enough for Spark to broadcast.
         """
         nearby = F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days)))
         wanted = rows.select("day").distinct().select(nearby.alias("day"))
         months = wanted.agg(F.collect_set(month_of("day"))).first()[0]
         stored = self.table.read().where(F.col("month_start").isin(months))
         if key and fits_broadcast(keys := rows.select(key)):
-            return stored.join(F.broadcast(keys), key, "left_semi")
+            return stored.join(keys, key, "left_semi")
         return stored
 
 

@@ -12,7 +12,7 @@ from cardloom.sources.csv_files import write_csv
 from cardloom.sources.database import Database
 from cardloom.sources.tables import Table
 from tests.odd_tables import CATEGORY_FILES
-from tests.support import assert_matches_sql, duck, frame, rows_of, values_of
+from tests.support import assert_matches_sql, duck, frame, rows_of, values_of, write_tables
 
 LOADED_TABLES = {
     "users": loading_sql.LOAD_USERS,
@@ -99,6 +99,14 @@ def test_merging_the_rest_of_a_delivery_equals_loading_all_of_it(spark, odd_tabl
         assert_matches_sql(merged, f"SELECT {shown} FROM ({statement})", odd_tables)
 
 
+def test_a_merge_into_plain_exports_keeps_their_rows(spark, tmp_path):
+    database = write_tables(tmp_path / "db", cards=[{}, {}], merchant_categories=[{"mcc_code": 1}])
+    delivery = write_tables(tmp_path / "in", raw_cards=[{"id": 2}, {"id": 3}])
+    totals = merging.merge_delivery(spark, delivery, database, "exported")
+    sizes = dict(rows_of(totals, "table_name", "row_count"))
+    assert (sizes["cards"], sizes["merchant_categories"]) == (3, 1)
+
+
 def test_stored_transactions_never_change(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(frame(spark, model.TRANSACTIONS, [{"amount": 1}]))

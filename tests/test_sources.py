@@ -50,7 +50,7 @@ def test_records_without_numbers_are_ordered_by_file_and_place(spark, tmp_path,
 
 def test_files_are_matched_by_their_own_headers(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\ufeffa,b\n1,2\n")
-    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b'b,"a",c\r\n4,3,5\r\n'))
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b'\r\nb,"a",c\r\n4,3,5\r\n'))
     (tmp_path / "empty.csv").write_text("")
     rows = csv_files.read_by_header(spark, files_in(spark, tmp_path))
     assert rows_of(rows, "a", "b", "c") == [("1", "2", None), ("3", "4", "5")]

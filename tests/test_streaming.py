@@ -17,7 +17,7 @@ from cardloom.streaming.alerts import CardVelocity, RapidAlerts, SpikeAlerts
 from cardloom.streaming.ingest import TransactionIngest
 from cardloom.streaming.job import read_arrivals
 from cardloom.streaming.running_totals import ClientActivity, MonthlyTotals
-from tests.support import frame, rows_of, same_rows
+from tests.support import arrow_table, frame, rows_of, same_rows
 
 BATCHES = 3
 
@@ -88,6 +88,18 @@ def test_ingest(data, run_with_stops):
     assert same_rows(job.lines_without_id.read(), feed.where("id IS NULL"))
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = TransactionIngest(spark, f"{tmp_path}/job")
+    for number, changed_at in ((1, 10**9), (2, 10**8)):
+        file = inbox / f"{number}.parquet"
+        pq.write_table(arrow_table(TRANSACTION_FEED, [{"id": number}]), file)
+        os.utime(file, (changed_at, changed_at))
+        job.start(read_arrivals(spark, str(inbox), job.reads)).awaitTermination()
+    assert job.result().count() == 2
+
+
 def test_rapid_alerts(data, run_with_stops):
     on_cards = data.transactions.where("card_id IS NOT NULL")
     expected = screens.rapid_txn_alerts(on_cards, "1900-01-01", "2100-01-01")
