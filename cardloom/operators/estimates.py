@@ -11,7 +11,7 @@ from cardloom.operators.lifecycle import AS_OF, RFM_TILES, rfm_measures
 # 2^15 HyperLogLog registers: at most 32 kB a month, with a standard error of 0.6%.
 SKETCH_BITS = 15
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 AMOUNT_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

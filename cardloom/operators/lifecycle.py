@@ -1,10 +1,10 @@
 """How valuable clients are and whether they are leaving.
 
-`client_totals` are totals per `client_id`, as `cardloom.operators.totals` makes them. `as_of` is
+The inputs named `*_totals` are made by those functions of `cardloom.operators.totals`. `as_of` is
 the day that inactivity is counted to; None means today.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.bands import (
@@ -18,7 +18,7 @@ from cardloom.functions.dates import days_since
 from cardloom.functions.money import WHOLE_DOLLARS, exact_mean, quotient
 from cardloom.operators.joins import with_user
 from cardloom.operators.ranking import with_tiles
-from cardloom.operators.totals import net_spend, totals_by
+from cardloom.operators.totals import net_spend
 
 AS_OF = "2019-12-31"
 RFM_TILES = 5
@@ -157,40 +157,32 @@ def winback_list(statuses: DataFrame, k: int = 10) -> DataFrame:
 
 
 def churn_transitions(
-    transactions: DataFrame,
-    cards: DataFrame,
-    users: DataFrame,
-    first_year: int = 2013,
-    last_year: int = 2019,
+    yearly_totals: DataFrame, users: DataFrame, first_year: int = 2013, last_year: int = 2019
 ) -> DataFrame:
     """How many users went from one churn status to another between the ends of two years.
 
     A status depends only on what had happened by then. Users without an earlier one are `New`.
     """
-    dated = transactions.where(F.col("date").isNotNull()).withColumn("year", F.year("date"))
-    last_seen = (
-        totals_by(dated, cards, "client_id", "year")
-        .groupBy("client_id")
-        .agg(
-            *(
-                F.max(F.when(F.col("year") <= year, F.col("last_date"))).alias(f"by_{year}")
-                for year in range(first_year - 1, last_year + 1)
-            )
+    years = range(first_year - 1, last_year + 1)
+    last_seen = yearly_totals.groupBy("client_id").agg(
+        *(
+            F.max(F.when(F.col("year") <= year, F.col("last_date"))).alias(f"by_{year}")
+            for year in years
         )
     )
 
-    def status_at_end_of(year: int):
+    def status_at_end_of(year: int) -> Column:
         days_inactive = days_since(f"by_{year}", f"{year:04d}-12-31")
         return F.when(days_inactive.isNotNull(), CHURN_STATUSES.of(days_inactive))
 
-    status = {year: status_at_end_of(year) for year in range(first_year - 1, last_year + 1)}
+    status = {year: status_at_end_of(year) for year in years}
     moves = [
         F.struct(
             F.lit(year).alias("year"),
             F.coalesce(status[year - 1], F.lit("New")).alias("from_status"),
             status[year].alias("to_status"),
         )
-        for year in range(first_year, last_year + 1)
+        for year in years[1:]
     ]
     return (
         with_user(last_seen, users)
@@ -200,3 +192,23 @@ def churn_transitions(
         .agg(F.count("*").alias("customer_count"))
         .orderBy("year", "from_status", "to_status")
     )
+
+
+def cohort_retention(yearly_totals: DataFrame) -> DataFrame:
+    """Of the clients who first paid in each year, how many paid in each year since."""
+    first_year = F.min("year").over(Window.partitionBy("client_id"))
+    cohort_size = F.max("active_customers").over(Window.partitionBy("first_year"))
+    return (
+        yearly_totals.where(F.col("client_id").isNotNull())
+        .withColumn("first_year", first_year)
+        .groupBy("first_year", "year")
+        .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
+        .select(
+            "first_year",
+            "year",
+            "active_customers",
+            (F.col("active_customers") / cohort_size).alias("retention"),
+            net_spend().alias("total_spend"),
+        )
+        .orderBy("first_year", "year")
+    )

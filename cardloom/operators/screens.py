@@ -129,6 +129,17 @@ def rapid_txn_alerts(
     return paired.where(is_rapid_alert()).select(rapid_alert_columns())
 
 
+def duplicate_charges(transactions: DataFrame, minutes: int = RAPID_MINUTES) -> DataFrame:
+    """Payments that repeat the card, merchant and amount of another within `minutes`."""
+    same = ["card_id", "merchant_id", "amount"]
+    payments = transactions.dropna(subset=["date", *same]).where(F.col("amount") > 0)
+    return (
+        with_predecessor(payments, minutes * 60, "id", same=same)
+        .where(F.col("prev_id").isNotNull())
+        .select("id", F.col("prev_id").alias("repeats_id"), *same, "date", "gap_seconds")
+    )
+
+
 def weekly_count_outliers(
     transactions: DataFrame, cards: DataFrame, z: float = 3, above: int = 2
 ) -> DataFrame:

@@ -5,6 +5,8 @@ matters, each card's time line is cut into slices, and a transaction near the en
 also copied into the next, where it serves only as a predecessor.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from cardloom.functions.dates import seconds_between, time_literal
 LOOK_BACKS_PER_SLICE = 30
 
 
-def with_predecessor(transactions: DataFrame, look_back: int, *columns: str) -> DataFrame:
+def with_predecessor(
+    transactions: DataFrame, look_back: int, *columns: str, same: Sequence[str] = ("card_id",)
+) -> DataFrame:
     """Add `gap_seconds`, `prev_date` and `prev_<column>` for each of `columns`.
 
-    The predecessor is the card's previous transaction by date and id. The added columns are null
-    unless it is less than `look_back` seconds earlier. Null card ids count as one card.
+    The predecessor is the previous transaction by date and id with the `same` values, where null
+    equals null. The added columns are null unless it is less than `look_back` seconds earlier.
     """
-    time_line = Window.partitionBy("card_id", "_slice").orderBy("date", "id")
+    time_line = Window.partitionBy(*same, "_slice").orderBy("date", "id")
     previous = {f"prev_{name}": F.lag(name).over(time_line) for name in ("date", *columns)}
     lagged = (
         _in_time_slices(transactions, look_back)

@@ -19,7 +19,7 @@ from cardloom.functions.money import AMOUNT, exact_mean, format_dollars, quotien
 from cardloom.model import LISTED_VALUES
 from cardloom.operators.joins import with_card, with_user
 from cardloom.operators.ranking import top_per_group, with_rank
-from cardloom.operators.totals import mean_amount, net_spend, roll_up, totals_by
+from cardloom.operators.totals import mean_amount, monthly_totals, net_spend, roll_up, totals_by
 from cardloom.sources.layouts import in_period
 
 
@@ -191,6 +191,18 @@ def txn_tier_by_card_type(
     return summary.orderBy("card_type", F.desc("total_spending"), "transaction_tier")
 
 
+def credit_utilization(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per used credit card with a limit: its highest net month, also as a share of that limit."""
+    limited = cards.where((F.col("card_type") == "Credit") & (F.col("credit_limit") > 0))
+    months = monthly_totals(transactions, limited, "card_id", "client_id", "credit_limit")
+    peak = F.max(net_spend())
+    return months.groupBy("card_id", "client_id", "credit_limit").agg(
+        peak.alias("peak_month_spend"),
+        quotient(peak, "credit_limit").cast("decimal(22,4)").alias("peak_utilization"),
+        F.count_if(net_spend() > F.col("credit_limit")).alias("months_over_limit"),
+    )
+
+
 def top_categories_per_brand(
     transactions: DataFrame, cards: DataFrame, categories: DataFrame, k: int = 3
 ) -> DataFrame:

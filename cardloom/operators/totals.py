@@ -43,8 +43,8 @@ def mean_amount() -> Column:
 def totals_by(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFrame:
     """Totals of the transactions on known cards, per `keys`: columns of either table.
 
-    If the cards are too many to broadcast, the transactions are first added up per card. Only
-    those sums are shuffled for the join, so the busiest card weighs no more than any other.
+    If the cards are too many for Spark to broadcast, the transactions are first added up per
+    card. Only those sums are joined, so the busiest card weighs no more than any other.
     """
     own_columns = transactions.columns
     own_keys = ["card_id", *(key for key in keys if key in own_columns and key != "card_id")]
@@ -56,9 +56,9 @@ def totals_by(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFram
         to_cents("amount").alias("cents"),
         F.col("date").alias("last_date"),
     )
-    if fits_broadcast(known_cards):
-        return roll_up(parts.join(F.broadcast(known_cards), "card_id"), *keys)
-    return roll_up(roll_up(parts, *own_keys).join(known_cards, "card_id"), *keys)
+    if not fits_broadcast(known_cards):
+        parts = roll_up(parts, *own_keys)
+    return roll_up(parts.join(known_cards, "card_id"), *keys)
 
 
 def client_totals(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -74,6 +74,12 @@ def client_card_usage(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def yearly_totals(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Totals of the dated transactions per `client_id` and `year`."""
+    dated = transactions.where(F.col("date").isNotNull())
+    return totals_by(dated.withColumn("year", F.year("date")), cards, "client_id", "year")
+
+
 def monthly_totals(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFrame:
     """Totals of the dated transactions per `month_start` and further `keys`."""
     dated = transactions.where(F.col("date").isNotNull())

@@ -62,4 +62,9 @@ def winback_list(
 def churn_transitions(spark: SparkSession, source: Source, **options) -> DataFrame:
     """The flow of clients between churn statuses, year by year."""
     data = Warehouse.of(spark, source)
-    return lifecycle.churn_transitions(data.transactions, data.cards, data.users, **options)
+    return lifecycle.churn_transitions(data.yearly_totals, data.users, **options)
+
+
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """How long each year's new clients stay."""
+    return lifecycle.cohort_retention(Warehouse.of(spark, source).yearly_totals)

@@ -98,3 +98,15 @@ CHURN_TRANSITIONS = f"""
     SELECT year, from_status, to_status, count(*) AS customer_count
     FROM moves WHERE year > 2012 GROUP BY ALL ORDER BY ALL
 """
+
+COHORT_RETENTION = f"""
+    WITH cohorts AS (
+        SELECT client_id, min(year(date))::INT AS first_year,
+               count(*) OVER (PARTITION BY min(year(date))) AS members
+        FROM {CARD_PAYMENTS} WHERE client_id IS NOT NULL GROUP BY 1
+    )
+    SELECT first_year, year(date)::INT AS year, count(DISTINCT client_id) AS active_customers,
+           active_customers / max(members) AS retention, sum(amount) AS total_spend
+    FROM {CARD_PAYMENTS} JOIN cohorts USING (client_id)
+    WHERE date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""

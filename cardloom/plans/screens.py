@@ -22,6 +22,11 @@ def rapid_txn_alerts(spark: SparkSession, source: Source, **options) -> DataFram
     return alerts
 
 
+def duplicate_charges(spark: SparkSession, source: Source, **options) -> DataFrame:
+    """The payments that were probably charged twice, and may be due a refund."""
+    return screens.duplicate_charges(Warehouse.of(spark, source).transactions, **options)
+
+
 def weekly_count_outliers(spark: SparkSession, source: Source, **options) -> DataFrame:
     """The weeks in which a client paid far more, or far less, often than usual."""
     data = Warehouse.of(spark, source)

@@ -49,6 +49,15 @@ def rapid_alerts(condition: str) -> str:
 
 RAPID_TXN_ALERTS = rapid_alerts("year(date) = 2019")
 
+DUPLICATE_CHARGES = """
+    SELECT id, lag(id) OVER alike AS repeats_id, card_id, merchant_id, amount, date,
+           floor(epoch(date - lag(date) OVER alike))::BIGINT AS gap_seconds
+    FROM card_transactions
+    WHERE amount > 0 AND card_id IS NOT NULL AND merchant_id IS NOT NULL
+    WINDOW alike AS (PARTITION BY card_id, merchant_id, amount ORDER BY date, id)
+    QUALIFY gap_seconds < 120
+"""
+
 WEEKLY_COUNT_OUTLIERS = f"""
     WITH weeks AS (
         SELECT client_id, strftime(date, '%U')::INT AS week_number, count(*) AS x

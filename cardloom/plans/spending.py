@@ -95,6 +95,12 @@ def txn_tier_by_card_type(spark: SparkSession, source: Source, **options) -> Dat
     return spending.txn_tier_by_card_type(data.transactions, data.cards, **options)
 
 
+def credit_utilization(spark: SparkSession, source: Source) -> DataFrame:
+    """How close each credit card has come to its limit within a month."""
+    data = Warehouse.of(spark, source)
+    return spending.credit_utilization(data.transactions, data.cards)
+
+
 def top_categories_per_brand(spark: SparkSession, source: Source, **options) -> DataFrame:
     """What each card brand is mostly used for."""
     data = Warehouse.of(spark, source)

@@ -133,6 +133,18 @@ TXN_TIER_BY_CARD_TYPE = f"""
     FROM {CARD_PAYMENTS} GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 4 DESC NULLS LAST, 2
 """
 
+CREDIT_UTILIZATION = f"""
+    SELECT card_id, client_id, credit_limit, max(spend) AS peak_month_spend,
+           {ratio("max(spend)", "credit_limit::BIGINT", 4)} AS peak_utilization,
+           count(*) FILTER (spend > credit_limit) AS months_over_limit
+    FROM (
+        SELECT card_id, client_id, credit_limit, sum(amount) AS spend FROM {CARD_PAYMENTS}
+        WHERE card_type = 'Credit' AND credit_limit > 0 AND date IS NOT NULL
+        GROUP BY 1, 2, 3, year(date), month(date)
+    )
+    GROUP BY 1, 2, 3
+"""
+
 TOP_CATEGORIES_PER_BRAND = f"""
     SELECT card_brand, description AS merchant_category, {_COUNT}, {_SUM},
            (row_number() OVER brand)::INT AS category_rank

@@ -84,6 +84,10 @@ class Warehouse:
     def brand_totals(self) -> DataFrame:
         return totals.totals_by(self.transactions, self.cards, "card_brand")
 
+    @cached_property
+    def yearly_totals(self) -> DataFrame:
+        return totals.yearly_totals(self.transactions, self.cards)
+
     @cached_property
     def monthly_totals(self) -> DataFrame:
         return totals.monthly_totals(self.transactions, self.cards)
