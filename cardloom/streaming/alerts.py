@@ -11,7 +11,8 @@ from cardloom.operators import screens
 from cardloom.operators.normalize import build_transactions, conform
 from cardloom.operators.sequences import with_predecessor
 from cardloom.operators.totals import client_totals
-from cardloom.streaming.job import History, StreamJob
+from cardloom.streaming.history import History
+from cardloom.streaming.job import StreamJob
 from cardloom.streaming.upserts import UpsertTable
 
 
@@ -27,7 +28,7 @@ class RapidAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.payments = History(self.database.table("payments"))
+        self.payments = History(self.database.table("payments"), dated_by="date")
         self.alerts = UpsertTable(
             self.database.table("rapid_alerts"),
             "id bigint, card_id bigint, current_merchant_id bigint, "
@@ -40,7 +41,7 @@ class RapidAlerts(StreamJob):
         payments = (
             batch.dropna(subset=["date", "card_id"])
             .where(F.col("amount") > 0)
-            .select("id", "card_id", "date", "amount", "merchant_id", day_of("date").alias("day"))
+            .select("id", "card_id", "date", "amount", "merchant_id")
         )
         new = self.payments.add(payments, batch_id)
         nearby = self.payments.near(new, days=1, key="card_id")
@@ -109,7 +110,7 @@ class CardVelocity(StreamJob):
         super().__init__(spark, folder)
         self.window_days = window_days
         self.above = above
-        self.card_days = History(self.database.table("card_days"))
+        self.card_days = History(self.database.table("card_days"), dated_by="day")
         self.busy_windows = UpsertTable(
             self.database.table("busy_windows"),
             f"card_id bigint, window_start date, transaction_count bigint, total_amount {TOTAL}",

@@ -1,0 +1,41 @@
+"""What a streaming job remembers of earlier batches, so that late rows can take their place."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardloom.operators.joins import fits_broadcast
+from cardloom.sources.tables import Table
+
+# Rows are sorted into periods of this many days, and are read back in whole periods.
+DAYS_PER_PERIOD = 30
+
+
+class History:
+    """The rows kept from every batch, with its id in `batch`. The column `dated_by` dates them."""
+
+    def __init__(self, table: Table, dated_by: str):
+        self.table = table
+        self.dated_by = dated_by
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows unless that was done before, and return them as stored."""
+        marked = rows.withColumns({"period": self._period(), "batch": F.lit(batch_id)})
+        self.table.append(marked.sortWithinPartitions("period"), batch_id)
+        return self.table.read(batch_id)
+
+    def near(self, rows: DataFrame, days: int = 0, key: str | None = None) -> DataFrame:
+        """At least all stored rows that lie within `days` of one of `rows` and share its `key`.
+
+        The periods in question become a literal filter, so the scan skips all other row groups.
+        Other keys are dropped too, if those of `rows` are few enough for Spark to broadcast.
+        """
+        reach = F.explode(F.sequence(self._period(-days), self._period(days))).alias("period")
+        periods = rows.select(reach).agg(F.collect_set("period")).first()[0]
+        stored = self.table.read().where(F.col("period").isin(periods))
+        if key and fits_broadcast(keys := rows.select(key)):
+            return stored.join(keys, key, "left_semi")
+        return stored
+
+    def _period(self, days_later: int = 0) -> Column:
+        day = F.unix_date(F.col(self.dated_by).cast("date"))
+        return F.floor((day + days_later) / DAYS_PER_PERIOD)

@@ -4,13 +4,10 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cardloom.functions.dates import month_of
 from cardloom.model import Relation
-from cardloom.operators.joins import fits_broadcast
 from cardloom.sources.csv_files import DIALECT, KEEP_EMPTY_TEXT
 from cardloom.sources.database import Database
 from cardloom.sources.tables import Table
@@ -40,33 +37,6 @@ def read_arrivals(
     )
 
 
-class History:
-    """The rows that a job keeps from every batch, each dated by its `day`."""
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows unless that was done before, and return them as stored."""
-        marked = rows.withColumns({"month_start": month_of("day"), "batch": F.lit(batch_id)})
-        self.table.append(marked.sortWithinPartitions("month_start"), batch_id)
-        return self.table.read(batch_id)
-
-    def near(self, rows: DataFrame, days: int = 0, key: str | None = None) -> DataFrame:
-        """At least all stored rows within `days` of the `day` of any of `rows` with their `key`.
-
-        The months in question become a literal filter, so the scan skips all other row groups.
-        Other keys are dropped too, if those of `rows` are few enough for Spark to broadcast.
-        """
-        nearby = F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days)))
-        wanted = rows.select("day").distinct().select(nearby.alias("day"))
-        months = wanted.agg(F.collect_set(month_of("day"))).first()[0]
-        stored = self.table.read().where(F.col("month_start").isin(months))
-        if key and fits_broadcast(keys := rows.select(key)):
-            return stored.join(keys, key, "left_semi")
-        return stored
-
-
 class StreamJob(ABC):
     """A job that folds micro-batches into tables. Tables and checkpoint lie in one `folder`.
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.bands import CHURN_STATUSES
-from cardloom.functions.dates import day_of, days_since
+from cardloom.functions.dates import days_since, month_of
 from cardloom.model import TRANSACTIONS
 from cardloom.operators import totals
 from cardloom.operators.lifecycle import AS_OF
 from cardloom.operators.trends import monthly_figures
-from cardloom.streaming.job import History, StreamJob
+from cardloom.streaming.history import History
+from cardloom.streaming.job import StreamJob
 from cardloom.streaming.upserts import UpsertTable
 
 _MEASURES = "transactions bigint, amounts bigint, cents bigint, last_date timestamp_ntz"
@@ -23,7 +24,7 @@ class MonthlyTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cards: DataFrame):
         super().__init__(spark, folder)
         self.cards = cards
-        self.visits = History(self.database.table("client_visits"))
+        self.visits = History(self.database.table("client_visits"), dated_by="month_start")
         self.months = UpsertTable(
             self.database.table("monthly_totals"),
             f"month_start date, {_MEASURES}, active_customers bigint",
@@ -31,9 +32,7 @@ class MonthlyTotals(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        visits = totals.monthly_totals(batch, self.cards, "client_id")
-        marked = self._with_first_visits(visits.withColumn("day", F.col("month_start")), batch)
-        new = self.visits.add(marked, batch_id)
+        new = self.visits.add(self._client_months(batch), batch_id)
         stored = self.months.read()
         both = new.select(*stored.columns, "batch").unionByName(stored, allowMissingColumns=True)
         months = both.groupBy("month_start").agg(
@@ -43,11 +42,12 @@ class MonthlyTotals(StreamJob):
         )
         self.months.upsert(months.where(F.col("last_batch") == batch_id), batch_id)
 
-    def _with_first_visits(self, visits: DataFrame, batch: DataFrame) -> DataFrame:
-        """Add `active_customers`: 1 for a client whom no earlier batch has in that month."""
+    def _client_months(self, batch: DataFrame) -> DataFrame:
+        """Totals per month and client. `active_customers` is 1 if no earlier batch has the pair."""
+        visits = totals.monthly_totals(batch, self.cards, "client_id")
         is_first = F.col("client_id").isNotNull()
         if self.visits.table.exists():
-            earlier = self.visits.near(batch.select(day_of("date").alias("day")))
+            earlier = self.visits.near(batch.select(month_of("date").alias("month_start")))
             counted = earlier.where(F.col("active_customers") == 1).select(
                 "month_start", "client_id", F.lit(True).alias("was_counted")
             )

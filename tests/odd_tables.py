@@ -73,9 +73,14 @@ def _stored_tables(pick) -> dict[str, list[dict]]:
         return pick((*LISTED_VALUES[column], None, "other"))
 
     def time_for(card_id: int | None) -> datetime | None:
-        """Half of all times lie within minutes of a limit. Each card stops in its own year."""
+        """Half of all times lie within minutes of a limit, and cards stop in different years.
+
+        One card has no dates at all, and one has only placeholders at the ends of the calendar.
+        """
         if card_id == 7 or pick(range(30)) == 0:
             return None
+        if card_id == 9:
+            return pick((datetime(1, 1, 9), datetime(9999, 12, 31, 23, 59, 59)))
         last_year = 2019 - (card_id or 1) % 5 // 2
         if pick((True, False)):
             return datetime(pick(range(2016, last_year + 1)), pick(range(1, 13)), pick((1, 28)))
