@@ -31,7 +31,7 @@ def with_rank(rows: DataFrame, group: str, value: str, key: str, rank: str) -> D
 
     `group` holds one of a fixed set of labels, never null, and `key` is unique.
     """
-    slots = _sorted_slots(rows, group, [F.desc_nulls_last(value), key])
+    slots = in_sorted_ranges(rows, group, F.desc_nulls_last(value), key)
     placed = _with_position(slots, group).withColumn("_peers", F.struct(group, value))
     ties = (
         placed.groupBy("_peers")
@@ -55,7 +55,7 @@ def with_tiles(rows: DataFrame, orders: Mapping[str, Column], key: str, tiles: i
             for index, value in enumerate(orders.values())
         )
     )
-    slots = _sorted_slots(rows.select("*", F.inline(stacked)), "_order", ["_value", key])
+    slots = in_sorted_ranges(rows.select("*", F.inline(stacked)), "_order", "_value", key)
     tiled = _with_position(slots, "_order").withColumn("_tile", _tile(tiles))
     return tiled.groupBy(*rows.columns).agg(
         *(
@@ -65,31 +65,31 @@ def with_tiles(rows: DataFrame, orders: Mapping[str, Column], key: str, tiles: i
     )
 
 
-def _sorted_slots(rows: DataFrame, group: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Rows with their range (`_slice`) and consecutive numbers within it (`_slot`).
+def in_sorted_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Rows cut into even ranges of `order`: each with its `_range`, and a running `_slot` in that.
 
     Spark samples new range bounds for every evaluation, so the numbering is written down once.
     """
-    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    numbers = {"_slice": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(numbers), "ranking")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(numbers), "sorted_ranges")
 
 
 def _with_position(slots: DataFrame, group: str) -> DataFrame:
     """Add each row's `_position` in its group, from 0, and the `_group_size`."""
-    spans = slots.groupBy(group, "_slice").agg(
+    spans = slots.groupBy(group, "_range").agg(
         F.count("*").alias("rows"), F.min("_slot").alias("first_slot")
     )
     whole_group = Window.partitionBy(group)
-    rows_before = F.sum("rows").over(whole_group.orderBy("_slice")) - F.col("rows")
+    rows_before = F.sum("rows").over(whole_group.orderBy("_range")) - F.col("rows")
     shifts = spans.select(
         group,
-        "_slice",
+        "_range",
         (rows_before - F.col("first_slot")).alias("_shift"),
         F.sum("rows").over(whole_group).alias("_group_size"),
     )
     # The ranges are ordered by group, so there are fewer spans than partitions plus groups.
-    shifted = slots.join(F.broadcast(shifts), [group, "_slice"])
+    shifted = slots.join(F.broadcast(shifts), [group, "_range"])
     return shifted.withColumn("_position", F.col("_slot") + F.col("_shift"))
 
 

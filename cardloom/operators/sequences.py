@@ -2,7 +2,8 @@
 
 A window per card would sort the busiest card in one task. Since only a recent predecessor
 matters, each card's time line is cut into slices, and a transaction near the end of a slice is
-also copied into the next, where it serves only as a predecessor.
+also copied into the next, where it serves only as a predecessor. A slice that is still crowded,
+as when one payment is replayed without end, is cut again by the number of its rows.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.dates import seconds_between, time_literal
+from cardloom.operators.joins import HotKeys, fits_broadcast
+from cardloom.operators.ranking import in_sorted_ranges, top_per_group
 
 # A slice is this many look-backs long, so one row in thirty is copied.
 LOOK_BACKS_PER_SLICE = 30
 
+_TIME_ORDER = ("date", "id")
+
 
 def with_predecessor(
     transactions: DataFrame, look_back: int, *columns: str, same: Sequence[str] = ("card_id",)
@@ -24,28 +29,49 @@ def with_predecessor(
     The predecessor is the previous transaction by date and id with the `same` values, where null
     equals null. The added columns are null unless it is less than `look_back` seconds earlier.
     """
-    time_line = Window.partitionBy(*same, "_slice").orderBy("date", "id")
+    pieces, piece_key = _in_pieces(transactions, look_back, same)
+    time_line = Window.partitionBy(*piece_key).orderBy(*_TIME_ORDER)
     previous = {f"prev_{name}": F.lag(name).over(time_line) for name in ("date", *columns)}
-    lagged = (
-        _in_time_slices(transactions, look_back)
-        .withColumns(previous)
-        .where(F.col("_copy") == 0)
-        .withColumn("gap_seconds", seconds_between("prev_date", "date"))
-    )
-    is_recent = F.col("gap_seconds") < look_back
-    recent_only = {name: F.when(is_recent, F.col(name)) for name in (*previous, "gap_seconds")}
-    return lagged.withColumns(recent_only).drop("_copy", "_slice")
+    lagged = pieces.withColumns(previous).where(F.col("_copy") == 0)
 
+    gap = seconds_between("prev_date", "date")
+    is_recent = gap < look_back
+    return lagged.select(
+        *transactions.columns,
+        *(F.when(is_recent, F.col(name)).alias(name) for name in previous),
+        F.when(is_recent, gap).alias("gap_seconds"),
+    )
 
-def _in_time_slices(transactions: DataFrame, look_back: int) -> DataFrame:
-    """Each transaction in its `_slice`, and as `_copy` 1 in the next if it is near that.
 
-    Undated transactions have no neighbours, and are spread out by their ids.
-    """
+def _in_pieces(
+    transactions: DataFrame, look_back: int, same: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The transactions with their copies (`_copy` 1), and the columns that identify a piece."""
     second = seconds_between(time_literal("1970-01-01"), "date")
 
     def slice_at(moment: Column) -> Column:
+        """Undated transactions have no neighbours, and are spread out by their ids."""
         return F.coalesce(F.floor(moment / (look_back * LOOK_BACKS_PER_SLICE)), "id")
 
-    slices = F.sequence(slice_at(second), slice_at(second + look_back))
-    return transactions.select("*", F.posexplode(slices).alias("_copy", "_slice"))
+    key, own_slice = [*same, "_slice"], slice_at(second)
+    slices = F.sequence(own_slice, slice_at(second + look_back))
+    sliced = transactions.select("*", F.posexplode(slices).alias("_copy", "_slice"))
+    if fits_broadcast(transactions):
+        return sliced, key
+
+    crowded = HotKeys(transactions.withColumn("_slice", own_slice), key)
+    if not crowded.hashes:
+        return sliced, key
+    is_crowded = crowded.contain(key)
+    pieces = _cut_into_ranges(sliced.where(is_crowded), key)
+    return pieces.unionByName(sliced.where(~is_crowded), allowMissingColumns=True), [*key, "_range"]
+
+
+def _cut_into_ranges(sliced: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Slices in a `_range` per task, each with a copy of the last row of the range before it."""
+    ranges = in_sorted_ranges(sliced, *key, *_TIME_ORDER)
+    latest_first = [F.desc(column) for column in _TIME_ORDER]
+    last_rows = top_per_group(ranges, [*key, "_range"], latest_first, 1, "_place").drop("_place")
+    next_range = F.lead("_range").over(Window.partitionBy(*key).orderBy("_range"))
+    copies = last_rows.withColumns({"_range": next_range, "_copy": F.lit(1)})
+    return ranges.unionByName(copies.dropna(subset=["_range"]))

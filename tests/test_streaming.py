@@ -102,7 +102,7 @@ def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path):
 
 def test_rapid_alerts(data, run_with_stops):
     on_cards = data.transactions.where("card_id IS NOT NULL")
-    expected = screens.rapid_txn_alerts(on_cards, "1900-01-01", "2100-01-01")
+    expected = screens.rapid_txn_alerts(on_cards, "0001-01-01", "9999-12-31 23:59:59")
     assert expected.count() > 50
     assert same_rows(run_with_stops(RapidAlerts, "alerts").result(), expected)
 
