@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 # Hot keys are looked for in a sample. It decides only where rows go, never which rows come out.
 PROBE_FRACTION = 0.01
-HOT_KEY_ROWS = 100_000
+# A key is hot if it has this many rows, and would fill this share of an average partition.
+HOT_KEY_ROWS = 2000
+HOT_KEY_PARTITION_SHARE = 0.25
 # A key outside the most frequent thousand has under a thousandth of the rows, and needs no salt.
 MAX_HOT_KEYS = 1000
 # With several salts per shuffle partition, a hot key's parts land evenly.
@@ -21,6 +23,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame, bounded_by: DataFrame | None = None) -> int:
     """Spark's estimate of the size of `rows`, or of as many of them as `bounded_by` has."""
     if bounded_by is None:
@@ -43,9 +49,12 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         probe = self._keys.sample(PROBE_FRACTION, seed=0)
-        counts = probe.groupBy(self._hash(probe.columns).alias("hash")).count()
-        frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-        return [row["hash"] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        hashed = probe.select(self._hash(probe.columns).alias("hash"))
+        counts = hashed.rollup("hash").count().orderBy(F.desc("count"), "hash")
+        top = dict(counts.take(1 + MAX_HOT_KEYS))
+        partition_rows = top.pop(None, 0) / _shuffle_partitions(probe.sparkSession)
+        least = max(HOT_KEY_ROWS * PROBE_FRACTION, HOT_KEY_PARTITION_SHARE * partition_rows)
+        return [key for key, rows in top.items() if rows >= least]
 
     def contain(self, keys: Sequence[str]) -> Column:
         return self._hash(keys).isin(self.hashes)
@@ -81,7 +90,7 @@ def lookup_join(
     if size <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows.sparkSession)
     hot_keys, keys = hot_keys or HotKeys(rows, on), list(on)
     if hot_keys.hashes:
         salts = F.when(hot_keys.contain(on), partitions * SALTS_PER_PARTITION).otherwise(1)

@@ -26,13 +26,19 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
 
+def with_position(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add each row's `_position`, from 0, in an `order` that has no ties."""
+    slots = _in_sorted_ranges(rows.withColumn("_all", F.lit(0)), *order)
+    return _positioned(slots, "_all").select(*rows.columns, "_position")
+
+
 def with_rank(rows: DataFrame, group: str, value: str, key: str, rank: str) -> DataFrame:
     """Add SQL's RANK by `value`, descending with nulls last, within each `group`.
 
     `group` holds one of a fixed set of labels, never null, and `key` is unique.
     """
-    slots = in_sorted_ranges(rows, group, F.desc_nulls_last(value), key)
-    placed = _with_position(slots, group).withColumn("_peers", F.struct(group, value))
+    slots = _in_sorted_ranges(rows, group, F.desc_nulls_last(value), key)
+    placed = _positioned(slots, group).withColumn("_peers", F.struct(group, value))
     ties = (
         placed.groupBy("_peers")
         .agg(F.min("_position").alias("_tie_start"), F.count("*").alias("_tied"))
@@ -55,8 +61,8 @@ def with_tiles(rows: DataFrame, orders: Mapping[str, Column], key: str, tiles: i
             for index, value in enumerate(orders.values())
         )
     )
-    slots = in_sorted_ranges(rows.select("*", F.inline(stacked)), "_order", "_value", key)
-    tiled = _with_position(slots, "_order").withColumn("_tile", _tile(tiles))
+    slots = _in_sorted_ranges(rows.select("*", F.inline(stacked)), "_order", "_value", key)
+    tiled = _positioned(slots, "_order").withColumn("_tile", _tile(tiles))
     return tiled.groupBy(*rows.columns).agg(
         *(
             F.max(F.when(F.col("_order") == index, F.col("_tile"))).alias(name)
@@ -65,7 +71,7 @@ def with_tiles(rows: DataFrame, orders: Mapping[str, Column], key: str, tiles: i
     )
 
 
-def in_sorted_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+def _in_sorted_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Rows cut into even ranges of `order`: each with its `_range`, and a running `_slot` in that.
 
     Spark samples new range bounds for every evaluation, so the numbering is written down once.
@@ -75,7 +81,7 @@ def in_sorted_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return materialize(ordered.withColumns(numbers), "sorted_ranges")
 
 
-def _with_position(slots: DataFrame, group: str) -> DataFrame:
+def _positioned(slots: DataFrame, group: str) -> DataFrame:
     """Add each row's `_position` in its group, from 0, and the `_group_size`."""
     spans = slots.groupBy(group, "_range").agg(
         F.count("*").alias("rows"), F.min("_slot").alias("first_slot")

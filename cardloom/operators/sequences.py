@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.dates import seconds_between, time_literal
 from cardloom.operators.joins import HotKeys, fits_broadcast
-from cardloom.operators.ranking import in_sorted_ranges, top_per_group
+from cardloom.operators.ranking import with_position
 
 # A slice is this many look-backs long, so one row in thirty is copied.
 LOOK_BACKS_PER_SLICE = 30
+ROWS_PER_RUN = 500
 
 _TIME_ORDER = ("date", "id")
 
@@ -53,25 +54,23 @@ def _in_pieces(
         """Undated transactions have no neighbours, and are spread out by their ids."""
         return F.coalesce(F.floor(moment / (look_back * LOOK_BACKS_PER_SLICE)), "id")
 
-    key, own_slice = [*same, "_slice"], slice_at(second)
-    slices = F.sequence(own_slice, slice_at(second + look_back))
+    key = [*same, "_slice"]
+    slices = F.sequence(slice_at(second), slice_at(second + look_back))
     sliced = transactions.select("*", F.posexplode(slices).alias("_copy", "_slice"))
-    if fits_broadcast(transactions):
+    if fits_broadcast(transactions) or not (crowded := HotKeys(sliced, key)).hashes:
         return sliced, key
 
-    crowded = HotKeys(transactions.withColumn("_slice", own_slice), key)
-    if not crowded.hashes:
-        return sliced, key
     is_crowded = crowded.contain(key)
-    pieces = _cut_into_ranges(sliced.where(is_crowded), key)
-    return pieces.unionByName(sliced.where(~is_crowded), allowMissingColumns=True), [*key, "_range"]
-
-
-def _cut_into_ranges(sliced: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Slices in a `_range` per task, each with a copy of the last row of the range before it."""
-    ranges = in_sorted_ranges(sliced, *key, *_TIME_ORDER)
-    latest_first = [F.desc(column) for column in _TIME_ORDER]
-    last_rows = top_per_group(ranges, [*key, "_range"], latest_first, 1, "_place").drop("_place")
-    next_range = F.lead("_range").over(Window.partitionBy(*key).orderBy("_range"))
-    copies = last_rows.withColumns({"_range": next_range, "_copy": F.lit(1)})
-    return ranges.unionByName(copies.dropna(subset=["_range"]))
+    runs = _in_runs(sliced.where(is_crowded), key)
+    return runs.unionByName(sliced.where(~is_crowded), allowMissingColumns=True), [*key, "_run"]
+
+
+def _in_runs(sliced: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Slices cut into a `_run` per `ROWS_PER_RUN` rows. Each run's last is copied to the next."""
+    position = F.col("_position")
+    runs = F.sequence(F.floor(position / ROWS_PER_RUN), F.floor((position + 1) / ROWS_PER_RUN))
+    return (
+        with_position(sliced, *key, *_TIME_ORDER)
+        .select("*", F.posexplode(runs).alias("_carried", "_run"))
+        .withColumn("_copy", F.greatest("_copy", "_carried"))
+    )

@@ -25,7 +25,10 @@ ALERTS_OF_ACTIVE_USERS = """
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Make the stored tables, `user_period_summary` and `rapid_txn_alerts` known by name."""
+    """Make the stored tables, `user_period_summary` and `rapid_txn_alerts` known by name.
+
+    On large tables this scans for hot keys, so do it once for a series of `spark.sql` calls.
+    """
     data = Warehouse.of(spark, source)
     for table in filter(data.has, TABLES):
         data.read(table).createOrReplaceTempView(table.name)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cardloom.operators import joins
+from cardloom.operators import joins, sequences
 from cardloom.session import start_session
 from tests import odd_tables
 from tests.support import spark_settings, write_tables
@@ -56,6 +56,8 @@ def as_if_huge(spark, monkeypatch):
     """Send tiny tables down the paths of huge ones: no broadcasts, salt and many partitions."""
     monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(joins, "HOT_KEY_PARTITION_SHARE", 0)
+    monkeypatch.setattr(sequences, "ROWS_PER_RUN", 3)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

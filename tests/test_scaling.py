@@ -62,14 +62,14 @@ def test_the_join_follows_the_size_of_the_lookup(spark, limit, join):
 
 
 @pytest.mark.usefixtures("twenty_partitions")
-@pytest.mark.parametrize(("seconds_apart", "largest_share"), [(100, 0.1), (0, 0.25)])
-def test_one_busy_card_is_put_in_sequence_by_many_tasks(spark, seconds_apart, largest_share):
+@pytest.mark.parametrize("seconds_apart", [100, 0])
+def test_one_busy_card_is_put_in_sequence_by_many_tasks(spark, seconds_apart):
     time = f"TIMESTAMP_NTZ'1969-11-30 23:59:00' + id * INTERVAL {seconds_apart} SECONDS"
     payments = spark.range(ROWS).selectExpr("id", "1L AS card_id", f"{time} AS date")
     paired = with_predecessor(payments, 120, "id")
     followers = paired.where(f"prev_id = id - 1 AND gap_seconds = {seconds_apart}")
     assert (paired.count(), followers.count()) == (ROWS, ROWS - 1)
-    assert largest_task_share(followers) < largest_share
+    assert largest_task_share(followers) < 0.1
 
 
 @pytest.mark.usefixtures("twenty_partitions")
