@@ -114,11 +114,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = merging.merge_delivery if args.command == "merge" else loading.load_database
-    return job(spark, args.delivery, args.database, args.namespace, not args.single_line)
+    return job(spark, args.delivery, args.database, args.namespace, args.multiline)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    table, reading = Table(spark, args.table), {"multiline": not args.single_line}
+    table, reading = Table(spark, args.table), {"multiline": args.multiline}
     if args.files_per_chunk:
         importing.import_csv_resumably(
             args.files, table, args.money, args.files_per_chunk, **reading
@@ -193,7 +193,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (load, merge, plain):
         job.add_argument(
-            "--single-line", action="store_true", help="no field has a line break: split big files"
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether fields hold line breaks; saves checking large files for them",
         )
 
     zips = command("rebuild-zips", _rebuild_zips, "rebuild the zip table of a relational database")

@@ -34,7 +34,7 @@ def load_database(
     delivery: str,
     database: str,
     namespace: str = "cardloom",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load the CSV files in `delivery` into the folder `database`, and return `control_totals`.
 

@@ -79,7 +79,7 @@ def merge_delivery(
     delivery: str,
     database: str,
     namespace: str = "cardloom",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Merge all three feeds into a loaded database, and return its new `control_totals`.
 

@@ -1,7 +1,8 @@
 """CSV deliveries: UTF-8, a header in each file, commas, doubled quotes and LF or CRLF.
 
-A quoted field may hold a line break, and a file that might do so cannot be split between tasks.
-Deliver a large feed as many files, or pass `multiline=False` if every record is on one line.
+A quoted field may hold a line break, and a file in which one does cannot be split between tasks.
+Large files are therefore checked first, in a quick parallel pass, and are split if every record
+is on one line. A caller who knows the answer can skip that pass by setting `multiline`.
 """
 
 import csv
@@ -21,6 +22,11 @@ DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # Spark reads `""` as null too, unless some other text is declared to stand for null.
 KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+# The check is worth its pass if splitting gives more than this many tasks per file.
+_TASKS_WORTH_A_CHECK = 2
+
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
     """Add rows to a folder of CSV files, keeping the spaces around their values."""
@@ -39,55 +45,43 @@ def read_by_position(
     path: str | list[str],
     layout: Relation,
     discard: Sequence[str] = (),
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """Read files or folders as the columns of `layout`, whatever its headers say.
+    """Read files or folders as the columns of `layout`, whatever their headers say.
 
     Empty and missing fields are null, surplus fields are ignored, and nothing is cleaned.
     """
-    return spark.read.csv(path, layout.ddl, multiLine=multiline, **DIALECT).drop(*discard)
+    return _scan(spark, path, multiline, schema=layout.ddl).drop(*discard)
 
 
 def read_feed(
-    spark: SparkSession, files: Sequence[StoragePath], feed: Relation, multiline: bool = True
+    spark: SparkSession, files: Sequence[StoragePath], feed: Relation, multiline: bool | None = None
 ) -> DataFrame:
     """Read a feed by position, with a `line_no` for every record.
 
-    If the header starts with `line_no`, the files bring their own numbers. Otherwise the records
-    are numbered in the order of the file names and of their places in the files. A field with
+    If the header starts with `line_no`, the files bring their own numbers. Otherwise `line_no` is
+    a struct that orders the records by their file's name and their place in it. A field with
     nothing in it is null, while `""` is empty text.
     """
-    header = next(filter(None, map(read_header, files)), ())
-    has_numbers = header[:1] == (LINE_NO,)
-    records = spark.read.csv(
-        [file.as_pattern() for file in files],
-        (feed if has_numbers else feed.without(LINE_NO)).ddl,
-        multiLine=multiline,
-        **KEEP_EMPTY_TEXT,
-        **DIALECT,
-    )
-    return records if has_numbers else _numbered(records)
-
+    scan = partial(_scan, spark, [file.as_pattern() for file in files], multiline)
+    header = next(filter(None, map(_read_header, files)), ())
+    if header[:1] == (LINE_NO,):
+        return scan(schema=feed.ddl, **KEEP_EMPTY_TEXT)
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Records with an orderable `line_no`: their file, its block, and their place in that."""
     place = F.struct(
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("record"),
     )
+    records = scan(schema=feed.without(LINE_NO).ddl, **KEEP_EMPTY_TEXT)
     return records.select(place.alias(LINE_NO), "*")
 
 
-def read_header(file: StoragePath) -> tuple[str, ...]:
-    return tuple(next(csv.reader([file.first_line().removeprefix("\ufeff")])))
-
-
 def read_by_header(
     spark: SparkSession,
     files: Sequence[StoragePath],
     infer_types: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame | None:
     """Read files whose columns are named by their headers; None if all files are empty.
 
@@ -96,7 +90,7 @@ def read_by_header(
     costs a second pass and reads a zip such as `00611` as a number.
     """
     paths_by_header = defaultdict(list)
-    for file, header in zip(files, run_each(spark, read_header, files)):
+    for file, header in zip(files, run_each(spark, _read_header, files)):
         if header:
             paths_by_header[header].append(file.as_pattern())
 
@@ -104,6 +98,26 @@ def read_by_header(
     for header, paths in paths_by_header.items():
         as_text = StructType([StructField(name, StringType()) for name in header])
         typing = {"inferSchema": True} if infer_types else {"schema": as_text}
-        scans.append(spark.read.csv(paths, multiLine=multiline, **typing, **DIALECT))
+        scans.append(_scan(spark, paths, multiline, **typing))
     unite = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(unite, scans) if scans else None
+
+
+def _read_header(file: StoragePath) -> tuple[str, ...]:
+    return tuple(next(csv.reader([file.first_line().removeprefix("\ufeff")])))
+
+
+def _scan(
+    spark: SparkSession, path: str | list[str], multiline: bool | None, **options
+) -> DataFrame:
+    if multiline is None:
+        multiline = not _is_worth_splitting(spark.read.text(path))
+    return spark.read.csv(path, multiLine=multiline, **DIALECT, **options)
+
+
+def _is_worth_splitting(lines: DataFrame) -> bool:
+    """Whether the files are large, and none of their lines ends inside a quoted field."""
+    if lines.rdd.getNumPartitions() <= _TASKS_WORTH_A_CHECK * len(lines.inputFiles()):
+        return False
+    line = F.col("value")
+    return lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()

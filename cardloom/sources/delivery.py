@@ -18,7 +18,7 @@ FILE_PREFIXES = {
 
 
 def read_delivered(
-    spark: SparkSession, delivery: str, feed: Relation, multiline: bool = True
+    spark: SparkSession, delivery: str, feed: Relation, multiline: bool | None = None
 ) -> DataFrame:
     """A feed as delivered: from a table of its name if the folder has one, else from its files."""
     staged = Database(spark, delivery)

@@ -16,7 +16,15 @@ from cardloom.sources import category_files, csv_files, layouts
 from cardloom.sources.database import Database
 from cardloom.sources.files import StoragePath
 from cardloom.sources.jdbc import JdbcDatabase
-from tests.support import columns, executed_plan, frame, rows_of, same_rows, values_of
+from tests.support import (
+    columns,
+    executed_plan,
+    frame,
+    rows_of,
+    same_rows,
+    spark_settings,
+    values_of,
+)
 
 NOTES = Relation("notes", ("line_no",), {"line_no": "bigint", "a": "string", "b": "string"})
 
@@ -48,6 +56,16 @@ def test_records_without_numbers_are_ordered_by_file_and_place(spark, tmp_path,
     assert values_of(lines.repartition(3).orderBy("line_no"), "a") == list(map(str, range(500)))
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('a, "b"', True), ('a "b"\nc', False)])
+def test_a_large_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, text, is_split):
+    rows = columns(spark, line_no=list(range(999)), a=["x"] * 998 + [text], b=["y"] * 999)
+    csv_files.write_csv(rows.coalesce(1), str(tmp_path), "\r\n")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        records = csv_files.read_by_position(spark, str(tmp_path), NOTES)
+        assert (records.rdd.getNumPartitions() > 1) == is_split
+        assert same_rows(records, rows)
+
+
 def test_files_are_matched_by_their_own_headers(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\ufeffa,b\n1,2\n")
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b'\r\nb,"a",c\r\n4,3,5\r\n'))
