@@ -50,6 +50,7 @@ class HotKeys:
     def hashes(self) -> list[int]:
         probe = self._keys.sample(PROBE_FRACTION, seed=0)
         hashed = probe.select(self._hash(probe.columns).alias("hash"))
+        # The rollup's row with a null hash counts the whole probe.
         counts = hashed.rollup("hash").count().orderBy(F.desc("count"), "hash")
         top = dict(counts.take(1 + MAX_HOT_KEYS))
         partition_rows = top.pop(None, 0) / _shuffle_partitions(probe.sparkSession)

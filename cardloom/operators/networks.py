@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import HotKeys, lookup_join
@@ -50,7 +50,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with its new `name`: itself or a neighbour, whichever has the lowest hash."""
 
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min_by("b", draw("b")).alias("other"))

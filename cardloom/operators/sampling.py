@@ -32,6 +32,7 @@ def systematic_sample(
     while count > 2 * size and count != previous_count:
         share = size / count + 2 / _QUANTILE_ACCURACY
         (bound,) = candidates.approxQuantile("id", [share], 1 / _QUANTILE_ACCURACY)
+        # The bound went through a double, which can round a very large id down.
         candidates = candidates.where(F.col("id") <= math.ceil(math.nextafter(bound, math.inf)))
         count, previous_count = candidates.count(), count
     return candidates if count <= size else candidates.orderBy("id").limit(size)

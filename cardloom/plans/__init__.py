@@ -1,5 +1,5 @@
 """Named reports: each is a function of a session and a database folder that returns a DataFrame.
 
-A report wires stored tables to an operator, and passes keyword options on to it. Each module has
-a `*_sql` twin that states the same results in DuckDB SQL, which the tests compare them with.
+A report wires stored tables to an operator, and passes keyword options on to it. A module's
+`*_sql` twin states its exact results in DuckDB SQL, which the tests compare them with.
 """

@@ -125,17 +125,16 @@ class Table:
         return self.folder / f"v{max(self._versions(), default=0) + 1:06d}"
 
     def _fitted(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        given = set(rows.columns)
-        if unknown := given - set(schema.names):
+        """The rows with the table's columns and types. Columns that they lack are null."""
+        given = {field.name: field.dataType for field in rows.schema}
+        if unknown := given.keys() - set(schema.names):
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
-        return rows.select(
-            [
-                (F.col(quoted(field.name)) if field.name in given else F.lit(None))
-                .cast(field.dataType)
-                .alias(field.name)
-                for field in schema
-            ]
-        )
+        changed = {
+            name: (F.col(quoted(name)) if name in given else F.lit(None)).cast(wanted)
+            for name in schema.names
+            if given.get(name) != (wanted := schema[name].dataType)
+        }
+        return rows.withColumns(changed)
 
     def _write(
         self, rows: DataFrame, folder: StoragePath, partition_by: Sequence[str], note: Note | None
@@ -157,7 +156,9 @@ def _batch_folder(batch: int) -> str:
     return f"batch-{batch:08d}"
 
 
-def _write_definition(version: StoragePath, schema: StructType, partition_by: Sequence[str]):
+def _write_definition(
+    version: StoragePath, schema: StructType, partition_by: Sequence[str]
+) -> None:
     definition = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
     (version / _DEFINITION_FILE).write_text(json.dumps(definition))
 

@@ -2,5 +2,5 @@
 
 A transaction counts however late it comes, so no watermark could ever release anything from a
 state store. The jobs keep their memory in Parquet tables instead, of which a micro-batch reads
-only the months or ids that it touches.
+only the periods or ids that it touches.
 """

@@ -22,8 +22,10 @@ class UpsertTable:
         key: Sequence[str],
         compact_after: int = BATCHES_PER_COMPACTION,
     ):
-        table.create(StructType.fromDDL(f"{columns}, _batch bigint, _removed boolean"))
+        schema = StructType.fromDDL(f"{columns}, _batch bigint, _removed boolean")
+        table.create(schema)
         self.table = table
+        self.stored_columns = schema.names
         self.key = list(key)
         self.compact_after = compact_after
 
@@ -43,8 +45,7 @@ class UpsertTable:
         if len(applied) >= self.compact_after:
             self.table.replace(self._latest(self.table.read()))
         marks = {"_batch": F.lit(batch_id), "_removed": F.lit(False) if remove is None else remove}
-        marked = rows.withColumns(marks).select(self.table.read().columns)
-        self.table.append(marked, batch_id)
+        self.table.append(rows.withColumns(marks).select(self.stored_columns), batch_id)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         latest = top_per_group(changes, self.key, [F.desc("_batch")], 1, "_age")
