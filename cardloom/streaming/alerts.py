@@ -11,9 +11,8 @@ from cardloom.operators import screens
 from cardloom.operators.normalize import build_transactions, conform
 from cardloom.operators.sequences import with_predecessor
 from cardloom.operators.totals import client_totals
-from cardloom.streaming.history import History
 from cardloom.streaming.job import StreamJob
-from cardloom.streaming.upserts import UpsertTable
+from cardloom.streaming.state import History, UpsertTable, append_batch
 
 
 class RapidAlerts(StreamJob):
@@ -89,9 +88,10 @@ class SpikeAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         delivered = build_transactions(conform(batch)).select("id", "card_id", "amount")
-        self.seen.append(not_stored(delivered, self.seen, ["id"], keys_from=batch), batch_id)
+        unseen = not_stored(delivered, self.seen, ["id"], keys_from=batch)
+        append_batch(self.seen, unseen, batch_id, lambda seen: seen.sortWithinPartitions("id"))
         spikes = screens.above_threshold(self.seen.read(batch_id), self.thresholds)
-        self.alerts.append(spikes, batch_id)
+        append_batch(self.alerts, spikes, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -7,6 +7,7 @@ from cardloom.jobs.merging import append_new_transactions
 from cardloom.model import TRANSACTION_FEED, TRANSACTIONS
 from cardloom.sources.tables import Table
 from cardloom.streaming.job import StreamJob
+from cardloom.streaming.state import append_batch
 
 
 class TransactionIngest(StreamJob):
@@ -24,7 +25,7 @@ class TransactionIngest(StreamJob):
         self.lines_without_id = self._table("lines_without_id", TRANSACTION_FEED.ddl)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines_without_id.append(batch.where(F.col("id").isNull()), batch_id)
+        append_batch(self.lines_without_id, batch.where(F.col("id").isNull()), batch_id)
         append_new_transactions(batch, self.transactions)
 
     def result(self) -> DataFrame:

@@ -9,9 +9,8 @@ from cardloom.model import TRANSACTIONS
 from cardloom.operators import totals
 from cardloom.operators.lifecycle import AS_OF
 from cardloom.operators.trends import monthly_figures
-from cardloom.streaming.history import History
 from cardloom.streaming.job import StreamJob
-from cardloom.streaming.upserts import UpsertTable
+from cardloom.streaming.state import History, UpsertTable
 
 _MEASURES = "transactions bigint, amounts bigint, cents bigint, last_date timestamp_ntz"
 

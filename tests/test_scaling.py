@@ -2,6 +2,7 @@
 
 import random
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from cardloom.operators.ranking import with_rank, with_tiles
 from cardloom.operators.sampling import systematic_sample
 from cardloom.operators.sequences import with_predecessor
 from cardloom.plans import spending
-from cardloom.sources.scratch import materialize
+from cardloom.sources.scratch import materialize, scratch_folder
 from tests.support import columns, executed_plan, same_rows, spark_settings, values_of
 
 ROWS = 600_000
@@ -121,3 +122,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files
     assert all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")

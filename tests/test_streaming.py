@@ -13,6 +13,7 @@ from cardloom.functions.money import TOTAL
 from cardloom.model import TRANSACTION_FEED, TRANSACTIONS
 from cardloom.operators import normalize, screens, trends
 from cardloom.plans.warehouse import Warehouse
+from cardloom.streaming import state
 from cardloom.streaming.alerts import CardVelocity, RapidAlerts, SpikeAlerts
 from cardloom.streaming.ingest import TransactionIngest
 from cardloom.streaming.job import read_arrivals
@@ -28,12 +29,14 @@ def data(spark, odd_tables):
 
 
 @pytest.fixture
-def run_with_stops(spark, odd_tables, tmp_path):
+def run_with_stops(spark, odd_tables, tmp_path, monkeypatch):
     """Streams a job's whole input, stopping it twice in its second batch.
 
     The first stop is in the midst of the batch's writes, just before that to `last_table`.
-    The second is after all of them, but before Spark has recorded the batch as done.
+    The second is after all of them, but before Spark has recorded the batch as done. The third
+    batch begins by compacting the tables.
     """
+    monkeypatch.setattr(state, "BATCHES_PER_COMPACTION", 2)
 
     def run(job_type, last_table: str, *tables):
         inbox = _arrive(Path(odd_tables), job_type.reads, tmp_path / "inbox")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardloom.sources.tables import Table
-from cardloom.streaming.upserts import UpsertTable
+from cardloom.streaming import state
 from tests.support import columns, rows_of, values_of
 
 
@@ -75,8 +75,9 @@ def test_json_keeps_nulls_and_writes_money_as_numbers(spark, tmp_path):
     assert json.loads(file.read_text()) == {"a": 1.5, "b": None}
 
 
-def test_upserts_survive_replays_and_compaction(spark, table):
-    keyed = UpsertTable(table, "id bigint, value bigint", ["id"], compact_after=2)
+def test_upserts_survive_replays_and_compaction(spark, table, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_COMPACTION", 2)
+    keyed = state.UpsertTable(table, "id bigint, value bigint", ["id"])
     batches = [{1: 10, 2: 20}, {2: 21, 3: 30}, {1: -1}, {3: -1, 4: 40}, {1: 11}]
     for batch_id, changes in enumerate(batches):
         rows = columns(spark, id=list(changes), value=list(changes.values()))
