@@ -13,19 +13,23 @@ from cardloom.sources.scratch import materialize
 
 # In a category's share, each year counts this much of the year after it.
 YEARLY_DECAY = 0.85
+# Amounts beyond the largest power of ten that has this share of the transactions are one-offs.
+USUAL_SHARE = 0.001
 
 
 def category_spend_forecast(transactions: DataFrame, year: int = 2019) -> DataFrame:
     """Twelve months of `forecast_spend` and `actual_spend` for each code seen before `year`."""
+    magnitude = F.floor(F.log10(F.greatest(F.abs("amount"), F.lit(1)))).alias("magnitude")
     monthly = (
         transactions.dropna(subset=["date", "mcc"])
-        .groupBy("mcc", month_of("date").alias("month_start"))
-        .agg(F.coalesce(sum_money("amount"), F.lit(0)).alias("spend"))
+        .groupBy("mcc", month_of("date").alias("month_start"), magnitude)
+        .agg(sum_money("amount").alias("spend"), F.count("*").alias("transactions"))
         .withColumns({"age": year - F.year("month_start"), "season": F.month("month_start")})
     )
     monthly = materialize(monthly, "category_months")
-    history = monthly.where(F.col("age") > 0)
-    actual = monthly.where(F.col("age") == 0).select("mcc", "season", "spend")
+    history = _without_one_offs(monthly.where(F.col("age") > 0))
+    this_year = monthly.where(F.col("age") == 0)
+    actual = this_year.groupBy("mcc", "season").agg(F.sum("spend").alias("spend"))
 
     grid = _shares(history).withColumn("season", F.explode(F.sequence(F.lit(1), F.lit(12))))
     forecast = F.col("share") * F.col("total")
@@ -41,6 +45,15 @@ def category_spend_forecast(transactions: DataFrame, year: int = 2019) -> DataFr
     )
 
 
+def _without_one_offs(history: DataFrame) -> DataFrame:
+    """The history with a `spend` of 0 for amounts so large that they won't come again."""
+    counts = dict(history.groupBy("magnitude").sum("transactions").collect())
+    least = USUAL_SHARE * sum(counts.values())
+    usual = max((magnitude for magnitude, count in counts.items() if count >= least), default=0)
+    spend = F.when(F.col("magnitude") <= usual, F.col("spend"))
+    return history.withColumn("spend", F.coalesce(spend, F.lit(0)))
+
+
 def _shares(history: DataFrame) -> DataFrame:
     """Each category's `share` of all spending, with recent years weighing most."""
     weighted = F.sum(F.col("spend") * F.pow(F.lit(YEARLY_DECAY), "age"))

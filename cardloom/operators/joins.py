@@ -51,11 +51,11 @@ class HotKeys:
         probe = self._keys.sample(PROBE_FRACTION, seed=0)
         hashed = probe.select(self._hash(probe.columns).alias("hash"))
         # The rollup's row with a null hash counts the whole probe.
-        counts = hashed.rollup("hash").count().orderBy(F.desc("count"), "hash")
-        top = dict(counts.take(1 + MAX_HOT_KEYS))
+        counts = hashed.rollup("hash").count()
+        frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        top = dict(frequent.orderBy(F.desc("count"), "hash").take(1 + MAX_HOT_KEYS))
         partition_rows = top.pop(None, 0) / _shuffle_partitions(probe.sparkSession)
-        least = max(HOT_KEY_ROWS * PROBE_FRACTION, HOT_KEY_PARTITION_SHARE * partition_rows)
-        return [key for key, rows in top.items() if rows >= least]
+        return [key for key, n in top.items() if n >= HOT_KEY_PARTITION_SHARE * partition_rows]
 
     def contain(self, keys: Sequence[str]) -> Column:
         return self._hash(keys).isin(self.hashes)

@@ -154,6 +154,17 @@ def test_the_forecast_beats_repeating_last_year(spark, request, tables):
     )
 
 
+def test_a_one_off_payment_does_not_enter_the_forecast(spark):
+    usual = [
+        {"mcc": 1, "date": datetime(year, month, 1), "amount": 10}
+        for year in (2017, 2018)
+        for month in range(1, 13)
+    ]
+    one_off = {"mcc": 1, "date": "2017-06-01", "amount": 10**9}
+    found = forecast.category_spend_forecast(frame(spark, TRANSACTIONS, [*usual * 50, one_off]))
+    assert values_of(found, "forecast_spend") == [500] * 12
+
+
 def test_a_break_of_habit_is_found_and_named(spark):
     """Each oddity is ordinary for the other client, so only personal habits can reveal it."""
 
