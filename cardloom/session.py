@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where one side's partitions turn out this small, hash them instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Refreshes and iterations repeat more compiled stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every expression doubles the time that building a plan takes.

@@ -57,7 +57,12 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, hot_key,
     [("100k", "BroadcastHashJoin"), ("20k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")],
 )
 def test_the_join_follows_the_size_of_the_lookup(spark, limit, join):
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": limit,
+        # Otherwise Spark replaces the chosen sort-merge join once it sees how small the rows are.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+    }
+    with spark_settings(spark, settings):
         joined = lookup_join(spark.range(50_000), spark.range(10_000), ["id"], "id")
         assert set(re.findall(r"\w+Join", executed_plan(joined))) == {join}
 
