@@ -1,5 +1,6 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -11,8 +12,6 @@ PROBE_FRACTION = 0.01
 # A key is hot if it has this many rows, and would fill this share of an average partition.
 HOT_KEY_ROWS = 2000
 HOT_KEY_PARTITION_SHARE = 0.25
-# A key outside the most frequent thousand has under a thousandth of the rows, and needs no salt.
-MAX_HOT_KEYS = 1000
 # With several salts per shuffle partition, a hot key's parts land evenly.
 SALTS_PER_PARTITION = 8
 
@@ -53,8 +52,11 @@ class HotKeys:
         # The rollup's row with a null hash counts the whole probe.
         counts = hashed.rollup("hash").count()
         frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-        top = dict(frequent.orderBy(F.desc("count"), "hash").take(1 + MAX_HOT_KEYS))
-        partition_rows = top.pop(None, 0) / _shuffle_partitions(probe.sparkSession)
+        partitions = _shuffle_partitions(probe.sparkSession)
+        # No more keys than this can each fill their share of a partition.
+        most_hot_keys = math.ceil(partitions / HOT_KEY_PARTITION_SHARE)
+        top = dict(frequent.orderBy(F.desc("count"), "hash").take(1 + most_hot_keys))
+        partition_rows = top.pop(None, 0) / partitions
         return [key for key, n in top.items() if n >= HOT_KEY_PARTITION_SHARE * partition_rows]
 
     def contain(self, keys: Sequence[str]) -> Column:

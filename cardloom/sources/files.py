@@ -72,11 +72,14 @@ class StoragePath:
             raise OSError(f"Could not rename {self} to {target}")
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. It appears under its name only once it is complete."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It appears under its name only once it is complete."""
         draft = StoragePath(self.spark, self._path.getParent().toString()) / f"_{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.rename(self)

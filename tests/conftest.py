@@ -26,19 +26,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session", name="odd_tables")
@@ -56,7 +62,7 @@ def as_if_huge(spark, monkeypatch):
     """Send tiny tables down the paths of huge ones: no broadcasts, salt and many partitions."""
     monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(joins, "HOT_KEY_PARTITION_SHARE", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_PARTITION_SHARE", 0.003)
     monkeypatch.setattr(sequences, "ROWS_PER_RUN", 3)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
