@@ -6,9 +6,24 @@ Long outputs are reported as digests here; the operators themselves return them
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.llm import bpe, exact_dedup, token_counts, url_filter
-from cardloom.llm.corpus import BYTE_VOCABULARY, PIECE_VOCABULARY, read_table, vocabulary_path
+from cardloom.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    packing,
+    token_counts,
+    toxicity,
+    url_filter,
+)
+from cardloom.llm.corpus import (
+    BYTE_VOCABULARY,
+    PIECE_VOCABULARY,
+    is_held_out,
+    read_table,
+    vocabulary_path,
+)
 from cardloom.llm.expressions import text_or_empty
+from cardloom.llm.toxicity_training import fit_toxicity_model
 from cardloom.llm.url_filter import ALLOW, BLOCK, Rule
 
 CONTEXT_TOKENS = 4096
@@ -52,3 +67,27 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document goes in the training sequences."""
+    documents = read_table(spark, folder, "documents")
+    return packing.packing_plan(documents, vocabulary_path(BYTE_VOCABULARY))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the held-out ones."""
+    documents = read_table(spark, folder, "documents")
+    model = language_id.fit_language_model(documents.where(~is_held_out()))
+    return language_id.identify_languages(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out labels."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = fit_toxicity_model(documents, labels.where(~is_held_out()))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted"
+    )

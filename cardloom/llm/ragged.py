@@ -92,3 +92,9 @@ def passages(texts: pa.Array, limit: int) -> Iterator[tuple[np.ndarray, np.ndarr
     for first, stop in spans_within(offsets, limit):
         part = offsets[first : stop + 1]
         yield data[part[0] : part[-1]], part - part[0], numbers[first:stop]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting finds them faster than `numpy.unique` does."""
+    values = np.sort(values)
+    return values.take(run_starts(values))

@@ -68,7 +68,7 @@ def with_computed(
 def map_batches(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """`mapInArrow` on executors that have this library."""
     prepare_workers(rows.sparkSession)
@@ -80,4 +80,9 @@ def map_groups(
 ) -> DataFrame:
     """`applyInArrow` on executors that have this library. The caller bounds the groups' size."""
     prepare_workers(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(transform, schema)
+
+    # Spark reads the type hints of the function that it is given, and a partial one has none.
+    def per_group(group: pa.Table) -> pa.Table:
+        return transform(group)
+
+    return rows.groupBy(*keys).applyInArrow(per_group, schema)
