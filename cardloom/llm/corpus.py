@@ -6,8 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardloom.llm.expressions import text_or_empty
-from cardloom.llm.workers import unused_name
+from cardloom.llm.expressions import text_or_empty, unused_name
 from cardloom.sources.files import StoragePath
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"

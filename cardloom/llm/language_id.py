@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import ragged
-from cardloom.llm.expressions import valid_text
+from cardloom.llm.expressions import unused_name, valid_text
 from cardloom.llm.gru import PADDING, ByteTagger, train_tagger
-from cardloom.llm.workers import unused_name, with_computed
+from cardloom.llm.workers import with_computed
 from cardloom.operators.ranking import top_per_group
 
 UNDETERMINED = "und"

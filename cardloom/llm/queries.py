@@ -3,14 +3,17 @@
 Long outputs are reported as digests here; the operators themselves return them in full.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm import (
     bpe,
     exact_dedup,
     language_id,
+    near_dedup,
     packing,
+    pii,
+    search,
     token_counts,
     toxicity,
     url_filter,
@@ -23,10 +26,12 @@ from cardloom.llm.corpus import (
     vocabulary_path,
 )
 from cardloom.llm.expressions import text_or_empty
+from cardloom.llm.pii_examples import planted_examples
 from cardloom.llm.toxicity_training import fit_toxicity_model
 from cardloom.llm.url_filter import ALLOW, BLOCK, Rule
 
 CONTEXT_TOKENS = 4096
+QUERY_SPACING = 100
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -91,3 +96,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", "predicted"
     )
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 hits in the corpus for each document whose id is divisible by 100."""
+    documents = read_table(spark, folder, "documents")
+    asking = documents.where(F.col("doc_id") % QUERY_SPACING == 0)
+    queries = asking.select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_hits(search.write_index(documents), queries)
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies, and whether it is the one that stays."""
+    return near_dedup.near_copies(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the certain spans, and all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long")
+
+    model = pii.fit_span_model(planted_examples(spark))
+    found = pii.find_personal_data(read_table(spark, folder, "documents"), model)
+    return found.withColumn("certain", F.filter("spans", lambda span: span["is_certain"])).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.CERTAIN_KINDS),
+        F.sha2(pii.describe_spans(F.col("certain")), 256).alias("base_sha256"),
+        pii.describe_spans(F.col("spans")).alias("spans"),
+    )

@@ -1,7 +1,6 @@
 """Running numpy and Arrow code in tasks, on batches of bounded size."""
 
 import io
-import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardloom.llm.expressions import unused_name
 from cardloom.sources.files import StoragePath
 from cardloom.sources.scratch import temporary_folder
 
@@ -40,11 +40,6 @@ def _zipped_library() -> bytes:
     return content.getvalue()
 
 
-def unused_name() -> str:
-    """A name for a working column, which no column of the caller's has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def with_computed(
     rows: DataFrame, compute: Callable[..., Sequence], inputs: Sequence[Column], schema: str
 ) -> DataFrame:
