@@ -195,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--multiline",
             action=argparse.BooleanOptionalAction,
-            help="whether fields hold line breaks; saves checking large files for them",
+            help="whether fields hold line breaks; saves checking the files for them",
         )
 
     zips = command("rebuild-zips", _rebuild_zips, "rebuild the zip table of a relational database")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# `monotonically_increasing_id` counts a task's rows in so many low bits, below the task's number.
+ROW_NUMBER_BITS = 33
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value

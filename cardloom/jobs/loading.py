@@ -158,7 +158,7 @@ def _fill_categories(database: Database, files: DataFrame) -> None:
 
 def _stage(feed: DataFrame, name: str) -> tuple[DataFrame, dict[str, int]]:
     """A feed's conformed lines, written down, and how many of its fields have each problem."""
-    checks = {f"{check.field}_failed": check for check in audits.field_checks(feed)}
+    checks = {f"{check.field}_{check.problem}": check for check in audits.field_checks(feed)}
     flags = (check.fails.alias(flag) for flag, check in checks.items())
     lines = materialize(normalize.conform(feed, *flags), name)
     problems = Counter()

@@ -129,13 +129,15 @@ FRAUD_LABELS = Relation("fraud_labels", (), {"transaction_id": "bigint", "is_fra
 # A record's place in its delivery. Where a key comes twice, the lower number wins.
 LINE_NO = "line_no"
 
-_ID_FIELDS = (LINE_NO, "id", "client_id", "card_id", "merchant_id", "mcc")
+ID_FIELDS = ("id", "client_id", "card_id", "merchant_id", "mcc")
+# A feed that was read from text lists here the id fields of a line that held no whole number.
+UNREADABLE_IDS = "unreadable_ids"
 
 
 def _feed(name: str, *fields: str) -> Relation:
     """A feed holds ids as numbers and everything else as the text that was delivered."""
-    columns = {field: "bigint" if field in _ID_FIELDS else "string" for field in (LINE_NO, *fields)}
-    return Relation(name, (LINE_NO,), columns)
+    columns = {field: "bigint" if field in ID_FIELDS else "string" for field in fields}
+    return Relation(name, (LINE_NO,), {LINE_NO: "bigint", **columns})
 
 
 USER_FEED = _feed(

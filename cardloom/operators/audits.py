@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from cardloom.functions import ColumnOrName
 from cardloom.functions.parsing import is_filled
-from cardloom.model import FOREIGN_KEYS, LINE_NO, LISTED_VALUES, TEXT_WIDTHS
+from cardloom.model import (
+    FOREIGN_KEYS,
+    ID_FIELDS,
+    LINE_NO,
+    LISTED_VALUES,
+    TEXT_WIDTHS,
+    UNREADABLE_IDS,
+)
 from cardloom.operators.frames import union_all
 from cardloom.operators.normalize import FIELD_READERS
 
 
 class FieldCheck(NamedTuple):
-    """The one problem that a delivered field can have, and when it has it."""
+    """A problem that a delivered field can have, and when it has it."""
 
     field: str
     problem: str
@@ -26,9 +33,11 @@ class FieldCheck(NamedTuple):
 def field_checks(feed: DataFrame) -> Iterator[FieldCheck]:
     """The checks of a feed's fields against their types, widths and lists of values.
 
-    Only the id has to be filled.
+    Only the id has to be filled; one that is unreadable is missing too.
     """
     for name in feed.columns:
+        if name in ID_FIELDS and UNREADABLE_IDS in feed.columns:
+            yield FieldCheck(name, "unreadable", F.array_contains(UNREADABLE_IDS, name))
         if name == "id":
             yield FieldCheck(name, "missing_key", F.isnull(name))
         elif name == "errors":

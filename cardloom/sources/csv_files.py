@@ -1,80 +1,98 @@
 """CSV deliveries: UTF-8, a header in each file, commas, doubled quotes and LF or CRLF.
 
-A quoted field may hold a line break, and a file in which one does cannot be split between tasks.
-Large files are therefore checked first, in a quick parallel pass, and are split if every record
-is on one line. A caller who knows the answer can skip that pass by setting `multiline`.
+The layout of every file is settled by its own header. A record that repeats the header, as in files
+that were joined end to end, is skipped with it. `csv_records` has the rules for records, and the
+meaning of `multiline`.
 """
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from cardloom.model import LINE_NO, Relation
+from cardloom.functions import ROW_NUMBER_BITS, quoted
+from cardloom.functions.parsing import is_filled, parse_whole_number
+from cardloom.model import LINE_NO, UNREADABLE_IDS, Relation
 from cardloom.session import run_each
+from cardloom.sources.csv_records import read_records
 from cardloom.sources.files import StoragePath
 
-DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+_DIALECT = {"escape": '"'}
 # Spark reads `""` as null too, unless some other text is declared to stand for null.
-KEEP_EMPTY_TEXT = {"nullValue": "\0"}
-
-_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
-# The check is worth its pass if splitting gives more than this many tasks per file.
-_TASKS_WORTH_A_CHECK = 2
+_KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Add rows to a folder of CSV files, keeping the spaces around their values."""
-    rows.write.csv(
-        path,
-        mode="append",
-        lineSep=line_end,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **DIALECT,
-    )
+    """Add rows to a folder of CSV files, keeping the spaces and line breaks in their values."""
+    options = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if line_end == "\n":
+        rows.write.csv(path, mode="append", header=True, lineSep=line_end, **options)
+        return
+    # Spark's CSV writer would put any other line end in place of the line feeds in values too.
+    header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
+    is_first = F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS) == 0
+    lines = F.concat_ws(line_end, F.when(is_first, header), F.to_csv(F.struct("*"), options))
+    rows.select(lines).write.save(path, "text", "append", lineSep=line_end, maxRecordsPerFile=0)
 
 
 def read_by_position(
     spark: SparkSession,
-    path: str | list[str],
+    path: str,
     layout: Relation,
     discard: Sequence[str] = (),
     multiline: bool | None = None,
 ) -> DataFrame:
-    """Read files or folders as the columns of `layout`, whatever their headers say.
+    """Read a file or folder as the columns of `layout`, whatever the headers say.
 
     Empty and missing fields are null, surplus fields are ignored, and nothing is cleaned.
     """
-    return _scan(spark, path, multiline, schema=layout.ddl).drop(*discard)
+    scans = (
+        records.select(_fields(layout.columns)).select("fields.*")
+        for _, records in _scans(spark, StoragePath(spark, path).files(), multiline)
+    )
+    return reduce(DataFrame.union, scans).drop(*discard)
 
 
 def read_feed(
-    spark: SparkSession, files: Sequence[StoragePath], feed: Relation, multiline: bool | None = None
+    spark: SparkSession,
+    files: Sequence[StoragePath],
+    feed: Relation,
+    multiline: bool | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Read a feed by position, with a `line_no` for every record.
+    """Read a feed by position or `by_header`, and refuse it if a file's header does not fit.
 
-    If the header starts with `line_no`, the files bring their own numbers. Otherwise `line_no` is
-    a struct that orders the records by their file's name and their place in it. A field with
-    nothing in it is null, while `""` is empty text.
+    If all files have a `line_no` field, that orders the records. Otherwise `line_no` is a struct
+    that orders them by their file's path and their place in it. A field with nothing in it is null,
+    while `""` is empty text. Ids that are no whole numbers are null, and named in `unreadable_ids`.
     """
-    scan = partial(_scan, spark, [file.as_pattern() for file in files], multiline)
-    header = next(filter(None, map(_read_header, files)), ())
-    if header[:1] == (LINE_NO,):
-        return scan(schema=feed.ddl, **KEEP_EMPTY_TEXT)
-
-    place = F.struct(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("record"),
+    expected = list(feed.without(LINE_NO).columns)
+    scans = [
+        (_feed_layout(header, expected, by_header), records)
+        for header, records in _scans(spark, files, multiline)
+    ]
+    is_numbered = all(LINE_NO in layout for layout, _ in scans)
+
+    def as_text(layout: list[str], records: DataFrame) -> DataFrame:
+        number = parse_whole_number(f"fields.{LINE_NO}", "bigint")
+        order = number if is_numbered else F.struct("file", "split", "number")
+        parsed = records.select("*", _fields(dict.fromkeys(layout, "string"), **_KEEP_EMPTY_TEXT))
+        return parsed.select(order.alias(LINE_NO), *(f"fields.{name}" for name in expected))
+
+    def typed(name: str) -> Column:
+        kind = feed.columns[name]
+        return parse_whole_number(name, kind) if kind == "bigint" else F.col(name).try_cast(kind)
+
+    ids = (name for name in expected if feed.columns[name] == "bigint")
+    unreadable = F.array(*(F.when(typed(name).isNull() & is_filled(name), name) for name in ids))
+    return reduce(DataFrame.union, (as_text(*scan) for scan in scans)).select(
+        LINE_NO,
+        *(typed(name).alias(name) for name in expected),
+        F.array_compact(unreadable.cast("array<string>")).alias(UNREADABLE_IDS),
     )
-    records = scan(schema=feed.without(LINE_NO).ddl, **KEEP_EMPTY_TEXT)
-    return records.select(place.alias(LINE_NO), "*")
 
 
 def read_by_header(
@@ -85,39 +103,63 @@ def read_by_header(
 ) -> DataFrame | None:
     """Read files whose columns are named by their headers; None if all files are empty.
 
-    Spark applies one header to all files of a scan, so files that order their columns differently
-    are scanned apart and united by name. All columns are text unless `infer_types` is set, which
-    costs a second pass and reads a zip such as `00611` as a number.
+    Files may order their columns differently. All columns are text unless `infer_types` is set,
+    which costs another pass and makes numbers of columns that hold only those, even zips.
     """
+    scans = [
+        records.select(_fields(dict.fromkeys(_unique(header), "string"))).select("fields.*")
+        for header, records in _scans(spark, files, multiline)
+        if header
+    ]
+    if not scans:
+        return None
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    return _with_number_types(rows) if infer_types else rows
+
+
+def _scans(
+    spark: SparkSession, files: Sequence[StoragePath], multiline: bool | None
+) -> Iterator[tuple[list[str], DataFrame]]:
+    """Each header that occurs, with the other records of its files; one empty scan without any."""
     paths_by_header = defaultdict(list)
-    for file, header in zip(files, run_each(spark, _read_header, files)):
-        if header:
-            paths_by_header[header].append(file.as_pattern())
-
-    scans = []
-    for header, paths in paths_by_header.items():
-        as_text = StructType([StructField(name, StringType()) for name in header])
-        typing = {"inferSchema": True} if infer_types else {"schema": as_text}
-        scans.append(_scan(spark, paths, multiline, **typing))
-    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(unite, scans) if scans else None
-
-
-def _read_header(file: StoragePath) -> tuple[str, ...]:
-    return tuple(next(csv.reader([file.first_line().removeprefix("\ufeff")])))
-
-
-def _scan(
-    spark: SparkSession, path: str | list[str], multiline: bool | None, **options
-) -> DataFrame:
-    if multiline is None:
-        multiline = not _is_worth_splitting(spark.read.text(path))
-    return spark.read.csv(path, multiLine=multiline, **DIALECT, **options)
-
-
-def _is_worth_splitting(lines: DataFrame) -> bool:
-    """Whether the files are large, and none of their lines ends inside a quoted field."""
-    if lines.rdd.getNumPartitions() <= _TASKS_WORTH_A_CHECK * len(lines.inputFiles()):
-        return False
-    line = F.col("value")
-    return lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+    for file, line in zip(files, run_each(spark, StoragePath.first_line, files)):
+        if line:
+            paths_by_header[line].append(file.as_pattern())
+    for line, paths in paths_by_header.items() or [("", [])]:
+        records = read_records(spark, paths, multiline)
+        yield next(csv.reader([line])), records.where(F.col("record") != line)
+
+
+def _fields(types: Mapping[str, str], **options: str) -> Column:
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+    return F.from_csv("record", F.lit(schema), _DIALECT | options).alias("fields")
+
+
+def _feed_layout(header: list[str], expected: list[str], by_header: bool) -> list[str]:
+    """The names of a file's fields, in its order."""
+    names = [name.strip().lower() for name in header] or [LINE_NO, *expected]
+    if by_header:
+        if missing := [name for name in expected if name not in names]:
+            raise ValueError(f"The header {header} lacks the fields {missing}")
+        return _unique(names)
+    layout = [LINE_NO, *expected] if names[0] == LINE_NO else expected
+    if len(names) != len(layout):
+        raise ValueError(f"The header {header} does not have the {len(layout)} fields {layout}")
+    return layout
+
+
+def _unique(header: list[str]) -> list[str]:
+    if len(set(header)) < len(header):
+        raise ValueError(f"The header {header} names a field twice")
+    return header
+
+
+def _with_number_types(rows: DataFrame) -> DataFrame:
+    def narrowest(text: Column) -> Column:
+        whole, real = (F.count(text.try_cast(kind)) for kind in ("bigint", "double"))
+        filled = F.nullif(F.count(text), F.lit(0))
+        return F.when(whole == filled, "bigint").when(real == filled, "double").otherwise("string")
+
+    texts = [F.col(quoted(name)) for name in rows.columns]
+    kinds = rows.agg(*map(narrowest, texts)).first()
+    return rows.select(*(text.cast(kind) for text, kind in zip(texts, kinds))).toDF(*rows.columns)

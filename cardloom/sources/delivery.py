@@ -18,22 +18,27 @@ FILE_PREFIXES = {
 
 
 def read_delivered(
-    spark: SparkSession, delivery: str, feed: Relation, multiline: bool | None = None
+    spark: SparkSession,
+    delivery: str,
+    feed: Relation,
+    multiline: bool | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """A feed as delivered: from a table of its name if the folder has one, else from its files."""
     staged = Database(spark, delivery)
     if staged.has(feed):
         return staged.read(feed)
-    files = _files_of(StoragePath(spark, delivery), FILE_PREFIXES[feed.name])
+    files = delivered_files(spark, delivery, feed)
     if feed is CATEGORY_FILES:
         return read_category_files(spark, [file.as_pattern() for file in files])
-    return read_feed(spark, files, feed, multiline)
+    return read_feed(spark, files, feed, multiline, by_header)
 
 
-def _files_of(delivery: StoragePath, prefixes: tuple[str, ...]) -> list[StoragePath]:
+def delivered_files(spark: SparkSession, delivery: str, feed: Relation) -> list[StoragePath]:
+    prefixes = FILE_PREFIXES[feed.name]
     entries = [
         path
-        for path in delivery.children()
+        for path in StoragePath(spark, delivery).children()
         if path.name.startswith(prefixes) and not path.name.endswith(".parquet")
     ]
     if not entries:

@@ -85,7 +85,7 @@ class StoragePath:
         draft.rename(self)
 
     def first_line(self) -> str:
-        """The first non-empty line of a UTF-8 file, which may be compressed; empty without one."""
+        """The first line of a UTF-8 file that has more than spaces; the file may be compressed."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._file_system.getConf()).getCodec(self._path)
         stream = self._file_system.open(self._path)
@@ -94,7 +94,8 @@ class StoragePath:
                 stream = codec.createInputStream(stream)
             characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
             lines = iter(self._java("java.io.BufferedReader")(characters).readLine, None)
-            return next(filter(None, lines), "")
+            unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+            return next((line for line in unmarked if line.strip(" ")), "")
         finally:
             stream.close()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.jobs.merging import append_new_transactions
-from cardloom.model import TRANSACTION_FEED, TRANSACTIONS
+from cardloom.model import LINE_NO, TRANSACTION_FEED, TRANSACTIONS
 from cardloom.sources.tables import Table
 from cardloom.streaming.job import StreamJob
 from cardloom.streaming.state import append_batch
@@ -25,7 +25,10 @@ class TransactionIngest(StreamJob):
         self.lines_without_id = self._table("lines_without_id", TRANSACTION_FEED.ddl)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(self.lines_without_id, batch.where(F.col("id").isNull()), batch_id)
+        set_aside = batch.where(F.col("id").isNull())
+        if dict(batch.dtypes)[LINE_NO] != "bigint":
+            set_aside = set_aside.drop(LINE_NO)  # The files had no numbers of their own.
+        append_batch(self.lines_without_id, set_aside, batch_id)
         append_new_transactions(batch, self.transactions)
 
     def result(self) -> DataFrame:

@@ -4,18 +4,22 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardloom.model import Relation
-from cardloom.sources.csv_files import DIALECT, KEEP_EMPTY_TEXT
+from cardloom.sources.csv_files import read_feed
 from cardloom.sources.database import Database
+from cardloom.sources.files import StoragePath
 from cardloom.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
 # By default, Spark passes over a file that was last changed a week before the newest one.
 _ANY_AGE = "36500d"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_CSV_FILE = "csv_file"
 
 
 def read_arrivals(
@@ -25,16 +29,14 @@ def read_arrivals(
     files_per_batch: int = FILES_PER_BATCH,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that arrive in a folder, oldest first, as a stream with a declared schema."""
-    dialect = {**DIALECT, **KEEP_EMPTY_TEXT, "multiLine": True} if file_format == "csv" else {}
-    return spark.readStream.load(
-        path,
-        file_format,
-        relation.ddl,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=_ANY_AGE,
-        **dialect,
-    )
+    """The files that arrive in a folder, oldest first, as a stream for `StreamJob.start`.
+
+    Of CSV files only the paths are streamed. The job then reads them just as a load would.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    if file_format == "csv":
+        return reader.load(path, "binaryFile", _FILE_SCHEMA).select(F.col("path").alias(_CSV_FILE))
+    return reader.load(path, file_format, relation.ddl)
 
 
 class StreamJob(ABC):
@@ -54,7 +56,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep looking at an `interval` like `1 minute`."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.apply)
+            stream.writeStream.foreachBatch(self._read_and_apply)
             .option("checkpointLocation", f"{self.database.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,6 +70,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output for all batches so far."""
 
+    def _read_and_apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.columns == [_CSV_FILE]:
+            files = [StoragePath(self.spark, path) for (path,) in batch.collect()]
+            batch = read_feed(self.spark, files, self.reads).select(*self.reads.columns)
+        try:
+            self.apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
     def _table(self, name: str, columns: str) -> Table:
         table = self.database.table(name)
         table.create(StructType.fromDDL(columns))

@@ -39,13 +39,17 @@ def test_load_stream_and_report(spark, run, tmp_path):
     delivery.mkdir()
     (delivery / "users.csv").write_text(csv_text(USER_FEED, USER))
     (delivery / "cards.csv").write_text(csv_text(CARD_FEED, CARD))
-    (delivery / "transactions.csv").write_text(csv_text(TRANSACTION_FEED, payment(133, "($77.00)")))
+    payments = payment(133, "($77.00)"), "1,,,abc,,,3x,,,,N/A,"
+    (delivery / "transactions.csv").write_text(csv_text(TRANSACTION_FEED, *payments))
     (delivery / "mcc.csv").write_text("code,text\n54,Groceries\n")
     assert "-77.00" in run("load", delivery, database, "--namespace", "from_cli")
+    (note,) = Table(spark, f"{database}/card_transactions").notes()
+    assert note["problems"]["unreadable"] == 3
 
     inbox.mkdir()
-    arriving = (f"1,{payment(133, '$1')}", f"2,{payment(134, '$100')}")
+    arriving = (f"1,{payment(133, '$1')}", f"2,{payment(134, '$60')}")
     (inbox / "1.csv").write_text(csv_text(TRANSACTION_FEED, *arriving, numbered=True))
+    (inbox / "2 [a].csv").write_text(csv_text(TRANSACTION_FEED, payment(135, "$40"), ",no id"))
     run("stream", "ingest", database, inbox, tmp_path / "ingest", "--inbox-format", "csv")
 
     run("run", "top_categories_gross", database, "k=1", "--save", tmp_path / "top")

@@ -1,6 +1,8 @@
 """CSV, category files, JDBC and layouts. All malformed text here is made up for the tests."""
 
+import csv
 import gzip
+import random
 import uuid
 
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from cardloom.model import CATEGORY_FILES, TRANSACTION_FEED, Relation
 from cardloom.operators.normalize import build_merchant_categories, build_zip_codes, conform
 from cardloom.plans.warehouse import Warehouse
 from cardloom.sources import category_files, csv_files, layouts
+from cardloom.sources.csv_records import read_records
 from cardloom.sources.database import Database
 from cardloom.sources.files import StoragePath
 from cardloom.sources.jdbc import JdbcDatabase
@@ -56,14 +59,59 @@ def test_records_without_numbers_are_ordered_by_file_and_place(spark, tmp_path,
     assert values_of(lines.repartition(3).orderBy("line_no"), "a") == list(map(str, range(500)))
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('a, "b"', True), ('a "b"\nc', False)])
-def test_a_large_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, text, is_split):
-    rows = columns(spark, line_no=list(range(999)), a=["x"] * 998 + [text], b=["y"] * 999)
-    csv_files.write_csv(rows.coalesce(1), str(tmp_path), "\r\n")
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        records = csv_files.read_by_position(spark, str(tmp_path), NOTES)
-        assert (records.rdd.getNumPartitions() > 1) == is_split
-        assert same_rows(records, rows)
+def in_splits_of(spark, size: int):
+    settings = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}
+    return spark_settings(spark, settings)
+
+
+@pytest.mark.parametrize("split_bytes", [23, 1 << 27])
+def test_records_follow_the_same_rules_however_files_are_split(spark, tmp_path, split_bytes):
+    plain = '\n \r\nn,a,b\r\n1,lf,x\n2,crlf,x\r\n\n   \n3,bare\rcr,12" disc\n4,"a,""b""",x'
+    broken = 'n,a,b\n5,"two\nlines","and\r\n\nthree"\r\n6,5" tall,"\n"\n7,"' + '8,"""",z\n' * 9 + '",x\n'
+    (tmp_path / "plain.csv").write_bytes(plain.encode())
+    (tmp_path / "broken [1].csv").write_bytes(broken.encode())
+    with in_splits_of(spark, split_bytes):
+        assert sorted(rows_of(csv_files.read_by_position(spark, str(tmp_path), NOTES))) == [
+            *[(1, "lf", "x"), (2, "crlf", "x"), (3, "bare\rcr", '12" disc'), (4, 'a,"b"', "x")],
+            *[(5, "two\nlines", "and\r\n\nthree"), (6, '5" tall', "\n"), (7, '8,"",z\n' * 9, "x")],
+        ]
+
+
+def test_random_fields_come_back_in_order_from_a_split_file(spark, tmp_path):
+    draw = random.Random(0)
+    fields = ["".join(draw.choices('a",\n\r ', k=draw.randint(1, 6))) for _ in range(600)]
+    records = list(zip(fields[::2], fields[1::2]))
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("first", "second"), *records])
+    with in_splits_of(spark, 200):
+        lines = csv_files.read_feed(spark, files_in(spark, tmp_path), NOTES)
+        assert rows_of(lines.orderBy("line_no"), "a", "b") == records
+
+
+def test_a_line_break_in_a_field_leaves_all_files_split(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b\n" * 999)
+    (tmp_path / "broken.csv").write_text("a,b\n" * 998 + '"a\nb",c')
+    with in_splits_of(spark, 1000):
+        per_file = read_records(spark, [str(tmp_path)]).groupBy("file")
+        sizes = per_file.agg(F.count("*").alias("n"), F.count_distinct("split").alias("splits"))
+        assert rows_of(sizes, "n", "splits") == [(999, 4)] * 2
+
+
+def test_each_file_has_its_own_layout_and_one_that_does_not_fit_is_refused(spark, tmp_path):
+    def read(**options):
+        lines = csv_files.read_feed(spark, files_in(spark, tmp_path), NOTES, **options)
+        return rows_of(lines.orderBy("line_no"), "a", "b")
+
+    assert read() == []
+    (tmp_path / "1.csv").write_text("LINE_NO,a,b\n9,a9,b9\n8,a8,b8\n")
+    assert read() == [("a8", "b8"), ("a9", "b9")]
+    (tmp_path / "2.csv").write_text("b,a\nx,y\n")
+    assert read() == [("a9", "b9"), ("a8", "b8"), ("x", "y")]
+    assert read(by_header=True)[-1] == ("y", "x")
+    (tmp_path / "3.csv").write_text("row,a,c\n1,2,3\n")
+    for by_header in (False, True):
+        with pytest.raises(ValueError, match="The header"):
+            read(by_header=by_header)
 
 
 def test_files_are_matched_by_their_own_headers(spark, tmp_path):
