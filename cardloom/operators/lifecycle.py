@@ -195,20 +195,27 @@ def churn_transitions(
 
 
 def cohort_retention(yearly_totals: DataFrame) -> DataFrame:
-    """Of the clients who first paid in each year, how many paid in each year since."""
+    """Of the clients who first paid in each year, how many paid in each year since, even none."""
     first_year = F.min("year").over(Window.partitionBy("client_id"))
-    cohort_size = F.max("active_customers").over(Window.partitionBy("first_year"))
-    return (
+    active = (
         yearly_totals.where(F.col("client_id").isNotNull())
         .withColumn("first_year", first_year)
         .groupBy("first_year", "year")
-        .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("customers"), F.sum("cents").alias("cents"))
+    )
+    # Each row also stands for the idle years up to its cohort's next one, or to the last of all.
+    cohort = Window.partitionBy("first_year").orderBy("year")
+    until = F.coalesce(F.lead("year").over(cohort) - 1, F.max("year").over(Window.partitionBy()))
+    spans = active.withColumns({"until": until, "members": F.first("customers").over(cohort)})
+    customers = F.when(F.col("idle") == 0, F.col("customers")).otherwise(0)
+    return (
+        spans.withColumn("idle", F.explode(F.sequence(F.lit(0), F.col("until") - F.col("year"))))
         .select(
             "first_year",
-            "year",
-            "active_customers",
-            (F.col("active_customers") / cohort_size).alias("retention"),
-            net_spend().alias("total_spend"),
+            (F.col("year") + F.col("idle")).alias("year"),
+            customers.alias("active_customers"),
+            (customers / F.col("members")).alias("retention"),
+            F.when(F.col("idle") == 0, net_spend()).alias("total_spend"),
         )
         .orderBy("first_year", "year")
     )

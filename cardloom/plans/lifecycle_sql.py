@@ -104,9 +104,16 @@ COHORT_RETENTION = f"""
         SELECT client_id, min(year(date))::INT AS first_year,
                count(*) OVER (PARTITION BY min(year(date))) AS members
         FROM {CARD_PAYMENTS} WHERE client_id IS NOT NULL GROUP BY 1
+    ),
+    paid AS (
+        SELECT first_year, members, client_id, year(date)::INT AS year, amount
+        FROM {CARD_PAYMENTS} JOIN cohorts USING (client_id) WHERE date IS NOT NULL
+    ),
+    years AS (
+        SELECT *, unnest(generate_series(first_year, (SELECT max(year) FROM paid)))::INT AS year
+        FROM (SELECT DISTINCT first_year, members FROM paid)
     )
-    SELECT first_year, year(date)::INT AS year, count(DISTINCT client_id) AS active_customers,
+    SELECT first_year, year, count(DISTINCT client_id) AS active_customers,
            active_customers / max(members) AS retention, sum(amount) AS total_spend
-    FROM {CARD_PAYMENTS} JOIN cohorts USING (client_id)
-    WHERE date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+    FROM years LEFT JOIN paid USING (first_year, members, year) GROUP BY 1, 2 ORDER BY 1, 2
 """

@@ -4,6 +4,8 @@ The readers take one row per file, with `file_name` and `content`, and return on
 with `file_name`, `precedence` (the lowest wins within a file), `code` as text and `description`.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _RECORD_SCHEMA = "code string, description string"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)({_JSON_NUMBER})(?!\s*:)'
+_MARK = uuid.uuid4().hex
 
 
 def read_category_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -40,7 +46,8 @@ def json_entries(files: DataFrame) -> DataFrame:
     entries = _of_type(files, ".json").select(
         "file_name", F.posexplode(_json_object("content")).alias("place", "code", "description")
     )
-    return entries.select("file_name", (-F.col("place")).alias("precedence"), "code", "description")
+    description = F.regexp_replace("description", f'"?{_MARK}([^"]*)"?', "$1").alias("description")
+    return entries.select("file_name", (-F.col("place")).alias("precedence"), "code", description)
 
 
 def unreadable_json_files(files: DataFrame) -> DataFrame:
@@ -55,9 +62,10 @@ def _of_type(files: DataFrame, suffix: str) -> DataFrame:
 def _json_object(content: str) -> Column:
     """The content as a map, or null unless it is exactly one object.
 
-    `from_json` ignores whatever follows the first value. Inside an array it has to read on.
+    `from_json` ignores whatever follows the first value, so the content goes into an array whose
+    last element only this function knows. It also rounds numbers, so these pass as marked strings.
     """
-    as_array = F.concat(F.lit("["), content, F.lit("]"))
+    marked = F.regexp_replace(content, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+    as_array = F.concat(F.lit("["), marked, F.lit(f', {{"{_MARK}": null}}]'))
     objects = F.from_json(as_array, "array<map<string,string>>", _STRICT_JSON)
-    is_one_object = (F.size(objects) == 1) & F.col(content).rlike(r"\}\s*\z")
-    return F.when(is_one_object, F.get(objects, 0))
+    return F.when(F.map_contains_key(F.get(objects, 1), _MARK), F.get(objects, 0))

@@ -126,6 +126,7 @@ def test_files_are_matched_by_their_own_headers(spark, tmp_path):
 
 def test_only_complete_json_objects_are_read(spark):
     broken = ['{"1": "a"', '{"1": "a"} x', '{"1": "a"}]', '{"1": "a"},{}', "{'1': 'a'}", "null", ""]
+    broken += ['{"1":"a"}] junk }', '{"1":"a"},{}] }', '{1: "a"}', '{"1": 01}', '{"1": 1.}']
     contents = [*broken, '{"2": "old", "2": "new"}\n', "{}"]
     named = [{"file_name": f"{n}.json", "content": text} for n, text in enumerate(contents)]
     files = frame(spark, CATEGORY_FILES, named)
@@ -133,6 +134,13 @@ def test_only_complete_json_objects_are_read(spark):
     assert category_files.unreadable_json_files(files).count() == len(broken)
 
 
+def test_json_numbers_stay_as_they_are_written(spark):
+    content = r'{"1": 12345678901234567890.123, "2": [1.50, {"a": -1e3}], "3": "no. \"5\" 6"}'
+    files = frame(spark, CATEGORY_FILES, [{"file_name": "a.json", "content": content}])
+    descriptions = values_of(category_files.json_entries(files), "description")
+    assert descriptions == ["12345678901234567890.123", '[1.50,{"a":-1e3}]', 'no. "5" 6']
+
+
 def test_a_quote_inside_a_category_field_does_not_swallow_later_records(spark, tmp_path):
     (tmp_path / "mcc.csv").write_bytes(b'h,h\r\n1,12" records\r\n2,"a\r\nb"\r\n3,7" singles')
     entries = category_files.csv_entries(category_files.read_category_files(spark, str(tmp_path)))
