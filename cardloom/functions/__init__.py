@@ -1,5 +1,7 @@
 """Column expressions, all composed of Spark's built-in functions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """An identifier that Spark takes literally, whatever dots or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def is_in_literals(name: str, literals: Iterable[str]) -> Column:
+    """`isin` for SQL literals, which is built in one call to the JVM rather than one per value."""
+    return F.expr(f"{quoted(name)} IN ({', '.join(literals) or 'NULL'})")

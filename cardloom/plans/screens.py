@@ -17,7 +17,7 @@ def amount_spike_alerts(spark: SparkSession, source: Source, **options) -> DataF
 
 def rapid_txn_alerts(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Quick use of one card at different merchants; also published as a view of this name."""
-    alerts = screens.rapid_txn_alerts(Warehouse.of(spark, source).transactions, **options)
+    alerts = screens.rapid_txn_alerts(Warehouse.of(spark, source).transactions_by_day, **options)
     alerts.createOrReplaceTempView("rapid_txn_alerts")
     return alerts
 

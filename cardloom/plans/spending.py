@@ -8,7 +8,7 @@ from cardloom.plans.warehouse import Source, Warehouse
 
 def txns_in_range(spark: SparkSession, source: Source, **options) -> DataFrame:
     """All transactions between two times."""
-    return spending.txns_in_range(Warehouse.of(spark, source).transactions, **options)
+    return spending.txns_in_range(Warehouse.of(spark, source).transactions_by_day, **options)
 
 
 def large_txns_with_card(spark: SparkSession, source: Source, **options) -> DataFrame:
@@ -25,17 +25,14 @@ def spend_rank_by_age(spark: SparkSession, source: Source, **options) -> DataFra
 
 def user_period_summary(spark: SparkSession, source: Source, **options) -> DataFrame:
     """What each user spent in a period; also published as a view of this name."""
-    data = Warehouse.of(spark, source)
-    summary = spending.user_period_summary(data.transactions, data.cards, data.users, **options)
+    summary = Warehouse.of(spark, source).summary_of(**options)
     summary.createOrReplaceTempView("user_period_summary")
     return summary
 
 
 def frequent_low_spenders(spark: SparkSession, source: Source, k: int = 10, **period) -> DataFrame:
     """The users with many small payments in a period."""
-    data = Warehouse.of(spark, source)
-    summary = spending.user_period_summary(data.transactions, data.cards, data.users, **period)
-    return spending.frequent_low_spenders(summary, k)
+    return spending.frequent_low_spenders(Warehouse.of(spark, source).summary_of(**period), k)
 
 
 def top_spenders_by_segment(spark: SparkSession, source: Source, **options) -> DataFrame:

@@ -17,7 +17,7 @@ def monthly_yoy_year(
 ) -> DataFrame:
     """One year's months against the year before. Only those two years are read."""
     data = Warehouse.of(spark, source)
-    both_years = trends.year_and_year_before(data.transactions, year)
+    both_years = trends.year_and_year_before(data.transactions_by_day, year)
     return trends.monthly_yoy_year(totals.monthly_activity(both_years, data.cards), year, **options)
 
 
@@ -39,7 +39,7 @@ def monthly_gross_spend(spark: SparkSession, source: Source) -> DataFrame:
 def yoy_kpis(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
     """A year at a glance: its strongest month and how much it grew."""
     data = Warehouse.of(spark, source)
-    both_years = trends.year_and_year_before(data.transactions, year)
+    both_years = trends.year_and_year_before(data.transactions_by_day, year)
     months = trends.monthly_spend(totals.monthly_totals(both_years, data.cards))
     return panels.yoy_kpis(trends.with_yoy_change(months), year)
 

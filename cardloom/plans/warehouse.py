@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import model
 from cardloom.operators import totals
+from cardloom.operators.spending import user_period_summary
 from cardloom.session import run_each
 from cardloom.sources.database import Database
+from cardloom.sources.layouts import DAY_COLUMN
 from cardloom.sources.scratch import materialize
 
 
@@ -29,8 +31,12 @@ class Warehouse:
         return self._database.has(relation)
 
     def read(self, relation: model.Relation) -> DataFrame:
+        rows = self._open(relation)
+        return rows.drop(DAY_COLUMN) if relation is model.TRANSACTIONS else rows
+
+    def _open(self, relation: model.Relation) -> DataFrame:
         if relation.name not in self._opened:
-            self._opened.setdefault(relation.name, self._database.read(relation))
+            self._opened.setdefault(relation.name, self._database.read(relation, with_days=True))
         return self._opened[relation.name]
 
     def with_transactions(self, transactions: DataFrame) -> Warehouse:
@@ -48,6 +54,13 @@ class Warehouse:
         run_each(self.spark, compute, aggregates)
         return self
 
+    def summary_of(self, **period: str) -> DataFrame:
+        """The users' summary of the period from `start` to `end`, or else the standing one."""
+        return self._summarize(**period) if period else self.period_summary
+
+    def _summarize(self, **period: str) -> DataFrame:
+        return user_period_summary(self.transactions_by_day, self.cards, self.users, **period)
+
     @property
     def users(self) -> DataFrame:
         return self.read(model.USERS)
@@ -60,6 +73,11 @@ class Warehouse:
     def transactions(self) -> DataFrame:
         return self.read(model.TRANSACTIONS)
 
+    @property
+    def transactions_by_day(self) -> DataFrame:
+        """The transactions for a report on a period, which then reads little else of them."""
+        return self._open(model.TRANSACTIONS)
+
     @property
     def errors(self) -> DataFrame:
         return self.read(model.TRANSACTION_ERRORS)
@@ -72,6 +90,10 @@ class Warehouse:
     def zip_codes(self) -> DataFrame:
         return self.read(model.ZIP_CODES)
 
+    @cached_property
+    def period_summary(self) -> DataFrame:
+        return self._summarize()
+
     @cached_property
     def client_totals(self) -> DataFrame:
         return totals.client_totals(self.transactions, self.cards)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardloom.functions import quoted
-from cardloom.model import TABLES, Relation
+from cardloom.model import TABLES, TRANSACTIONS, Relation
 from cardloom.sources.files import StoragePath
+from cardloom.sources.layouts import TransactionTable
 from cardloom.sources.scratch import scratch_folder
 from cardloom.sources.tables import Table
 
@@ -25,16 +26,21 @@ class Database:
         return cls(spark, path or scratch_folder(spark, "output"))
 
     def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, f"{self.path}/{name}", file_format)
+        kind = TransactionTable if name == TRANSACTIONS.name else Table
+        return kind(self.spark, f"{self.path}/{name}", file_format)
 
     def has(self, relation: Relation) -> bool:
         return self._export(relation).exists() or self.table(relation.name).exists()
 
-    def read(self, relation: Relation) -> DataFrame:
-        """A table that a job wrote here, or else the plain Parquet export `<name>.parquet`."""
+    def read(self, relation: Relation, with_days: bool = False) -> DataFrame:
+        """A table that a job wrote here, or else the plain Parquet export `<name>.parquet`.
+
+        `with_days` asks for the column that written transactions are clustered by.
+        """
         table = self.table(relation.name)
         if table.exists():
-            return table.read()
+            has_days = isinstance(table, TransactionTable)
+            return table.read_with_days() if with_days and has_days else table.read()
         return self.spark.read.schema(relation.ddl).parquet(self._export(relation).as_pattern())
 
     def table_to_extend(self, relation: Relation) -> Table:

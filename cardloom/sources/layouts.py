@@ -5,19 +5,45 @@ skip nearly every row group. Every order ends in the unique `id`, which lets the
 card, an amount or a second that holds much of the table over many neighbouring files.
 """
 
+from calendar import monthrange
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField
 
+from cardloom.functions import is_in_literals
 from cardloom.functions.dates import day_of, month_of, time_literal
-from cardloom.sources.tables import Table
+from cardloom.model import TRANSACTIONS
+from cardloom.operators.joins import fits_broadcast
+from cardloom.sources.files import StoragePath
+from cardloom.sources.tables import Note, Table
 
 # Spark skips no Parquet data for a filter on a time without a zone, but does for a date.
 MONTH_COLUMN = "txn_month"
 DAY_COLUMN = "txn_day"
 
 
+class TransactionTable(Table):
+    """The fact table. Every write clusters its rows by day, in a column that `read` leaves out."""
+
+    def read_with_days(self) -> DataFrame:
+        """The rows with their `DAY_COLUMN`, by which `in_period` and `in_months` skip the rest."""
+        return self._load(None, StructField(DAY_COLUMN, DateType()))
+
+    def _write(
+        self, rows: DataFrame, folder: StoragePath, partition_by: Sequence[str], note: Note | None
+    ) -> int:
+        # A plain import has the same table name, but keeps its dates as text.
+        if ("date", TRANSACTIONS.columns["date"]) in rows.dtypes:
+            rows = rows.withColumn(DAY_COLUMN, day_of("date"))
+            if not fits_broadcast(rows):
+                rows = rows.repartitionByRange(DAY_COLUMN, "id")
+            rows = rows.sortWithinPartitions(DAY_COLUMN, "id")
+        return super()._write(rows, folder, partition_by, note)
+
+
 def write_clustered(
     rows: DataFrame, table: Table, sort_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> int:
@@ -46,11 +72,29 @@ def write_bucketed(
 def in_period(
     transactions: DataFrame, start: str, end: str, end_included: bool = False
 ) -> DataFrame:
-    """The transactions from `start` up to `end`, reading only those days of a by-date layout."""
+    """The transactions from `start` up to `end`. If they have their days, only those are read."""
     first, last = time_literal(start), time_literal(end)
     time = F.col("date")
     wanted = (time >= first) & (time <= last if end_included else time < last)
     if MONTH_COLUMN in transactions.columns:
         wanted &= F.col(MONTH_COLUMN).between(month_of(first), month_of(last))
-        wanted &= F.col(DAY_COLUMN).between(day_of(first), day_of(last))
-    return transactions.where(wanted)
+    is_near = F.col(DAY_COLUMN).between(day_of(first), day_of(last))
+    return _on_days(transactions, is_near).where(wanted)
+
+
+def in_months(transactions: DataFrame, months: Sequence[date]) -> DataFrame:
+    """`in_period` for some months, given by their first days."""
+    days = (
+        f"DATE'{month.replace(day=day + 1)}'"
+        for month in months
+        for day in range(monthrange(month.year, month.month)[1])
+    )
+    is_near = is_in_literals(DAY_COLUMN, days)
+    return _on_days(transactions, is_near).where(month_of("date").isin(list(months)))
+
+
+def _on_days(transactions: DataFrame, is_near: Column) -> DataFrame:
+    """Files that another program has added lack the day, and are never skipped."""
+    if DAY_COLUMN not in transactions.columns:
+        return transactions
+    return transactions.where(is_near | F.isnull(DAY_COLUMN))

@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cardloom.functions import quoted
 from cardloom.sources.files import StoragePath
@@ -59,14 +59,16 @@ class Table:
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows as they are now, or those of one `batch`. Later writes don't change them."""
+        return self._load(None if batch is None else [_batch_folder(batch)])
+
+    def additions(self) -> list[str]:
+        """The names of all that was appended since the last `replace`, batches in order."""
         version = self.location()
-        if version is None:
-            raise FileNotFoundError(f"There is no table at {self.folder}")
-        schema, partition_by = _read_definition(version)
-        folder = version if batch is None else version / _batch_folder(batch)
-        return self.spark.read.load(
-            folder.as_pattern(), self.file_format, schema, recursiveFileLookup=not partition_by
-        )
+        folders = version.children("add-") + version.children("batch-") if version else []
+        return [folder.name for folder in folders]
+
+    def read_additions(self, names: Sequence[str]) -> DataFrame:
+        return self._load(names)
 
     def create(self, schema: StructType) -> StoragePath:
         """Make an empty table unless there is one, and return the current version's folder."""
@@ -113,10 +115,23 @@ class Table:
         version = self.location()
         if version is None:
             return []
-        folders = [version, *version.children("add-"), *version.children("batch-")]
+        folders = [version, *(version / name for name in self.additions())]
         files = (folder / _NOTE_FILE for folder in folders)
         return [json.loads(file.first_line()) for file in files if file.exists()]
 
+    def _load(self, additions: Sequence[str] | None, *hidden: StructField) -> DataFrame:
+        version = self.location()
+        if version is None:
+            raise FileNotFoundError(f"There is no table at {self.folder}")
+        schema, partition_by = _read_definition(version)
+        folders = [version] if additions is None else [version / name for name in additions]
+        return self.spark.read.load(
+            [folder.as_pattern() for folder in folders],
+            self.file_format,
+            StructType([*schema, *hidden]),
+            recursiveFileLookup=not partition_by,
+        )
+
     def _versions(self) -> dict[int, StoragePath]:
         matches = ((_VERSION_NAME.fullmatch(path.name), path) for path in self.folder.children("v"))
         return {int(match[1]): path for match, path in matches if match}
