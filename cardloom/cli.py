@@ -135,6 +135,9 @@ def _rebuild_zips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = STREAMS[args.job](spark, args.folder, Database(spark, args.database))
     arrivals = read_arrivals(spark, args.inbox, job.reads, file_format=args.inbox_format)
+    if args.compact:
+        job.start(arrivals).awaitTermination()
+        job.compact()
     job.start(arrivals, args.interval).awaitTermination()
     return job.result()
 
@@ -211,4 +214,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its tables and its checkpoint")
     stream.add_argument("--inbox-format", choices=("parquet", "csv"), default="parquet")
     stream.add_argument("--interval", help="keep running, and look this often, e.g. '1 minute'")
+    stream.add_argument("--compact", action="store_true", help="catch up and tidy the tables first")
     return parser

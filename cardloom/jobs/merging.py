@@ -22,8 +22,9 @@ def not_stored(
 ) -> DataFrame:
     """The rows whose key the table doesn't hold.
 
-    `keys_from` is a cheap frame with all values that `rows` has in the key's first column. Only
-    their range is then read from the table, which skips nearly all of it if keys rise over time.
+    `keys_from` is a cheap frame with all whole numbers that `rows` has in the key's first column.
+    Only their range is then read from the table, which skips nearly all of it if keys rise over
+    time, and hardly any other key is shuffled.
     """
     if not table.exists():
         return rows
@@ -31,7 +32,7 @@ def not_stored(
     if keys_from is not None:
         leading = F.col(key[0])
         low, high = keys_from.agg(F.min(leading), F.max(leading)).first()
-        stored = stored.where(leading.between(low, high))
+        stored = stored.where(leading.between(low, high) & maybe_among(keys_from, key[0]))
     return rows.join(stored, list(key), "left_anti")
 
 

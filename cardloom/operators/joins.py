@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ HOT_KEY_ROWS = 2000
 HOT_KEY_PARTITION_SHARE = 0.25
 # With several salts per shuffle partition, a hot key's parts land evenly.
 SALTS_PER_PARTITION = 8
+# The largest key filter takes 4 MB.
+MAX_FILTER_WORDS = 1 << 19
 
 _SALT = "_salt"
 
@@ -105,6 +107,30 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop(_SALT)
 
 
+def maybe_among(rows: DataFrame, *keys: str, named: Sequence[str] = ()) -> Column:
+    """A filter that passes all whole-number `keys` that `rows` has, and very few others.
+
+    It spares a large table its shuffle where a join wants only a little of it. `named` are that
+    table's names for the keys. This is a Bloom filter with a word for each of `rows`, up to a fixed
+    size; beyond that it only lets more through.
+    """
+    size = min(1 + rows.count(), MAX_FILTER_WORDS)
+
+    def word_and_bits(names: Sequence[str]) -> tuple[Column, Column]:
+        draw = F.xxhash64(*(F.col(name).cast("bigint") for name in names))
+        one = F.lit(1).cast("bigint")
+        places = (F.shiftright(draw, by).cast("int") for by in (58, 52, 46))
+        bits = (F.call_function("shiftleft", one, F.pmod(place, F.lit(64))) for place in places)
+        return F.pmod(draw, F.lit(size)), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+    blank = rows.sparkSession.range(size, numPartitions=1).select("id", F.lit(0))
+    marked = rows.select(*word_and_bits(keys)).union(blank).toDF("word", "bits")
+    words = marked.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    word, bits = word_and_bits(named or keys)
+    return F.get(in_order, word.cast("int")).bitwiseAND(bits) == bits
+
+
 def card_columns(cards: DataFrame, *columns: str) -> DataFrame:
     """Some columns of `cards`, keyed as transactions name them."""
     return cards.select(F.col("id").alias("card_id"), *columns)

@@ -104,6 +104,10 @@ class Table:
         draft.rename(target)
         return count
 
+    def compact(self) -> None:
+        """Rewrite the table with all that was appended, in fewer and larger files."""
+        self.replace(self.read())
+
     def batches(self) -> list[int]:
         """The numbers of the batches that were appended since the last `replace`."""
         version = self.location()

@@ -2,5 +2,6 @@
 
 A transaction counts however late it comes, so no watermark could ever release anything from a
 state store. The jobs keep their memory in Parquet tables instead, of which a micro-batch reads
-only the periods or ids that it touches.
+only the days or ids that it touches, and shuffles only the cards or clients that it brings. A batch
+only ever appends; `StreamJob.compact` tidies up between runs.
 """

@@ -8,11 +8,12 @@ from cardloom.functions.money import AMOUNT, TOTAL, to_cents, to_dollars
 from cardloom.jobs.merging import not_stored
 from cardloom.model import TRANSACTION_FEED, TRANSACTIONS
 from cardloom.operators import screens
+from cardloom.operators.joins import maybe_among
 from cardloom.operators.normalize import build_transactions, conform
 from cardloom.operators.sequences import with_predecessor
 from cardloom.operators.totals import client_totals
 from cardloom.streaming.job import StreamJob
-from cardloom.streaming.state import History, UpsertTable, append_batch
+from cardloom.streaming.state import History, UpsertTable
 
 
 class RapidAlerts(StreamJob):
@@ -43,7 +44,7 @@ class RapidAlerts(StreamJob):
             .select("id", "card_id", "date", "amount", "merchant_id")
         )
         new = self.payments.add(payments, batch_id)
-        nearby = self.payments.near(new, days=1, key="card_id")
+        nearby = self.payments.near(new, "card_id", days=1)
         marked = nearby.withColumn("is_new", F.col("batch") == batch_id)
         paired = with_predecessor(marked, self.look_back, "amount", "merchant_id", "is_new")
 
@@ -89,9 +90,10 @@ class SpikeAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         delivered = build_transactions(conform(batch)).select("id", "card_id", "amount")
         unseen = not_stored(delivered, self.seen, ["id"], keys_from=batch)
-        append_batch(self.seen, unseen, batch_id, lambda seen: seen.sortWithinPartitions("id"))
-        spikes = screens.above_threshold(self.seen.read(batch_id), self.thresholds)
-        append_batch(self.alerts, spikes, batch_id)
+        self.seen.append(unseen.sortWithinPartitions("id"), batch_id)
+        new = self.seen.read(batch_id)
+        spikes = screens.above_threshold(new, self.thresholds.where(maybe_among(new, "card_id")))
+        self.alerts.append(spikes, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -124,7 +126,7 @@ class CardVelocity(StreamJob):
             .agg(F.count("*").alias("transactions"), F.sum(to_cents("amount")).alias("cents"))
         )
         new = self.card_days.add(days, batch_id)
-        nearby = self.card_days.near(new, 2 * self.window_days, key="card_id")
+        nearby = self.card_days.near(new, "card_id", 2 * self.window_days)
         changed = self._blocks(nearby).where(F.col("last_batch") == batch_id)
         windows = changed.select("card_id", F.inline("windows"))
         self.busy_windows.upsert(windows.where(F.col("transaction_count") > self.above), batch_id)

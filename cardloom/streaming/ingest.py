@@ -7,7 +7,6 @@ from cardloom.jobs.merging import append_new_transactions
 from cardloom.model import LINE_NO, TRANSACTION_FEED, TRANSACTIONS
 from cardloom.sources.tables import Table
 from cardloom.streaming.job import StreamJob
-from cardloom.streaming.state import append_batch
 
 
 class TransactionIngest(StreamJob):
@@ -28,7 +27,7 @@ class TransactionIngest(StreamJob):
         set_aside = batch.where(F.col("id").isNull())
         if dict(batch.dtypes)[LINE_NO] != "bigint":
             set_aside = set_aside.drop(LINE_NO)  # The files had no numbers of their own.
-        append_batch(self.lines_without_id, set_aside, batch_id)
+        self.lines_without_id.append(set_aside, batch_id)
         append_new_transactions(batch, self.transactions)
 
     def result(self) -> DataFrame:

@@ -13,6 +13,7 @@ from cardloom.sources.csv_files import read_feed
 from cardloom.sources.database import Database
 from cardloom.sources.files import StoragePath
 from cardloom.sources.tables import Table
+from cardloom.streaming.state import History, UpsertTable
 
 FILES_PER_BATCH = 1000
 
@@ -20,6 +21,8 @@ FILES_PER_BATCH = 1000
 _ANY_AGE = "36500d"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _CSV_FILE = "csv_file"
+# Where Spark notes that a batch has begun, and that it is done.
+_BATCH_LOGS = ("offsets", "commits")
 
 
 def read_arrivals(
@@ -51,17 +54,32 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.database = Database(spark, folder)
+        self._checkpoint = f"{self.database.path}/checkpoint"
+        self._cached: list[DataFrame] = []
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking at an `interval` like `1 minute`."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(self._read_and_apply)
-            .option("checkpointLocation", f"{self.database.path}/checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .start()
         )
 
+    def compact(self) -> None:
+        """Rewrite the job's tables without their small batches and outdated rows, between runs.
+
+        That forgets which batches were written, so the last one must not be waiting for its replay.
+        """
+        checkpoint = StoragePath(self.spark, self._checkpoint)
+        begun, done = ({f.name for f in (checkpoint / log).children()} for log in _BATCH_LOGS)
+        if max(map(int, begun), default=None) != max(map(int, done), default=None):
+            raise RuntimeError("The last batch is unfinished; run the job before compacting it")
+        for table in vars(self).values():
+            if isinstance(table, Table | UpsertTable | History):
+                table.compact()
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one micro-batch."""
@@ -75,9 +93,15 @@ class StreamJob(ABC):
             files = [StoragePath(self.spark, path) for (path,) in batch.collect()]
             batch = read_feed(self.spark, files, self.reads).select(*self.reads.columns)
         try:
-            self.apply(batch.persist(), batch_id)
+            self.apply(self._for_this_batch(batch), batch_id)
         finally:
-            batch.unpersist()
+            while self._cached:
+                self._cached.pop().unpersist()
+
+    def _for_this_batch(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that the current batch uses several times. Lost parts are computed again."""
+        self._cached.append(rows.persist())
+        return rows
 
     def _table(self, name: str, columns: str) -> Table:
         table = self.database.table(name)

@@ -7,6 +7,7 @@ from cardloom.functions.bands import CHURN_STATUSES
 from cardloom.functions.dates import days_since, month_of
 from cardloom.model import TRANSACTIONS
 from cardloom.operators import totals
+from cardloom.operators.joins import maybe_among
 from cardloom.operators.lifecycle import AS_OF
 from cardloom.operators.trends import monthly_figures
 from cardloom.streaming.job import StreamJob
@@ -15,6 +16,10 @@ from cardloom.streaming.state import History, UpsertTable
 _MEASURES = "transactions bigint, amounts bigint, cents bigint, last_date timestamp_ntz"
 
 
+def _cards_of(batch: DataFrame, cards: DataFrame) -> DataFrame:
+    return cards.where(maybe_among(batch, "card_id", named=["id"]))
+
+
 class MonthlyTotals(StreamJob):
     """Keeps each month's transactions, spending and exact number of active customers."""
 
@@ -43,10 +48,11 @@ class MonthlyTotals(StreamJob):
 
     def _client_months(self, batch: DataFrame) -> DataFrame:
         """Totals per month and client. `active_customers` is 1 if no earlier batch has the pair."""
-        visits = totals.monthly_totals(batch, self.cards, "client_id")
+        visits = totals.monthly_totals(batch, _cards_of(batch, self.cards), "client_id")
         is_first = F.col("client_id").isNotNull()
         if self.visits.table.exists():
-            earlier = self.visits.near(batch.select(month_of("date").alias("month_start")))
+            visits = self._for_this_batch(visits)
+            earlier = self.visits.near(visits, "client_id")
             counted = earlier.where(F.col("active_customers") == 1).select(
                 "month_start", "client_id", F.lit(True).alias("was_counted")
             )
@@ -79,7 +85,7 @@ class ClientActivity(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = totals.client_totals(batch, self.cards)
+        new = self._for_this_batch(totals.client_totals(batch, _cards_of(batch, self.cards)))
         both = new.unionByName(self.clients.read(keys_of=new))
         self.clients.upsert(totals.roll_up(both, "client_id"), batch_id)
 

@@ -1,37 +1,16 @@
 """The tables in which streaming jobs keep their results and their memory of earlier batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardloom.operators.joins import fits_broadcast
+from cardloom.functions import is_in_literals
+from cardloom.operators.joins import maybe_among
 from cardloom.operators.ranking import top_per_group
 from cardloom.sources.tables import Table
 
-BATCHES_PER_COMPACTION = 200
-# A history is sorted into periods of this many days, and is read back in whole periods.
-DAYS_PER_PERIOD = 30
-
-
-def append_batch(
-    table: Table,
-    rows: DataFrame,
-    batch_id: int,
-    compact: Callable[[DataFrame], DataFrame] = lambda stored: stored,
-) -> None:
-    """Append a micro-batch's rows, unless that was done before a stop.
-
-    Once many small batches have piled up, the table is rewritten as what `compact` makes of it.
-    That forgets their numbers, which is safe here: Spark repeats no batch after a later has begun.
-    """
-    appended = table.batches()
-    if batch_id not in appended:
-        if len(appended) >= BATCHES_PER_COMPACTION:
-            table.replace(compact(table.read()))
-        table.append(rows, batch_id)
-
 
 class UpsertTable:
     """Rows that are updated by key, at the cost of the changes rather than of the table.
@@ -47,17 +26,19 @@ class UpsertTable:
         self._stored_columns = schema.names
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose keys occur in `keys_of`."""
+        """The current rows, or at least those whose keys occur in `keys_of`."""
         changes = self.table.read()
         if keys_of is not None:
-            changes = changes.join(keys_of, self.key, "left_semi")
+            changes = changes.where(maybe_among(keys_of, *self.key))
         return self._latest(changes).drop("_batch", "_removed")
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
         """Set the rows of these keys, or drop them where `remove` holds; once per `batch_id`."""
         marks = {"_batch": F.lit(batch_id), "_removed": F.lit(False) if remove is None else remove}
-        changes = rows.withColumns(marks).select(self._stored_columns)
-        append_batch(self.table, changes, batch_id, compact=self._latest)
+        self.table.append(rows.withColumns(marks).select(self._stored_columns), batch_id)
+
+    def compact(self) -> None:
+        self.table.replace(self._latest(self.table.read()))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         latest = top_per_group(changes, self.key, [F.desc("_batch")], 1, "_age")
@@ -73,27 +54,24 @@ class History:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows unless that was done before, and return them as stored."""
-        marked = rows.withColumns({"period": self._period(), "batch": F.lit(batch_id)})
-        append_batch(self.table, self._by_period(marked), batch_id, compact=self._by_period)
+        marked = rows.withColumns({"day_number": self._day_number(), "batch": F.lit(batch_id)})
+        self.table.append(marked.sortWithinPartitions("day_number"), batch_id)
         return self.table.read(batch_id)
 
-    def near(self, rows: DataFrame, days: int = 0, key: str | None = None) -> DataFrame:
+    def near(self, rows: DataFrame, key: str, days: int = 0) -> DataFrame:
         """At least all stored rows that lie within `days` of one of `rows` and share its `key`.
 
-        The periods in question become a literal filter, so the scan skips all other row groups.
-        Other keys are dropped too, if those of `rows` are few enough for Spark to broadcast.
+        The scan skips all other days, and nearly all other keys go before they reach a shuffle.
         """
-        reach = F.explode(F.sequence(self._period(-days), self._period(days))).alias("period")
-        periods = rows.select(reach).agg(F.collect_set("period")).first()[0]
-        stored = self.table.read().where(F.col("period").isin(periods))
-        if key and fits_broadcast(keys := rows.select(key)):
-            return stored.join(keys, key, "left_semi")
-        return stored
-
-    def _period(self, days_later: int = 0) -> Column:
-        day = F.unix_date(F.col(self.dated_by).cast("date"))
-        return F.floor((day + days_later) / DAYS_PER_PERIOD)
-
-    @staticmethod
-    def _by_period(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("period")
+        day = self._day_number()
+        reach = rows.select(F.explode(F.sequence(day - days, day + days)).alias("day"))
+        wanted = is_in_literals("day_number", map(str, reach.agg(F.collect_set("day")).first()[0]))
+        return self.table.read().where(wanted & maybe_among(rows, key))
+
+    def compact(self) -> None:
+        if self.table.exists():
+            by_day = self.table.read().hint("rebalance", "day_number")
+            self.table.replace(by_day.sortWithinPartitions("day_number"))
+
+    def _day_number(self) -> Column:
+        return F.unix_date(F.col(self.dated_by).cast("date"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,6 @@ from cardloom.functions.money import TOTAL
 from cardloom.model import TRANSACTION_FEED, TRANSACTIONS
 from cardloom.operators import normalize, screens, trends
 from cardloom.plans.warehouse import Warehouse
-from cardloom.streaming import state
 from cardloom.streaming.alerts import CardVelocity, RapidAlerts, SpikeAlerts
 from cardloom.streaming.ingest import TransactionIngest
 from cardloom.streaming.job import read_arrivals
@@ -29,17 +29,17 @@ def data(spark, odd_tables):
 
 
 @pytest.fixture
-def run_with_stops(spark, odd_tables, tmp_path, monkeypatch):
+def run_with_stops(spark, odd_tables, tmp_path):
     """Streams a job's whole input, stopping it twice in its second batch.
 
     The first stop is in the midst of the batch's writes, just before that to `last_table`.
-    The second is after all of them, but before Spark has recorded the batch as done. The third
-    batch begins by compacting the tables.
+    The second is after all of them, but before Spark has recorded the batch as done. The tables
+    are compacted before the third batch arrives.
     """
-    monkeypatch.setattr(state, "BATCHES_PER_COMPACTION", 2)
 
     def run(job_type, last_table: str, *tables):
-        inbox = _arrive(Path(odd_tables), job_type.reads, tmp_path / "inbox")
+        inbox, arrive = str(tmp_path / "inbox"), partial(_arrive, Path(odd_tables), job_type.reads)
+        arrive(Path(inbox), range(BATCHES - 1))
 
         def start(job):
             job.start(read_arrivals(spark, inbox, job.reads, files_per_batch=1)).awaitTermination()
@@ -50,22 +50,26 @@ def run_with_stops(spark, odd_tables, tmp_path, monkeypatch):
             _stop_in_second_batch(job, last_table if stop_in_the_midst else None)
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 start(job)
-        return start(job_type(spark, f"{tmp_path}/job", *tables))
+        with pytest.raises(RuntimeError, match="unfinished"):
+            job.compact()
+        job = start(job_type(spark, f"{tmp_path}/job", *tables))
+        job.compact()
+        arrive(Path(inbox), [BATCHES - 1])
+        return start(job)
 
     return run
 
 
-def _arrive(tables: Path, relation, inbox: Path) -> str:
+def _arrive(tables: Path, relation, inbox: Path, numbers) -> None:
     """Feed lines arrive in their order, and transactions in any."""
     rows = pq.read_table(tables / f"{relation.name}.parquet").sort_by(relation.key[0])
     if relation is TRANSACTIONS:
         rows = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
-    inbox.mkdir()
+    inbox.mkdir(exist_ok=True)
     size = len(rows) // BATCHES + 1
-    for number in range(BATCHES):
+    for number in numbers:
         pq.write_table(rows.slice(number * size, size), inbox / f"{number}.parquet")
         os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
-    return str(inbox)
 
 
 def _stop_in_second_batch(job, before_writing: str | None) -> None:

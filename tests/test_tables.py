@@ -75,11 +75,12 @@ def test_json_keeps_nulls_and_writes_money_as_numbers(spark, tmp_path):
     assert json.loads(file.read_text()) == {"a": 1.5, "b": None}
 
 
-def test_upserts_survive_replays_and_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(state, "BATCHES_PER_COMPACTION", 2)
+def test_upserts_survive_replays_and_compaction(spark, table):
     keyed = state.UpsertTable(table, "id bigint, value bigint", ["id"])
     batches = [{1: 10, 2: 20}, {2: 21, 3: 30}, {1: -1}, {3: -1, 4: 40}, {1: 11}]
     for batch_id, changes in enumerate(batches):
+        if batch_id in (2, 4):
+            keyed.compact()
         rows = columns(spark, id=list(changes), value=list(changes.values()))
         keyed.upsert(rows, batch_id, remove=F.col("value") < 0)
         keyed.upsert(rows.withColumn("value", F.lit(0)), batch_id)
