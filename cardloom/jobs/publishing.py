@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from cardloom.jobs import report
 from cardloom.operators.frames import literal_rows
-from cardloom.operators.sampling import systematic_sample
+from cardloom.operators.joins import HotKeys
+from cardloom.operators.sampling import every_nth, systematic_sample
+from cardloom.operators.spending import SIZE_LIMITS
+from cardloom.operators.totals import as_totals, card_totals_by_size, roll_up
 from cardloom.plans import lifecycle, profiles, screens, spending, trends
 from cardloom.plans.estimates import SAMPLE_TABLE
 from cardloom.plans.warehouse import Source, Warehouse
 from cardloom.session import run_each
 from cardloom.sources.database import Database
+from cardloom.sources.scratch import materialize
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
@@ -49,6 +53,11 @@ ANALYSIS_REPORTS: tuple[Report, ...] = (
     spending.top_categories_per_brand,
     spending.brand_spend_over,
 )
+_REPORTS_ON_SIZES = (
+    spending.last_large_txn_debt_free,
+    spending.txn_tier_by_card_type,
+    spending.brand_spend_over,
+)
 
 
 def by_name(data: Warehouse, *reports: Report) -> dict[str, Callable[[], DataFrame]]:
@@ -74,12 +83,32 @@ def publish_analysis_reports(
 ) -> DataFrame:
     """Store the transaction sample and all `ANALYSIS_REPORTS`, and return each report's size.
 
-    The per-client and per-brand totals, which ten of the reports start from, are computed once.
-    `user_period_summary` and `rapid_txn_alerts` are also left behind as views.
+    The transactions are added up once per card and once per zip. Fourteen reports start from these
+    totals, which also name the hot keys. `user_period_summary` and `rapid_txn_alerts` are also left
+    behind as views.
     """
-    data = Warehouse.of(spark, source).precompute("client_totals", "brand_totals")
-    sample = {SAMPLE_TABLE: partial(systematic_sample, data.transactions)}
-    sizes = export_reports(sample | by_name(data, *ANALYSIS_REPORTS), Database.at(spark, output))
+    data = Warehouse.of(spark, source)
+    shared = (
+        card_totals_by_size(data.transactions, SIZE_LIMITS),
+        roll_up(as_totals(data.transactions, "zip"), "zip"),
+        data.period_summary,
+        every_nth(data.transactions),
+    )
+    cards, zips, data.period_summary, candidates = run_each(
+        spark, lambda rows: materialize(rows, "shared"), shared
+    )
+    by_card = data.with_transactions(cards).precompute("client_totals", "brand_totals")
+    data.client_totals, data.brand_totals = by_card.client_totals, by_card.brand_totals
+    data.hot_cards = HotKeys(cards, ["card_id"], weight="transactions")
+    data.hot_zips = HotKeys(zips, ["zip"], weight="transactions")
+
+    reports = (
+        {SAMPLE_TABLE: partial(systematic_sample, candidates)}
+        | by_name(data, *ANALYSIS_REPORTS)
+        | by_name(by_card, *_REPORTS_ON_SIZES)
+        | by_name(data.with_transactions(zips), spending.top_zips)
+    )
+    sizes = export_reports(reports, Database.at(spark, output))
     del sizes[SAMPLE_TABLE]
     listing = literal_rows(spark, ["report", "row_count"], sizes.items())
     return listing.withColumn("row_count", F.col("row_count").cast("bigint"))

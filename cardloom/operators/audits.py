@@ -1,7 +1,8 @@
 """Checks that a database would enforce on writing, made on whole tables instead."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
+from itertools import chain
 from operator import or_
 from typing import NamedTuple
 
@@ -95,10 +96,13 @@ def repeated_ids(feed: DataFrame) -> DataFrame:
 
 
 def count_orphans(
-    child: DataFrame, columns: Sequence[str], parent: DataFrame, key: Sequence[str]
+    uses: DataFrame, columns: Sequence[str], parent: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """One row: how many child rows have all `columns` filled, and how many of them no parent."""
-    used = child.select(*columns).dropna().groupBy(*columns).count()
+    """One row: how many child rows have all `columns` filled, and how many of them no parent.
+
+    `uses` has the `count` of child rows for each value of the columns.
+    """
+    used = uses.select(*columns, "count").dropna()
     known = parent.select(*key).distinct().toDF(*columns).withColumn("has_parent", F.lit(True))
     orphans = F.when(F.col("has_parent").isNull(), F.col("count"))
     return used.join(known, list(columns), "left").agg(
@@ -108,10 +112,20 @@ def count_orphans(
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`count_orphans` for each foreign key of the model, given the tables by name."""
+    """`count_orphans` for each foreign key of the model, given the tables by name.
+
+    One pass over a child table counts the values of all its references.
+    """
+
+    @cache
+    def uses_in(child: str) -> DataFrame:
+        references = [link.columns for link in FOREIGN_KEYS if link.child.name == child]
+        uses = tables[child].groupingSets(references, *chain(*references)).count()
+        return materialize(uses, "references") if len(references) > 1 else uses
+
     return union_all(
         count_orphans(
-            tables[link.child.name], link.columns, tables[link.parent.name], link.parent.key
+            uses_in(link.child.name), link.columns, tables[link.parent.name], link.parent.key
         ).select(F.lit(link.name).alias("foreign_key"), "*")
         for link in FOREIGN_KEYS
     )

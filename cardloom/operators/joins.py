@@ -42,18 +42,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 class HotKeys:
-    """The most frequent keys of some rows. They are found on first use, and then remembered."""
+    """The most frequent keys of some rows. They are found on first use, and then remembered.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = rows.select(*keys)
+    If the rows are totals already, `weight` names their count, and the table needs no probing.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self._rows, self._keys, self._weight = rows, rows.select(*keys), weight
 
     @cached_property
     def hashes(self) -> list[int]:
-        probe = self._keys.sample(PROBE_FRACTION, seed=0)
-        hashed = probe.select(self._hash(probe.columns).alias("hash"))
+        fraction, weight = (1.0, self._weight) if self._weight else (PROBE_FRACTION, F.lit(1))
+        probe = self._rows.sample(fraction, seed=0)
+        hashed = probe.select(self._hash(self._keys.columns), weight).toDF("hash", "weight")
         # The rollup's row with a null hash counts the whole probe.
-        counts = hashed.rollup("hash").count()
-        frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        counts = hashed.rollup("hash").agg(F.sum("weight").alias("count"))
+        frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction)
         partitions = _shuffle_partitions(probe.sparkSession)
         # No more keys than this can each fill their share of a partition.
         most_hot_keys = math.ceil(partitions / HOT_KEY_PARTITION_SHARE)
@@ -136,9 +140,12 @@ def card_columns(cards: DataFrame, *columns: str) -> DataFrame:
     return cards.select(F.col("id").alias("card_id"), *columns)
 
 
-def with_card(transactions: DataFrame, cards: DataFrame, *columns: str) -> DataFrame:
+def with_card(
+    transactions: DataFrame, cards: DataFrame, *columns: str, hot_cards: HotKeys | None = None
+) -> DataFrame:
     """Each transaction on a known card, with some columns of its card."""
-    return lookup_join(transactions, card_columns(cards, *columns), ["card_id"], "id")
+    known = card_columns(cards, *columns)
+    return lookup_join(transactions, known, ["card_id"], "id", hot_keys=hot_cards)
 
 
 def with_user(clients: DataFrame, users: DataFrame, *columns: str) -> DataFrame:

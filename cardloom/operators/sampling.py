@@ -19,6 +19,11 @@ def _is_sampled(step: int) -> Column:
     return F.col("id") % step == 0
 
 
+def every_nth(transactions: DataFrame, step: int = SAMPLE_STEP) -> DataFrame:
+    """The transactions whose id is a multiple of `step`."""
+    return transactions.where(_is_sampled(step))
+
+
 def systematic_sample(
     transactions: DataFrame, step: int = SAMPLE_STEP, size: int = SAMPLE_SIZE
 ) -> DataFrame:
@@ -27,7 +32,7 @@ def systematic_sample(
     A sorted limit sends up to `size` rows from every task to a single one. So the candidates are
     first narrowed down by an id that is certain to lie beyond the last one wanted.
     """
-    candidates = transactions.where(_is_sampled(step))
+    candidates = every_nth(transactions, step)
     count, previous_count = candidates.count(), None
     while count > 2 * size and count != previous_count:
         share = size / count + 2 / _QUANTILE_ACCURACY

@@ -10,11 +10,13 @@ from cardloom.functions.money import AMOUNT, quotient, sum_money, to_cents
 from cardloom.operators.frames import union_all
 from cardloom.operators.joins import HotKeys, card_columns, lookup_join, with_user
 from cardloom.operators.sequences import with_predecessor
-from cardloom.operators.totals import mean_amount, totals_by
+from cardloom.operators.totals import as_totals, mean_amount, roll_up, rolled_up_measures, totals_by
 from cardloom.sources.layouts import in_period
 
 SPIKE_FACTOR = 5
 RAPID_MINUTES = 2
+OUTLIER_Z = 3
+OUTLIER_ABOVE = 2
 
 
 def card_thresholds(cards: DataFrame, client_totals: DataFrame, factor: float) -> DataFrame:
@@ -34,19 +36,28 @@ def card_thresholds(cards: DataFrame, client_totals: DataFrame, factor: float) -
 
 
 def above_threshold(
-    transactions: DataFrame, thresholds: DataFrame, bounded_by: DataFrame | None = None
+    transactions: DataFrame,
+    thresholds: DataFrame,
+    bounded_by: DataFrame | None = None,
+    hot_cards: HotKeys | None = None,
 ) -> DataFrame:
     """The transactions above their `card_thresholds`, with `client_id` and `client_mean`."""
-    joined = lookup_join(transactions, thresholds, ["card_id"], "id", bounded_by=bounded_by)
+    joined = lookup_join(
+        transactions, thresholds, ["card_id"], "id", bounded_by=bounded_by, hot_keys=hot_cards
+    )
     return joined.where(to_cents("amount") > F.col("threshold_cents")).drop("threshold_cents")
 
 
 def above_client_mean(
-    transactions: DataFrame, cards: DataFrame, client_totals: DataFrame, factor: float
+    transactions: DataFrame,
+    cards: DataFrame,
+    client_totals: DataFrame,
+    factor: float,
+    hot_cards: HotKeys | None = None,
 ) -> DataFrame:
     """The transactions of more than `factor` times their client's mean amount."""
     thresholds = card_thresholds(cards, client_totals, factor)
-    return above_threshold(transactions, thresholds, bounded_by=cards)
+    return above_threshold(transactions, thresholds, cards, hot_cards)
 
 
 def amount_spike_alerts(
@@ -56,11 +67,14 @@ def amount_spike_alerts(
     zip_codes: DataFrame,
     factor: float = SPIKE_FACTOR,
     k: int = 20,
+    hot_cards: HotKeys | None = None,
+    hot_zips: HotKeys | None = None,
 ) -> DataFrame:
     """The `k` largest transactions at a known zip that exceed `factor` times the client's mean."""
-    spikes = above_client_mean(transactions, cards, client_totals, factor)
+    spikes = above_client_mean(transactions, cards, client_totals, factor, hot_cards)
+    hot_zips = hot_zips or HotKeys(transactions, ["zip"])
     return (
-        lookup_join(spikes, zip_codes, ["zip"], "id", hot_keys=HotKeys(transactions, ["zip"]))
+        lookup_join(spikes, zip_codes, ["zip"], "id", hot_keys=hot_zips)
         .select(F.col("id").alias("trans_id"), "client_id", "amount", "date", "city", "state")
         .orderBy(F.desc("amount"), "trans_id")
         .limit(k)
@@ -74,11 +88,12 @@ def unusual_spenders(
     users: DataFrame,
     factor: float = 2,
     k: int = 10,
+    hot_cards: HotKeys | None = None,
 ) -> DataFrame:
     """The `k` users who most often pay more than `factor` times their own mean."""
     count = F.count("*")
     high = (
-        above_client_mean(transactions, cards, client_totals, factor)
+        above_client_mean(transactions, cards, client_totals, factor, hot_cards)
         .groupBy("client_id", F.col("client_mean").alias("user_normal_avg"))
         .agg(
             count.alias("unusually_high_transactions"),
@@ -119,13 +134,14 @@ def rapid_txn_alerts(
     start: str = "2019-01-01 00:00:00",
     end: str = "2019-12-31 23:59:59",
     minutes: int = RAPID_MINUTES,
+    probe: bool = True,
 ) -> DataFrame:
     """Payments that follow another on their card within `minutes`, elsewhere and for another sum.
 
     Refunds and payments outside the period, whose ends are included, are no predecessors.
     """
     payments = in_period(transactions, start, end, end_included=True).where(F.col("amount") > 0)
-    paired = with_predecessor(payments, minutes * 60, "amount", "merchant_id")
+    paired = with_predecessor(payments, minutes * 60, "amount", "merchant_id", probe=probe)
     return paired.where(is_rapid_alert()).select(rapid_alert_columns())
 
 
@@ -141,7 +157,7 @@ def duplicate_charges(transactions: DataFrame, minutes: int = RAPID_MINUTES) ->
 
 
 def weekly_count_outliers(
-    transactions: DataFrame, cards: DataFrame, z: float = 3, above: int = 2
+    transactions: DataFrame, cards: DataFrame, z: float = OUTLIER_Z, above: int = OUTLIER_ABOVE
 ) -> DataFrame:
     """Weeks with more than `above` transactions and over `z` deviations from the client's mean.
 
@@ -150,12 +166,12 @@ def weekly_count_outliers(
     point would decide at random; the test is therefore made on whole numbers.
     """
     dated = transactions.where(F.col("date").isNotNull())
-    weeks = totals_by(
-        dated.withColumn("week_number", sunday_week("date")),
-        cards.where(F.col("client_id").isNotNull()),
-        "client_id",
-        "week_number",
-    )
+    outliers = _outlier_weeks(dated.withColumn("week_number", sunday_week("date")), cards, z, above)
+    return outliers.orderBy(F.desc("weekly_transactions"), "client_id", "week_number")
+
+
+def _outlier_weeks(in_weeks: DataFrame, cards: DataFrame, z: float, above: int) -> DataFrame:
+    weeks = totals_by(in_weeks, cards.dropna(subset="client_id"), "client_id", "week_number")
     client = Window.partitionBy("client_id")
     count = F.col("transactions").cast("decimal(15,0)")
     moments = weeks.select(
@@ -185,26 +201,37 @@ def weekly_count_outliers(
             deviation.alias("customer_std"),
             F.round((count - mean) / deviation, 2).alias("z_score"),
         )
-        .orderBy(F.desc("weekly_transactions"), "client_id", "week_number")
     )
 
 
-def fraud_watchlist(
-    transactions: DataFrame, cards: DataFrame, client_totals: DataFrame
-) -> DataFrame:
+def _card_profiles(transactions: DataFrame) -> DataFrame:
+    """One row of totals per card, with its transactions per week number in `weeks`."""
+    weekly = as_totals(transactions, "card_id", sunday_week("date").alias("week_number"))
+    weeks = F.collect_list(F.struct("week_number", "transactions")).alias("weeks")
+    per_card = roll_up(weekly, "card_id", "week_number").groupBy("card_id")
+    return per_card.agg(*rolled_up_measures(), weeks)
+
+
+def fraud_watchlist(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Clients with spikes, rapid payments, outlier weeks or leaked cards.
 
-    Each kind of finding has its count, and `signals` is the number of kinds that were found.
+    Each kind of finding has its count, and `signals` is the number of kinds that were found. One
+    pass over the transactions gives the weekly counts, the clients' means and the busiest cards.
     """
+    profiles = materialize(_card_profiles(transactions), "card_profiles")
+    hot_cards = HotKeys(profiles, ["card_id"], weight="transactions")
+    means = totals_by(profiles, cards, "client_id")
+    unused = dict.fromkeys(("amounts", "cents", "last_date"), F.lit(None))
+    weeks = profiles.select("card_id", F.inline("weeks")).dropna().withColumns(unused)
     rapid_per_card = rapid_txn_alerts(transactions).groupBy("card_id").count()
     one = F.lit(1)
     findings = {
-        "spike_count": (above_client_mean(transactions, cards, client_totals, SPIKE_FACTOR), one),
+        "spike_count": (above_client_mean(transactions, cards, means, SPIKE_FACTOR, hot_cards), one),
         "rapid_alerts": (
             rapid_per_card.join(card_columns(cards, "client_id"), "card_id"),
             F.col("count"),
         ),
-        "outlier_weeks": (weekly_count_outliers(transactions, cards), one),
+        "outlier_weeks": (_outlier_weeks(weeks, cards, OUTLIER_Z, OUTLIER_ABOVE), one),
         "dark_web_cards": (cards.where(F.col("card_on_dark_web") == "Yes"), one),
     }
     stacked = union_all(

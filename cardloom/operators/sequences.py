@@ -23,14 +23,19 @@ _TIME_ORDER = ("date", "id")
 
 
 def with_predecessor(
-    transactions: DataFrame, look_back: int, *columns: str, same: Sequence[str] = ("card_id",)
+    transactions: DataFrame,
+    look_back: int,
+    *columns: str,
+    same: Sequence[str] = ("card_id",),
+    probe: bool = True,
 ) -> DataFrame:
     """Add `gap_seconds`, `prev_date` and `prev_<column>` for each of `columns`.
 
     The predecessor is the previous transaction by date and id with the `same` values, where null
     equals null. The added columns are null unless it is less than `look_back` seconds earlier.
+    Without `probe`, no job looks for crowded slices first; the rows are the same.
     """
-    pieces, piece_key = _in_pieces(transactions, look_back, same)
+    pieces, piece_key = _in_pieces(transactions, look_back, same, probe)
     time_line = Window.partitionBy(*piece_key).orderBy(*_TIME_ORDER)
     previous = {f"prev_{name}": F.lag(name).over(time_line) for name in ("date", *columns)}
     lagged = pieces.withColumns(previous).where(F.col("_copy") == 0)
@@ -45,7 +50,7 @@ def with_predecessor(
 
 
 def _in_pieces(
-    transactions: DataFrame, look_back: int, same: Sequence[str]
+    transactions: DataFrame, look_back: int, same: Sequence[str], probe: bool
 ) -> tuple[DataFrame, list[str]]:
     """The transactions with their copies (`_copy` 1), and the columns that identify a piece."""
     second = seconds_between(time_literal("1970-01-01"), "date")
@@ -57,7 +62,7 @@ def _in_pieces(
     key = [*same, "_slice"]
     slices = F.sequence(slice_at(second), slice_at(second + look_back))
     sliced = transactions.select("*", F.posexplode(slices).alias("_copy", "_slice"))
-    if fits_broadcast(transactions) or not (crowded := HotKeys(sliced, key)).hashes:
+    if not probe or fits_broadcast(transactions) or not (crowded := HotKeys(sliced, key)).hashes:
         return sliced, key
 
     is_crowded = crowded.contain(key)

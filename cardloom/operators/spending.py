@@ -17,11 +17,21 @@ from cardloom.functions.bands import (
 )
 from cardloom.functions.money import AMOUNT, exact_mean, format_dollars, quotient, sum_money
 from cardloom.model import LISTED_VALUES
-from cardloom.operators.joins import with_card, with_user
+from cardloom.operators.joins import HotKeys, with_card, with_user
 from cardloom.operators.ranking import top_per_group, with_rank
-from cardloom.operators.totals import mean_amount, monthly_totals, net_spend, roll_up, totals_by
+from cardloom.operators.totals import (
+    as_totals,
+    mean_amount,
+    monthly_totals,
+    net_spend,
+    roll_up,
+    totals_by,
+)
 from cardloom.sources.layouts import in_period
 
+# The amounts at which the reports on large transactions and on size tiers draw their lines.
+SIZE_LIMITS = (100, 500)
+
 
 def _spending_summary(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.select(
@@ -44,12 +54,14 @@ def txns_in_range(
     return wanted.select("id", "amount", "date").orderBy("date", "id")
 
 
-def large_txns_with_card(transactions: DataFrame, cards: DataFrame, above: int = 100) -> DataFrame:
+def large_txns_with_card(
+    transactions: DataFrame, cards: DataFrame, above: int = 100, hot_cards: HotKeys | None = None
+) -> DataFrame:
     """All transactions of more than `above` dollars with their card's details, largest first."""
     large = transactions.where(F.col("amount") > above)
     details = ("card_brand", "card_type", "client_id")
     return (
-        with_card(large, cards, *details)
+        with_card(large, cards, *details, hot_cards=hot_cards)
         .select(
             F.col("id").alias("transaction_id"),
             F.col("date").alias("transaction_date"),
@@ -122,7 +134,7 @@ def top_spenders_by_segment(
 
 def top_zips(transactions: DataFrame, zip_codes: DataFrame, k: int = 10) -> DataFrame:
     """The `k` known zips with the highest sales. A zip without sales ranks below all others."""
-    sales = transactions.groupBy("zip").agg(sum_money("amount").alias("sales"))
+    sales = roll_up(as_totals(transactions, "zip"), "zip").select("zip", net_spend().alias("sales"))
     return (
         zip_codes.join(sales, "zip", "left")
         .orderBy(F.desc("sales"), "zip")

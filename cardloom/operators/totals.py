@@ -8,6 +8,8 @@
     last_date      the latest time, null without dates
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +42,42 @@ def mean_amount() -> Column:
     return quotient(net_spend(), "amounts").cast(AMOUNT)
 
 
+def as_totals(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Each transaction as a row of totals with these keys. Rows that are totals stay so."""
+    if "cents" in transactions.columns:
+        return transactions.select(*keys, "transactions", "amounts", "cents", "last_date")
+    return transactions.select(
+        *keys,
+        F.lit(1).alias("transactions"),
+        F.col("amount").isNotNull().cast("int").alias("amounts"),
+        to_cents("amount").alias("cents"),
+        F.col("date").alias("last_date"),
+    )
+
+
+def card_totals_by_size(transactions: DataFrame, limits: Iterable[int]) -> DataFrame:
+    """Totals per `card_id` and side of each limit, with their least `amount`.
+
+    A report that compares amounts only with these limits gets the same from them as from single
+    transactions.
+    """
+    sides = (F.signum(F.col("amount") - limit) for limit in limits)
+    sized = as_totals(transactions, "card_id", "amount", F.struct(*sides).alias("sides"))
+    grouped = sized.groupBy("card_id", "sides")
+    return grouped.agg(F.min("amount").alias("amount"), *rolled_up_measures()).drop("sides")
+
+
 def totals_by(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFrame:
     """Totals of the transactions on known cards, per `keys`: columns of either table.
 
     If the cards are too many for Spark to broadcast, the transactions are first added up per
-    card. Only those sums are joined, so the busiest card weighs no more than any other.
+    card. Only those sums are joined, so the busiest card weighs no more than any other. Totals per
+    card can stand in for the transactions.
     """
     own_columns = transactions.columns
     own_keys = ["card_id", *(key for key in keys if key in own_columns and key != "card_id")]
     known_cards = card_columns(cards, *(key for key in keys if key not in own_columns))
-    parts = transactions.select(
-        *own_keys,
-        F.lit(1).alias("transactions"),
-        F.col("amount").isNotNull().cast("int").alias("amounts"),
-        to_cents("amount").alias("cents"),
-        F.col("date").alias("last_date"),
-    )
+    parts = as_totals(transactions, *own_keys)
     if not fits_broadcast(known_cards):
         parts = roll_up(parts, *own_keys)
     return roll_up(parts.join(known_cards, "card_id"), *keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.dates import month_label, month_of
 from cardloom.functions.money import TOTAL, percent_change, quotient, sum_money
-from cardloom.operators.totals import mean_amount, net_spend
+from cardloom.operators.totals import mean_amount, net_spend, totals_by
 from cardloom.sources.layouts import in_period
 
 REPORT_YEAR = 2018
@@ -42,6 +42,11 @@ def monthly_spend(monthly_totals: DataFrame) -> DataFrame:
     )
 
 
+def active_years(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each `year` in which a known card was used."""
+    return totals_by(transactions.withColumn("year", F.year("date")), cards, "year").select("year")
+
+
 def year_and_year_before(transactions: DataFrame, year: int) -> DataFrame:
     """All that one year's comparison reads, as a range that a scan can prune by."""
     return in_period(transactions, f"{year - 1:04d}-01-01", f"{year + 1:04d}-01-01")

@@ -10,8 +10,9 @@ from cardloom.sources.database import Database
 def amount_spike_alerts(spark: SparkSession, source: Source, **options) -> DataFrame:
     """The largest transactions that are far above what their client usually pays."""
     data = Warehouse.of(spark, source)
+    tables = data.transactions, data.cards, data.client_totals, data.zip_codes
     return screens.amount_spike_alerts(
-        data.transactions, data.cards, data.client_totals, data.zip_codes, **options
+        *tables, hot_cards=data.hot_cards, hot_zips=data.hot_zips, **options
     )
 
 
@@ -36,15 +37,14 @@ def weekly_count_outliers(spark: SparkSession, source: Source, **options) -> Dat
 def unusual_spenders(spark: SparkSession, source: Source, **options) -> DataFrame:
     """The users with the most payments that are high by their own standard."""
     data = Warehouse.of(spark, source)
-    return screens.unusual_spenders(
-        data.transactions, data.cards, data.client_totals, data.users, **options
-    )
+    tables = data.transactions, data.cards, data.client_totals, data.users
+    return screens.unusual_spenders(*tables, hot_cards=data.hot_cards, **options)
 
 
 def fraud_watchlist(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The clients that any screen flags, stored as a table in `output` for investigators."""
     data = Warehouse.of(spark, source)
-    watchlist = screens.fraud_watchlist(data.transactions, data.cards, data.client_totals)
+    watchlist = screens.fraud_watchlist(data.transactions, data.cards)
     stored = Database.at(spark, output).store("fraud_watchlist", watchlist)
     return stored.orderBy(stored["signals"].desc(), "client_id")
 

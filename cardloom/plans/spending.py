@@ -14,7 +14,9 @@ def txns_in_range(spark: SparkSession, source: Source, **options) -> DataFrame:
 def large_txns_with_card(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Every large transaction with the brand, type and owner of its card."""
     data = Warehouse.of(spark, source)
-    return spending.large_txns_with_card(data.transactions, data.cards, **options)
+    return spending.large_txns_with_card(
+        data.transactions, data.cards, hot_cards=data.hot_cards, **options
+    )
 
 
 def spend_rank_by_age(spark: SparkSession, source: Source, **options) -> DataFrame:

@@ -44,9 +44,13 @@ def yoy_kpis(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> Da
     return panels.yoy_kpis(trends.with_yoy_change(months), year)
 
 
-def available_years(spark: SparkSession, source: Source, **options) -> DataFrame:
+def available_years(
+    spark: SparkSession, source: Source, from_year: int = trends.FIRST_COMPARED_YEAR
+) -> DataFrame:
     """The years that can be compared with their predecessor."""
-    return panels.available_years(monthly_yoy_all(spark, source, **options))
+    data = Warehouse.of(spark, source)
+    years = trends.active_years(data.transactions, data.cards)
+    return panels.available_years(years.where(years["year"] >= from_year))
 
 
 def latest_year_kpis(spark: SparkSession, source: Source, **options) -> DataFrame:

@@ -24,16 +24,16 @@ ALERTS_OF_ACTIVE_USERS = """
 """
 
 
-def register_views(spark: SparkSession, source: Source) -> None:
+def register_views(spark: SparkSession, source: Source, probe: bool = False) -> None:
     """Make the stored tables, `user_period_summary` and `rapid_txn_alerts` known by name.
 
-    On large tables this scans for hot keys, so do it once for a series of `spark.sql` calls.
+    This reads nothing, unless it is to `probe` for a card whose payments crowd into a single hour.
     """
     data = Warehouse.of(spark, source)
     for table in filter(data.has, TABLES):
         data.read(table).createOrReplaceTempView(table.name)
     user_period_summary(spark, data)
-    rapid_txn_alerts(spark, data)
+    rapid_txn_alerts(spark, data, probe=probe)
 
 
 def run_sql(
@@ -43,7 +43,7 @@ def run_sql(
     parameters: Mapping | Sequence | None = None,
 ) -> DataFrame:
     """Run a statement over `register_views`. Its `:name` or `?` markers are bound as values."""
-    register_views(spark, source)
+    register_views(spark, source, probe=rapid_txn_alerts.__name__ in statement.lower())
     return spark.sql(statement, args=parameters)
 
 

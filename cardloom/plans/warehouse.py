@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import model
 from cardloom.operators import totals
+from cardloom.operators.joins import HotKeys
 from cardloom.operators.spending import user_period_summary
 from cardloom.session import run_each
 from cardloom.sources.database import Database
@@ -90,6 +91,14 @@ class Warehouse:
     def zip_codes(self) -> DataFrame:
         return self.read(model.ZIP_CODES)
 
+    @cached_property
+    def hot_cards(self) -> HotKeys:
+        return HotKeys(self.transactions, ["card_id"])
+
+    @cached_property
+    def hot_zips(self) -> HotKeys:
+        return HotKeys(self.transactions, ["zip"])
+
     @cached_property
     def period_summary(self) -> DataFrame:
         return self._summarize()

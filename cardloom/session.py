@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; any session will do. Memory, the number of shuffle
+# Apart from ANSI mode, no result depends on these settings. Memory, the number of shuffle
 # partitions and spark.checkpoint.dir depend on the cluster and are left to it.
 SETTINGS = {
+    # Spark's default. Without it, a sum of cents beyond 64 bits would wrap around and not fail.
+    "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -27,6 +27,11 @@ _ARROW_TYPES = {
     "decimal(9,6)": pa.decimal128(9, 6),
     "decimal(12,2)": pa.decimal128(12, 2),
 }
+# Spark's and DuckDB's names for the same kinds of value. Their widths follow different rules.
+_KINDS = {
+    **dict.fromkeys(("long", "bigint", "hugeint"), "integer"),
+    **{"varchar": "string", "timestamp": "timestamp_ntz", "list": "array"},
+}
 
 
 def _typed(value, data_type: str):
@@ -96,9 +101,15 @@ def _sort_key(row: tuple) -> list:
     return [(value is None, value) for value in exact]
 
 
+def _kinds(type_names: Iterable[str]) -> list[str]:
+    return [_KINDS.get(name, name) for name in type_names]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str, in_order: bool = False):
     cursor = duck(folder).execute(statement)
     assert result.columns == [column[0] for column in cursor.description]
+    sql_kinds = _kinds(column[1].id for column in cursor.description)
+    assert _kinds(field.dataType.typeName() for field in result.schema) == sql_kinds
     expected, actual = list(_plain(cursor.fetchall())), list(_plain(result.collect()))
     if not in_order:
         expected.sort(key=_sort_key)
@@ -125,3 +136,19 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def records_moved(spark: SparkSession):
+    """Counts the records that the jobs within have `read` from files and `shuffled`."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # Stages that were skipped are the first that Spark forgets.
+        if tracker.getStageInfo(stage):
+            metrics = context.statusStore().lastStageAttempt(stage)
+            moved.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
