@@ -1,11 +1,13 @@
 """Building small inputs, and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -140,15 +142,24 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]):
 
 @contextmanager
 def records_moved(spark: SparkSession):
-    """Counts the records that the jobs within have `read` from files and `shuffled`."""
-    context, moved = spark.sparkContext._jsc.sc(), Counter()
-    first_job = context.dagScheduler().numTotalJobs()
-    yield moved
-    context.listenerBus().waitUntilEmpty()
-    jobs = range(first_job, context.dagScheduler().numTotalJobs())
-    tracker = spark.sparkContext.statusTracker()
-    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        # Stages that were skipped are the first that Spark forgets.
-        if tracker.getStageInfo(stage):
-            metrics = context.statusStore().lastStageAttempt(stage)
-            moved.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+    """Counts, from an event log, the records that the jobs within have `read` and `shuffled`."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "test", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for file in Path(folder).glob("*/events_*"):
+            for event in map(json.loads, file.read_text().splitlines()):
+                if task := event.get("Task Metrics"):
+                    moved["read"] += task["Input Metrics"]["Records Read"]
+                    moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
