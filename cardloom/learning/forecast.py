@@ -13,23 +13,22 @@ from cardloom.sources.scratch import materialize
 
 # In a category's share, each year counts this much of the year after it.
 YEARLY_DECAY = 0.85
-# Amounts beyond the largest power of ten that has this share of the transactions are one-offs.
-USUAL_SHARE = 0.001
+# A category's months are winsorised by this share at each end. It is less than one month in twelve,
+# so a peak that comes every year stays whole.
+EXTREME_MONTHS = 0.05
 
 
 def category_spend_forecast(transactions: DataFrame, year: int = 2019) -> DataFrame:
     """Twelve months of `forecast_spend` and `actual_spend` for each code seen before `year`."""
-    magnitude = F.floor(F.log10(F.greatest(F.abs("amount"), F.lit(1)))).alias("magnitude")
     monthly = (
         transactions.dropna(subset=["date", "mcc"])
-        .groupBy("mcc", month_of("date").alias("month_start"), magnitude)
-        .agg(sum_money("amount").alias("spend"), F.count("*").alias("transactions"))
+        .groupBy("mcc", month_of("date").alias("month_start"))
+        .agg(sum_money("amount").alias("spend"))
         .withColumns({"age": year - F.year("month_start"), "season": F.month("month_start")})
     )
     monthly = materialize(monthly, "category_months")
-    history = _without_one_offs(monthly.where(F.col("age") > 0))
-    this_year = monthly.where(F.col("age") == 0)
-    actual = this_year.groupBy("mcc", "season").agg(F.sum("spend").alias("spend"))
+    history = _winsorised(monthly.where(F.col("age") > 0))
+    actual = monthly.where(F.col("age") == 0).select("mcc", "season", "spend")
 
     grid = _shares(history).withColumn("season", F.explode(F.sequence(F.lit(1), F.lit(12))))
     forecast = F.col("share") * F.col("total")
@@ -45,13 +44,17 @@ def category_spend_forecast(transactions: DataFrame, year: int = 2019) -> DataFr
     )
 
 
-def _without_one_offs(history: DataFrame) -> DataFrame:
-    """The history with a `spend` of 0 for amounts so large that they won't come again."""
-    counts = dict(history.groupBy("magnitude").sum("transactions").collect())
-    least = USUAL_SHARE * sum(counts.values())
-    usual = max((magnitude for magnitude, count in counts.items() if count >= least), default=0)
-    spend = F.when(F.col("magnitude") <= usual, F.col("spend"))
-    return history.withColumn("spend", F.coalesce(spend, F.lit(0)))
+def _winsorised(history: DataFrame) -> DataFrame:
+    """Pull each category's most extreme monthly totals in to the next ones of the same category.
+
+    A freak month then counts as a high one. The window sees one category's months.
+    """
+    spend = F.coalesce(F.col("spend").cast("double"), F.lit(0.0))
+    in_order = F.sort_array(F.collect_list(spend).over(Window.partitionBy("mcc")))
+    kept = (F.floor(F.size("in_order") * EXTREME_MONTHS) + 1).cast("int")
+    low, high = F.element_at("in_order", kept), F.element_at("in_order", -kept)
+    pulled_in = F.least(F.greatest(spend, low), high)
+    return history.withColumn("in_order", in_order).withColumn("spend", pulled_in).drop("in_order")
 
 
 def _shares(history: DataFrame) -> DataFrame:

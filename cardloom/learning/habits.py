@@ -1,9 +1,10 @@
 """How far a transaction departs from its client's habits, learned without labels.
 
 A client's habits are how often they pay at each time of day, in each state and in each merchant
-category, and the mean and spread of their amounts on a log scale. A transaction is judged by the
-client's *other* transactions, blended with those of all clients, so that an oddity cannot vouch
-for itself and a new client is judged like everybody. Each surprise is a negative log-likelihood.
+category, how often they are refunded, and the mean and spread of their amounts on a log scale. A
+transaction is judged by the client's *other* transactions, blended with those of all clients, so
+that an oddity cannot vouch for itself and a new client is judged like everybody. Each surprise is
+a negative log-likelihood.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,6 @@ PRIOR_WEIGHT = 10
 HOURS_PER_DAYPART = 4
 # Amounts are binned in this many steps per factor of e.
 AMOUNT_STEPS = 4
-# Category codes have four digits. Others are pooled, which bounds the size of a client's habits.
-HIGHEST_CATEGORY = 9999
 # Amounts follow a Student distribution with so many degrees of freedom, as they have long tails.
 AMOUNT_DEGREES = 8
 
@@ -35,7 +34,8 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, zip_codes: DataFra
     """
     described = _with_traits(transactions, zip_codes)
     counts = materialize(_trait_counts(described, cards), "trait_counts")
-    everybody = _habits(counts.groupBy("trait", "value").agg(F.sum("n").alias("n")))
+    common_counts = counts.groupBy("trait", "value").agg(F.sum("n").alias("n"))
+    common_counts = materialize(common_counts, "common_counts")
     card_habits = lookup_join(
         card_columns(cards, "client_id"),
         _habits(counts, "client_id"),
@@ -51,7 +51,13 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, zip_codes: DataFra
         "id",
         "left",
         hot_keys=HotKeys(transactions, ["card_id"]),
-    ).withColumn("common", everybody.scalar())
+    )
+    # There is no limit to the number of category codes, so their counts are joined one by one.
+    for name, source, keys in (("own", counts, ["client_id"]), ("common", common_counts, [])):
+        of_codes = source.where(F.col("trait") == TRAITS.index("category"))
+        seen = of_codes.select(*keys, F.col("value").alias("mcc"), F.col("n").alias(f"{name}_seen"))
+        judged = lookup_join(judged, seen, [*keys, "mcc"], "id", "left", bounded_by=source)
+    judged = judged.withColumn("common", _habits(common_counts).scalar())
 
     surprises = {"amount": _amount_surprise(), **{name: _rarity(name) for name in COUNTED_TRAITS}}
     scored = judged.select(
@@ -73,21 +79,21 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, zip_codes: DataFra
 
 
 def _with_traits(transactions: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    """Add each trait as a whole number in `<trait>_value`."""
+    """Add each trait as a whole number in `<trait>_value`. A refund's step is inverted."""
     place = (
         F.when(F.col("use_chip") == "Online Transaction", "online")
         .when(F.col("zip").isNull(), "abroad")
         .otherwise(F.col("state"))
     )
-    is_odd_code = ~F.col("mcc").between(0, HIGHEST_CATEGORY)
+    step = F.rint(F.log1p(F.abs("amount")) * AMOUNT_STEPS)
     values = {
-        "amount": F.rint(F.log1p(F.abs("amount")) * AMOUNT_STEPS),
+        "amount": F.when(F.col("amount") < 0, -1 - step).otherwise(step),
         "time": F.floor(F.hour("date") / HOURS_PER_DAYPART),
-        "place": F.when(place.isNotNull(), F.hash(place)),
-        "category": F.when(is_odd_code, -1).otherwise(F.col("mcc")),
+        "place": F.when(place.isNotNull(), F.xxhash64(place)),
+        "category": F.col("mcc"),
     }
     located = lookup_join(transactions, zip_codes.select("zip", "state"), ["zip"], "id", "left")
-    return located.withColumns({f"{trait}_value": values[trait].cast("int") for trait in TRAITS})
+    return located.withColumns({f"{trait}_value": values[trait].cast("bigint") for trait in TRAITS})
 
 
 def _trait_counts(described: DataFrame, cards: DataFrame) -> DataFrame:
@@ -100,7 +106,10 @@ def _trait_counts(described: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def _habits(counts: DataFrame, *keys: str) -> DataFrame:
-    """One `habits` struct per key: the moments of the amounts, and the other traits' counts."""
+    """One `habits` struct per key: the moments of the amounts, and the other traits' counts.
+
+    The counts by value are those of the day's six parts and of the states in the zip table.
+    """
     value, n = F.col("value"), F.col("n")
 
     def of(trait: str, column: Column) -> Column:
@@ -108,17 +117,24 @@ def _habits(counts: DataFrame, *keys: str) -> DataFrame:
 
     amount = F.struct(
         F.sum(of("amount", n)).alias("n"),
-        F.sum(of("amount", n * value)).alias("sum"),
-        F.sum(of("amount", n * value * value)).alias("squares"),
+        F.sum(of("amount", n * _step(value))).alias("sum"),
+        F.sum(of("amount", n * _step(value) * _step(value))).alias("squares"),
+        F.sum(of("amount", n * (value < 0).cast("int"))).alias("refunds"),
     )
     counted = [
         F.struct(
             F.sum(of(trait, n)).alias("n"),
             F.map_from_entries(F.collect_list(of(trait, F.struct(value, n)))).alias("counts"),
         ).alias(trait)
-        for trait in COUNTED_TRAITS
+        for trait in ("time", "place")
     ]
-    return counts.groupBy(*keys).agg(F.struct(amount.alias("amount"), *counted).alias("habits"))
+    category = F.struct(F.sum(of("category", n)).alias("n")).alias("category")
+    habits = F.struct(amount.alias("amount"), *counted, category)
+    return counts.groupBy(*keys).agg(habits.alias("habits"))
+
+
+def _step(amount_value: Column) -> Column:
+    return F.greatest(amount_value, -1 - amount_value)
 
 
 def _blend(trait: str, own_sum: Column, this: Column, common_mean: Column) -> Column:
@@ -130,16 +146,28 @@ def _blend(trait: str, own_sum: Column, this: Column, common_mean: Column) -> Co
 
 def _rarity(trait: str) -> Column:
     value = F.col(f"{trait}_value")
-    seen = F.coalesce(F.try_element_at(f"common.{trait}.counts", value), F.lit(0))
-    common_share = (seen + 1) / (F.col(f"common.{trait}.n") + 1)
-    share = _blend(trait, F.try_element_at(f"own.{trait}.counts", value), F.lit(1), common_share)
-    return F.when(value.isNotNull(), -F.log(share))
+    own, common = (
+        F.col(f"{of}_seen") if trait == "category" else F.col(f"{of}.{trait}.counts")[value]
+        for of in ("own", "common")
+    )
+    return F.when(value.isNotNull(), _surprise_of_counts(trait, own, common))
+
+
+def _surprise_of_counts(trait: str, own: Column, common: Column) -> Column:
+    common_share = (F.zeroifnull(common) + 1) / (F.col(f"common.{trait}.n") + 1)
+    return -F.log(_blend(trait, own, F.lit(1), common_share))
 
 
 def _amount_surprise() -> Column:
-    value, own, common = F.col("amount_value"), F.col("own.amount"), F.col("common.amount")
+    """The surprise of an amount's size, and of its being a refund or not."""
+    value, own, common = _step(F.col("amount_value")), F.col("own.amount"), F.col("common.amount")
+    alike = (
+        F.when(F.col("amount") < 0, of["refunds"]).otherwise(of["n"] - of["refunds"])
+        for of in (own, common)
+    )
     mean = _blend("amount", own["sum"], value, common["sum"] / common["n"])
     mean_square = _blend("amount", own["squares"], value * value, common["squares"] / common["n"])
     variance = F.greatest(mean_square - mean * mean, F.lit(1.0))
     squared_z = (value - mean) * (value - mean) / variance
-    return (AMOUNT_DEGREES + 1) / 2 * F.log1p(squared_z / AMOUNT_DEGREES)
+    of_size = (AMOUNT_DEGREES + 1) / 2 * F.log1p(squared_z / AMOUNT_DEGREES)
+    return of_size + _surprise_of_counts("amount", *alike)

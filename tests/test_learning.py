@@ -187,3 +187,28 @@ def test_a_break_of_habit_is_found_and_named(spark):
     )
     highest = scores.orderBy(F.desc("anomaly_score")).limit(4)
     assert sorted(rows_of(highest, "id", "main_reason")) == list(enumerate(habits.TRAITS, 1))
+
+
+def test_renumbering_categories_changes_no_score_and_a_first_refund_registers(spark):
+    def scores(usual: int, other: int) -> list[tuple]:
+        payment = {"card_id": 1, "date": "2019-01-01", "amount": 20, "mcc": usual}
+        payments = [{**payment, "mcc": other}, {**payment, "amount": -20}, *[payment] * 50]
+        found = habits.anomaly_scores(
+            frame(spark, TRANSACTIONS, payments),
+            frame(spark, CARDS, [{"client_id": 1}]),
+            frame(spark, ZIP_CODES, []),
+        )
+        return rows_of(found.orderBy("id"), "category_surprise", "amount_surprise")
+
+    strange_code, refund, ordinary, *_ = small_codes = scores(10, 20)
+    assert scores(10_010, 2**40) == small_codes
+    assert min(strange_code[0], refund[1]) > 3 and max(ordinary) < 0.1
+
+
+@pytest.mark.parametrize("other_payments", [900, 1100])
+def test_a_steady_category_of_large_payments_keeps_its_forecast(spark, other_payments):
+    months = [datetime(year, month, 1) for year in (2017, 2018) for month in range(1, 13)]
+    rent = [{"mcc": 1, "date": month, "amount": 2000} for month in months]
+    others = [{"mcc": 2, "date": month, "amount": 10} for month in months] * other_payments
+    found = forecast.category_spend_forecast(frame(spark, TRANSACTIONS, rent + others))
+    assert values_of(found.where("mcc = 1"), "forecast_spend") == [2000] * 12
