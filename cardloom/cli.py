@@ -17,6 +17,7 @@ from cardloom.jobs import (
     merging,
     publishing,
     rehearsals,
+    summaries,
 )
 from cardloom.jobs.zip_rebuild import rebuild_zipcode_table
 from cardloom.model import CARDS, MONEY_FIELDS, TRANSACTIONS
@@ -35,6 +36,7 @@ from cardloom.plans import (
 from cardloom.plans.warehouse import Warehouse
 from cardloom.session import start_session
 from cardloom.sources.database import Database
+from cardloom.sources.files import StoragePath
 from cardloom.sources.jdbc import JdbcDatabase
 from cardloom.sources.tables import Table
 from cardloom.streaming.alerts import CardVelocity, RapidAlerts, SpikeAlerts
@@ -56,11 +58,13 @@ _JOBS = [
     dashboards.insights_dashboard,
     dashboards.spenders_dashboard,
     access_layouts.write_access_layouts,
+    importing.import_and_derive_zipcodes,
     importing.load_categories_json,
     loading.feed_to_top_spenders,
     rehearsals.append_new_transactions,
     rehearsals.merge_zip_codes,
     rehearsals.upsert_users,
+    summaries.refresh_monthly_summaries,
 ]
 RUNNABLE: dict[str, Callable[..., DataFrame]] = {run.__name__: run for run in _REPORTS + _JOBS}
 
@@ -119,7 +123,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     table, reading = Table(spark, args.table), {"multiline": args.multiline}
-    if args.files_per_chunk:
+    if args.records_per_chunk:
+        files = StoragePath(spark, args.files).files()
+        importing.import_in_chunks(files, table, args.money, args.records_per_chunk, **reading)
+    elif args.files_per_chunk:
         importing.import_csv_resumably(
             args.files, table, args.money, args.files_per_chunk, **reading
         )
@@ -129,7 +136,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild_zips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database = JdbcDatabase(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
-    return rebuild_zipcode_table(spark, database, args.transactions_table, args.zipcode_table)
+    tables = args.transactions_table, args.zipcode_table
+    return rebuild_zipcode_table(spark, database, *tables, args.order_by)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -192,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     plain.add_argument("files")
     plain.add_argument("table")
     plain.add_argument("--money", nargs="*", default=MONEY_FIELDS, metavar="COLUMN")
-    plain.add_argument("--files-per-chunk", type=int, help="import in chunks, and resume")
+    chunks = plain.add_mutually_exclusive_group()
+    chunks.add_argument("--files-per-chunk", type=int, help="import in chunks, and resume")
+    chunks.add_argument("--records-per-chunk", type=int, help="the same, also inside one file")
 
     for job in (load, merge, plain):
         job.add_argument(
@@ -206,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     zips.add_argument("--user")
     zips.add_argument("--transactions-table", default=TRANSACTIONS.name)
     zips.add_argument("--zipcode-table", default="zipcode")
+    zips.add_argument("--order-by", default="id", help="the integer column that orders the records")
 
     stream = command("stream", _stream, "keep a table current from arriving files")
     stream.add_argument("job", choices=STREAMS)

@@ -1,25 +1,34 @@
 """Plain imports: files are appended to a table as they are, with only their money cleaned."""
 
-from collections.abc import Iterable, Sequence
-from itertools import batched, islice
+import hashlib
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate, batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions import quoted
+from cardloom import model
+from cardloom.functions import ROW_NUMBER_BITS, quoted
 from cardloom.functions.money import sum_money
+from cardloom.functions.parsing import parse_zip
 from cardloom.jobs import report
 from cardloom.jobs.merging import insert_missing
 from cardloom.model import CATEGORY_FILES, MERCHANT_CATEGORIES, MONEY_FIELDS
-from cardloom.operators.normalize import build_merchant_categories, clean_money
+from cardloom.operators.normalize import build_merchant_categories, clean_money, derive_zipcodes
+from cardloom.session import run_each
 from cardloom.sources import category_files, csv_files
 from cardloom.sources.database import Database
-from cardloom.sources.delivery import read_delivered
+from cardloom.sources.delivery import delivered_files, read_delivered
 from cardloom.sources.files import StoragePath
 from cardloom.sources.tables import Note, Table
 
 # Enough files to keep a large cluster busy, and few enough to lose little work at a stop.
 FILES_PER_CHUNK = 5000
+# This suits one machine. On a cluster, let a chunk hold millions of records for every core.
+RECORDS_PER_CHUNK = 50_000
+
+_RECORD = "_record_number"
 
 
 def import_csv(
@@ -62,16 +71,61 @@ def import_csv_resumably(
         if records is not None:
             number += 1
             rows = clean_money(records, money_columns)
-            imported += table.append(rows, number, _progress(table, files, imported))
+            note = _progress(table, imported, files=list(map(str, files)))
+            imported += table.append(rows, number, note)
     return imported
 
 
-def _progress(table: Table, files: Sequence[StoragePath], before: int) -> Note:
-    def note(rows: int) -> dict:
-        figures = report(table.name, appended=rows, imported_so_far=before + rows)
-        return {**figures, "files": [str(file) for file in files]}
+def import_in_chunks(
+    files: Sequence[StoragePath],
+    table: Table,
+    money_columns: Sequence[str] = MONEY_FIELDS,
+    records_per_chunk: int = RECORDS_PER_CHUNK,
+    max_chunks: int | None = None,
+    **reading,
+) -> bool:
+    """Import files in chunks of records, so that a run can stop and resume inside a single file.
+
+    The files are parsed once, into numbered records beside the table, and each chunk reads only its
+    own. The chunk size may change between runs. Returns whether all records are in.
+    """
+    source = hashlib.sha256("\n".join(map(str, files)).encode()).hexdigest()[:32]
+    staged = Table(table.spark, f"{table.folder}/staged-{source}")
+    if not staged.exists():
+        if (records := csv_files.read_by_header(table.spark, files, **reading)) is None:
+            return True
+        staged.replace(records.withColumn(_RECORD, F.monotonically_increasing_id()))
+
+    records = clean_money(staged.read(), money_columns)
+    table.create(records.drop(_RECORD).schema)
+    imported = sum(note["appended"] for note in table.notes() if note.get("source") == source)
+    total, number_at = _record_numbers(records)
+    for batch, first in enumerate(
+        range(imported, total, records_per_chunk)[:max_chunks], max(table.batches(), default=0) + 1
+    ):
+        last = min(first + records_per_chunk, total) - 1
+        chunk = records.where(F.col(_RECORD).between(number_at(first), number_at(last)))
+        imported += table.append(chunk.drop(_RECORD), batch, _progress(table, first, source=source))
+    return imported == total
+
+
+def _record_numbers(records: DataFrame) -> tuple[int, Callable[[int], int]]:
+    """How many staged records there are, and the number of the one at a given position.
+
+    Numbers are consecutive within what one task wrote, so a count per task is enough.
+    """
+    tasks = sorted(records.groupBy(F.shiftright(_RECORD, ROW_NUMBER_BITS)).count().collect())
+    starts = list(accumulate((size for _, size in tasks), initial=0))
+
+    def number_at(position: int) -> int:
+        task = bisect_right(starts, position) - 1
+        return (tasks[task][0] << ROW_NUMBER_BITS) + position - starts[task]
+
+    return starts[-1], number_at
+
 
-    return note
+def _progress(table: Table, before: int, **origin) -> Note:
+    return lambda rows: report(table.name, appended=rows, imported_so_far=before + rows) | origin
 
 
 def money_column_totals(table: Table, money_columns: Iterable[str] = MONEY_FIELDS) -> DataFrame:
@@ -115,3 +169,47 @@ def load_categories_json(
     target = Database.at(spark, database)
     import_json_categories(read_delivered(spark, delivery, CATEGORY_FILES), target)
     return target.read(MERCHANT_CATEGORIES)
+
+
+def import_and_derive_zipcodes(
+    spark: SparkSession,
+    delivery: str,
+    database: str,
+    records_per_chunk: int = RECORDS_PER_CHUNK,
+    order_by: str = "id",
+    max_chunks: int | None = None,
+) -> DataFrame | None:
+    """Import a whole delivery plainly, then replace `zipcode` from the imported transactions.
+
+    Returns the zips with the `record_count` and `total_amount` of each, and of the records without
+    one; or None if it paused after `max_chunks` of transactions. Another run carries on from there.
+    """
+    target = Database(spark, database)
+
+    def import_feed(feed: model.Relation, stored: model.Relation, pause: int | None = None) -> bool:
+        files, table = delivered_files(spark, delivery, feed), target.table(stored.name)
+        is_complete = import_in_chunks(files, table, MONEY_FIELDS, records_per_chunk, pause)
+        if not table.exists():  # The files lack even a header.
+            blank = spark.read.schema(feed.without(model.LINE_NO).ddl).csv([])
+            table.create(clean_money(blank, MONEY_FIELDS).schema)
+        return is_complete
+
+    imports = (
+        (model.USER_FEED, model.USERS),
+        (model.CARD_FEED, model.CARDS),
+        (model.TRANSACTION_FEED, model.TRANSACTIONS, max_chunks),
+    )
+    if not all(run_each(spark, lambda arguments: import_feed(*arguments), imports)):
+        return None
+    import_json_categories(read_delivered(spark, delivery, CATEGORY_FILES), target)
+
+    def note(zips: int) -> dict:
+        written = (model.USERS, model.CARDS, MERCHANT_CATEGORIES, model.TRANSACTIONS)
+        return report("rows", **{t.name: target.read(t).count() for t in written}, zipcode=zips)
+
+    transactions, zipcodes = target.read(model.TRANSACTIONS), target.table("zipcode")
+    zipcodes.replace(derive_zipcodes(transactions, order_by), note=note)
+    totals = transactions.groupBy(parse_zip("zip").alias("zipcode")).agg(
+        F.count("*").alias("record_count"), sum_money("amount").alias("total_amount")
+    )
+    return zipcodes.read().join(totals, "zipcode", "right")

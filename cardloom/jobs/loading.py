@@ -50,7 +50,7 @@ def load_database(
         if feed is model.CATEGORY_FILES:
             _fill_categories(target, delivered[feed.name])
             return
-        lines, problems = _stage(delivered[feed.name], feed.name)
+        lines, problems = stage_lines(delivered[feed.name], feed.name)
         recipes = [recipe for recipe in RECIPES.values() if recipe.feed is feed]
         run_each(spark, lambda recipe: _fill(target, recipe, lines, problems=problems), recipes)
 
@@ -156,7 +156,7 @@ def _fill_categories(database: Database, files: DataFrame) -> None:
     )
 
 
-def _stage(feed: DataFrame, name: str) -> tuple[DataFrame, dict[str, int]]:
+def stage_lines(feed: DataFrame, name: str) -> tuple[DataFrame, dict[str, int]]:
     """A feed's conformed lines, written down, and how many of its fields have each problem."""
     checks = {f"{check.field}_{check.problem}": check for check in audits.field_checks(feed)}
     flags = (check.fails.alias(flag) for flag, check in checks.items())

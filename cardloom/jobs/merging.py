@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.jobs import report
-from cardloom.jobs.loading import control_totals
-from cardloom.model import FEEDS, TRANSACTIONS, USERS, ZIP_CODES, Relation
+from cardloom.jobs.loading import control_totals, stage_lines
+from cardloom.model import (
+    CARDS,
+    FEEDS,
+    TRANSACTION_ERRORS,
+    TRANSACTIONS,
+    USERS,
+    ZIP_CODES,
+    Relation,
+)
 from cardloom.operators import normalize
+from cardloom.operators.frames import literal_rows
 from cardloom.operators.joins import maybe_among
 from cardloom.operators.normalize import RECIPES, Recipe
 from cardloom.session import run_each
@@ -67,13 +76,17 @@ def merge_zip_codes(feed: DataFrame, table: Table) -> int:
     return insert_missing(table, normalize.build_zip_codes(normalize.conform(feed)), ZIP_CODES.key)
 
 
+def upsert(table: Table, rows: DataFrame, ids: DataFrame, note: Note | None = None) -> int:
+    """Replace the stored rows that have one of `ids` by `rows`, and return the table's new size."""
+    if table.exists():
+        untouched = table.read().join(ids.select("id").distinct(), "id", "left_anti")
+        rows = untouched.unionByName(rows)
+    return table.replace(rows, note=note or (lambda size: report(table.name, rows=size)))
+
+
 def upsert_users(feed: DataFrame, table: Table) -> int:
     """Replace known users by their line in the feed and insert new ones; return the new size."""
-    users = normalize.build_users(normalize.conform(feed))
-    if table.exists():
-        untouched = table.read().join(feed.select("id").distinct(), "id", "left_anti")
-        users = untouched.unionByName(users)
-    return table.replace(users, note=lambda rows: report(table.name, rows=rows))
+    return upsert(table, normalize.build_users(normalize.conform(feed)), feed)
 
 
 def merge_delivery(
@@ -83,24 +96,47 @@ def merge_delivery(
     namespace: str = "cardloom",
     multiline: bool | None = None,
 ) -> DataFrame:
-    """Merge all three feeds into a loaded database, and return its new `control_totals`.
+    """Merge all three feeds into a loaded database, reading each CSV file by its own header.
 
-    Users are refreshed. Every other table only gains the keys that it doesn't have yet.
+    Delivered users and cards replace the stored ones. Every other table only gains the keys that it
+    doesn't have yet, so a stopped merge can be run again. Returns the new `control_totals` with each
+    table's `added_rows` and `replaced_rows`.
     """
     target = Database(spark, database)
 
-    def stage(feed: Relation) -> tuple[str, DataFrame]:
-        return feed.name, materialize(read_delivered(spark, delivery, feed, multiline), feed.name)
+    def stage(feed: Relation) -> tuple[str, tuple]:
+        delivered = read_delivered(spark, delivery, feed, multiline, by_header=True)
+        return feed.name, stage_lines(delivered, feed.name)
 
-    def merge(recipe: Recipe) -> int:
-        feed, table = feeds[recipe.feed.name], target.table_to_extend(recipe.table)
-        if recipe.table is USERS:
-            return upsert_users(feed, table)
-        if recipe.table is TRANSACTIONS:
-            return append_new_transactions(feed, table)
-        return insert_missing(table, recipe.build(normalize.conform(feed)), recipe.table.key)
+    def merge(recipe: Recipe) -> tuple[str, int, int]:
+        table = target.table_to_extend(recipe.table)
+        return table.name, *_merge_lines(table, recipe, *staged[recipe.feed.name])
 
-    feeds = dict(run_each(spark, stage, FEEDS))
-    run_each(spark, merge, RECIPES.values())
+    staged = dict(run_each(spark, stage, FEEDS))
+    counts = ("added_rows", "replaced_rows")
+    changes = literal_rows(spark, ["table_name", *counts], run_each(spark, merge, RECIPES.values()))
     target.create_tables(namespace)
-    return control_totals(target)
+    measured = control_totals(target).join(changes, "table_name", "left")
+    filled = (F.zeroifnull(name).cast("bigint").alias(name) for name in counts)
+    return measured.select("table_name", "row_count", *filled, "money_total")
+
+
+def _merge_lines(
+    table: Table, recipe: Recipe, lines: DataFrame, problems: dict[str, int]
+) -> tuple[int, int]:
+    """Merge a feed's conformed lines into a table; return how many rows they add and replace."""
+    rows = recipe.build(lines)
+
+    def note(taken: int) -> dict:
+        # A line can give any number of errors, so none of these counts as a skipped line.
+        is_per_line = recipe.table is not TRANSACTION_ERRORS
+        skipped = {"lines_skipped": lines.count() - taken} if is_per_line else {}
+        return report(table.name, taken=taken, **skipped, problems=problems)
+
+    if recipe.table in (USERS, CARDS):
+        before, taken = table.read().count(), rows.count()
+        added = upsert(table, rows, lines, lambda _: note(taken)) - before
+        return added, taken - added
+    is_by_id = recipe.table in (TRANSACTIONS, TRANSACTION_ERRORS)
+    ids = lines.select(F.col("id").alias(recipe.table.key[0])) if is_by_id else None
+    return insert_missing(table, rows, recipe.table.key, ids, note), 0

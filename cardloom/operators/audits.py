@@ -18,6 +18,7 @@ from cardloom.model import (
     LISTED_VALUES,
     TEXT_WIDTHS,
     UNREADABLE_IDS,
+    Relation,
 )
 from cardloom.operators.frames import union_all
 from cardloom.operators.normalize import FIELD_READERS
@@ -162,3 +163,22 @@ def check_dependencies(transaction_lines: DataFrame, user_lines: DataFrame) -> D
         )
         for name, (lines, lhs, rhs) in dependencies.items()
     )
+
+
+def differing_values(stored: DataFrame, delivered: DataFrame, table: Relation) -> DataFrame:
+    """Each `id` and `column_name` in which two editions of a table differ, with both as text."""
+
+    def as_text(side: str, name: str) -> Column:
+        text = F.col(f"{side}.{name}").cast("string")
+        to_the_second = F.substring_index(text, ".", 1)
+        is_time = table.columns[name] == "timestamp_ntz"
+        return (to_the_second if is_time else text).alias(f"{side}_value")
+
+    def difference(name: str) -> Column:
+        values = as_text("stored", name), as_text("delivered", name)
+        is_same = F.col(f"stored.{name}").eqNullSafe(F.col(f"delivered.{name}"))
+        return F.when(~is_same, F.struct(F.lit(name).alias("column_name"), *values))
+
+    differences = F.array_compact(F.array(*map(difference, table.without("id").columns)))
+    both = stored.alias("stored").join(delivered.alias("delivered"), "id")
+    return both.select(F.lit(table.name).alias("table_name"), "id", F.inline(differences))

@@ -25,6 +25,7 @@ from cardloom.functions.parsing import (
 from cardloom.model import (
     CARD_FEED,
     CARDS,
+    ID_FIELDS,
     LINE_NO,
     LISTED_VALUES,
     MERCHANT_CATEGORIES,
@@ -87,7 +88,7 @@ def conform(feed: DataFrame, *extra: Column) -> DataFrame:
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (LINE_NO,)
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName] = (LINE_NO,)
 ) -> DataFrame:
     """The first row by `order` of each key that has no null in it.
 
@@ -127,6 +128,20 @@ def build_zip_codes(transaction_lines: DataFrame) -> DataFrame:
     return _first_lines(transaction_lines.withColumnsRenamed(places), ZIP_CODES)
 
 
+def derive_zipcodes(imported: DataFrame, order_by: str) -> DataFrame:
+    """Each `zipcode` of plainly imported transactions, with the place of its first record.
+
+    Records go by the column `order_by`, as a number if it is an id or a line number, and then by
+    city and state, with nulls last.
+    """
+    place, first = ("merchant_city", "merchant_state"), F.col(quoted(order_by))
+    if order_by in (LINE_NO, *ID_FIELDS):
+        first = first.try_cast("bigint")
+    coded = clean_zip(imported).select(F.col("zip").alias("zipcode"), *place, first.alias("_order"))
+    order = [F.asc_nulls_last(name) for name in ("_order", *place)]
+    return first_per_key(coded, ["zipcode"], order).drop("_order")
+
+
 def error_items(transaction_lines: DataFrame, ends_only: bool = False) -> DataFrame:
     """One row per non-blank item of the error lists; `error` is null if the item is unlisted."""
     items = F.split("errors", ",")

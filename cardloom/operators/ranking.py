@@ -1,4 +1,4 @@
-"""Exact ranks and tiles within a few very large groups.
+"""Exact ranks, tiles and latest values within a few very large groups.
 
 A window sorts each group in one task. Here the rows are range-partitioned instead and numbered
 within each partition; adding the sizes of the earlier partitions gives their positions.
@@ -32,6 +32,22 @@ def with_position(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return _positioned(slots, "_all").select(*rows.columns, "_position")
 
 
+def with_latest(
+    rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add as `name` the latest `value` that is not null, up to each row in its group's `order`."""
+    slots, key = _in_sorted_ranges(rows, *group, *order), F.struct(*group)
+    mark = F.when(value.isNotNull(), F.struct("_slot", key.alias("key"), value.alias("value")))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the last mark of those before it.
+    carried = slots.groupBy("_range").agg(F.max(F.max(mark)).over(earlier_ranges).alias("_carried"))
+    so_far = Window.partitionBy("_range").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.coalesce(F.last(mark, ignorenulls=True).over(so_far), "_carried")
+    marked = slots.join(F.broadcast(carried), "_range").withColumn("_latest", latest)
+    in_group = F.when(F.col("_latest.key") == key, F.col("_latest.value"))
+    return marked.select(*rows.columns, in_group.alias(name))
+
+
 def with_rank(rows: DataFrame, group: str, value: str, key: str, rank: str) -> DataFrame:
     """Add SQL's RANK by `value`, descending with nulls last, within each `group`.
 

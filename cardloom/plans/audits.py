@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.model import FEEDS, LINE_NO, TABLES, TRANSACTION_FEED, USER_FEED, Relation
+from cardloom.model import (
+    CARDS,
+    FEEDS,
+    LINE_NO,
+    TABLES,
+    TRANSACTION_FEED,
+    TRANSACTIONS,
+    USER_FEED,
+    USERS,
+    Relation,
+)
 from cardloom.operators import audits, normalize
 from cardloom.operators.frames import union_all
+from cardloom.operators.joins import maybe_among
 from cardloom.plans.warehouse import Source, Warehouse
 from cardloom.session import run_each
 from cardloom.sources.database import Database
@@ -69,3 +80,17 @@ def check_dependencies(spark: SparkSession, delivery: str) -> DataFrame:
         normalize.conform(read_delivered(spark, delivery, TRANSACTION_FEED)),
         normalize.conform(read_delivered(spark, delivery, USER_FEED)),
     )
+
+
+def reconcile_delivery(
+    spark: SparkSession, database: str, delivery: str | None = None
+) -> DataFrame:
+    """Every value in which a delivery disagrees with the stored users, cards and transactions."""
+
+    def compare(table: Relation) -> DataFrame:
+        recipe = normalize.RECIPES[table.name]
+        feed = read_delivered(spark, delivery or database, recipe.feed, by_header=True)
+        stored = Database(spark, database).read(table).where(maybe_among(feed, "id"))
+        return audits.differing_values(stored, recipe.build(normalize.conform(feed)), table)
+
+    return union_all(run_each(spark, compare, (USERS, CARDS, TRANSACTIONS)))

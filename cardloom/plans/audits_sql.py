@@ -1,6 +1,14 @@
 """The quality reports, stated in DuckDB SQL."""
 
-from cardloom.plans.common_sql import TYPED_FIELDS, error_name, five_digits, money, typed_lines
+from cardloom.model import CARDS, TRANSACTIONS, USERS
+from cardloom.plans.common_sql import (
+    TYPED_FIELDS,
+    error_name,
+    first_lines,
+    five_digits,
+    money,
+    typed_lines,
+)
 
 CLEAN_MONEY = f"""
     SELECT line_no, amount AS raw_amount, {money("amount")} AS amount FROM raw_transactions
@@ -96,3 +104,14 @@ CHECK_DEPENDENCIES = " UNION ALL ".join(
         ("location_address", "raw_users", "latitude || ',' || longitude", "address"),
     )
 )
+
+RECONCILE_DELIVERY = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, id, '{name}' AS column_name,
+           old.{name}::VARCHAR AS stored_value, new.{name}::VARCHAR AS delivered_value
+    FROM {table.name} old JOIN {first_lines(feed, "id")} new USING (id)
+    WHERE old.{name} IS DISTINCT FROM new.{name}
+    """
+    for table, feed in zip((USERS, CARDS, TRANSACTIONS), TYPED_FIELDS)
+    for name in table.without("id").columns
+)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.operators import networks, screens
+from cardloom.operators import geography, networks, refunds, screens
 from cardloom.plans.warehouse import Source, Warehouse
 from cardloom.sources.database import Database
 
@@ -41,6 +41,17 @@ def unusual_spenders(spark: SparkSession, source: Source, **options) -> DataFram
     return screens.unusual_spenders(*tables, hot_cards=data.hot_cards, **options)
 
 
+def out_of_state_runs(spark: SparkSession, source: Source) -> DataFrame:
+    """Each run of payments outside a client's usual state, and how soon after home it began."""
+    data = Warehouse.of(spark, source)
+    return geography.out_of_state_runs(data.transactions, data.cards, data.zip_codes)
+
+
+def match_refunds(spark: SparkSession, source: Source) -> DataFrame:
+    """The purchase that each refund reverses, and the refunds without one or beyond it."""
+    return refunds.match_refunds(Warehouse.of(spark, source).transactions)
+
+
 def fraud_watchlist(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The clients that any screen flags, stored as a table in `output` for investigators."""
     data = Warehouse.of(spark, source)

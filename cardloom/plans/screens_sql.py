@@ -147,3 +147,41 @@ MERCHANT_EXPOSURE_SCORES = f"""
     {",".join(_EXPOSURE_ITERATION.format(last=done, this=done + 1) for done in range(10))}
     FROM merchants_10
 """
+
+OUT_OF_STATE_RUNS = f"""
+    WITH payments AS (
+        FROM {CARD_PAYMENTS} JOIN zip_codes USING (zip)
+        WHERE amount > 0 AND date IS NOT NULL AND client_id IS NOT NULL AND state IS NOT NULL
+    ),
+    homes AS (
+        SELECT client_id, first(state ORDER BY n DESC, state) AS home_state
+        FROM (SELECT client_id, state, count(*) AS n FROM payments GROUP BY 1, 2) GROUP BY 1
+    ),
+    in_order AS (
+        SELECT *, lag(date) OVER time_line AS before,
+               sum((state = home_state)::INT) OVER time_line AS run
+        FROM payments JOIN homes USING (client_id)
+        WINDOW time_line AS (PARTITION BY client_id ORDER BY date, id)
+    )
+    SELECT first(id ORDER BY date, id) AS first_id, client_id, home_state, min(date) AS started,
+           max(date) AS ended, count(*) AS payment_count, count(DISTINCT state) AS state_count,
+           sum(amount) AS total_amount,
+           first(date_sub('second', before, date) ORDER BY date, id) AS seconds_since_home
+    FROM in_order WHERE state <> home_state GROUP BY client_id, home_state, run
+"""
+
+MATCH_REFUNDS = """
+    WITH matched AS (
+        SELECT r.id AS refund_id, r.card_id, r.merchant_id, -r.amount AS refund_amount,
+               p.id AS purchase_id, p.date AS purchase_date, p.amount AS purchase_amount
+        FROM card_transactions r LEFT JOIN card_transactions p
+          ON p.card_id = r.card_id AND p.merchant_id = r.merchant_id
+         AND p.amount >= -r.amount AND p.date <= r.date
+        WHERE r.amount < 0
+        QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY p.date DESC, p.id DESC) = 1
+    )
+    SELECT *, CASE sign(sum(refund_amount) OVER (PARTITION BY purchase_id) - purchase_amount)
+        WHEN -1 THEN 'partial' WHEN 0 THEN 'full' WHEN 1 THEN 'excess' ELSE 'unmatched'
+    END AS status
+    FROM matched
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.operators import panels, spending
+from cardloom.operators import geography, panels, spending
 from cardloom.plans.warehouse import Source, Warehouse
 
 
@@ -54,6 +54,12 @@ def top_zips(spark: SparkSession, source: Source, **options) -> DataFrame:
     return spending.top_zips(data.transactions, data.zip_codes, **options)
 
 
+def spend_by_geography(spark: SparkSession, source: Source) -> DataFrame:
+    """Spending and customers of the whole business, and of each state, city and zip."""
+    data = Warehouse.of(spark, source)
+    return geography.spend_by_geography(data.transactions, data.cards, data.zip_codes)
+
+
 def last_large_txn_debt_free(spark: SparkSession, source: Source, **options) -> DataFrame:
     """The time of the latest large payment by a debt-free user."""
     data = Warehouse.of(spark, source)

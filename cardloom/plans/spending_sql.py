@@ -163,3 +163,20 @@ TOP_CATEGORIES_GROSS = """
     FROM card_transactions JOIN merchant_categories ON mcc_code = mcc AND amount <> 0
     GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 10
 """
+
+SPEND_BY_GEOGRAPHY = " UNION ALL ".join(
+    f"""
+    SELECT '{level}' AS level, {state}::VARCHAR AS state, {city}::VARCHAR AS city,
+           {code}::VARCHAR AS zip, count(*) AS total_transactions,
+           count(DISTINCT client_id) AS active_customers, sum(amount) AS total_spend
+    FROM card_transactions paid LEFT JOIN cards ON cards.id = card_id
+    LEFT JOIN zip_codes place ON place.zip = paid.zip {selection}
+    """
+    for level, state, city, code, selection in (
+        ("all", "NULL", "NULL", "NULL", ""),
+        ("unplaced", "NULL", "NULL", "NULL", "WHERE place.zip IS NULL"),
+        ("state", "state", "NULL", "NULL", "WHERE place.zip IS NOT NULL GROUP BY 2"),
+        ("city", "state", "city", "NULL", "WHERE place.zip IS NOT NULL GROUP BY 2, 3"),
+        ("zip", "state", "city", "place.zip", "WHERE place.zip IS NOT NULL GROUP BY 2, 3, 4"),
+    )
+)

@@ -5,14 +5,23 @@ from decimal import Decimal
 import pytest
 
 from cardloom import model
-from cardloom.jobs import importing, loading, loading_sql, merging
+from cardloom.jobs import importing, loading, loading_sql, merging, summaries
 from cardloom.operators import normalize
 from cardloom.plans import audits, spending
 from cardloom.sources.csv_files import write_csv
 from cardloom.sources.database import Database
+from cardloom.sources.files import StoragePath
 from cardloom.sources.tables import Table
 from tests.odd_tables import CATEGORY_FILES
-from tests.support import assert_matches_sql, duck, frame, rows_of, values_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    duck,
+    frame,
+    rows_of,
+    spark_settings,
+    values_of,
+    write_tables,
+)
 
 LOADED_TABLES = {
     "users": loading_sql.LOAD_USERS,
@@ -93,18 +102,22 @@ def test_merging_the_rest_of_a_delivery_equals_loading_all_of_it(spark, odd_tabl
         merging.merge_delivery(spark, rest, f"{tmp_path}/db", "merged")
 
     for name, statement in LOADED_TABLES.items():
-        # A later delivery's users replace the earlier ones, so only their ids are the same.
-        shown = "id" if name == "users" else "*"
+        # A later delivery's users and cards replace the earlier ones, so only their ids are equal.
+        shown = "id" if name in ("users", "cards") else "*"
         merged = spark.table(f"merged.{name}").select(shown)
         assert_matches_sql(merged, f"SELECT {shown} FROM ({statement})", odd_tables)
 
 
 def test_a_merge_into_plain_exports_keeps_their_rows(spark, tmp_path):
     database = write_tables(tmp_path / "db", cards=[{}, {}], merchant_categories=[{"mcc_code": 1}])
-    delivery = write_tables(tmp_path / "in", raw_cards=[{"id": 2}, {"id": 3}])
-    totals = merging.merge_delivery(spark, delivery, database, "exported")
-    sizes = dict(rows_of(totals, "table_name", "row_count"))
-    assert (sizes["cards"], sizes["merchant_categories"]) == (3, 1)
+    cards = [{"id": 2, "credit_limit": "$5"}, {"id": 2}, {"id": 3, "cvv": "x"}]
+    delivery = write_tables(tmp_path / "in", raw_cards=cards)
+    for added, replaced in ((1, 1), (0, 2)):
+        totals = rows_of(merging.merge_delivery(spark, delivery, database, "exported"))
+        assert ("cards", 3, added, replaced, 5) in totals
+        assert ("merchant_categories", 1, 0, 0, None) in totals
+    (note,) = Database(spark, database).table("cards").notes()
+    assert (note["lines_skipped"], note["problems"]["unreadable"]) == (1, 1)
 
 
 def test_stored_transactions_never_change(spark, tmp_path):
@@ -175,3 +188,34 @@ def test_unreadable_category_files_are_listed(spark, odd_tables, tmp_path):
         assert importing.load_categories_json(spark, odd_tables, str(tmp_path)).count() == 6
     unreadable = Database(spark, str(tmp_path)).table("unreadable_category_files").read()
     assert sorted(values_of(unreadable, "file_name")) == ["cut.json", "list.json"]
+
+
+def test_an_import_resumes_inside_one_file_without_reading_it_again(spark, tmp_path):
+    file, table = tmp_path / "large.csv", Table(spark, f"{tmp_path}/table")
+    file.write_text("amount,note\n" + "".join(f'${n},"line\nbreak"\n' for n in range(100)))
+    files = StoragePath(spark, str(file)).files()
+    settings = {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 300}
+    with spark_settings(spark, settings):
+        assert not importing.import_in_chunks(files, table, records_per_chunk=30, max_chunks=1)
+
+    file.write_text("what a second reading would find\n")
+    for _ in range(2):
+        assert importing.import_in_chunks(files, table, records_per_chunk=45)
+    assert sorted(rows_of(table.read())) == [(n, "line\nbreak") for n in range(100)]
+    assert [note["imported_so_far"] for note in table.notes()] == [30, 75, 100]
+
+
+def test_only_touched_months_are_summarised_again_even_after_a_stop(spark, tmp_path):
+    stored = [{"card_id": 1, "date": f"2019-0{month}-05", "amount": 1} for month in (1, 2)]
+    times = {1: "2019-02-06 00:00:00", 3: "2019-01-31 23:59:59", 4: None}
+    lines = [{"id": n, "card_id": 1, "date": time, "amount": "$2"} for n, time in times.items()]
+    tables = {"users": [{}], "cards": [{"client_id": 1}], "card_transactions": stored}
+    database = Database(spark, write_tables(tmp_path, raw_transactions=lines, **tables))
+    kept = summaries.MonthlySummaries(database)
+    kept.refresh()
+    # The job stops between adding the transactions and refreshing.
+    merging.append_new_transactions(database.read(model.TRANSACTION_FEED), kept.transactions)
+
+    result = summaries.refresh_monthly_summaries(spark, database.path, output=database.path)
+    assert sorted(rows_of(result)) == [(1, "2019-01", 2, 3, True), (1, "2019-02", 1, 1, False)]
+    assert [note["months"] for note in kept.table.notes()] == [[], ["2019-01-01"], []]

@@ -159,7 +159,7 @@ def test_the_zip_table_is_rebuilt_in_the_database(spark, odd_tables, embedded_da
     feed = Database(spark, odd_tables).read(TRANSACTION_FEED)
     embedded_database.append(feed, "card_transactions")
     for _ in range(2):
-        rebuilt = rebuild_zipcode_table(spark, embedded_database)
+        rebuilt = rebuild_zipcode_table(spark, embedded_database, order_by="line_no")
         assert same_rows(rebuilt, build_zip_codes(conform(feed)))
 
     in_ranges = embedded_database.read_table(spark, "card_transactions", split_by="id")
@@ -168,6 +168,13 @@ def test_the_zip_table_is_rebuilt_in_the_database(spark, odd_tables, embedded_da
     assert "not-a-password" not in repr(embedded_database)
 
 
+def test_a_table_without_line_numbers_gives_its_zips_by_id(spark, embedded_database):
+    places = {"merchant_city": ["Later", "First", "No id"], "merchant_state": ["QK"] * 3}
+    records = columns(spark, id=[10, 9, None], zip=["611", "00611", "611.0"], **places)
+    embedded_database.append(records, "card_transactions")
+    assert rows_of(rebuild_zipcode_table(spark, embedded_database)) == [("00611", "First", "QK")]
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, embedded_database, monkeypatch):
     write, attempts = JdbcDatabase._write, []
 
