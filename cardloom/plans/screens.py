@@ -55,7 +55,7 @@ def match_refunds(spark: SparkSession, source: Source) -> DataFrame:
 def fraud_watchlist(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The clients that any screen flags, stored as a table in `output` for investigators."""
     data = Warehouse.of(spark, source)
-    watchlist = screens.fraud_watchlist(data.transactions, data.cards)
+    watchlist = screens.fraud_watchlist(data.transactions_by_day, data.cards)
     stored = Database.at(spark, output).store("fraud_watchlist", watchlist)
     return stored.orderBy(stored["signals"].desc(), "client_id")
 
