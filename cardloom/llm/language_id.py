@@ -21,7 +21,7 @@ from cardloom.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 2048
 EXCERPT_CHARACTERS = 256
 MAX_LANGUAGES = 256
 
