@@ -23,7 +23,6 @@ from cardloom.operators.normalize import RECIPES, Recipe
 from cardloom.session import run_each
 from cardloom.sources.database import Database
 from cardloom.sources.delivery import read_delivered
-from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Note, Table
 
 
@@ -99,8 +98,8 @@ def merge_delivery(
     """Merge all three feeds into a loaded database, reading each CSV file by its own header.
 
     Delivered users and cards replace the stored ones. Every other table only gains the keys that it
-    doesn't have yet, so a stopped merge can be run again. Returns the new `control_totals` with each
-    table's `added_rows` and `replaced_rows`.
+    doesn't have yet, so a stopped merge can be run again. Returns the new `control_totals` with
+    each table's `added_rows` and `replaced_rows`.
     """
     target = Database(spark, database)
 

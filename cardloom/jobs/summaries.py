@@ -20,9 +20,9 @@ from cardloom.sources.layouts import in_months
 class MonthlySummaries:
     """Each user's transactions and spending per month, kept beside the tables of a database.
 
-    A refresh appends a new *edition* of the stale months, and the latest edition of a month replaces
-    the others. Its note, committed with its rows, says which additions to the transactions it
-    covers. So a refresh can follow any merge or ingest, however much later, and can be repeated.
+    A refresh appends a new *edition* of the stale months, and only the latest edition of a month
+    counts. Its note, committed with its rows, says which additions to the transactions it covers.
+    So a refresh can follow any merge or ingest, however much later, and can be repeated.
     Changes to users or cards make no month stale; `rebuild` after those.
     """
 

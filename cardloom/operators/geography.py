@@ -54,7 +54,8 @@ def out_of_state_runs(transactions: DataFrame, cards: DataFrame, zip_codes: Data
     """Each unbroken run of a client's payments outside the state in which they pay most often.
 
     Only dated payments with a client and a known state count, in order of date and id over all the
-    client's cards. A run is known by the payment at home before it, so no task needs a whole client.
+    client's cards. A run is known by the payment at home before it, so no task needs all of a
+    client's payments.
     """
     positive = transactions.dropna(subset="date").where(F.col("amount") > 0)
     owned = with_card(positive, cards.dropna(subset="client_id"), "client_id")

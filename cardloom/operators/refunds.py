@@ -20,8 +20,8 @@ _ACCOUNT = ["card_id", "merchant_id"]
 def match_refunds(transactions: DataFrame) -> DataFrame:
     """Every refund with its purchase: the latest up to its own time, and then the highest id.
 
-    `status` says whether all refunds of that purchase are `partial`, `full` or in `excess`. A refund
-    that has no purchase, or lacks its card, merchant or date, is `unmatched`.
+    `status` says whether all refunds of that purchase are `partial`, `full` or in `excess`. A
+    refund that has no purchase, or lacks its card, merchant or date, is `unmatched`.
     """
     matches = materialize(_latest_purchases(transactions), "matches")
     refunded = matches.groupBy("purchase_id").agg(F.sum("refund_amount").alias("refunded"))

@@ -222,12 +222,13 @@ def fraud_watchlist(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     profiles = materialize(_card_profiles(transactions), "card_profiles")
     hot_cards = HotKeys(profiles, ["card_id"], weight="transactions")
     means = totals_by(profiles, cards, "client_id")
+    spikes = above_client_mean(transactions, cards, means, SPIKE_FACTOR, hot_cards)
     unused = dict.fromkeys(("amounts", "cents", "last_date"), F.lit(None))
     weeks = profiles.select("card_id", F.inline("weeks")).dropna().withColumns(unused)
     rapid_per_card = rapid_txn_alerts(transactions).groupBy("card_id").count()
     one = F.lit(1)
     findings = {
-        "spike_count": (above_client_mean(transactions, cards, means, SPIKE_FACTOR, hot_cards), one),
+        "spike_count": (spikes, one),
         "rapid_alerts": (
             rapid_per_card.join(card_columns(cards, "client_id"), "card_id"),
             F.col("count"),

@@ -67,7 +67,8 @@ def in_splits_of(spark, size: int):
 @pytest.mark.parametrize("split_bytes", [23, 1 << 27])
 def test_records_follow_the_same_rules_however_files_are_split(spark, tmp_path, split_bytes):
     plain = '\n \r\nn,a,b\r\n1,lf,x\n2,crlf,x\r\n\n   \n3,bare\rcr,12" disc\n4,"a,""b""",x'
-    broken = 'n,a,b\n5,"two\nlines","and\r\n\nthree"\r\n6,5" tall,"\n"\n7,"' + '8,"""",z\n' * 9 + '",x\n'
+    broken = 'n,a,b\n5,"two\nlines","and\r\n\nthree"\r\n6,5" tall,"\n"\n7,"'
+    broken += '8,"""",z\n' * 9 + '",x\n'
     (tmp_path / "plain.csv").write_bytes(plain.encode())
     (tmp_path / "broken [1].csv").write_bytes(broken.encode())
     with in_splits_of(spark, split_bytes):

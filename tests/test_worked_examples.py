@@ -72,7 +72,8 @@ TREND = {
     "card_transactions": rows(
         "card_id date amount",
         *((1, f"2013-{month:02d}-15", 100) for month in range(1, 13)),
-        *[(1, "2014-01-01", 100), (2, "2014-01-31", 50), (1, "2014-02-01", 99.95), (2, "2014-03-01")],
+        *[(1, "2014-01-01", 100), (2, "2014-01-31", 50)],
+        *[(1, "2014-02-01", 99.95), (2, "2014-03-01")],
     ),
 }
 
@@ -159,7 +160,11 @@ EXAMPLES = [
         spending.txns_in_range,
         SHOP,
         "bigint amount time",
-        [(133, 100, "2018-07-12"), (2, 100, "2018-07-12 00:01:59"), (3, 500, "2018-07-12 23:59:59")],
+        [
+            (133, 100, "2018-07-12"),
+            (2, 100, "2018-07-12 00:01:59"),
+            (3, 500, "2018-07-12 23:59:59"),
+        ],
     ),
     (
         spending.frequent_low_spenders,
