@@ -27,6 +27,7 @@ SHARD_SCHEMA = (
     "doc_ids array<long>, lengths array<long>, terms array<string>, frequencies array<int>,"
     " postings binary, counts binary, block_sizes binary, block_max_counts binary"
 )
+_LISTED = ("doc_ids", "lengths", "frequencies")
 _PACKED = {"postings": "<u2", "counts": "<u4", "block_sizes": "<u2", "block_max_counts": "<u4"}
 
 
@@ -63,7 +64,7 @@ class Shard(NamedTuple):
     @classmethod
     def from_row(cls, row: pa.StructScalar) -> "Shard":
         packed = {name: np.frombuffer(row[name].as_py(), kind) for name, kind in _PACKED.items()}
-        lists = {name: row[name].values.to_numpy() for name in ("doc_ids", "lengths", "frequencies")}
+        lists = {name: row[name].values.to_numpy() for name in _LISTED}
         return cls(terms=row["terms"].values, **lists, **packed)
 
     def as_row(self) -> pa.RecordBatch:

@@ -44,11 +44,8 @@ def near_copies(
     """
     members = class_members(documents, similarity, sketcher).toDF("doc_id", "class_id")
     sizes = members.groupBy("class_id").agg((F.count("*") + 1).alias("class_size"))
-    ids = documents.select("doc_id").distinct()
-    classed = materialize(
-        ids.join(members, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")),
-        "classes",
-    )
+    ids = documents.select("doc_id").distinct().join(members, "doc_id", "left")
+    classed = materialize(ids.withColumn("class_id", F.coalesce("class_id", "doc_id")), "classes")
     return lookup_join(classed, sizes, ["class_id"], "doc_id", "left", bounded_by=members).select(
         "doc_id",
         "class_id",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cardloom.llm import ragged
 from cardloom.llm.expressions import valid_text
 from cardloom.llm.toxicity import FEATURES, ToxicityModel, length_factors, ngram_features
 from cardloom.llm.workers import map_batches, map_groups

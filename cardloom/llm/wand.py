@@ -74,9 +74,9 @@ class QueryBatch:
         starts = ragged.offsets_of(shard.block_sizes)[:-1]
         asked = pc.index_in(shard.terms, self._vocabulary).fill_null(-1).to_numpy()
         terms = np.repeat(asked, shard.frequencies).take(starts)
-        blocks = np.where(terms >= 0, shard.postings.take(starts).astype(int) // BLOCK_DOCUMENTS, -1)
+        is_asked, blocks = terms >= 0, shard.postings.take(starts) // BLOCK_DOCUMENTS
         for block, first in enumerate(range(0, len(shard.doc_ids), BLOCK_DOCUMENTS)):
-            lists = np.flatnonzero(blocks == block)
+            lists = np.flatnonzero(is_asked & (blocks == block))
             maxima = np.zeros(len(self._idf))
             maxima[terms[lists]] = self._bm25.scores(
                 self._idf[terms[lists]], shard.block_max_counts[lists], shard.lengths[first]
@@ -86,12 +86,12 @@ class QueryBatch:
             self.pairs["skipped"] += np.count_nonzero(~is_live) * len(doc_ids)
             if is_live.any():
                 sizes = shard.block_sizes[lists]
-                places, their_terms = ragged.ranges(starts[lists], sizes), terms[lists].repeat(sizes)
+                places, listed = ragged.ranges(starts[lists], sizes), terms[lists].repeat(sizes)
                 numbers = shard.postings.take(places).astype(np.intp)
                 scores = self._bm25.scores(
-                    self._idf.take(their_terms), shard.counts.take(places), shard.lengths[numbers]
+                    self._idf.take(listed), shard.counts.take(places), shard.lengths[numbers]
                 )
-                self._search_block(is_live, maxima, doc_ids, their_terms, numbers - first, scores)
+                self._search_block(is_live, maxima, doc_ids, listed, numbers - first, scores)
 
     def _search_block(
         self,

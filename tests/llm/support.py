@@ -15,9 +15,9 @@ ODD_TEXTS = [
     "\n\n\t ",
     "a",
     "1234567890",
-    "It's they'll 'S ''re  two  spaces   end ",
+    "It's they'll 'S ''re  two  spaces \xa0 end ",
     "<s> </s> <unk> <|endoftext|> <|endoftext|><|endoftext",
-    "ÀÉÎ İstanbul ß ﬁ 中文字符 😀😀 𓀀 ▁x \x00\x1c\x85﻿",
+    "ÀÉÎ İstanbul ß ﬁ 中文字符 😀😀 𓀀 ▁x \x00\x1c\x85\ufeff",
     "a" * 20_001,
     " " * 9_000 + "x",
 ]

@@ -13,7 +13,7 @@ from cardloom.llm.corpus import BYTE_VOCABULARY, read_table, vocabulary_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import rows_of
 
-PARTS = [*"ast'd1! \n\xa0\x1cé😀", "re", "ll", "  ", "aaaa", "՘", "<|endoftext|>", "<|", "|>"]
+PARTS = [*"ast'd1! \n\xa0\x1cé😀", "re", "ll", "  ", "aaaa", "\u0558", "<|endoftext|>", "<|", "|>"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join) | st.text()
 
 

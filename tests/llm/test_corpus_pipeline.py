@@ -7,7 +7,8 @@ from tests.support import columns, values_of
 def corpus(spark):
     # The address is made up for the test.
     texts = [prose(seed, 200) for seed in range(4)]
-    texts += [None, "12345", texts[0].upper(), texts[1] + " more", "ca da kim@example.org", texts[2]]
+    texts += [None, "12345", texts[0].upper(), texts[1] + " more"]
+    texts += ["ca da kim@example.org", texts[2]]
     rows = columns(
         spark,
         doc_id=[*range(9), 2],

@@ -50,7 +50,7 @@ def edited(original: list[str], seed: int, edits: int) -> str:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aÉß1 .\n_中😀́")))
+@given(st.lists(st.text("aÉß1 .\n_中😀\u0301")))
 def test_words_are_runs_of_letters_marks_and_digits(texts):
     vocabulary, found, counts = split_words(pa.array(texts, pa.string()))
     expected = [regex.findall(r"[\pL\pM\pN]+", text.lower()) for text in texts]
@@ -63,7 +63,8 @@ def test_banded_alignment_agrees_with_the_whole_table(alphabet):
     rng = np.random.default_rng(alphabet)
     for _ in range(40):
         one = rng.integers(alphabet, size=rng.integers(1, 900))
-        other = np.roll(np.append(one[rng.random(len(one)) > rng.random() / 3], 0), rng.integers(99))
+        thinned = one[rng.random(len(one)) > rng.random() / 3]
+        other = np.roll(np.append(thinned, 0), rng.integers(99))
         best = best_matches(one, other)
         for pair in ((one, other), (other, one)):
             assert alignment.aligns(*pair, best) and not alignment.aligns(*pair, best + 1)

@@ -47,7 +47,8 @@ def certain_spans(text: str | None) -> str:
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
-    parts = [*"a@.+-_ (1😀\n", "0", "255", "256", "a@b.c", "1.2.3.4", "+1 (555) ", "4111111111111111"]
+    parts = [*"a@.+-_ (1😀\n", "0", "255", "256", "a@b.c", "1.2.3.4"]
+    parts += ["+1 (555) ", "4111111111111111"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "0001.02.3.4.5.6.7.8", *("é a@b.co" * n for n in (255, 256, 600))]
@@ -66,7 +67,7 @@ def test_context_decides_and_odd_rows_stay_as_they_are(spark, model):
         "Pay to DE89 3704 0044 0532 0130 00 now": "Pay to [IBAN] now",
         "ask kim [at] example [dot] com": "ask [EMAIL]",
         "from 2001:db8::8a2e:7334": "from [IP]",
-        "﻿😀 a@1.2.3.4﻿": "﻿😀 [EMAIL]﻿",
+        "\ufeff😀 a@1.2.3.4\ufeff": "\ufeff😀 [EMAIL]\ufeff",
         "é 10.0.0.1 " * 5000: "é [IP] " * 5000,
     }
     unchanged = [
