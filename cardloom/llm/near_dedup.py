@@ -86,7 +86,9 @@ def class_members(documents: DataFrame, similarity: float, sketcher: OrderMinHas
     if crowded.isEmpty():
         return members
     crowd = lookup_join(seats, crowded.select("venue"), ["venue"], "seat")
-    open_pairs = _remaining_tiles(_without_loners(crowd, sketcher, threshold), members)
+    crowd = crowd.join(members.toDF("doc_id", "label"), "doc_id", "left")
+    crowd = materialize(crowd.withColumn("label", F.coalesce("label", "doc_id")), "crowd")
+    open_pairs = _remaining_tiles(_without_loners(crowd, sketcher, threshold))
     return link_to_lowest(members.union(links_within(open_pairs)))
 
 
@@ -131,35 +133,44 @@ def _random_tiles(seats: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _without_loners(crowd: DataFrame, sketcher: OrderMinHash, threshold: Fraction) -> DataFrame:
-    """Leave out the texts with so many k-mers of their own that none at their venue can be near.
+    """Leave out the texts whose class shares too few k-mers with the others at their venue.
 
-    Texts that share only a common passage go here, however many they are.
+    Texts that have only a passage in common go here, however many they are. So do those that
+    just miss a large group by words of their own, and can't match even its shortest member.
     """
+    size, shared = F.col("size"), F.col("shared")
+    above, below = threshold.numerator, threshold.denominator
+    bounded = lookup_join(crowd, _shared_kmers(crowd, sketcher), ["venue", "label"], "seat")
+    hopeful = materialize(bounded.where(shared * below >= size * above), "crowd")
+
+    least = hopeful.groupBy("venue").agg(F.min(size).alias("least"))
+    partner = F.greatest("least", F.floor(size * above / below))
+    sized = lookup_join(hopeful, least, ["venue"], "seat", bounded_by=hopeful)
+    return sized.where(shared * (above + below) >= (size + partner) * above)
+
+
+def _shared_kmers(crowd: DataFrame, sketcher: OrderMinHash) -> DataFrame:
+    """For each `venue` and `label`, how many of the class's k-mers are `shared` with another."""
 
     def list_kmers(texts: pa.Array) -> list[pa.Array]:
         labelled = (label_occurrences(kmers).view(np.int64) for kmers in sketcher.kmers(texts))
         return [pa.array(labelled, pa.list_(pa.int64()))]
 
     listed = with_computed(crowd, list_kmers, [F.col("text")], "kmers array<long>")
-    holders = (
-        listed.select("venue", "seat", F.explode("kmers").alias("kmer"))
-        .groupBy("venue", "kmer")
-        .agg(F.min("seat").alias("seat"), F.count("*").alias("holders"))
-    )
-    own = holders.where(F.col("holders") == 1).groupBy("seat").agg(F.count("*").alias("own"))
-    shared = F.col("size") - F.zeroifnull("own")
-    could_match = shared * threshold.denominator >= F.col("size") * threshold.numerator
-    return crowd.join(own, "seat", "left").where(could_match).drop("own")
+    held = listed.select("venue", "label", F.explode("kmers").alias("kmer")).distinct()
+    held = materialize(held, "kmers")
+    sole_holder = F.when(F.count("*") == 1, F.min("label")).alias("label")
+    own = held.groupBy("venue", "kmer").agg(sole_holder).dropna()
+    tally = held.withColumn("n", F.lit(1)).unionByName(own.withColumn("n", F.lit(-1)))
+    return materialize(tally.groupBy("venue", "label").agg(F.sum("n").alias("shared")), "shared")
 
 
-def _remaining_tiles(crowd: DataFrame, members: DataFrame) -> DataFrame:
+def _remaining_tiles(crowd: DataFrame) -> DataFrame:
     """Tiles in which every two texts of a venue meet, unless both are in its largest class.
 
     That class and the rest are each dealt into halves of tiles, and a `tile` is two halves.
     """
-    classed = crowd.join(members.toDF("doc_id", "label"), "doc_id", "left")
-    classed = materialize(classed.withColumn("label", F.coalesce("label", "doc_id")), "crowd")
-    classes = classed.groupBy("venue", "label").agg(F.sum(_load()).alias("load"))
+    classes = crowd.groupBy("venue", "label").agg(F.sum(_load()).alias("load"))
     plans = classes.groupBy("venue").agg(
         F.max_by("label", F.struct("load", "label")).alias("main"),
         F.ceil(2 * F.max("load")).alias("main_halves"),
@@ -172,7 +183,7 @@ def _remaining_tiles(crowd: DataFrame, members: DataFrame) -> DataFrame:
     own = F.when(is_main, rest + F.pmod(draw, main)).otherwise(F.pmod(draw, rest))
     others = F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1)
     tiles = F.transform(others, lambda it: F.least(own, it) * (rest + main) + F.greatest(own, it))
-    return lookup_join(classed, plans, ["venue"], "seat").withColumn("tile", F.explode(tiles))
+    return lookup_join(crowd, plans, ["venue"], "seat").withColumn("tile", F.explode(tiles))
 
 
 def _compare_tile(sketcher: OrderMinHash, threshold: Fraction, tile: pa.Table) -> pa.Table:

@@ -102,6 +102,18 @@ def test_crowded_venues_lose_no_link(spark, monkeypatch, as_if_huge):
     assert by_id(near_dedup.near_copies(documents(spark, texts)), "class_id") == expected
 
 
+def test_only_texts_that_could_match_another_class_meet_again(spark):
+    passage, common = words(1, 100), words(2, 150)
+    # Two pairs of copies with the same passage, a text that just misses, and two that are near.
+    texts = [" ".join(passage + words(seed // 2 + 10, 60) + ["x"] * seed) for seed in range(4)]
+    texts += [" ".join(common[:-cut] + words(cut, cut)) for cut in (22, 5, 3)]
+    sizes = [len(text.split()) - 4 for text in texts]
+    labels = [0, 0, 2, 2, 4, 5, 6]
+    crowd = columns(spark, venue=[0] * 7, seat=range(7), label=labels, text=texts, size=sizes)
+    hopeful = near_dedup._without_loners(crowd, OrderMinHash(), Fraction(4, 5))
+    assert sorted(rows_of(hopeful, "seat")) == [(5,), (6,)]
+
+
 def test_odd_long_and_repeated_rows(spark):
     long, halves, nine = words(3, 60_000), (prose(4, 300), prose(5, 300)), "a b c d e f g h i"
     cases = [
