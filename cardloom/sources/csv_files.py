@@ -28,7 +28,7 @@ _KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
     """Add rows to a folder of CSV files, keeping the spaces and line breaks in their values."""
     options = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    if line_end == "\n":
+    if line_end == "\n" or rows.isEmpty():
         rows.write.csv(path, mode="append", header=True, lineSep=line_end, **options)
         return
     # Spark's CSV writer would put any other line end in place of the line feeds in values too.

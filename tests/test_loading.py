@@ -87,7 +87,7 @@ def test_a_stopped_load_keeps_the_catalog_and_a_rerun_completes_it(
 
 
 def test_an_incomplete_delivery_is_refused_before_anything_is_written(spark, tmp_path):
-    (tmp_path / "users.csv").write_text("id\n1\n")
+    (tmp_path / "users.csv").write_text(",".join(model.USER_FEED.columns))
     with pytest.raises(FileNotFoundError, match="cards"):
         loading.load_database(spark, str(tmp_path), f"{tmp_path}/db")
     assert not (tmp_path / "db").exists()
