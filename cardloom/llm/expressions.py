@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCAN_BLOCK = 256
+_SHORTLIST_FACTOR = 8
 
 
 def unused_name() -> str:
@@ -24,6 +25,14 @@ def valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
+def is_shortlisted(draw: Column, rows: Column, wanted: int) -> Column:
+    """Whether a hash is among several times as many as are `wanted` of so many `rows`.
+
+    A sorted limit gathers that limit from every task in one. This leaves it little to gather.
+    """
+    return F.pmod(draw, rows + 1) < _SHORTLIST_FACTOR * wanted
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else. `lower` does just that to ASCII text, and is faster."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import ragged
-from cardloom.llm.expressions import unused_name, valid_text
+from cardloom.llm.expressions import is_shortlisted, unused_name, valid_text
 from cardloom.llm.gru import PADDING, ByteTagger, train_tagger
 from cardloom.llm.workers import with_computed
 from cardloom.operators.ranking import top_per_group
@@ -82,28 +82,33 @@ def fit_language_model(
     `units` is the width of each direction; eight do for a handful of languages, and the time to
     label a corpus grows in proportion.
     """
-    text, draw = F.col("text"), F.col("draw")
-    usable = labelled.select("lang", valid_text().alias("text")).where(
-        F.col("lang").isNotNull() & text.rlike(_LETTER)
-    )
-    start = 1 + F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(0)) + 1)
-    excerpts = usable.withColumn("draw", F.xxhash64(text)).select(
-        "lang", draw, F.substr(text, start.cast("int"), F.lit(EXCERPT_CHARACTERS)).alias("excerpt")
-    )
-    # Making them distinct keeps a text with many copies from filling the sample.
-    drawn = top_per_group(excerpts.distinct(), ["lang"], [draw], documents_per_language, "place")
-    sample = drawn.orderBy("lang", "place").take(MAX_LANGUAGES * documents_per_language + 1)
+    sample = _excerpts(labelled, documents_per_language).orderBy("lang", "place").collect()
     if not sample:
         return LanguageModel((), None)
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-
     symbols, numbers = map(np.hstack, zip(*_windows(pa.array([row.excerpt for row in sample]))))
     tagger = train_tagger(symbols, labels[numbers], units, steps)
     return LanguageModel(tuple(languages.tolist()), tagger)
 
 
+def _excerpts(labelled: DataFrame, per_language: int) -> DataFrame:
+    """An `excerpt` from a random place in each of at most `per_language` different texts."""
+    known = labelled.select("lang", valid_text().alias("text")).dropna(subset="lang")
+    counts = known.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    sizes = F.create_map(*(F.lit(part) for row in counts for part in row)).cast("map<string,long>")
+
+    text, draw = F.col("text"), F.col("draw")
+    shortlist = known.withColumn("draw", F.xxhash64(text)).where(
+        is_shortlisted(draw, sizes[F.col("lang")], per_language) & text.rlike(_LETTER)
+    )
+    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(0)) + 1)
+    excerpt = F.substr(text, start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt")
+    excerpts = shortlist.select("lang", draw, excerpt).distinct()
+    return top_per_group(excerpts, ["lang"], [draw], per_language, "place")
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the language of each whole `text`, and its probability `score`.
 

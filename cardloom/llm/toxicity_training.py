@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cardloom.llm.expressions import valid_text
+from cardloom.llm.expressions import is_shortlisted, valid_text
 from cardloom.llm.toxicity import FEATURES, ToxicityModel, length_factors, ngram_features
 from cardloom.llm.workers import map_batches, map_groups
 from cardloom.sources.scratch import materialize
@@ -33,9 +33,10 @@ def fit_toxicity_model(
     their texts move. Copies of a text count once, and conflicting labels of one id as toxic.
     Without examples of both kinds, every text gets the smoothed share of toxic labels.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    verdicts = known.agg(F.max("toxic").cast("int").alias("label"))
-    drawn = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels")
+    known, draw = labels.where(F.col("toxic").isin(0, 1)), F.xxhash64("doc_id")
+    shortlist = known.where(is_shortlisted(draw, F.lit(known.count()), max_labels))
+    verdicts = shortlist.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    drawn = materialize(verdicts.orderBy(draw).limit(max_labels), "labels")
     texts = documents.select("doc_id", valid_text().alias("text"))
     dealt = texts.join(F.broadcast(drawn), "doc_id").repartition(
         1 + drawn.count() // TEXTS_PER_TASK, "text"
