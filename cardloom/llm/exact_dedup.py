@@ -18,6 +18,8 @@ CHUNK_BYTES = 1024
 # A chunk ends after this many lines at the latest, as one line can repeat without ever ending one.
 MAX_CHUNK_LINES = 256
 
+_PART_CHARACTERS = 24
+
 
 def exact_copies(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per document, with the group of texts that equal its own once A-Z are lower-cased.
@@ -82,7 +84,8 @@ def content_defined_chunks(text: Column, chunk_bytes: int = CHUNK_BYTES) -> Colu
     """Chunks of about `chunk_bytes` that add up to the text; an empty text has one empty chunk.
 
     A line ends a chunk if its hash says so, with a chance in proportion to its length. An edit
-    therefore leaves the chunks elsewhere as they were. Overlong lines count as several.
+    therefore leaves the chunks elsewhere as they were. An overlong line counts as several, which
+    end at spaces; after an edit, these soon fall on the same spaces again.
     """
 
     def chunks(lines: Column) -> Column:
@@ -103,8 +106,9 @@ def content_defined_chunks(text: Column, chunk_bytes: int = CHUNK_BYTES) -> Colu
 
         return F.flatten(let(F.array_compact(F.transform(lines, end_after)), cut))
 
-    line = rf"[^\n]{{1,{chunk_bytes}}}+\n?|\n|\A\z"
-    return let(F.regexp_extract_all(text, F.lit(line), 0), chunks)
+    whole_line = rf"(?<![^\n])[^\n]{{1,{chunk_bytes}}}+\n"
+    few_words = rf"[^\n]{{1,{_PART_CHARACTERS}}}+[^\n ]{{0,{chunk_bytes}}}+\n?"
+    return let(F.regexp_extract_all(text, F.lit(rf"{whole_line}|{few_words}|\n|\A\z"), 0), chunks)
 
 
 def fingerprint(chunk: Column) -> Column:

@@ -9,7 +9,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_BEFORE_SPACE = re.compile(rb"[!-~](?= )")
+# In UTF-8, characters that are certainly no white space: visible ASCII, those whose first byte no
+# white space has, and Chinese and Japanese punctuation.
+_VISIBLE = rb"[!-~]|[\xc3-\xe0\xe4-\xf4][\x80-\xbf]+|\xe3\x80[\x81-\xbf]"
+_BEFORE_SPACE = re.compile(rb"(?:%b)(?=[ \n])" % _VISIBLE)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -76,8 +79,8 @@ def spans_within(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def passages(texts: pa.Array, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts in portions of about `limit` bytes: their bytes, offsets and numbers.
 
-    A longer text comes as several passages with the same number. It is cut before a space that
-    follows a visible ASCII character, where every word ends.
+    A longer text comes as several passages with the same number. It is cut before a space or line
+    feed that follows a visible character, where every word ends.
     """
     data, offsets = flat_bytes(texts)
     cuts = []

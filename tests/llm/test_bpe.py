@@ -50,6 +50,7 @@ def test_texts_that_span_several_portions(monkeypatch):
     monkeypatch.setattr(bpe, "PORTION_BYTES", 50)
     monkeypatch.setattr(bpe, "LOT_SIZE", 8)
     texts = ["", prose(1, 300), "", "it's  a<|endoftext|> é \n " * 30, "x" * 300, "end"]
+    texts += ["中文。\n\nслово \u3000 \xa0\n😀 's" * 40]
     assert codec().encode(pa.array(texts)).to_pylist() == list(map(packed, texts))
 
 

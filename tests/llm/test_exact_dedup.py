@@ -22,9 +22,11 @@ def test_the_query_matches_its_statement_and_runs_no_python(spark, medium_tables
 def test_chunks_add_up_to_the_text_and_survive_an_insertion(spark):
     long = prose(1, 6000)
     texts = [long, "A new first line.\n" + long, "same\n" * 3000, *ODD_TEXTS[1:]]
+    texts += [text.replace("\n", " ") for text in texts[:2]]
     chunks = chunks_of(spark, texts, 256)
     assert ["".join(chunks[i]) for i in range(len(texts))] == texts
     assert len(chunks[0]) > 50 and len(set(chunks[0]) - set(chunks[1])) <= 1
+    assert len(set(chunks[len(texts) - 2]) - set(chunks[len(texts) - 1])) <= 4
     assert max(map(len, chunks[2])) <= 5 * exact_dedup.MAX_CHUNK_LINES
 
 
