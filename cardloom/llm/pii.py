@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm import boosting
 from cardloom.llm.expressions import let, running, unused_name, valid_text
-from cardloom.llm.pii_candidates import KINDS, candidates
+from cardloom.llm.pii_candidates import KINDS, with_candidates
 
 CERTAIN_KINDS = KINDS[:4]
 CALIBRATION_SHARE = 0.25
@@ -51,9 +51,8 @@ def fit_span_model(
         kind, start, end = (span[name] == F.col(name) for name in ("kind", "start", "end"))
         return kind & start & end
 
-    proposed = labelled.select("spans", valid_text().alias("text")).select(
-        "spans", "text", F.inline(candidates(F.col("text")))
-    )
+    searched = with_candidates(labelled.select("text", "spans"), "candidates")
+    proposed = searched.select("text", "spans", F.inline_outer("candidates"))
     judged = proposed.where(~F.col("is_certain")).select(
         F.xxhash64("text", "start", "features").alias("draw"),
         "kind",
@@ -93,7 +92,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, name: str = "span
     exclusive. Certain spans always stay, and any other goes if it lies within a selected one. Null
     and empty texts have none, and repeated rows are each searched.
     """
-    text, proposed = unused_name(), unused_name()
+    proposed = unused_name()
     score = f"if(it.is_certain, 1D, {model.probability_sql('it.features')})"
     scored = F.expr(
         f"transform({proposed}, it -> named_struct('kind', it.kind, 'start', it.start,"
@@ -105,12 +104,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, name: str = "span
     spans = _sorted_by(
         _outermost(selected), lambda span: [F.array_position(kinds, span["kind"]), span["start"]]
     )
-    return (
-        documents.withColumn(text, valid_text())
-        .withColumn(proposed, candidates(F.col(text)))
-        .withColumn(name, spans)
-        .drop(text, proposed)
-    )
+    return with_candidates(documents, proposed).withColumn(name, spans).drop(proposed)
 
 
 def redact(documents: DataFrame, model: SpanModel, length_column: str | None = None) -> DataFrame:

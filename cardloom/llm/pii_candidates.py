@@ -5,14 +5,16 @@ time and no stack even on megabytes of letters or digits.
 """
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.expressions import let, running
+from cardloom.llm.expressions import let, running, unused_name, valid_text
 
 CONTEXT_CHARACTERS = 32
+_TEXT = unused_name()
 
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
@@ -120,12 +122,18 @@ GENERATORS = (
 )
 
 
-def candidates(text: Column) -> Column:
-    """What all generators propose: `kind`, `start`, `end`, `is_certain` and `features`.
+def with_candidates(documents: DataFrame, name: str) -> DataFrame:
+    """Add all that is proposed in `text`: `kind`, `start`, `end`, `is_certain` and `features`.
 
     Places count code points from 0, and ends are exclusive. Spans of different generators overlap.
     """
-    proposals = []
+    return documents.withColumn(_TEXT, valid_text()).withColumn(name, _candidates()).drop(_TEXT)
+
+
+@cache
+def _candidates() -> Column:
+    """The expression is large and takes seconds to build, so it is built once."""
+    text, proposals = F.col(_TEXT), []
     for sign in dict.fromkeys(generator.sign for generator in GENERATORS):
         found = [_matches(text, generator) for generator in GENERATORS if generator.sign == sign]
         proposals.append(F.when(text.rlike(sign), F.concat(*found)).otherwise(F.array()))
