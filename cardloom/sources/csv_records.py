@@ -75,9 +75,8 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     last_line = (F.max_by(name, "number").alias(name) for name in ("number", *outcomes))
     splits = followed.groupBy("file", "split").agg(*last_line)
     entered_open = F.lag("if_closed", 1, False).over(in_file).alias("entered_open")
-    # One row per split, of which the job's plan holds a list anyway.
-    entries = F.broadcast(_followed(splits, in_file).select("file", "split", entered_open))
-    settled = followed.join(entries, ["file", "split"]).withColumns(
+    entries = _followed(splits, in_file).select("file", "split", entered_open)
+    settled = followed.join(materialize(entries, "splits"), ["file", "split"]).withColumns(
         {
             "starts_open": F.expr("if(entered_open, before_if_open, before_if_closed)"),
             "ends_open": F.expr("if(entered_open, if_open, if_closed)"),
