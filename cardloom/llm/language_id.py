@@ -1,7 +1,8 @@
 """The language of a text, from a recurrent network that labels each of its bytes.
 
 A text is read whole, in consecutive windows that run through the network side by side. Its
-probability for a language is the mean over all its bytes, and so also that language's share.
+probability for a language is the mean over the bytes of its words, and so also that language's
+share. Digits, spaces and punctuation are labelled too, but have no say.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ EXCERPT_CHARACTERS = 256
 MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
+_IS_IN_WORD = np.array([b >= 0x80 or chr(b).isalpha() for b in range(PADDING)] + [0], np.float32)
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,11 @@ class LanguageModel:
         return [self.languages[label] for label in labels]
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """For each text and language, the mean probability over the text's bytes."""
+        """For each text and language, the mean probability over the bytes of the text's words."""
         totals = np.zeros((len(texts), len(self.languages)))
         for symbols, numbers in _windows(texts):
-            np.add.at(totals, numbers, self.tagger.probabilities(symbols).sum(axis=1).T)
+            votes = self.tagger.probabilities(symbols) * _IS_IN_WORD.take(symbols)
+            np.add.at(totals, numbers, votes.sum(axis=1, dtype=float).T)
         return totals / totals.sum(axis=1, keepdims=True).clip(min=1)
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
