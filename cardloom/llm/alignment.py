@@ -24,8 +24,14 @@ def matches_needed(total_length: np.ndarray | int, threshold: Fraction) -> np.nd
 def aligns(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
     """Whether the sequences have an alignment with `needed` matches.
 
-    Such an alignment skips few elements, and so stays in a band. Narrower bands are tried first.
+    Equal starts and ends are matched outright. In between, such an alignment skips few elements,
+    and so stays in a band. Narrower bands are tried first.
     """
+    for _ in ("start", "end"):
+        equal = _equal_start(one, other)
+        one, other, needed = one[equal:][::-1], other[equal:][::-1], needed - equal
+    if needed <= 0:
+        return True
     shorter, slack = min(len(one), len(other)), _FIRST_SLACK
     while True:
         # The band holds every alignment that has at least this many matches.
@@ -39,6 +45,10 @@ def aligns(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
         slack *= 8
 
 
+def _equal_start(one: np.ndarray, other: np.ndarray) -> int:
+    return int(np.append(one[: len(other)] == other[: len(one)], False).argmin())
+
+
 def banded_matches(one: np.ndarray, other: np.ndarray, behind: int, ahead: int) -> int:
     """The matches of an alignment that is as good as any within `behind` and `ahead` diagonals.
 

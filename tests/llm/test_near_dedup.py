@@ -65,6 +65,8 @@ def test_banded_alignment_agrees_with_the_whole_table(alphabet):
         one = rng.integers(alphabet, size=rng.integers(1, 900))
         thinned = one[rng.random(len(one)) > rng.random() / 3]
         other = np.roll(np.append(thinned, 0), rng.integers(99))
+        ends = rng.integers(alphabet, size=(2, rng.integers(3)))
+        one, other = (np.concatenate([ends[0], middle, ends[1]]) for middle in (one, other))
         best = best_matches(one, other)
         for pair in ((one, other), (other, one)):
             assert alignment.aligns(*pair, best) and not alignment.aligns(*pair, best + 1)
