@@ -51,7 +51,8 @@ def txns_in_range(
 ) -> DataFrame:
     """The transactions from `start` to `end`, both included, in time order."""
     wanted = in_period(transactions, start, end, end_included=True)
-    return wanted.select("id", "amount", "date").orderBy("date", "id")
+    # A sort reads its input twice. Behind a shuffle, that is these few rows and not the table.
+    return wanted.select("id", "amount", "date").repartition("id").orderBy("date", "id")
 
 
 def large_txns_with_card(

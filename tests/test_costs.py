@@ -61,6 +61,7 @@ def test_one_day_is_a_small_read_after_a_load_a_merge_and_an_ingest(spark, tmp_p
 @pytest.mark.parametrize(
     ("report", "share"),
     [
+        (spending.txns_in_range, 0.1),
         (spending.user_period_summary, 0.2),
         (trends.monthly_yoy_year, 0.5),
         (screens.rapid_txn_alerts, 0.6),
