@@ -90,7 +90,9 @@ def in_months(transactions: DataFrame, months: Sequence[date]) -> DataFrame:
         for day in range(monthrange(month.year, month.month)[1])
     )
     is_near = is_in_literals(DAY_COLUMN, days)
-    return _on_days(transactions, is_near).where(month_of("date").isin(list(months)))
+    # As text, since a date object of a placeholder year like 1 does not reach the JVM.
+    wanted = month_of("date").cast("string").isin(list(map(str, months)))
+    return _on_days(transactions, is_near).where(wanted)
 
 
 def _on_days(transactions: DataFrame, is_near: Column) -> DataFrame:

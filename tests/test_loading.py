@@ -207,7 +207,7 @@ def test_an_import_resumes_inside_one_file_without_reading_it_again(spark, tmp_p
 
 def test_only_touched_months_are_summarised_again_even_after_a_stop(spark, tmp_path):
     stored = [{"card_id": 1, "date": f"2019-0{month}-05", "amount": 1} for month in (1, 2)]
-    times = {1: "2019-02-06 00:00:00", 3: "2019-01-31 23:59:59", 4: None}
+    times = {1: "2019-02-06 00:00:00", 3: "2019-01-31 23:59:59", 4: None, 5: "0001-01-01 00:00:00"}
     lines = [{"id": n, "card_id": 1, "date": time, "amount": "$2"} for n, time in times.items()]
     tables = {"users": [{}], "cards": [{"client_id": 1}], "card_transactions": stored}
     database = Database(spark, write_tables(tmp_path, raw_transactions=lines, **tables))
@@ -217,5 +217,9 @@ def test_only_touched_months_are_summarised_again_even_after_a_stop(spark, tmp_p
     merging.append_new_transactions(database.read(model.TRANSACTION_FEED), kept.transactions)
 
     result = summaries.refresh_monthly_summaries(spark, database.path, output=database.path)
-    assert sorted(rows_of(result)) == [(1, "2019-01", 2, 3, True), (1, "2019-02", 1, 1, False)]
-    assert [note["months"] for note in kept.table.notes()] == [[], ["2019-01-01"], []]
+    assert sorted(rows_of(result)) == [
+        (1, "0001-01", 1, 2, True),
+        (1, "2019-01", 2, 3, True),
+        (1, "2019-02", 1, 1, False),
+    ]
+    assert [note["months"] for note in kept.table.notes()] == [[], ["0001-01-01", "2019-01-01"], []]
