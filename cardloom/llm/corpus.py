@@ -30,7 +30,9 @@ def is_held_out() -> Column:
 
 def row_key() -> Column:
     """The `doc_id` with a hash of the text, which tells rows apart where ids are null or clash."""
-    return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    # This is the type that Parquet gives back. A join that had to cast would shuffle once more.
+    key_type = "struct<doc_id: long, text_hash: long>"
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(key_type)
 
 
 def keep_rows(documents: DataFrame, row_keys: DataFrame) -> DataFrame:

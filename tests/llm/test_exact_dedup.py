@@ -3,8 +3,10 @@ import hashlib
 from pyspark.sql import functions as F
 
 from cardloom.llm import exact_dedup, queries, queries_sql
+from cardloom.llm.corpus import keep_rows, row_key
+from cardloom.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, by_id, documents, prose, with_clashes
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, records_moved, rows_of
 
 
 def chunks_of(spark, texts, size):
@@ -54,5 +56,13 @@ def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):
     assert sorted(rows_of(kept, "text", "doc_id")) == [("a", 1), ("b", 1), ("c", 2), ("d", None)]
 
 
+def test_the_kept_texts_cross_one_shuffle(spark, as_if_huge):
+    rows = documents(spark, map(str, range(100)))
+    keys = materialize(rows.select(row_key().alias("key")).limit(10), "keys")
+    with records_moved(spark) as moved:
+        assert len(keep_rows(rows, keys).collect()) == 10
+    assert moved["shuffled"] == 100 + 10
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_dedup.drop_exact_copies(documents(spark, [])).isEmpty()
