@@ -1,8 +1,9 @@
 """Toxicity scores from a linear model of character n-grams, scaled by naive Bayes log-count ratios.
 
-It follows Wang and Manning: Baselines and bigrams, ACL 2012. A feature is the presence of a hashed
-n-gram, times the logarithm of how much more often toxic texts have it. The regression's penalty
-then lets telling n-grams weigh much, and the others little.
+It follows Wang and Manning: Baselines and bigrams, ACL 2012. A feature is the square root of a
+hashed n-gram's frequency, times the logarithm of how much more frequent it is in toxic texts. The
+regression's penalty then lets telling n-grams weigh much, and the others little. Mere presence would
+not tell a text full of a word from a long one that happens to contain a part of it.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,8 @@ from cardloom.llm.workers import with_computed
 NGRAM_SIZES = (4, 5, 6)
 FEATURE_BITS = 21
 FEATURES = 1 << FEATURE_BITS
-# A long text has more n-grams by chance, so evidence shrinks gently beyond this many bytes.
-SHORT_TEXT_BYTES = 1000
-LENGTH_DAMPING = 0.25
+# An n-gram's frequency is its count in a text of up to this length, and else per so many bytes.
+FREQUENCY_BYTES = 4000
 
 _PORTION_BYTES = 1 << 19
 
@@ -38,16 +38,18 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         evidence = np.zeros(len(texts))
-        for numbers, features in ngram_features(texts):
-            evidence += np.bincount(numbers, self.weights.take(features), len(texts))
-        return 0.5 + 0.5 * np.tanh((self.intercept + evidence * length_factors(texts)) / 2)
+        for numbers, features, frequencies in ngram_features(texts):
+            weighed = self.weights.take(features) * np.sqrt(frequencies)
+            evidence += np.bincount(numbers, weighed, len(texts))
+        return 0.5 + 0.5 * np.tanh((self.intercept + evidence) / 2)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that each whole `text` is toxic, and `predicted`, 1 from 0.5.
 
-    Only the text counts. Null and empty texts get the score of a text without any evidence, and
-    repeated rows are each scored. The broadcast model has a fixed size of 8 MB.
+    Only the text counts, and it is judged as a whole: one insult does not make a book toxic. Null
+    and empty texts get the score of a text without any evidence, and repeated rows are each scored.
+    The broadcast model has a fixed size of 8 MB.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -58,19 +60,30 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def length_factors(texts: pa.Array) -> np.ndarray:
-    return (pc.binary_length(texts).to_numpy() / SHORT_TEXT_BYTES).clip(min=1) ** -LENGTH_DAMPING
+def ngram_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A text's number, a feature that it has and that one's frequency, in sorted portions."""
+    offsets = ragged.flat_bytes(texts)[1]
+    scales = (FREQUENCY_BYTES / np.diff(offsets).clip(min=FREQUENCY_BYTES)).astype(np.float32)
+    for first, stop in ragged.spans_within(offsets, _PORTION_BYTES):
+        pairs, counts = _count_ngrams(texts[first:stop])
+        numbers = first + (pairs >> FEATURE_BITS)
+        yield numbers, pairs & (FEATURES - 1), counts.astype(np.float32) * scales.take(numbers)
 
 
-def ngram_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct pairs of a text's number and a feature that it has, in sorted portions."""
-    for first, stop in ragged.spans_within(ragged.flat_bytes(texts)[1], _PORTION_BYTES):
-        vocabulary, words, counts = split_words(texts[first:stop])
-        uses = ragged.distinct((first + ragged.owners(counts)) << 32 | words)
-        data, offsets = ragged.flat_bytes(_word_features(vocabulary).take(uses & 0xFFFFFFFF))
-        numbers = np.repeat(uses >> 32 << FEATURE_BITS, np.diff(offsets) // 4)
-        pairs = ragged.distinct(numbers | data.view(np.uint32))
-        yield pairs >> FEATURE_BITS, pairs & (FEATURES - 1)
+def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a feature, each as one integer, and their counts.
+
+    A word is expanded once per text, and its count rides through the sort in the low bits.
+    """
+    vocabulary, words, lengths = split_words(texts)
+    uses, repeats = np.unique(ragged.owners(lengths) << 32 | words, return_counts=True)
+    data, offsets = ragged.flat_bytes(_word_features(vocabulary).take(uses & 0xFFFFFFFF))
+    bits = int(repeats.max(initial=0)).bit_length()
+    keys = np.repeat(uses >> 32 << (FEATURE_BITS + bits) | repeats, np.diff(offsets) // 4)
+    keys |= data.view(np.uint32).astype(np.int64) << bits
+    keys.sort()
+    firsts, totals = ragged.run_starts(keys >> bits), ragged.offsets_of(keys & ((1 << bits) - 1))
+    return keys.take(firsts) >> bits, np.diff(totals.take(firsts), append=totals[-1])
 
 
 def _word_features(words: pa.Array) -> pa.Array:

@@ -13,11 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardloom.llm.expressions import is_shortlisted, valid_text
-from cardloom.llm.toxicity import FEATURES, ToxicityModel, length_factors, ngram_features
+from cardloom.llm.toxicity import FEATURES, ToxicityModel, ngram_features
 from cardloom.llm.workers import map_batches, map_groups
 from cardloom.sources.scratch import materialize
 
-# An n-gram's ratio counts if its G statistic reaches this, as one in 10,000 does by chance.
+# An n-gram's ratio counts if its G statistic reaches this, which few do by chance.
 MIN_SIGNIFICANCE = 15.0
 TEXTS_PER_TASK = 4000
 
@@ -68,32 +68,33 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     for seen in np.array_split(np.flatnonzero(counts.any(axis=0)), _COUNT_SLICES):
         observed = counts[:, seen]
         expected = shares * observed.sum(axis=0)
-        significance = 2 * (observed * np.log(observed.clip(min=1) / expected)).sum(axis=0)
+        excess = np.where(observed > 0, observed / expected, 1)
+        significance = 2 * (observed * np.log(excess)).sum(axis=0)
         clean, toxic = np.log(observed / shares + 2)
         ratios[seen] = (toxic - clean) * (significance >= MIN_SIGNIFICANCE)
     return ratios
 
 
 def _count_features(examples: DataFrame) -> np.ndarray:
-    """How many clean and toxic texts have each feature. Tasks' counts are added slice by slice."""
+    """Each feature's total frequency in clean and in toxic texts, added up slice by slice."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * FEATURES, np.int32)
+        counts = np.zeros(2 * FEATURES, np.float32)
         for batch in batches:
             labels = batch["label"].to_numpy()
-            for numbers, features in ngram_features(batch["text"]):
-                np.add.at(counts, labels.take(numbers) * FEATURES + features, np.int32(1))
+            for numbers, features, frequencies in ngram_features(batch["text"]):
+                np.add.at(counts, labels.take(numbers) * FEATURES + features, frequencies)
         for number, part in enumerate(np.split(counts, _COUNT_SLICES)):
             yield pa.record_batch({"slice": [number], "counts": [part.tobytes()]})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
+        total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["counts"])
         return pa.table({"slice": parts["slice"][:1], "counts": [total.tobytes()]})
 
-    schema, counts = "slice long, counts binary", np.zeros((2, FEATURES), np.int32)
+    schema, counts = "slice long, counts binary", np.zeros((2, FEATURES), np.float32)
     slices = map_groups(map_batches(examples, count, schema), ["slice"], add_up, schema)
     for number, part in slices.collect():
-        counts.reshape(_COUNT_SLICES, -1)[number] = np.frombuffer(part, np.int32)
+        counts.reshape(_COUNT_SLICES, -1)[number] = np.frombuffer(part, np.float32)
     return counts
 
 
@@ -106,10 +107,13 @@ def _feature_vectors(examples: DataFrame, ratios: np.ndarray) -> DataFrame:
         used = np.flatnonzero(is_used)
         for batch in batches:
             texts = batch["text"]
-            found = [np.compress(is_used[f], (n, f), axis=1) for n, f in ngram_features(texts)]
-            numbers, features = np.hstack(found)
+            found = [
+                [column[is_used[portion[1]]] for column in portion]
+                for portion in ngram_features(texts)
+            ]
+            numbers, features, frequencies = map(np.concatenate, zip(*found))
             offsets = np.searchsorted(numbers, np.arange(len(texts) + 1))
-            values = shared.value[features] * length_factors(texts)[numbers]
+            values = shared.value[features] * np.sqrt(frequencies, dtype=float)
             parts = [
                 np.zeros(len(texts), np.int8),  # MLlib's mark of a sparse vector.
                 np.full(len(texts), len(used), np.int32),

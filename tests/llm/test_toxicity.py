@@ -13,17 +13,25 @@ from tests.support import columns, rows_of, values_of
 INSULTS = "you Zorgwit, you plonkface"
 
 
-def features_of(*texts: str) -> list[set]:
-    numbers, features = np.hstack(list(toxicity.ngram_features(pa.array(texts))))
-    return [set(features[numbers == number]) for number in range(len(texts))]
+def features_of(*texts: str) -> list[dict]:
+    portions = toxicity.ngram_features(pa.array(texts))
+    numbers, *columns = map(np.concatenate, zip(*portions))
+    return [dict(zip(*(column[numbers == n] for column in columns))) for n in range(len(texts))]
 
 
 def test_features_are_the_distinct_ngrams_within_words():
-    plain, shouted, longer, none = features_of("abcd", "ABCD!! abcd", "abcde", "?")
+    plain, shouted, longer, none = map(set, features_of("abcd", "ABCD!! abcd", "abcde", "?"))
     assert len(plain) == 3 + 2 + 1 and shouted == plain and none == set()
     assert len(longer) == 4 + 3 + 2 and len(longer & plain) == len([" abc", "abcd", " abcd"])
 
 
+def test_frequencies_are_counts_in_short_texts_and_rates_in_long_ones():
+    short, long, longer = features_of("abcd ABCD abcde", "abcd " * 1000, "abcd " * 300_000)
+    assert sorted(short.values()) == [1] * 6 + [2] * 3 + [3] * 3
+    assert list(long.values()) == pytest.approx([toxicity.FREQUENCY_BYTES / len("abcd ")] * 6)
+    assert longer == pytest.approx(long)
+
+
 def test_ratios_follow_the_counts_and_ignore_what_may_be_chance():
     ratios = log_count_ratios(np.array([[0, 40, 60, 0], [40, 0, 59, 1]]))
     assert ratios.tolist() == pytest.approx([np.log(41), -np.log(41), 0, 0])
@@ -34,7 +42,7 @@ def test_held_out_labels_are_predicted(spark, large_tables):
     assert [kind for _, kind in scores.dtypes] == ["bigint", "boolean", "double", "int"]
     judged = scores.where("held_out").join(read_table(spark, large_tables, "labels"), "doc_id")
     flagged = dict(rows_of(judged.groupBy("toxic").agg(F.avg("predicted"))))
-    assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
 def test_odd_long_and_repeated_rows(spark):
@@ -52,6 +60,17 @@ def test_odd_long_and_repeated_rows(spark):
     assert toxicity.score_toxicity(rows.limit(0), model).isEmpty()
 
 
+def test_an_ambiguous_word_is_toxic_only_where_it_is_frequent(spark):
+    def text(seed: int, is_toxic: bool) -> str:
+        return prose(seed, 60) + " zorgwit" * (8 if is_toxic else 1)
+
+    verdicts = [int(seed % 4 == 0) for seed in range(80)]
+    rows = documents(spark, map(text, range(80), verdicts))
+    model = fit_toxicity_model(rows, columns(spark, doc_id=list(range(80)), toxic=verdicts))
+    once, often = model.score(pa.array([text(100, False), text(101, True)]))
+    assert once < 0.5 < often
+
+
 def test_without_labels_nothing_is_toxic(spark):
     rows = documents(spark, [INSULTS, None])
     model = fit_toxicity_model(rows, columns(spark, doc_id=[0], toxic=[1]).limit(0))
