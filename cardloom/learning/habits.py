@@ -10,8 +10,7 @@ a negative log-likelihood.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import HotKeys, card_columns, lookup_join
-from cardloom.operators.totals import totals_by
+from cardloom.operators.joins import HotKeys, card_columns, lookup_join, with_card
 from cardloom.sources.scratch import materialize
 
 # The habits of all clients weigh as much as this many of a client's own transactions.
@@ -33,7 +32,9 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, zip_codes: DataFra
     all clients alone.
     """
     described = _with_traits(transactions, zip_codes)
-    counts = materialize(_trait_counts(described, cards), "trait_counts")
+    hot_cards = HotKeys(transactions, ["card_id"])
+    owned = with_card(described, cards, "client_id", hot_cards=hot_cards)
+    counts = materialize(_trait_counts(owned), "trait_counts")
     common_counts = counts.groupBy("trait", "value").agg(F.sum("n").alias("n"))
     common_counts = materialize(common_counts, "common_counts")
     card_habits = lookup_join(
@@ -44,14 +45,7 @@ def anomaly_scores(transactions: DataFrame, cards: DataFrame, zip_codes: DataFra
         bounded_by=counts,
     )
     card_habits = materialize(card_habits.withColumnRenamed("habits", "own"), "card_habits")
-    judged = lookup_join(
-        described,
-        card_habits,
-        ["card_id"],
-        "id",
-        "left",
-        hot_keys=HotKeys(transactions, ["card_id"]),
-    )
+    judged = lookup_join(described, card_habits, ["card_id"], "id", "left", hot_keys=hot_cards)
     # There is no limit to the number of category codes, so their counts are joined one by one.
     for name, source, keys in (("own", counts, ["client_id"]), ("common", common_counts, [])):
         of_codes = source.where(F.col("trait") == TRAITS.index("category"))
@@ -96,13 +90,14 @@ def _with_traits(transactions: DataFrame, zip_codes: DataFrame) -> DataFrame:
     return located.withColumns({f"{trait}_value": values[trait].cast("bigint") for trait in TRAITS})
 
 
-def _trait_counts(described: DataFrame, cards: DataFrame) -> DataFrame:
-    """How often (`n`) each client shows each `value` of each `trait`, given by its index."""
+def _trait_counts(owned: DataFrame) -> DataFrame:
+    """How often (`n`) each client shows each `value` of each `trait`, given by its index.
+
+    Rows are stacked by trait only after their join to the cards, where a task can add them up.
+    """
     values = F.array(*(f"{trait}_value" for trait in TRAITS))
-    stacked = described.select("*", F.posexplode(values).alias("trait", "value"))
-    keys = ("client_id", "trait", "value")
-    counts = totals_by(stacked, cards, *keys).dropna(subset=list(keys))
-    return counts.select(*keys, F.col("transactions").alias("n"))
+    stacked = owned.select("client_id", F.posexplode(values).alias("trait", "value")).dropna()
+    return stacked.groupBy(stacked.columns).agg(F.count("*").alias("n"))
 
 
 def _habits(counts: DataFrame, *keys: str) -> DataFrame:
