@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cardloom.functions import ColumnOrName, as_column
 
+WEEK_NUMBERS = range(54)
+
 
 def time_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")

@@ -6,12 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.functions.dates import time_literal
 from cardloom.jobs import report
 from cardloom.operators.frames import literal_rows
 from cardloom.operators.joins import HotKeys
-from cardloom.operators.sampling import every_nth, systematic_sample
-from cardloom.operators.spending import SIZE_LIMITS
-from cardloom.operators.totals import as_totals, card_totals_by_size, roll_up
+from cardloom.operators.sampling import is_sampled, systematic_sample
+from cardloom.operators.screens import high_transactions
+from cardloom.operators.spending import (
+    LIST_END,
+    LIST_START,
+    SIZE_LIMITS,
+    SUMMARY_END,
+    SUMMARY_START,
+)
+from cardloom.operators.totals import card_and_zip_totals
 from cardloom.plans import lifecycle, profiles, screens, spending, trends
 from cardloom.plans.estimates import SAMPLE_TABLE
 from cardloom.plans.warehouse import Source, Warehouse
@@ -83,32 +91,48 @@ def publish_analysis_reports(
 ) -> DataFrame:
     """Store the transaction sample and all `ANALYSIS_REPORTS`, and return each report's size.
 
-    The transactions are added up once per card and once per zip. Fourteen reports start from these
-    totals, which also name the hot keys. `user_period_summary` and `rapid_txn_alerts` are also left
-    behind as views.
+    `user_period_summary` and `rapid_txn_alerts` are also left behind as views.
     """
     data = Warehouse.of(spark, source)
-    shared = (
-        card_totals_by_size(data.transactions, SIZE_LIMITS),
-        roll_up(as_totals(data.transactions, "zip"), "zip"),
-        data.period_summary,
-        every_nth(data.transactions),
-    )
-    cards, zips, data.period_summary, candidates = run_each(
-        spark, lambda rows: materialize(rows, "shared"), shared
-    )
+    reports = by_name(data, *ANALYSIS_REPORTS)
+    for shared in run_each(spark, lambda share: share(data), (_from_totals, _from_excerpt)):
+        reports |= shared
+    sizes = export_reports(reports, Database.at(spark, output))
+    del sizes[SAMPLE_TABLE]
+    listing = literal_rows(spark, ["report", "row_count"], sizes.items())
+    return listing.withColumn("row_count", F.col("row_count").cast("bigint"))
+
+
+def _from_totals(data: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    """Add the transactions up once, give `data` the totals, and bind the reports that need more.
+
+    The totals also name the hot keys. The two screens on high amounts share one join to the cards.
+    """
+    cards, zips = card_and_zip_totals(data.transactions, SIZE_LIMITS)
     by_card = data.with_transactions(cards).precompute("client_totals", "brand_totals")
     data.client_totals, data.brand_totals = by_card.client_totals, by_card.brand_totals
     data.hot_cards = HotKeys(cards, ["card_id"], weight="transactions")
-    data.hot_zips = HotKeys(zips, ["zip"], weight="transactions")
 
-    reports = (
-        {SAMPLE_TABLE: partial(systematic_sample, candidates)}
-        | by_name(data, *ANALYSIS_REPORTS)
-        | by_name(by_card, *_REPORTS_ON_SIZES)
+    high = high_transactions(data.transactions, data.cards, data.client_totals, data.hot_cards)
+    screened = data.with_transactions(materialize(high, "high"))
+    screened.client_totals, screened.hot_cards = data.client_totals, data.hot_cards
+    screened.hot_zips = HotKeys(zips, ["zip"], weight="transactions")
+    return (
+        by_name(by_card, *_REPORTS_ON_SIZES)
         | by_name(data.with_transactions(zips), spending.top_zips)
+        | by_name(screened, screens.amount_spike_alerts, screens.unusual_spenders)
     )
-    sizes = export_reports(reports, Database.at(spark, output))
-    del sizes[SAMPLE_TABLE]
-    listing = literal_rows(spark, ["report", "row_count"], sizes.items())
-    return listing.withColumn("row_count", F.col("row_count").cast("bigint"))
+
+
+def _from_excerpt(data: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    """The sample and the reports on short periods, whose few rows one scan picks out."""
+    time = F.col("date")
+    is_needed = (
+        is_sampled()
+        | time.between(time_literal(LIST_START), time_literal(LIST_END))
+        | time.between(time_literal(SUMMARY_START), time_literal(SUMMARY_END))
+    )
+    rows = materialize(data.transactions.where(is_needed), "excerpt")
+    excerpt = data.with_transactions(rows).precompute("period_summary")
+    reports = spending.txns_in_range, spending.user_period_summary, spending.frequent_low_spenders
+    return {SAMPLE_TABLE: partial(systematic_sample, rows)} | by_name(excerpt, *reports)

@@ -15,13 +15,13 @@ SAMPLE_SIZE = 100_000
 _QUANTILE_ACCURACY = 10_000
 
 
-def _is_sampled(step: int) -> Column:
+def is_sampled(step: int = SAMPLE_STEP) -> Column:
     return F.col("id") % step == 0
 
 
 def every_nth(transactions: DataFrame, step: int = SAMPLE_STEP) -> DataFrame:
     """The transactions whose id is a multiple of `step`."""
-    return transactions.where(_is_sampled(step))
+    return transactions.where(is_sampled(step))
 
 
 def systematic_sample(
@@ -46,13 +46,13 @@ def systematic_sample(
 def sample_spend_accuracy(transactions: DataFrame, step: int = SAMPLE_STEP) -> DataFrame:
     """Each month's true spending beside the estimate from every `step`-th id, in one scan."""
     amount = F.coalesce("amount", F.lit(0))
-    sampled_spend = sum_money(F.when(_is_sampled(step), amount).otherwise(0))
+    sampled_spend = sum_money(F.when(is_sampled(step), amount).otherwise(0))
     months = (
         transactions.where(F.col("date").isNotNull())
         .groupBy(month_of("date").alias("month"))
         .agg(
             F.count("*").alias("total_transactions"),
-            F.count_if(_is_sampled(step)).alias("sample_transactions"),
+            F.count_if(is_sampled(step)).alias("sample_transactions"),
             sum_money(amount).alias("total_spend"),
             (sampled_spend * step).cast(TOTAL).alias("estimated_spend"),
         )

@@ -1,32 +1,43 @@
 """Rule-based screens for fraud and unusual behaviour."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardloom.functions.dates import sunday_week
+from cardloom.functions.dates import WEEK_NUMBERS, sunday_week
 from cardloom.functions.money import AMOUNT, quotient, sum_money, to_cents
 from cardloom.operators.frames import union_all
 from cardloom.operators.joins import HotKeys, card_columns, lookup_join, with_user
 from cardloom.operators.sequences import with_predecessor
-from cardloom.operators.totals import as_totals, mean_amount, roll_up, rolled_up_measures, totals_by
+from cardloom.operators.totals import (
+    as_totals,
+    mean_amount,
+    partial_totals,
+    roll_up,
+    rolled_up_measures,
+    totals_by,
+)
 from cardloom.sources.layouts import in_period
 from cardloom.sources.scratch import materialize
 
 SPIKE_FACTOR = 5
+UNUSUAL_FACTOR = 2
 RAPID_MINUTES = 2
 OUTLIER_Z = 3
 OUTLIER_ABOVE = 2
 
 
-def card_thresholds(cards: DataFrame, client_totals: DataFrame, factor: float) -> DataFrame:
-    """Per card: its client, their `client_mean` and `factor` times that as `threshold_cents`.
+def card_thresholds(cards: DataFrame, client_totals: DataFrame, *factors: float) -> DataFrame:
+    """Per card: its client, their `client_mean` and a factor times that as `threshold_cents`.
 
-    An amount in whole cents exceeds a number exactly if it exceeds that number's floor, so the
-    threshold loses nothing against the unrounded mean.
+    Of several `factors`, the one with the lowest threshold counts: the largest, if the mean is
+    negative. An amount in whole cents exceeds a number exactly if it exceeds that number's floor,
+    so the threshold loses nothing against the unrounded mean.
     """
-    scaled_cents = F.col("cents") * F.lit(Decimal(str(factor)))
+    multiples = (F.col("cents") * F.lit(Decimal(str(factor))) for factor in factors)
+    scaled_cents = reduce(F.least, multiples)
     thresholds = client_totals.select(
         "client_id",
         mean_amount().alias("client_mean"),
@@ -61,6 +72,14 @@ def above_client_mean(
     return above_threshold(transactions, thresholds, cards, hot_cards)
 
 
+def high_transactions(
+    transactions: DataFrame, cards: DataFrame, client_totals: DataFrame, hot_cards: HotKeys
+) -> DataFrame:
+    """All that `amount_spike_alerts` and `unusual_spenders` need at their standard factors."""
+    thresholds = card_thresholds(cards, client_totals, SPIKE_FACTOR, UNUSUAL_FACTOR)
+    return above_threshold(transactions, thresholds, cards, hot_cards).select(transactions.columns)
+
+
 def amount_spike_alerts(
     transactions: DataFrame,
     cards: DataFrame,
@@ -87,7 +106,7 @@ def unusual_spenders(
     cards: DataFrame,
     client_totals: DataFrame,
     users: DataFrame,
-    factor: float = 2,
+    factor: float = UNUSUAL_FACTOR,
     k: int = 10,
     hot_cards: HotKeys | None = None,
 ) -> DataFrame:
@@ -162,27 +181,30 @@ def weekly_count_outliers(
 ) -> DataFrame:
     """Weeks with more than `above` transactions and over `z` deviations from the client's mean.
 
-    Weeks start on Sunday, and equal week numbers of different years are pooled, so a client's
-    window holds at most 54 rows. Small counts often lie exactly on the limit, where floating
-    point would decide at random; the test is therefore made on whole numbers.
+    Weeks start on Sunday, and equal week numbers of different years are pooled, so one row holds a
+    client's 54 counts. Small counts often lie exactly on the limit, where floating point would
+    decide at random; the test is therefore made on whole numbers.
     """
-    dated = transactions.where(F.col("date").isNotNull())
-    outliers = _outlier_weeks(dated.withColumn("week_number", sunday_week("date")), cards, z, above)
+    dated = transactions.dropna(subset="date").withColumn("week_number", sunday_week("date"))
+    outliers = _outlier_weeks(partial_totals(dated, cards, "client_id", "week_number"), z, above)
     return outliers.orderBy(F.desc("weekly_transactions"), "client_id", "week_number")
 
 
-def _outlier_weeks(in_weeks: DataFrame, cards: DataFrame, z: float, above: int) -> DataFrame:
-    weeks = totals_by(in_weeks, cards.dropna(subset="client_id"), "client_id", "week_number")
-    client = Window.partitionBy("client_id")
-    count = F.col("transactions").cast("decimal(15,0)")
-    moments = weeks.select(
-        "client_id",
-        "week_number",
-        "transactions",
-        F.count("*").over(client).cast("decimal(2,0)").alias("n"),
-        F.sum("transactions").over(client).cast("decimal(15,0)").alias("sum"),
-        F.sum(count * count).over(client).alias("squares"),
+def _outlier_weeks(counted: DataFrame, z: float, above: int) -> DataFrame:
+    """From rows that each count some `transactions` of a `client_id` and `week_number`."""
+    sums = ", ".join(f"sum(if(week_number = {week}, transactions, NULL))" for week in WEEK_NUMBERS)
+    clients = counted.dropna(subset="client_id").groupBy("client_id")
+    active, zero = F.array_compact("weeks"), F.lit(0).cast("decimal(38,0)")
+    exact = active.cast("array<decimal(15,0)>")
+    moments = clients.agg(F.expr(f"array({sums})").alias("weeks")).withColumns(
+        {
+            "n": F.size(active).cast("decimal(2,0)"),
+            "sum": F.aggregate(exact, zero, lambda total, it: total + it).cast("decimal(15,0)"),
+            "squares": F.aggregate(exact, zero, lambda total, it: total + it * it),
+        }
     )
+    moments = moments.select("*", F.posexplode("weeks").alias("week_number", "transactions"))
+    count = F.col("transactions").cast("decimal(15,0)")
 
     # Both are n times their usual value, which keeps them whole.
     n, total = F.col("n"), F.col("sum")
@@ -223,17 +245,14 @@ def fraud_watchlist(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     hot_cards = HotKeys(profiles, ["card_id"], weight="transactions")
     means = totals_by(profiles, cards, "client_id")
     spikes = above_client_mean(transactions, cards, means, SPIKE_FACTOR, hot_cards)
-    unused = dict.fromkeys(("amounts", "cents", "last_date"), F.lit(None))
-    weeks = profiles.select("card_id", F.inline("weeks")).dropna().withColumns(unused)
+    owners = card_columns(cards, "client_id")
+    weeks = profiles.join(owners, "card_id").select("client_id", F.inline("weeks"))
     rapid_per_card = rapid_txn_alerts(transactions).groupBy("card_id").count()
     one = F.lit(1)
     findings = {
         "spike_count": (spikes, one),
-        "rapid_alerts": (
-            rapid_per_card.join(card_columns(cards, "client_id"), "card_id"),
-            F.col("count"),
-        ),
-        "outlier_weeks": (_outlier_weeks(weeks, cards, OUTLIER_Z, OUTLIER_ABOVE), one),
+        "rapid_alerts": (rapid_per_card.join(owners, "card_id"), F.col("count")),
+        "outlier_weeks": (_outlier_weeks(weeks, OUTLIER_Z, OUTLIER_ABOVE), one),
         "dark_web_cards": (cards.where(F.col("card_on_dark_web") == "Yes"), one),
     }
     stacked = union_all(

@@ -31,6 +31,9 @@ from cardloom.sources.layouts import in_period
 
 # The amounts at which the reports on large transactions and on size tiers draw their lines.
 SIZE_LIMITS = (100, 500)
+# The standard periods of the list of transactions and of the users' summary.
+LIST_START, LIST_END = "2018-07-12 00:00:00", "2018-07-12 23:59:59"
+SUMMARY_START, SUMMARY_END = "2019-01-01", "2019-02-01"
 
 
 def _spending_summary(totals: DataFrame, *keys: str) -> DataFrame:
@@ -47,7 +50,7 @@ def _category_names(categories: DataFrame, name: str) -> DataFrame:
 
 
 def txns_in_range(
-    transactions: DataFrame, start: str = "2018-07-12 00:00:00", end: str = "2018-07-12 23:59:59"
+    transactions: DataFrame, start: str = LIST_START, end: str = LIST_END
 ) -> DataFrame:
     """The transactions from `start` to `end`, both included, in time order."""
     wanted = in_period(transactions, start, end, end_included=True)
@@ -90,8 +93,8 @@ def user_period_summary(
     transactions: DataFrame,
     cards: DataFrame,
     users: DataFrame,
-    start: str = "2019-01-01",
-    end: str = "2019-02-01",
+    start: str = SUMMARY_START,
+    end: str = SUMMARY_END,
 ) -> DataFrame:
     """Count and spending of each user who was active from `start` up to, but not at, `end`."""
     profile = ("gender", "current_age", "credit_score")

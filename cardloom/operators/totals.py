@@ -17,6 +17,7 @@ from cardloom.functions import ColumnOrName
 from cardloom.functions.dates import month_of
 from cardloom.functions.money import AMOUNT, quotient, to_cents, to_dollars
 from cardloom.operators.joins import card_columns, fits_broadcast
+from cardloom.sources.scratch import materialize
 
 
 def rolled_up_measures() -> list[Column]:
@@ -55,16 +56,24 @@ def as_totals(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
-def card_totals_by_size(transactions: DataFrame, limits: Iterable[int]) -> DataFrame:
-    """Totals per `card_id` and side of each limit, with their least `amount`.
+def card_and_zip_totals(
+    transactions: DataFrame, limits: Iterable[int]
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan, stored totals per `card_id` and side of each limit, and totals per `zip`.
 
-    A report that compares amounts only with these limits gets the same from them as from single
-    transactions.
+    Each has its least `amount`. A report that compares amounts only with these limits gets the same
+    from the cards' totals as from single transactions.
     """
     sides = (F.signum(F.col("amount") - limit) for limit in limits)
-    sized = as_totals(transactions, "card_id", "amount", F.struct(*sides).alias("sides"))
-    grouped = sized.groupBy("card_id", "sides")
-    return grouped.agg(F.min("amount").alias("amount"), *rolled_up_measures()).drop("sides")
+    sized = as_totals(transactions, "card_id", "zip", "amount", F.struct(*sides).alias("sides"))
+    grouped = sized.groupingSets([["card_id", "sides"], ["zip"]], "card_id", "sides", "zip")
+    is_of_zip = (F.grouping("zip") == 0).alias("is_of_zip")
+    both = grouped.agg(is_of_zip, F.min("amount").alias("amount"), *rolled_up_measures())
+    both = materialize(both.drop("sides"), "totals")
+    return (
+        both.where(~F.col("is_of_zip")).drop("is_of_zip", "zip"),
+        both.where(F.col("is_of_zip")).drop("is_of_zip", "card_id"),
+    )
 
 
 def totals_by(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFrame:
@@ -74,13 +83,18 @@ def totals_by(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFram
     card. Only those sums are joined, so the busiest card weighs no more than any other. Totals per
     card can stand in for the transactions.
     """
+    return roll_up(partial_totals(transactions, cards, *keys), *keys)
+
+
+def partial_totals(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFrame:
+    """The rows that `totals_by` adds up, for a caller that groups them in its own way."""
     own_columns = transactions.columns
     own_keys = ["card_id", *(key for key in keys if key in own_columns and key != "card_id")]
     known_cards = card_columns(cards, *(key for key in keys if key not in own_columns))
     parts = as_totals(transactions, *own_keys)
     if not fits_broadcast(known_cards):
         parts = roll_up(parts, *own_keys)
-    return roll_up(parts.join(known_cards, "card_id"), *keys)
+    return parts.join(known_cards, "card_id")
 
 
 def client_totals(transactions: DataFrame, cards: DataFrame) -> DataFrame:

@@ -77,6 +77,20 @@ def test_reports_read_at_most_their_share_of_the_fact_table(spark, stored, repor
     assert 0 < moved["read"] / size <= share
 
 
+def test_publishing_shares_its_scans_of_a_plain_export(spark, large_tables, stored):
+    _, size = stored
+    with records_moved(spark) as moved:
+        assert publish_analysis_reports(spark, large_tables).collect()
+    assert 0 < moved["read"] / size <= 11.5
+
+
+def test_weekly_counts_cross_one_large_shuffle(spark, large_tables, stored):
+    _, size = stored
+    with records_moved(spark) as moved:
+        assert screens.weekly_count_outliers(spark, large_tables).collect()
+    assert 0 < moved["shuffled"] / size <= 1.2
+
+
 def test_sql_that_needs_no_transactions_reads_none(spark, large_tables):
     statement = "SELECT count(description) FROM merchant_categories"
     with records_moved(spark) as moved:

@@ -1,5 +1,7 @@
 """What the publishing jobs leave behind, and that a second run replaces it."""
 
+from decimal import Decimal
+
 import pytest
 
 from cardloom.jobs import dashboards, dashboards_sql
@@ -8,7 +10,7 @@ from cardloom.jobs.publishing_sql import REPORT_STATEMENTS
 from cardloom.plans.estimates import SAMPLE_TABLE
 from cardloom.plans.estimates_sql import SYSTEMATIC_SAMPLE
 from cardloom.sources.database import Database
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, values_of, write_tables
 
 STATEMENTS = {
     **REPORT_STATEMENTS,
@@ -38,6 +40,24 @@ def test_a_second_run_replaces_every_table(
         assert_matches_sql(written, STATEMENTS[name], odd_tables)
 
 
+def test_a_negative_mean_has_spikes_that_are_not_unusually_high(spark, tmp_path):
+    # The mean is -10, so spikes lie above -50, and unusually high amounts above -20.
+    source = write_tables(
+        tmp_path / "source",
+        users=[{"id": 1}],
+        cards=[{"id": 1, "client_id": 1}],
+        zip_codes=[{"zip": "00001"}],
+        card_transactions=[
+            {"id": number, "card_id": 1, "amount": Decimal(amount), "zip": "00001"}
+            for number, amount in enumerate((60, -30, -60), start=1)
+        ],
+    )
+    output = Database(spark, f"{tmp_path}/reports")
+    publish_analysis_reports(spark, source, output.path)
+    assert sorted(values_of(output.table("amount_spike_alerts").read(), "trans_id")) == [1, 2]
+    assert values_of(output.table("unusual_spenders").read(), "unusually_high_transactions") == [1]
+
+
 def test_publishing_leaves_both_views(spark, odd_tables):
     session = spark.newSession()
     publish_analysis_reports(session, odd_tables)
