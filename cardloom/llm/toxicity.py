@@ -2,8 +2,8 @@
 
 It follows Wang and Manning: Baselines and bigrams, ACL 2012. A feature is the square root of a
 hashed n-gram's frequency, times the logarithm of how much more frequent it is in toxic texts. The
-regression's penalty then lets telling n-grams weigh much, and the others little. Mere presence would
-not tell a text full of a word from a long one that happens to contain a part of it.
+regression's penalty then lets telling n-grams weigh much, and the others little. Mere presence
+would not tell a text full of a word from a long one that happens to contain a part of it.
 """
 
 from collections.abc import Iterator
