@@ -1,23 +1,26 @@
 """Exact BM25 top-k search: block-max WAND on every shard, with the statistics of the whole corpus.
 
-Queries are packed into batches of bounded size. A task reads some stored shards and some stored
-batches and searches each with each, so neither is shuffled or broadcast. Shards are searched in
-tiers that grow eightfold. The best hits so far set the next tier's thresholds, so every tier
-returns about as few hits as the first, however many shards it has.
+Queries are packed into batches of bounded size, and there into families with similar words. A task
+reads some stored shards and some stored batches and searches each with each, so neither is shuffled
+or broadcast. Shards are searched in tiers that grow eightfold. The best hits so far set the next
+tier's thresholds, so every tier returns about as few hits as the first, however many shards it has.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardloom.llm import ragged
 from cardloom.llm.expressions import valid_text
 from cardloom.llm.inverted_index import SHARD_BYTES, SHARD_SCHEMA, Shard, build_shards
+from cardloom.llm.query_families import families
 from cardloom.llm.wand import Bm25, QueryBatch
 from cardloom.llm.words import split_words
 from cardloom.llm.workers import map_batches, map_groups, with_computed
@@ -27,14 +30,15 @@ from cardloom.sources.files import StoragePath
 from cardloom.sources.scratch import materialize, temporary_folder
 
 # A batch holds about this many terms or queries, whichever is reached first.
-BATCH_TERMS = 500_000
-BATCH_QUERIES = 2000
+BATCH_TERMS = 2_500_000
+BATCH_QUERIES = 10_000
 TIER_GROWTH = 8
 
-_BATCH_SCHEMA = (
-    "batch long, query_ids array<long>, sizes array<long>, query_terms binary,"
-    " vocabulary array<string>, idf array<double>"
+_FAMILY = pa.struct(
+    [(name, pa.list_(pa.int64())) for name in ("query_ids", "sizes")]
+    + [(name, pa.binary()) for name in ("query_terms", "vocabulary", "word_sizes", "idf")]
 )
+_BATCH_SCHEMA = pa.schema({"batch": pa.int64(), "families": pa.list_(_FAMILY)})
 _HIT_SCHEMA = "batch long, query_id long, doc_id long, score double"
 
 
@@ -69,6 +73,7 @@ def top_hits(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     documents, total_length = (sum(tier[column] for tier in tiers) for column in (1, 2))
     search = partial(_search_shards, k, Bm25(max(1, total_length) / max(1, documents)))
     batches = _query_batches(queries, _term_weights(index, documents))
+    batch_count = max(1, batches.count())
 
     best = batches.limit(0).select(
         "batch",
@@ -79,8 +84,9 @@ def top_hits(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     for tier in sorted((row.tier for row in tiers), reverse=True):
         last_places = best.where(F.col("rank") == k).groupBy("batch")
         floors = last_places.agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))
-        asked = materialize(batches.join(floors, "batch", "left"), "batches")
-        meetings = index.where(F.col("tier") == tier).join(asked.hint("shuffle_replicate_nl"))
+        # A batch's file is read in several splits. Even the empty ones would scan all shards.
+        asked = materialize(batches.join(floors, "batch", "left"), "batches").coalesce(batch_count)
+        meetings = asked.hint("shuffle_replicate_nl").join(index.where(F.col("tier") == tier))
         hits = best.drop("rank").union(map_batches(meetings, search, _HIT_SCHEMA))
         ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
         best = materialize(ranked, "hits")
@@ -109,47 +115,79 @@ def _query_batches(queries: DataFrame, weights: DataFrame) -> DataFrame:
     count = math.ceil(max(1, term_count / BATCH_TERMS, query_count / BATCH_QUERIES))
     weighted = lookup_join(terms, materialize(weights, "weights"), ["term"], "query_id")
     dealt = weighted.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(count)))
-    return materialize(map_groups(dealt, ["batch"], _pack_batch, _BATCH_SCHEMA), "batches")
+    schema = from_arrow_schema(_BATCH_SCHEMA).toDDL()
+    return materialize(map_groups(dealt, ["batch"], _pack_batch, schema), "batches")
 
 
 def _pack_batch(rows: pa.Table) -> pa.Table:
-    terms = rows["term"].combine_chunks().dictionary_encode()
-    _, examples, uses = np.unique(terms.indices, return_index=True, return_counts=True)
-    by_use = np.argsort(-uses, kind="stable")
+    encoded = rows["term"].combine_chunks().dictionary_encode()
+    terms, idf = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), "<f8")
+    idf[terms] = rows["idf"]
     query_ids, askers = np.unique(rows["query_id"], return_inverse=True)
-    pairs = ragged.distinct(askers << 32 | np.argsort(by_use)[terms.indices])
-    vocabulary = terms.dictionary.take(by_use)
-    return pa.table(
-        {
-            "batch": rows["batch"][:1],
-            "query_ids": [query_ids],
-            "sizes": [np.bincount(pairs >> 32)],
-            "query_terms": [pairs.astype("<u4").tobytes()],
-            "vocabulary": pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary),
-            "idf": [rows["idf"].to_numpy()[examples[by_use]]],
+
+    def pack(members: np.ndarray) -> dict:
+        is_member = np.isin(askers, members)
+        uses = np.bincount(terms[is_member])
+        by_use = np.argsort(-uses, kind="stable")
+        pairs = ragged.distinct(askers[is_member] << 32 | np.argsort(by_use)[terms[is_member]])
+        used = by_use[: np.count_nonzero(uses)]
+        vocabulary, offsets = ragged.flat_bytes(encoded.dictionary.take(used))
+        return {
+            "query_ids": query_ids[members],
+            "sizes": np.bincount(pairs >> 32)[members],
+            "query_terms": pairs.astype("<u4").tobytes(),
+            "vocabulary": vocabulary.tobytes(),
+            "word_sizes": np.diff(offsets).astype("<u4").tobytes(),
+            "idf": idf[used].tobytes(),
         }
+
+    packed = [pack(members) for members in families(askers, terms)]
+    return pa.table([rows["batch"][:1], [packed]], schema=_BATCH_SCHEMA)
+
+
+def _unpack_family(family: pa.StructScalar, floors: dict, k: int, bm25: Bm25) -> QueryBatch:
+    def values(name: str, kind: str) -> np.ndarray:
+        return np.frombuffer(family[name].as_py(), kind)
+
+    offsets = ragged.offsets_of(values("word_sizes", "<u4"))
+    return QueryBatch(
+        ragged.binary_array(values("vocabulary", "u1"), offsets).cast(pa.string()),
+        values("idf", "<f8"),
+        values("query_terms", "<u4"),
+        np.array(family["sizes"].values),
+        np.array([floors.get(query_id, 0.0) for query_id in family["query_ids"].as_py()]),
+        k,
+        bm25,
     )
 
 
 def _search_shards(
     k: int, bm25: Bm25, meetings: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From rows that each hold a shard and a batch of queries, the hits that reach their floors."""
-    for row in (row for rows in meetings for row in rows.to_struct_array()):
-        query_ids = row["query_ids"].values.to_numpy()
-        floors = np.zeros(len(query_ids))
-        if (known := row["floors"].values) is not None:
-            floors[np.searchsorted(query_ids, known.field("query_id"))] = known.field("score")
-        terms = np.frombuffer(row["query_terms"].as_py(), "<u4")
-        idf, sizes = row["idf"].values.to_numpy(), row["sizes"].values.to_numpy()
-        batch = QueryBatch(row["vocabulary"].values, idf, terms, sizes, floors, k, bm25)
-        batch.search(Shard.from_row(row))
-        queries, doc_ids, scores = batch.hits
-        yield pa.record_batch(
-            {
-                "batch": np.full(len(queries), row["batch"].as_py()),
-                "query_id": query_ids[queries],
-                "doc_id": doc_ids,
-                "score": scores,
-            }
-        )
+    """From rows that each hold a shard and a batch of queries, the hits that reach their floors.
+
+    A batch keeps its thresholds for as long as its rows follow each other.
+    """
+    rows = (row for some in meetings for row in some.to_struct_array())
+    for batch, run in groupby(rows, lambda row: row["batch"].as_py()):
+        searches = []
+        for row in run:
+            if not searches:
+                floors = {last["query_id"]: last["score"] for last in row["floors"].as_py() or ()}
+                searches = [
+                    (np.array(family["query_ids"].values), _unpack_family(family, floors, k, bm25))
+                    for family in row["families"]
+                ]
+            shard = Shard.from_row(row)
+            for _, family in searches:
+                family.search(shard)
+        for query_ids, family in searches:
+            queries, doc_ids, scores = family.hits
+            yield pa.record_batch(
+                {
+                    "batch": np.full(len(queries), batch),
+                    "query_id": query_ids[queries],
+                    "doc_id": doc_ids,
+                    "score": scores,
+                }
+            )

@@ -1,17 +1,21 @@
 """Block-max WAND for BM25 (Ding and Suel, SIGIR 2011), for a batch of queries at once.
 
-A shard's documents are visited block by block, and each query has a threshold: its k-th best score
-so far. Three tests follow each other, each on what the one before lets through.
+A shard's blocks are visited in stretches, and each query has a threshold: its k-th best score so
+far. Queries with similar thresholds go through a stretch as one group. Three tests follow each
+other, each on what the one before lets through. The short lists of rare terms enter as they are.
 
-1. A query skips the block if its terms' block maxima add up to less than its threshold.
+1. A query skips the stretch if, block by block, its terms' maxima stay below its threshold.
 2. A document is a pivot if the maxima of the query's terms that it has reach the threshold. This
-   weighted AND takes the place of moving cursors: it is evaluated for the whole block, with the
-   lists of the batch's common terms as bitmaps. The short lists of rare terms enter as they are.
-3. Pivots are scored in full, and those that reach the threshold raise it.
+   weighted AND takes the place of moving cursors: it is evaluated for many documents at once, with
+   the lists of the batch's common terms as bitmaps. It skips the documents that score little for
+   all common terms together, such as short or foreign ones, which that sum bounds instead.
+3. Pivots are scored in full, first in single precision. Those that reach the threshold raise it.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +28,21 @@ from cardloom.llm.inverted_index import BLOCK_DOCUMENTS, Shard
 # equal documents tie, and no result depends on how the index is sharded.
 SCORE_STEP = 2.0**-24
 COMMON_TERMS = 1024
-
-# Bounds are added in single precision, which this factor more than makes up for.
-_ROUNDING_ALLOWANCE = 1.001
+GROUP_QUERIES = 256
+# Short queries can skip many single blocks, and long ones hardly any. So a stretch has one block
+# for so many terms of the mean query, up to a limit.
+TERMS_PER_BLOCK = 8
+STRETCH_BLOCKS = 10
+
+# Bounds are added in single precision. This factor more than makes up for one rounding, and a query
+# is allowed one per term and a few more.
+_ROUNDING_ALLOWANCE = 1 + 2.0**-22
+# A document scores little if all common terms give it less than this share of a threshold.
+_LITTLE = 0.8
+# The lists of rare terms are padded to rows of this many postings, which are copied as one.
+_ROW_POSTINGS = 4
+# So many rows are added at a time, which fit into a processor's cache.
+_PORTION_ROWS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -40,6 +56,20 @@ class Bm25:
         return np.ceil(idf * (self.k1 + 1) / (1 + damping / counts) / SCORE_STEP) * SCORE_STEP
 
 
+class _Stretch(NamedTuple):
+    """The postings that a batch asks for in some blocks. Documents are numbered by their totals."""
+
+    doc_ids: np.ndarray
+    totals: np.ndarray  # By document, its score for all common terms; the highest comes first.
+    maxima: np.ndarray  # By block and common term.
+    ceilings: np.ndarray  # By document and common term: the block's maximum, if it has the term.
+    common_scores: dict[type, np.ndarray]  # By precision, document and common term.
+    first_rows: np.ndarray  # By rare term, where its postings are.
+    row_counts: np.ndarray
+    postings: np.ndarray
+    rare_scores: dict[type, np.ndarray]  # By precision and posting.
+
+
 class QueryBatch:
     """Queries with their best hits so far.
 
@@ -58,83 +88,158 @@ class QueryBatch:
         bm25: Bm25,
     ):
         self._vocabulary, self._idf, self._k, self._bm25 = vocabulary, idf, k, bm25
-        self._terms, self._starts = terms.astype(np.intp), ragged.offsets_of(sizes)[:-1]
         askers, is_common = ragged.owners(sizes), terms < COMMON_TERMS
-        self._has_common = np.zeros((len(sizes), min(len(idf), COMMON_TERMS)), np.float32)
-        self._has_common[askers[is_common], terms[is_common]] = 1
-        self._rare_terms, self._rare_askers = self._terms[~is_common], askers[~is_common]
+        self._has_common = np.zeros((len(sizes), min(len(idf), COMMON_TERMS)), bool)
+        self._has_common[askers[is_common], terms[is_common]] = True
+        self._rare_terms = terms[~is_common]
+        self._rare_sizes = sizes - np.count_nonzero(self._has_common, axis=1)
+        self._rare_starts = ragged.offsets_of(self._rare_sizes)
+        self._allowances = _ROUNDING_ALLOWANCE ** (np.asarray(sizes) + 8)
+        self._most_blocks = min(math.ceil(np.mean(sizes) / TERMS_PER_BLOCK), STRETCH_BLOCKS)
+        # Without floors the thresholds rise fast at first, so the first stretches are short.
+        self._stretch_blocks = self._most_blocks if floors.any() else 1
 
         self.thresholds = np.maximum(floors, SCORE_STEP)
         # The query's number, the document's id and the score of each hit, best first per query.
         self.hits = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        # How many pairs of a query and a document were skipped with their block, or were pivots.
+        # How many pairs of a query and a document skipped the weighted AND, or were pivots.
         self.pairs = Counter()
 
     def search(self, shard: Shard) -> None:
+        listed = pc.index_in(self._vocabulary, shard.terms).fill_null(-1).to_numpy()
+        asked = np.full(len(shard.terms), -1, np.int32)
+        asked[listed[listed >= 0]] = np.flatnonzero(listed >= 0)
         starts = ragged.offsets_of(shard.block_sizes)[:-1]
-        asked = pc.index_in(shard.terms, self._vocabulary).fill_null(-1).to_numpy()
         terms = np.repeat(asked, shard.frequencies).take(starts)
-        is_asked, blocks = terms >= 0, shard.postings.take(starts) // BLOCK_DOCUMENTS
-        for block, first in enumerate(range(0, len(shard.doc_ids), BLOCK_DOCUMENTS)):
-            lists = np.flatnonzero(is_asked & (blocks == block))
-            maxima = np.zeros(len(self._idf))
-            maxima[terms[lists]] = self._bm25.scores(
-                self._idf[terms[lists]], shard.block_max_counts[lists], shard.lengths[first]
-            )
-            is_live = np.add.reduceat(maxima.take(self._terms), self._starts) >= self.thresholds
-            doc_ids = shard.doc_ids[first : first + BLOCK_DOCUMENTS]
-            self.pairs["skipped"] += np.count_nonzero(~is_live) * len(doc_ids)
-            if is_live.any():
-                sizes = shard.block_sizes[lists]
-                places, listed = ragged.ranges(starts[lists], sizes), terms[lists].repeat(sizes)
-                numbers = shard.postings.take(places).astype(np.intp)
-                scores = self._bm25.scores(
-                    self._idf.take(listed), shard.counts.take(places), shard.lengths[numbers]
-                )
-                self._search_block(is_live, maxima, doc_ids, listed, numbers - first, scores)
-
-    def _search_block(
+        is_asked, numbers, first = terms >= 0, shard.postings.take(starts), 0
+        while first < len(shard.doc_ids):
+            stop = first + self._stretch_blocks * BLOCK_DOCUMENTS
+            lists = np.flatnonzero(is_asked & (numbers >= first) & (numbers < stop))
+            stretch = self._stretch(shard, first, stop, lists, terms[lists], starts[lists])
+            order = np.argsort(self.thresholds, kind="stable")
+            groups = np.array_split(order, math.ceil(len(order) / GROUP_QUERIES))
+            found = [self._search_stretch(stretch, group) for group in groups]
+            self._admit(*map(np.concatenate, zip(*found)))
+            first, self._stretch_blocks = stop, min(2 * self._stretch_blocks, self._most_blocks)
+
+    def _stretch(
         self,
-        is_live: np.ndarray,
-        maxima: np.ndarray,
-        doc_ids: np.ndarray,
+        shard: Shard,
+        first: int,
+        stop: int,
+        lists: np.ndarray,
         terms: np.ndarray,
-        numbers: np.ndarray,
-        scores: np.ndarray,
-    ) -> None:
-        """Find and score the pivots among postings, given as `terms`, `numbers` and `scores`."""
-        live, is_common = np.flatnonzero(is_live), terms < COMMON_TERMS
-        common = np.zeros((self._has_common.shape[1], len(doc_ids)))
-        common[terms[is_common], numbers[is_common]] = scores[is_common]
-        rare = self._rare_scores(is_live, terms, numbers, scores)[live, : len(doc_ids)]
-
-        ceilings = (_ROUNDING_ALLOWANCE * maxima[: len(common), None]).astype(np.float32)
-        bounds = rare + self._has_common[live] @ ((common > 0) * ceilings)
-        is_pivot = bounds >= self.thresholds[live, None]
-        self.pairs["pivots"] += np.count_nonzero(is_pivot)
-
-        rows, columns = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
-        queries = live[rows]
-        exact = self._has_common[queries].astype(float) @ common.take(columns, axis=1)
-        exact += rare[rows].take(columns, axis=1)
-        row, column = np.nonzero(exact >= self.thresholds[queries, None])
-        if len(row):
-            self._admit(queries[row], doc_ids[columns[column]], exact[row, column])
-
-    def _rare_scores(
-        self, is_live: np.ndarray, terms: np.ndarray, numbers: np.ndarray, scores: np.ndarray
+        starts: np.ndarray,
+    ) -> _Stretch:
+        """The documents `[first, stop)`, from the `lists` of `terms` that begin at `starts`."""
+        doc_ids, lengths = shard.doc_ids[first:stop], shard.lengths[first:stop]
+        sizes, width = shard.block_sizes.take(lists), self._has_common.shape[1]
+        places, listed = ragged.ranges(starts, sizes), terms.astype(np.intp).repeat(sizes)
+        numbers = shard.postings.take(places).astype(np.intp) - first
+        values = self._bm25.scores(
+            self._idf.take(listed), shard.counts.take(places), lengths.take(numbers)
+        )
+
+        common, shortest = np.flatnonzero(terms < width), lengths[::BLOCK_DOCUMENTS]
+        blocks = (shard.postings.take(starts[common]) - first) // BLOCK_DOCUMENTS
+        maxima = np.zeros((len(shortest), width), np.float32)
+        maxima[blocks, terms[common]] = self._bm25.scores(
+            self._idf[terms[common]], shard.block_max_counts[lists[common]], shortest[blocks]
+        )
+        is_common = listed < width
+        totals = np.bincount(numbers, values * is_common, len(doc_ids))
+        order = np.argsort(-totals)
+        numbers = np.argsort(order).take(numbers)
+        scores = np.zeros((len(doc_ids), width))
+        scores[numbers[is_common], listed[is_common]] = values[is_common]
+        rough_scores, ceilings = scores.astype(np.float32), maxima[order // BLOCK_DOCUMENTS]
+        ceilings *= rough_scores > 0
+
+        rare = np.flatnonzero(~is_common)
+        firsts = ragged.run_starts(listed.take(rare))
+        list_sizes = np.diff(firsts, append=len(rare))
+        rows = ragged.offsets_of(-(-list_sizes // _ROW_POSTINGS))
+        spans = np.zeros((2, len(self._idf)), np.int32)
+        spans[:, listed[rare[firsts]]] = rows[:-1], np.diff(rows)
+        postings = np.zeros((rows[-1], _ROW_POSTINGS), np.uint16)
+        rare_scores = np.zeros(postings.shape)
+        slots = ragged.ranges(rows[:-1] * _ROW_POSTINGS, list_sizes)
+        postings.ravel()[slots], rare_scores.ravel()[slots] = numbers.take(rare), values.take(rare)
+        return _Stretch(
+            doc_ids[order],
+            totals[order],
+            maxima,
+            ceilings,
+            {np.float32: rough_scores, np.float64: scores},
+            *spans,
+            postings,
+            {np.float32: rare_scores.astype(np.float32), np.float64: rare_scores},
+        )
+
+    def _search_stretch(self, stretch: _Stretch, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hits of a group of queries that may be among their best."""
+        queries, numbers, rare = self._pivots(stretch, queries)
+        rough = self._common_scores(stretch, queries, numbers, np.float32) + rare
+        needed = self._rough_thresholds(queries)
+        rising = np.count_nonzero(rough >= needed, axis=1) > self._k
+        if rising.any():
+            last_places = np.partition(rough[rising], -self._k)[:, -self._k]
+            reached = last_places / self._allowances[queries[rising]] ** 2
+            needed[rising] = np.maximum(needed[rising], reached[:, None])
+
+        is_close = rough >= needed
+        rows, columns = is_close.any(axis=1), is_close.any(axis=0)
+        queries, numbers, is_close = queries[rows], numbers[columns], is_close[rows][:, columns]
+        exact = self._common_scores(stretch, queries, numbers, np.float64)
+        exact += self._rare_scores(stretch, queries, np.float64).take(numbers, axis=1)
+        row, column = np.nonzero(is_close & (exact >= self.thresholds[queries, None]))
+        return queries[row], stretch.doc_ids[numbers[column]], exact[row, column]
+
+    def _pivots(self, stretch: _Stretch, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The queries and documents that are not ruled out, and their rough score of rare terms."""
+        pairs = len(queries) * len(stretch.doc_ids)
+        rare = self._rare_scores(stretch, queries, np.float32)
+        has_common = self._has_common[queries].astype(np.float32)
+        needed = self._rough_thresholds(queries)
+        block_bounds = has_common @ stretch.maxima.T + rare.max(axis=1, keepdims=True)
+        if not (is_live := (block_bounds >= needed).any(axis=1)).all():
+            queries, has_common = queries[is_live], has_common[is_live]
+            rare, needed = rare[is_live], needed[is_live]
+
+        weighed = np.count_nonzero(stretch.totals >= _LITTLE * needed.min(initial=np.inf))
+        bounds = has_common @ stretch.ceilings[:weighed].T
+        bounds += rare[:, :weighed]
+        other_bounds = rare[:, weighed:] + stretch.totals[weighed:].astype(np.float32)
+        is_pivot = np.hstack([bounds >= needed, other_bounds >= needed])
+        self.pairs.update(skipped=pairs - bounds.size, pivots=np.count_nonzero(is_pivot))
+        numbers = np.flatnonzero(is_pivot.any(axis=0))
+        return queries, numbers, rare.take(numbers, axis=1)
+
+    def _rough_thresholds(self, queries: np.ndarray) -> np.ndarray:
+        return (self.thresholds[queries] / self._allowances[queries]).astype(np.float32)[:, None]
+
+    def _common_scores(
+        self, stretch: _Stretch, queries: np.ndarray, numbers: np.ndarray, precision: type
     ) -> np.ndarray:
-        """By query and document, the score from the rare terms of the live queries."""
-        sizes, firsts = np.bincount(terms, minlength=len(self._idf)), ragged.run_starts(terms)
-        starts = np.zeros_like(sizes)
-        starts[terms[firsts]] = firsts
-        asked = np.flatnonzero((sizes > 0).take(self._rare_terms) & is_live.take(self._rare_askers))
-        wanted = self._rare_terms.take(asked)
-        places = ragged.ranges(starts.take(wanted), sizes.take(wanted))
-        cells = np.repeat(self._rare_askers.take(asked) * BLOCK_DOCUMENTS, sizes.take(wanted))
-        cells += numbers.take(places)
-        totals = np.bincount(cells, scores.take(places), len(is_live) * BLOCK_DOCUMENTS)
-        return totals.reshape(-1, BLOCK_DOCUMENTS)
+        scores = stretch.common_scores[precision][numbers]
+        return self._has_common[queries].astype(precision) @ scores.T
+
+    def _rare_scores(self, stretch: _Stretch, queries: np.ndarray, precision: type) -> np.ndarray:
+        """By query and document, the score from the rare terms."""
+        counts, width = self._rare_sizes[queries], len(stretch.doc_ids)
+        terms = self._rare_terms.take(ragged.ranges(self._rare_starts[queries], counts))
+        sizes, term_offsets = stretch.row_counts.take(terms), ragged.offsets_of(counts)
+        offsets = ragged.offsets_of(sizes)[term_offsets]
+        matches = np.diff(offsets) * _ROW_POSTINGS
+        totals = np.zeros((len(queries), width), precision)
+        for first, stop in ragged.spans_within(offsets, _PORTION_ROWS):
+            lists = slice(term_offsets[first], term_offsets[stop])
+            rows = ragged.ranges(stretch.first_rows.take(terms[lists]), sizes[lists])
+            cells = np.repeat(np.arange(first, stop) * width, matches[first:stop])
+            cells += stretch.postings.take(rows, axis=0).ravel()
+            scores = stretch.rare_scores[precision].take(rows, axis=0)
+            np.add.at(totals.ravel(), cells, scores.ravel())
+        return totals
 
     def _admit(self, *hits: np.ndarray) -> None:
         queries, doc_ids, scores = map(np.concatenate, zip(self.hits, hits))

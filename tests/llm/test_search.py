@@ -61,6 +61,45 @@ def test_pruning_skips_most_documents_and_no_hit(monkeypatch, common_terms):
     assert batch.pairs["skipped"] > 0.1 * 20 * 4000 > batch.pairs["pivots"]
 
 
+def texts_in_languages(languages: int, count: int) -> list[str]:
+    """Made-up texts of many lengths, in turn from vocabularies that have no word in common."""
+    draw = np.random.default_rng(0)
+    ranks = (np.exp(draw.uniform(0, 9, draw.integers(20, 200))).astype(int) for _ in range(count))
+    return [" ".join(f"l{i % languages}w{rank}" for rank in some) for i, some in enumerate(ranks)]
+
+
+def test_long_queries_skip_the_documents_of_other_languages():
+    texts = texts_in_languages(4, 2000)
+    shard = Shard.of_texts(np.arange(len(texts)), pa.array(texts))
+    asked = [sorted(set(text.split())) for text in texts[:120:4]]
+    words = [word for word, _ in Counter(word for some in asked for word in some).most_common()]
+    holders = dict(zip(shard.terms.to_pylist(), shard.frequencies))
+    idf = np.log1p([(len(texts) - holders[word] + 0.5) / (holders[word] + 0.5) for word in words])
+    terms = np.array([words.index(word) for some in asked for word in some])
+    sizes, bm25 = list(map(len, asked)), wand.Bm25(shard.lengths.mean())
+    batch = wand.QueryBatch(pa.array(words), idf, terms, sizes, np.zeros(len(asked)), 5, bm25)
+    batch.search(shard)
+
+    expected = hits_from_all_pairs(list(enumerate(texts)), list(enumerate(texts[:120:4])), 5)
+    assert list(zip(*batch.hits)) == [(query, doc, score) for query, _, doc, score in expected]
+    assert batch.pairs["skipped"] >= 0.75 * len(asked) * len(texts)
+
+
+def test_queries_form_families_by_language_and_still_find_mixed_texts(spark):
+    texts = texts_in_languages(2, 500)
+    uses = [(i, word) for i, text in enumerate(texts) for word in text.split()]
+    rows = [{"batch": 0, "query_id": i, "term": word, "idf": 1.0} for i, word in uses]
+    (families,) = search._pack_batch(pa.Table.from_pylist(rows))["families"].to_pylist()
+    members = sorted(family["query_ids"] for family in families)
+    assert members == [list(range(0, 500, 2)), list(range(1, 500, 2))]
+
+    corpus = list(enumerate([*texts, f"{texts[0]} {texts[1]}", *[texts[2]] * 5]))
+    ids, texts = zip(*corpus)
+    given = documents(spark, texts, ids)
+    hits = search.top_hits(search.write_index(given), given.toDF("query_id", "text"), k=3)
+    assert sorted(rows_of(hits)) == hits_from_all_pairs(corpus, corpus, 3)
+
+
 def test_odd_rows_over_many_shards_and_batches(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(search, "BATCH_QUERIES", 3)
     texts = [None, "", "?!", prose(1, 40_000), *["Same words, café"] * 30]
