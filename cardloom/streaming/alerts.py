@@ -1,5 +1,7 @@
 """Fraud screens on arriving transactions."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from cardloom.operators.totals import client_totals
 from cardloom.streaming.job import StreamJob
 from cardloom.streaming.state import History, UpsertTable
 
+# A task adds up the windows of about this many totals per card and day.
+CARD_DAYS_PER_TASK = 200_000
+
 
 class RapidAlerts(StreamJob):
     """Keeps the table of payments that follow another on their card within two minutes.
@@ -137,11 +142,14 @@ class CardVelocity(StreamJob):
     def _blocks(self, card_days: DataFrame) -> DataFrame:
         """Per card and run of `window_days` days: the `windows` that start on those days.
 
-        A day then has to be sent to at most two blocks, rather than to each of its windows.
+        A day then has to be sent to at most two blocks, rather than to each of its windows. A block
+        takes far more memory than its days take in a file, so the days are first dealt to as many
+        tasks as their number calls for, and only added up there.
         """
         length, day = self.window_days, F.unix_date("day")
         blocks = F.sequence(F.floor((day - length + 1) / length), F.floor(day / length))
         first_day = F.date_from_unix_date((F.col("block") * length).cast("int"))
+        tasks = max(1, math.ceil(card_days.count() / CARD_DAYS_PER_TASK))
 
         def window(start: int) -> Column:
             inside = F.col("offset").between(start, start + length - 1)
@@ -153,6 +161,7 @@ class CardVelocity(StreamJob):
 
         return (
             card_days.withColumn("block", F.explode(blocks))
+            .repartition(tasks, "card_id", "block")
             .withColumn("offset", F.datediff("day", first_day))
             .groupBy("card_id", "block")
             .agg(

@@ -142,7 +142,10 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]):
 
 @contextmanager
 def records_moved(spark: SparkSession):
-    """Counts, from an event log, the records that the jobs within have `read` and `shuffled`."""
+    """Counts, from an event log, the records that the jobs within have `read` and `shuffled`.
+
+    `task_memory` is the most bytes that one of their tasks held.
+    """
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     with TemporaryDirectory() as folder:
@@ -163,3 +166,4 @@ def records_moved(spark: SparkSession):
                 if task := event.get("Task Metrics"):
                     moved["read"] += task["Input Metrics"]["Records Read"]
                     moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    moved["task_memory"] = max(moved["task_memory"], task["Peak Execution Memory"])

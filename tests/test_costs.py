@@ -118,3 +118,18 @@ def test_a_batch_shuffles_no_more_when_other_cards_have_ten_times_the_history(
         return moved["shuffled"]
 
     assert 0 < shuffled_after(50_000) < 1.2 * shuffled_after(5_000)
+
+
+def test_a_task_needs_no_more_memory_for_the_windows_of_eight_times_the_cards(spark, tmp_path):
+    job = CardVelocity(spark, str(tmp_path))
+
+    def task_memory(cards: int) -> int:
+        days = spark.range(cards, numPartitions=1).selectExpr(
+            "id AS card_id", "DATE'2019-01-01' AS day", "3 transactions", "id AS cents", "0 batch"
+        )
+        with records_moved(spark) as moved:
+            windows = job._blocks(days).select(F.inline("windows"))
+            assert windows.agg(F.sum("transaction_count")).first()[0] == 7 * 3 * cards
+        return moved["task_memory"]
+
+    assert 0 < task_memory(1_600_000) < 1.5 * task_memory(200_000)
