@@ -144,7 +144,7 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]):
 def records_moved(spark: SparkSession):
     """Counts, from an event log, the records that the jobs within have `read` and `shuffled`.
 
-    `task_memory` is the most bytes that one of their tasks held.
+    `shuffled_bytes` is the size of the latter, and `task_memory` the most bytes that a task held.
     """
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false")
@@ -166,4 +166,6 @@ def records_moved(spark: SparkSession):
                 if task := event.get("Task Metrics"):
                     moved["read"] += task["Input Metrics"]["Records Read"]
                     moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    size = task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                    moved["shuffled_bytes"] += size
                     moved["task_memory"] = max(moved["task_memory"], task["Peak Execution Memory"])

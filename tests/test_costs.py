@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardloom import model
 from cardloom.jobs import loading, merging
 from cardloom.jobs.publishing import publish_analysis_reports
+from cardloom.learning.habits import anomaly_scores
 from cardloom.plans import audits, screens, spending, trends, views
 from cardloom.sources.database import Database
 from cardloom.streaming.alerts import CardVelocity, RapidAlerts
@@ -133,3 +134,20 @@ def test_a_task_needs_no_more_memory_for_the_windows_of_eight_times_the_cards(sp
         return moved["task_memory"]
 
     assert 0 < task_memory(1_600_000) < 1.5 * task_memory(200_000)
+
+
+def test_varied_habits_are_not_shuffled_with_every_transaction(spark):
+    cards = spark.range(1000).selectExpr("id", "id AS client_id")
+    zip_codes = spark.range(50).selectExpr("string(id) AS zip", "string(id) AS state")
+
+    def shuffled_bytes(states: int) -> int:
+        payments = spark.range(200_000, numPartitions=1).selectExpr(
+            *("id", "id % 1000 AS card_id", f"string(pmod(hash(id), {states})) AS zip"),
+            *("CAST(1 AS decimal(12,2)) AS amount", "1L AS mcc", "'Chip Transaction' AS use_chip"),
+            "TIMESTAMP_NTZ'2019-01-01 12:00:00' AS date",
+        )
+        with records_moved(spark) as moved:
+            anomaly_scores(payments, cards, zip_codes).write.save(format="noop", mode="append")
+        return moved["shuffled_bytes"]
+
+    assert 0 < shuffled_bytes(50) < 1.5 * shuffled_bytes(2)

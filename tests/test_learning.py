@@ -205,6 +205,23 @@ def test_renumbering_categories_changes_no_score_and_a_first_refund_registers(sp
     assert min(strange_code[0], refund[1]) > 3 and max(ordinary) < 0.1
 
 
+def test_codes_beyond_the_listed_ones_get_the_same_scores(spark, monkeypatch):
+    codes = [10] * 5 + [20] * 3 + [30, None]
+    payments = [
+        {"card_id": card, "date": "2019-01-01", "amount": 20, "mcc": mcc}
+        for skipped, card in enumerate([1, 2, 3, 4, 99, None])
+        for mcc in codes[skipped:]
+    ]
+    tables = (
+        frame(spark, TRANSACTIONS, [*payments, {"card_id": 99, "mcc": 40}]),
+        frame(spark, CARDS, [{"client_id": client} for client in (1, 1, 2, None)]),
+        frame(spark, ZIP_CODES, []),
+    )
+    all_listed = rows_of(habits.anomaly_scores(*tables).orderBy("id"))
+    monkeypatch.setattr(habits, "LISTED_CODES", 1)
+    assert rows_of(habits.anomaly_scores(*tables).orderBy("id")) == all_listed
+
+
 @pytest.mark.parametrize("other_payments", [900, 1100])
 def test_a_steady_category_of_large_payments_keeps_its_forecast(spark, other_payments):
     months = [datetime(year, month, 1) for year in (2017, 2018) for month in range(1, 13)]
