@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from cardloom.functions.dates import time_literal
 from cardloom.jobs import report
 from cardloom.operators.frames import literal_rows
-from cardloom.operators.joins import HotKeys
+from cardloom.operators.joins import HotKeys, card_columns
 from cardloom.operators.sampling import is_sampled, systematic_sample
-from cardloom.operators.screens import high_transactions
+from cardloom.operators.screens import RAPID_END, RAPID_START, high_transactions
 from cardloom.operators.spending import (
+    CARD_DETAILS,
     LIST_END,
     LIST_START,
     SIZE_LIMITS,
     SUMMARY_END,
     SUMMARY_START,
 )
-from cardloom.operators.totals import card_and_zip_totals
+from cardloom.operators.totals import card_and_zip_totals, week_month_and_category_totals
 from cardloom.plans import lifecycle, profiles, screens, spending, trends
 from cardloom.plans.estimates import SAMPLE_TABLE
 from cardloom.plans.warehouse import Source, Warehouse
@@ -106,33 +107,59 @@ def publish_analysis_reports(
 def _from_totals(data: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     """Add the transactions up once, give `data` the totals, and bind the reports that need more.
 
-    The totals also name the hot keys. The two screens on high amounts share one join to the cards.
+    The totals also name the hot keys. The reports on high amounts share one join to the cards.
     """
     cards, zips = card_and_zip_totals(data.transactions, SIZE_LIMITS)
-    by_card = data.with_transactions(cards).precompute("client_totals", "brand_totals")
+    owned = cards.join(card_columns(data.cards, *CARD_DETAILS), "card_id").drop("card_id")
+    by_card = data.with_transactions(materialize(owned, "owned_totals"))
+    by_card.precompute("client_totals", "brand_totals")
     data.client_totals, data.brand_totals = by_card.client_totals, by_card.brand_totals
     data.hot_cards = HotKeys(cards, ["card_id"], weight="transactions")
 
     high = high_transactions(data.transactions, data.cards, data.client_totals, data.hot_cards)
-    screened = data.with_transactions(materialize(high, "high"))
+    high = materialize(high, "high")
+    screened = data.with_transactions(high.where("is_above_mean").drop(*CARD_DETAILS))
     screened.client_totals, screened.hot_cards = data.client_totals, data.hot_cards
     screened.hot_zips = HotKeys(zips, ["zip"], weight="transactions")
     return (
         by_name(by_card, *_REPORTS_ON_SIZES)
         | by_name(data.with_transactions(zips), spending.top_zips)
+        | by_name(data.with_transactions(high), spending.large_txns_with_card)
         | by_name(screened, screens.amount_spike_alerts, screens.unusual_spenders)
+        | _from_breakdowns(data)
+    )
+
+
+def _from_breakdowns(data: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    """The reports on weeks, months and categories, which share one scan and one join."""
+    weeks, months, categories = week_month_and_category_totals(
+        data.transactions, data.cards, data.hot_cards
+    )
+    return (
+        by_name(data.with_transactions(weeks), screens.weekly_count_outliers)
+        | by_name(data.with_transactions(months), trends.monthly_mom)
+        | by_name(data.with_transactions(categories), spending.top_categories_per_brand)
     )
 
 
 def _from_excerpt(data: Warehouse) -> dict[str, Callable[[], DataFrame]]:
-    """The sample and the reports on short periods, whose few rows one scan picks out."""
+    """The sample and the reports on periods, whose rows one scan picks out.
+
+    Most of those are for the rapid alerts' year, so the few others are set apart once more.
+    """
     time = F.col("date")
     is_needed = (
         is_sampled()
         | time.between(time_literal(LIST_START), time_literal(LIST_END))
         | time.between(time_literal(SUMMARY_START), time_literal(SUMMARY_END))
     )
-    rows = materialize(data.transactions.where(is_needed), "excerpt")
+    is_screened = time.between(time_literal(RAPID_START), time_literal(RAPID_END))
+    with_year = materialize(data.transactions.where(is_needed | is_screened), "year")
+    rows = materialize(with_year.where(is_needed), "excerpt")
     excerpt = data.with_transactions(rows).precompute("period_summary")
     reports = spending.txns_in_range, spending.user_period_summary, spending.frequent_low_spenders
-    return {SAMPLE_TABLE: partial(systematic_sample, rows)} | by_name(excerpt, *reports)
+    return (
+        {SAMPLE_TABLE: partial(systematic_sample, rows)}
+        | by_name(excerpt, *reports)
+        | by_name(data.with_transactions(with_year), screens.rapid_txn_alerts)
+    )

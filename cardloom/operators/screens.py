@@ -1,5 +1,6 @@
 """Rule-based screens for fraud and unusual behaviour."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -11,6 +12,7 @@ from cardloom.functions.money import AMOUNT, quotient, sum_money, to_cents
 from cardloom.operators.frames import union_all
 from cardloom.operators.joins import HotKeys, card_columns, lookup_join, with_user
 from cardloom.operators.sequences import with_predecessor
+from cardloom.operators.spending import CARD_DETAILS, LARGE_ABOVE
 from cardloom.operators.totals import (
     as_totals,
     mean_amount,
@@ -25,16 +27,25 @@ from cardloom.sources.scratch import materialize
 SPIKE_FACTOR = 5
 UNUSUAL_FACTOR = 2
 RAPID_MINUTES = 2
+RAPID_START, RAPID_END = "2019-01-01 00:00:00", "2019-12-31 23:59:59"
 OUTLIER_Z = 3
 OUTLIER_ABOVE = 2
 
 
-def card_thresholds(cards: DataFrame, client_totals: DataFrame, *factors: float) -> DataFrame:
+def card_thresholds(
+    cards: DataFrame,
+    client_totals: DataFrame,
+    *factors: float,
+    columns: Sequence[str] = ("client_id",),
+    how: str = "inner",
+) -> DataFrame:
     """Per card: its client, their `client_mean` and a factor times that as `threshold_cents`.
 
     Of several `factors`, the one with the lowest threshold counts: the largest, if the mean is
     negative. An amount in whole cents exceeds a number exactly if it exceeds that number's floor,
     so the threshold loses nothing against the unrounded mean.
+
+    `columns` are kept of each card. If `how` is `left`, cards without a client stay too.
     """
     multiples = (F.col("cents") * F.lit(Decimal(str(factor))) for factor in factors)
     scaled_cents = reduce(F.least, multiples)
@@ -43,8 +54,8 @@ def card_thresholds(cards: DataFrame, client_totals: DataFrame, *factors: float)
         mean_amount().alias("client_mean"),
         F.floor(F.try_divide(scaled_cents, "amounts")).cast("bigint").alias("threshold_cents"),
     )
-    owned = card_columns(cards, "client_id")
-    return lookup_join(owned, thresholds, ["client_id"], "card_id", bounded_by=cards)
+    owned = card_columns(cards, *columns)
+    return lookup_join(owned, thresholds, ["client_id"], "card_id", how, bounded_by=cards)
 
 
 def above_threshold(
@@ -75,9 +86,18 @@ def above_client_mean(
 def high_transactions(
     transactions: DataFrame, cards: DataFrame, client_totals: DataFrame, hot_cards: HotKeys
 ) -> DataFrame:
-    """All that `amount_spike_alerts` and `unusual_spenders` need at their standard factors."""
-    thresholds = card_thresholds(cards, client_totals, SPIKE_FACTOR, UNUSUAL_FACTOR)
-    return above_threshold(transactions, thresholds, cards, hot_cards).select(transactions.columns)
+    """From one join, all that three reports on high amounts need at their standard limits.
+
+    The rows have their card's details, for `large_txns_with_card`. `is_above_mean` marks the ones
+    for `amount_spike_alerts` and `unusual_spenders`.
+    """
+    factors = SPIKE_FACTOR, UNUSUAL_FACTOR
+    thresholds = card_thresholds(cards, client_totals, *factors, columns=CARD_DETAILS, how="left")
+    own, large = F.col("threshold_cents"), to_cents(F.lit(LARGE_ABOVE))
+    lowered = thresholds.withColumns({"own_cents": own, "threshold_cents": F.least(own, large)})
+    is_above_mean = (to_cents("amount") > F.col("own_cents")).alias("is_above_mean")
+    high = above_threshold(transactions, lowered.drop("client_mean"), cards, hot_cards)
+    return high.select("id", "date", "card_id", "amount", "zip", *CARD_DETAILS, is_above_mean)
 
 
 def amount_spike_alerts(
@@ -151,8 +171,8 @@ def rapid_alert_columns() -> list[Column]:
 
 def rapid_txn_alerts(
     transactions: DataFrame,
-    start: str = "2019-01-01 00:00:00",
-    end: str = "2019-12-31 23:59:59",
+    start: str = RAPID_START,
+    end: str = RAPID_END,
     minutes: int = RAPID_MINUTES,
     probe: bool = True,
 ) -> DataFrame:
@@ -187,7 +207,9 @@ def weekly_count_outliers(
     """
     dated = transactions.dropna(subset="date").withColumn("week_number", sunday_week("date"))
     outliers = _outlier_weeks(partial_totals(dated, cards, "client_id", "week_number"), z, above)
-    return outliers.orderBy(F.desc("weekly_transactions"), "client_id", "week_number")
+    # A sort reads its input twice. Behind a shuffle, the few outliers are found only once.
+    key = ("client_id", "week_number")
+    return outliers.repartition(*key).orderBy(F.desc("weekly_transactions"), *key)
 
 
 def _outlier_weeks(counted: DataFrame, z: float, above: int) -> DataFrame:

@@ -31,6 +31,9 @@ from cardloom.sources.layouts import in_period
 
 # The amounts at which the reports on large transactions and on size tiers draw their lines.
 SIZE_LIMITS = (100, 500)
+# The amount above which a transaction is listed as large, and what is shown of its card.
+LARGE_ABOVE = 100
+CARD_DETAILS = ("card_brand", "card_type", "client_id")
 # The standard periods of the list of transactions and of the users' summary.
 LIST_START, LIST_END = "2018-07-12 00:00:00", "2018-07-12 23:59:59"
 SUMMARY_START, SUMMARY_END = "2019-01-01", "2019-02-01"
@@ -59,21 +62,24 @@ def txns_in_range(
 
 
 def large_txns_with_card(
-    transactions: DataFrame, cards: DataFrame, above: int = 100, hot_cards: HotKeys | None = None
+    transactions: DataFrame,
+    cards: DataFrame,
+    above: int = LARGE_ABOVE,
+    hot_cards: HotKeys | None = None,
 ) -> DataFrame:
-    """All transactions of more than `above` dollars with their card's details, largest first."""
+    """All transactions of more than `above` dollars with their card's details, largest first.
+
+    Transactions that have their `CARD_DETAILS` already are not joined again.
+    """
     large = transactions.where(F.col("amount") > above)
-    details = ("card_brand", "card_type", "client_id")
-    return (
-        with_card(large, cards, *details, hot_cards=hot_cards)
-        .select(
-            F.col("id").alias("transaction_id"),
-            F.col("date").alias("transaction_date"),
-            "amount",
-            *details,
-        )
-        .orderBy(F.desc("amount"), "transaction_id")
-    )
+    if not set(CARD_DETAILS) <= set(large.columns):
+        large = with_card(large, cards, *CARD_DETAILS, hot_cards=hot_cards)
+    return large.select(
+        F.col("id").alias("transaction_id"),
+        F.col("date").alias("transaction_date"),
+        "amount",
+        *CARD_DETAILS,
+    ).orderBy(F.desc("amount"), "transaction_id")
 
 
 def spend_rank_by_age(

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions import ColumnOrName
-from cardloom.functions.dates import month_of
+from cardloom.functions.dates import day_of, month_of, sunday_week
 from cardloom.functions.money import AMOUNT, quotient, to_cents, to_dollars
-from cardloom.operators.joins import card_columns, fits_broadcast
-from cardloom.sources.scratch import materialize
+from cardloom.operators.joins import HotKeys, card_columns, fits_broadcast, with_card
+from cardloom.sources.scratch import materialize, materialize_by
 
 
 def rolled_up_measures() -> list[Column]:
@@ -76,12 +76,36 @@ def card_and_zip_totals(
     )
 
 
+def week_month_and_category_totals(
+    transactions: DataFrame, cards: DataFrame, hot_cards: HotKeys
+) -> list[DataFrame]:
+    """From one scan and one join, three kinds of stored totals of the transactions on known cards.
+
+    They are per `client_id` and week number, per `client_id` and month, and per `card_brand` and
+    `mcc`. Times are cut to days, and each row has its last day as `date`. A report that groups by
+    those weeks or months gets the same from these totals as from single transactions.
+    """
+    by_day = transactions.withColumn("date", day_of("date"))
+    owned = with_card(by_day, cards, "client_id", "card_brand", hot_cards=hot_cards)
+    dated = owned.withColumns({"week": sunday_week("date"), "month": month_of("date")})
+    keys = ("client_id", "week", "month", "card_brand", "mcc")
+    sets = [["client_id", "week"], ["client_id", "month"], ["card_brand", "mcc"]]
+    grouped = as_totals(dated, *keys).groupingSets(sets, *keys)
+    kind = F.when(F.grouping("week") == 0, 0).when(F.grouping("month") == 0, 1).otherwise(2)
+    stacked = grouped.agg(kind.alias("kind"), *rolled_up_measures()).drop("week", "month")
+    # With each client's rows in one file, a reader that groups by client holds few of them at once.
+    stored = materialize_by(stacked.repartition("client_id"), "kind", "breakdowns")
+    stored = stored.withColumn("date", F.col("last_date"))
+    return [stored.where(F.col("kind") == number).drop("kind") for number in range(len(sets))]
+
+
 def totals_by(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFrame:
     """Totals of the transactions on known cards, per `keys`: columns of either table.
 
     If the cards are too many for Spark to broadcast, the transactions are first added up per
     card. Only those sums are joined, so the busiest card weighs no more than any other. Totals per
-    card can stand in for the transactions.
+    card can stand in for the transactions, and so can totals without a `card_id`, which have been
+    joined to their cards before.
     """
     return roll_up(partial_totals(transactions, cards, *keys), *keys)
 
@@ -89,6 +113,8 @@ def totals_by(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFram
 def partial_totals(transactions: DataFrame, cards: DataFrame, *keys: str) -> DataFrame:
     """The rows that `totals_by` adds up, for a caller that groups them in its own way."""
     own_columns = transactions.columns
+    if "cents" in own_columns and "card_id" not in own_columns:
+        return as_totals(transactions, *keys)
     own_keys = ["card_id", *(key for key in keys if key in own_columns and key != "card_id")]
     known_cards = card_columns(cards, *(key for key in keys if key not in own_columns))
     parts = as_totals(transactions, *own_keys)

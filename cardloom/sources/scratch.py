@@ -32,6 +32,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
+    """`materialize` with a folder per value of `column`, so that a filter on it skips the rest."""
+    spark = rows.sparkSession
+    path = temporary_folder(spark, purpose)
+    rows.write.parquet(path, mode="append", partitionBy=column)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_root(spark: SparkSession) -> StoragePath:
     """Only a local session may leave the setting out; it then gets a folder on its own disk."""
     context = spark.sparkContext

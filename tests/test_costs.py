@@ -68,7 +68,7 @@ def test_one_day_is_a_small_read_after_a_load_a_merge_and_an_ingest(spark, tmp_p
         (screens.rapid_txn_alerts, 0.6),
         (audits.check_foreign_keys, 2.5),
         (screens.fraud_watchlist, 3),
-        (publish_analysis_reports, 12.5),
+        (publish_analysis_reports, 8),
     ],
 )
 def test_reports_read_at_most_their_share_of_the_fact_table(spark, stored, report, share):
@@ -82,7 +82,7 @@ def test_publishing_shares_its_scans_of_a_plain_export(spark, large_tables, stor
     _, size = stored
     with records_moved(spark) as moved:
         assert publish_analysis_reports(spark, large_tables).collect()
-    assert 0 < moved["read"] / size <= 11.5
+    assert 0 < moved["read"] / size <= 8
 
 
 def test_weekly_counts_cross_one_large_shuffle(spark, large_tables, stored):

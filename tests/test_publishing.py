@@ -7,10 +7,11 @@ import pytest
 from cardloom.jobs import dashboards, dashboards_sql
 from cardloom.jobs.publishing import publish_analysis_reports
 from cardloom.jobs.publishing_sql import REPORT_STATEMENTS
+from cardloom.plans import screens, spending, trends
 from cardloom.plans.estimates import SAMPLE_TABLE
 from cardloom.plans.estimates_sql import SYSTEMATIC_SAMPLE
 from cardloom.sources.database import Database
-from tests.support import assert_matches_sql, values_of, write_tables
+from tests.support import assert_matches_sql, same_rows, values_of, write_tables
 
 STATEMENTS = {
     **REPORT_STATEMENTS,
@@ -58,6 +59,46 @@ def test_a_negative_mean_has_spikes_that_are_not_unusually_high(spark, tmp_path)
     assert values_of(output.table("unusual_spenders").read(), "unusually_high_transactions") == [1]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_shared_scans_treat_nulls_and_repeated_ids_as_single_reports_do(spark, tmp_path):
+    # Made-up rows. Card 1 is stored twice, with two owners; 2 has no owner, and 3 is unknown.
+    cards = [
+        {"id": 1, "client_id": 1, "card_brand": "Visa", "card_type": "Debit"},
+        {"id": 1, "client_id": 2},
+        {"id": 2, "card_brand": "Amex"},
+    ]
+    quiet_weeks = [(f"2018-{month:02d}-15 12:00:00", 900) for month in range(1, 13)]
+    busy_week = [(f"2019-06-01 12:00:0{n}", 98 + n) for n in range(6)]
+    payments = [*quiet_weeks, *busy_week, (None, 5000), ("2019-12-31 23:59:59", None)]
+    transactions = [
+        {"id": n, "card_id": card, "date": time, "amount": amount, "merchant_id": n, "mcc": n % 2}
+        for card in (1, 2, 3, None)
+        for n, (time, amount) in enumerate(payments)
+    ]
+    source = write_tables(
+        tmp_path / "source",
+        users=[{"id": 1, "total_debt": 0}],
+        cards=cards,
+        merchant_categories=[{"mcc_code": 1}],
+        card_transactions=[*transactions, transactions[0], {"card_id": 1}],
+    )
+    output = Database(spark, f"{tmp_path}/reports")
+    publish_analysis_reports(spark, source, output.path)
+    for report in (
+        screens.rapid_txn_alerts,
+        screens.weekly_count_outliers,
+        spending.brand_spend_over,
+        spending.large_txns_with_card,
+        spending.last_large_txn_debt_free,
+        spending.top_categories_per_brand,
+        spending.txn_tier_by_card_type,
+        trends.monthly_mom,
+    ):
+        written = output.table(report.__name__).read()
+        assert not written.isEmpty()
+        assert same_rows(written, report(spark, source))
+
+
 def test_publishing_leaves_both_views(spark, odd_tables):
     session = spark.newSession()
     publish_analysis_reports(session, odd_tables)
