Stop rereading each batch in stream_card_velocity

Symptom: For every batch, stream_card_velocity read its new daily totals six times, searched the history twice and cached all input columns for a single use.
Evidence: On 4 million transactions it read 36.5M rows with 30 scans in 56 stages and shuffled 402 MB; two runs took 74 and 52 CPU seconds and held up to 126 and 117 MB in a task.
Fix: The totals are measured while they are written, earlier days are searched once and only if there are any, and the input is cut to three columns and not cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1058 -> 871 s, shuffle 3.62 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.63 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4980 -> 3314 s, shuffle 20.61 -> 20.09 GB, spill 6.82 -> 1.69 GB, read 29.24 -> 15.41 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1711 -> 1141 MB; with hot keys, at 1 GB of input CPU 959 -> 758 s, shuffle 3.29 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.48 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -111,14 +111,17 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop(_SALT)
 
 
-def maybe_among(rows: DataFrame, *keys: str, named: Sequence[str] = ()) -> Column:
+def maybe_among(
+    rows: DataFrame, *keys: str, named: Sequence[str] = (), count: int | None = None
+) -> Column:
     """A filter that passes all whole-number `keys` that `rows` has, and very few others.
 
     It spares a large table its shuffle where a join wants only a little of it. `named` are that
     table's names for the keys. This is a Bloom filter with a word for each of `rows`, up to a fixed
-    size; beyond that it only lets more through.
+    size; beyond that it only lets more through. A caller who knows roughly how many keys there are
+    can give that `count`, and spare a pass over `rows`.
     """
-    size = min(1 + rows.count(), MAX_FILTER_WORDS)
+    size = min(1 + (rows.count() if count is None else count), MAX_FILTER_WORDS)
 
     def word_and_bits(names: Sequence[str]) -> tuple[Column, Column]:
         draw = F.xxhash64(*(F.col(name).cast("bigint") for name in names))

@@ -112,6 +112,8 @@ class CardVelocity(StreamJob):
     """
 
     reads = TRANSACTIONS
+    ignores = ("id", "use_chip", "merchant_id", "zip", "mcc")
+    rereads_batch = False
 
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 7, above: int = 2):
         super().__init__(spark, folder)
@@ -130,26 +132,32 @@ class CardVelocity(StreamJob):
             .groupBy("card_id", day_of("date").alias("day"))
             .agg(F.count("*").alias("transactions"), F.sum(to_cents("amount")).alias("cents"))
         )
-        new = self.card_days.add(days, batch_id)
-        nearby = self.card_days.near(new, "card_id", 2 * self.window_days)
-        changed = self._blocks(nearby).where(F.col("last_batch") == batch_id)
+        has_history = self.card_days.table.exists()
+        new, extent = self.card_days.add_measured(days, batch_id, "card_id")
+        nearby, count = new, extent.rows
+        if has_history:
+            stored = self.card_days.near(new, "card_id", 2 * self.window_days, extent)
+            earlier = self._for_this_batch(stored.where(F.col("batch") != batch_id))
+            nearby, count = new.unionByName(earlier), extent.rows + earlier.count()
+        changed = self._blocks(nearby, count).where(F.col("last_batch") == batch_id)
         windows = changed.select("card_id", F.inline("windows"))
         self.busy_windows.upsert(windows.where(F.col("transaction_count") > self.above), batch_id)
 
     def result(self) -> DataFrame:
         return self.busy_windows.read()
 
-    def _blocks(self, card_days: DataFrame) -> DataFrame:
+    def _blocks(self, card_days: DataFrame, count: int | None = None) -> DataFrame:
         """Per card and run of `window_days` days: the `windows` that start on those days.
 
         A day then has to be sent to at most two blocks, rather than to each of its windows. A block
         takes far more memory than its days take in a file, so the days are first dealt to as many
-        tasks as their number calls for, and only added up there.
+        tasks as their number calls for, and only added up there. `count` is that number, if known.
         """
         length, day = self.window_days, F.unix_date("day")
         blocks = F.sequence(F.floor((day - length + 1) / length), F.floor(day / length))
         first_day = F.date_from_unix_date((F.col("block") * length).cast("int"))
-        tasks = max(1, math.ceil(card_days.count() / CARD_DAYS_PER_TASK))
+        count = card_days.count() if count is None else count
+        tasks = max(1, math.ceil(count / CARD_DAYS_PER_TASK))
 
         def window(start: int) -> Column:
             inside = F.col("offset").between(start, start + length - 1)

@@ -50,6 +50,10 @@ class StreamJob(ABC):
     """
 
     reads: ClassVar[Relation]
+    # Columns that `apply` does not use. Once a micro-batch is handed over, Spark can't prune them.
+    ignores: ClassVar[tuple[str, ...]] = ()
+    # Whether `apply` may go over its batch more than once, so that caching it pays.
+    rereads_batch: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -61,7 +65,8 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep looking at an `interval` like `1 minute`."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self._read_and_apply)
+            stream.drop(*self.ignores)
+            .writeStream.foreachBatch(self._read_and_apply)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .start()
@@ -93,7 +98,7 @@ class StreamJob(ABC):
             files = [StoragePath(self.spark, path) for (path,) in batch.collect()]
             batch = read_feed(self.spark, files, self.reads).select(*self.reads.columns)
         try:
-            self.apply(self._for_this_batch(batch), batch_id)
+            self.apply(self._for_this_batch(batch) if self.rereads_batch else batch, batch_id)
         finally:
             while self._cached:
                 self._cached.pop().unpersist()

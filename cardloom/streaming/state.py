@@ -1,8 +1,9 @@
 """The tables in which streaming jobs keep their results and their memory of earlier batches."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,14 @@ class UpsertTable:
         return latest.where(~F.col("_removed")).drop("_age")
 
 
+class Extent(NamedTuple):
+    """The number of some rows, roughly that of their keys, and the days on which they lie."""
+
+    rows: int
+    keys: int
+    day_numbers: list[int]
+
+
 class History:
     """The rows kept from every batch, with its id in `batch`. The column `dated_by` dates them."""
 
@@ -58,20 +67,42 @@ class History:
         self.table.append(marked.sortWithinPartitions("day_number"), batch_id)
         return self.table.read(batch_id)
 
-    def near(self, rows: DataFrame, key: str, days: int = 0) -> DataFrame:
+    def add_measured(self, rows: DataFrame, batch_id: int, key: str) -> tuple[DataFrame, Extent]:
+        """`add` with the rows' extent. Only a replayed batch has to be read back for that."""
+        if batch_id in self.table.batches():
+            stored = self.table.read(batch_id)
+            return stored, self._extent(stored, key)
+        written = Observation()
+        stored = self.add(rows.observe(written, *self._measures(key)), batch_id)
+        return stored, Extent(**written.get)
+
+    def near(
+        self, rows: DataFrame, key: str, days: int = 0, extent: Extent | None = None
+    ) -> DataFrame:
         """At least all stored rows that lie within `days` of one of `rows` and share its `key`.
 
         The scan skips all other days, and nearly all other keys go before they reach a shuffle.
+        Giving the `extent` of `rows` spares a pass over them.
         """
-        day = self._day_number()
-        reach = rows.select(F.explode(F.sequence(day - days, day + days)).alias("day"))
-        wanted = is_in_literals("day_number", map(str, reach.agg(F.collect_set("day")).first()[0]))
-        return self.table.read().where(wanted & maybe_among(rows, key))
+        extent = extent or self._extent(rows, key)
+        reach = {day + step for day in extent.day_numbers for step in range(-days, days + 1)}
+        wanted = is_in_literals("day_number", map(str, sorted(reach)))
+        return self.table.read().where(wanted & maybe_among(rows, key, count=extent.keys))
 
     def compact(self) -> None:
         if self.table.exists():
             by_day = self.table.read().hint("rebalance", "day_number")
             self.table.replace(by_day.sortWithinPartitions("day_number"))
 
+    def _extent(self, rows: DataFrame, key: str) -> Extent:
+        return Extent(*rows.agg(*self._measures(key)).first())
+
+    def _measures(self, key: str) -> list[Column]:
+        return [
+            F.count("*").alias("rows"),
+            F.approx_count_distinct(key).alias("keys"),
+            F.collect_set(self._day_number()).alias("day_numbers"),
+        ]
+
     def _day_number(self) -> Column:
         return F.unix_date(F.col(self.dated_by).cast("date"))

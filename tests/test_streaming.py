@@ -150,6 +150,24 @@ def test_card_velocity(data, run_with_stops):
     assert same_rows(run_with_stops(CardVelocity, "busy_windows").result(), expected)
 
 
+def test_card_velocity_with_empty_odd_late_and_replayed_batches(spark, tmp_path):
+    job = CardVelocity(spark, str(tmp_path))
+
+    def windows_after(batch_id, *payments):
+        # Made-up payments, which all have the same id.
+        rows = [{"id": 1, "card_id": c, "date": time, "amount": paid} for c, time, paid in payments]
+        for _ in range(2):
+            job.apply(frame(spark, TRANSACTIONS, rows), batch_id)
+        return [(card, str(start), *sums) for card, start, *sums in rows_of(job.result())]
+
+    unpriced, undated, cardless = (1, "2019-01-07", None), (1, None, 9), (None, "2019-01-07", 9)
+    assert windows_after(0) == []
+    assert windows_after(1, unpriced, unpriced, undated, *[cardless] * 3) == []
+    assert windows_after(2, (1, "2019-01-01", None)) == [(1, "2019-01-01", 3, None)]
+    assert windows_after(3, undated, cardless) == [(1, "2019-01-01", 3, None)]
+    assert windows_after(4, (1, "2019-01-01", -5)) == [(1, "2019-01-01", 4, -5)]
+
+
 def test_monthly_totals(data, run_with_stops):
     expected = trends.monthly_mom(data.monthly_activity).drop("mom_pct_change")
     job = run_with_stops(MonthlyTotals, "months", data.cards)
