@@ -4,8 +4,9 @@ Every load logs what it wrote and left out, and stores these figures as the tabl
 """
 
 from collections import Counter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom import model
@@ -29,6 +30,19 @@ CONTROL_TOTALS = {
 }
 
 
+class KeyRange(NamedTuple):
+    """The number of some rows, with or without a key, and their lowest and highest key."""
+
+    rows: int
+    low: int | None
+    high: int | None
+
+    @staticmethod
+    def measure(key: str) -> Column:
+        """Aggregate: a struct of these three."""
+        return F.struct(F.count("*"), F.min(key), F.max(key))
+
+
 def load_database(
     spark: SparkSession,
     delivery: str,
@@ -50,7 +64,7 @@ def load_database(
         if feed is model.CATEGORY_FILES:
             _fill_categories(target, delivered[feed.name])
             return
-        lines, problems = stage_lines(delivered[feed.name], feed.name)
+        lines, _, problems = stage_lines(delivered[feed.name], feed.name)
         recipes = [recipe for recipe in RECIPES.values() if recipe.feed is feed]
         run_each(spark, lambda recipe: _fill(target, recipe, lines, problems=problems), recipes)
 
@@ -156,12 +170,17 @@ def _fill_categories(database: Database, files: DataFrame) -> None:
     )
 
 
-def stage_lines(feed: DataFrame, name: str) -> tuple[DataFrame, dict[str, int]]:
-    """A feed's conformed lines, written down, and how many of its fields have each problem."""
+def stage_lines(feed: DataFrame, name: str) -> tuple[DataFrame, KeyRange, dict[str, int]]:
+    """A feed's conformed lines, written down, their ids' range, and the fields with each problem.
+
+    The figures are taken during the write, so no line is read back just to be counted.
+    """
     checks = {f"{check.field}_{check.problem}": check for check in audits.field_checks(feed)}
-    flags = (check.fails.alias(flag) for flag, check in checks.items())
-    lines = materialize(normalize.conform(feed, *flags), name)
-    problems = Counter()
-    for check, failures in zip(checks.values(), lines.agg(*map(F.count_if, checks)).first()):
-        problems[check.problem] += failures
-    return lines.drop(*checks), report(name, **problems)
+    flagged = normalize.conform(feed, *(check.fails.alias(flag) for flag, check in checks.items()))
+    written, failures = Observation(), (F.count_if(flag).alias(flag) for flag in checks)
+    observed = flagged.observe(written, KeyRange.measure("id").alias("ids"), *failures)
+    lines = materialize(observed.drop(*checks), name)
+    figures, problems = written.get, Counter()
+    for flag, check in checks.items():
+        problems[check.problem] += figures[flag]
+    return lines, KeyRange(*figures["ids"]), report(name, **problems)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.jobs import report
-from cardloom.jobs.loading import control_totals, stage_lines
+from cardloom.jobs.loading import KeyRange, control_totals, stage_lines
 from cardloom.model import (
     CARDS,
     FEEDS,
@@ -23,25 +23,30 @@ from cardloom.operators.normalize import RECIPES, Recipe
 from cardloom.session import run_each
 from cardloom.sources.database import Database
 from cardloom.sources.delivery import read_delivered
+from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import Note, Table
 
 
 def not_stored(
-    rows: DataFrame, table: Table, key: Sequence[str], keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    keys_from: DataFrame | None = None,
+    key_range: KeyRange | None = None,
 ) -> DataFrame:
     """The rows whose key the table doesn't hold.
 
     `keys_from` is a cheap frame with all whole numbers that `rows` has in the key's first column.
     Only their range is then read from the table, which skips nearly all of it if keys rise over
-    time, and hardly any other key is shuffled.
+    time, and hardly any other key is shuffled. Giving their `key_range` spares a pass over them.
     """
     if not table.exists():
         return rows
     stored = table.read().select(*key)
     if keys_from is not None:
-        leading = F.col(key[0])
-        low, high = keys_from.agg(F.min(leading), F.max(leading)).first()
-        stored = stored.where(leading.between(low, high) & maybe_among(keys_from, key[0]))
+        count, low, high = key_range or keys_from.agg(KeyRange.measure(key[0])).first()[0]
+        is_in_range = F.col(key[0]).between(low, high)
+        stored = stored.where(is_in_range & maybe_among(keys_from, key[0], count=count))
     return rows.join(stored, list(key), "left_anti")
 
 
@@ -51,10 +56,11 @@ def insert_missing(
     key: Sequence[str],
     keys_from: DataFrame | None = None,
     note: Note | None = None,
+    key_range: KeyRange | None = None,
 ) -> int:
     """Append the rows that are `not_stored`, and return their number."""
     return table.append(
-        not_stored(rows, table, key, keys_from),
+        not_stored(rows, table, key, keys_from, key_range),
         note=note or (lambda added: report(table.name, added=added)),
     )
 
@@ -121,21 +127,26 @@ def merge_delivery(
 
 
 def _merge_lines(
-    table: Table, recipe: Recipe, lines: DataFrame, problems: dict[str, int]
+    table: Table, recipe: Recipe, lines: DataFrame, ids: KeyRange, problems: dict[str, int]
 ) -> tuple[int, int]:
     """Merge a feed's conformed lines into a table; return how many rows they add and replace."""
-    rows = recipe.build(lines)
+    rows, key = recipe.build(lines), recipe.table.key
 
     def note(taken: int) -> dict:
         # A line can give any number of errors, so none of these counts as a skipped line.
         is_per_line = recipe.table is not TRANSACTION_ERRORS
-        skipped = {"lines_skipped": lines.count() - taken} if is_per_line else {}
+        skipped = {"lines_skipped": ids.rows - taken} if is_per_line else {}
         return report(table.name, taken=taken, **skipped, problems=problems)
 
     if recipe.table in (USERS, CARDS):
-        before, taken = table.read().count(), rows.count()
-        added = upsert(table, rows, lines, lambda _: note(taken)) - before
-        return added, taken - added
-    is_by_id = recipe.table in (TRANSACTIONS, TRANSACTION_ERRORS)
-    ids = lines.select(F.col("id").alias(recipe.table.key[0])) if is_by_id else None
-    return insert_missing(table, rows, recipe.table.key, ids, note), 0
+        before, written = table.read().count(), Observation()
+        rows = rows.observe(written, F.count("*").alias("taken"))
+        added = upsert(table, rows, lines, lambda _: note(written.get["taken"])) - before
+        return added, written.get["taken"] - added
+    if recipe.table is TRANSACTIONS:
+        return insert_missing(table, rows, key, keys_from=lines, note=note, key_range=ids), 0
+    if recipe.table is TRANSACTION_ERRORS:
+        # Set apart, the errors name the ids to look for without further passes over the feed.
+        rows = materialize(rows, "errors")
+        return insert_missing(table, rows, key, keys_from=rows, note=note), 0
+    return insert_missing(table, rows, key, note=note), 0

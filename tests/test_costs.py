@@ -14,7 +14,7 @@ from cardloom.sources.database import Database
 from cardloom.streaming.alerts import CardVelocity, RapidAlerts
 from cardloom.streaming.ingest import TransactionIngest
 from cardloom.streaming.running_totals import ClientActivity, MonthlyTotals
-from tests.support import records_moved, spark_settings
+from tests.support import records_moved, spark_settings, write_tables
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -59,6 +59,17 @@ def test_one_day_is_a_small_read_after_a_load_a_merge_and_an_ingest(spark, tmp_p
     assert table.read().dtypes == list(model.TRANSACTIONS.columns.items())
 
 
+def test_a_merge_reads_no_lines_just_to_count_them(spark, tmp_path):
+    # Made-up lines, of which one in fifty has an error.
+    lines = [{"id": n, "errors": None if n % 50 else "Bad PIN"} for n in range(10_000)]
+    delivery = write_tables(tmp_path / "in", raw_transactions=lines)
+    database = write_tables(tmp_path / "db")
+    with records_moved(spark) as moved:
+        assert merging.merge_delivery(spark, delivery, database, "counted").collect()
+    # Staging, three tables, the filter of ids with its blank words, and the control totals.
+    assert 0 < moved["read"] / len(lines) < 7.5
+
+
 @pytest.mark.parametrize(
     ("report", "share"),
     [

@@ -120,6 +120,39 @@ def test_a_merge_into_plain_exports_keeps_their_rows(spark, tmp_path):
     assert (note["lines_skipped"], note["problems"]["unreadable"]) == (1, 1)
 
 
+def test_a_merge_accounts_for_missing_and_repeated_ids_and_an_empty_feed(spark, tmp_path):
+    # Made-up lines, some of them corrupted on purpose.
+    database = write_tables(
+        tmp_path / "db",
+        users=[{"id": 1}],
+        card_transactions=[{"id": 1, "amount": 1}, {"id": 9, "amount": 1}],
+        transaction_errors=[{"transaction_id": 1, "error": "Bad PIN"}],
+    )
+    lines = [
+        {"id": 1, "amount": "$7", "errors": "Bad PIN,Bad CVV"},
+        {"id": 5, "amount": "$3", "errors": "Bad PIN,Other"},
+        {"id": 5, "amount": "x", "errors": "Bad PIN"},
+        {"id": 9},
+        {"errors": "Bad PIN"},
+    ]
+    delivery = write_tables(tmp_path / "in", raw_cards=[{}, {}], raw_transactions=lines)
+    totals = rows_of(merging.merge_delivery(spark, delivery, database, "accounted"))
+    assert ("users", 1, 0, 0, None) in totals
+    assert ("cards", 0, 0, 0, None) in totals
+    assert ("card_transactions", 3, 1, 0, 5) in totals
+    assert ("transaction_errors", 3, 2, 0, None) in totals
+
+    def figures(table: str) -> tuple:
+        (note,) = Database(spark, database).table(table).notes()
+        problems = {problem: count for problem, count in note["problems"].items() if count}
+        return note["taken"], note["lines_skipped"], problems
+
+    assert figures("users") == (0, 0, {})
+    assert figures("cards") == (0, 2, {"missing_key": 2})
+    one_of_each = {"missing_key": 1, "unreadable": 1, "not_listed": 1}
+    assert figures("card_transactions") == (1, 4, one_of_each)
+
+
 def test_stored_transactions_never_change(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(frame(spark, model.TRANSACTIONS, [{"amount": 1}]))
